@@ -29,6 +29,7 @@ def plain_sql(query: Query) -> str | None:
 
     It lies in the `sql` folder beside the query and is written to be obviously right, not to scale.
     The folder's `shared.sql` holds the common table expressions that its statements build on.
+    DuckDB divides in floating point, so quotients are cast to nine places before their final rounding.
     """
     folder = resources.files(query.__module__.rpartition(".")[0]) / "sql"
     statement, shared = folder / f"{query.__name__}.sql", folder / "shared.sql"

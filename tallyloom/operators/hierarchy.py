@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.skew import join_dimension
+from tallyloom.operators.skew import fits_broadcast, join_dimension
 from tallyloom.sources.scratch import materialize
 
-# Each pass makes the known paths this many times longer.
-GROWTH_PER_PASS = 8
+# Broadcast joins need no shuffle, so a small tree takes several of them per pass.
+BROADCAST_HOPS = 7
 
 
 def with_ancestry(nodes: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def with_ancestry(nodes: DataFrame) -> DataFrame:
 
 def _climb(climbs: DataFrame) -> DataFrame:
     above = climbs.toDF("next_id", "path_above", "next_above")
-    for _ in range(GROWTH_PER_PASS - 1):
+    for _ in range(BROADCAST_HOPS if fits_broadcast(above) else 1):
         climbs = join_dimension(climbs, above, "next_id", "left").selectExpr(
             "id", "coalesce(concat(path, path_above), path) AS path", "next_above AS next_id"
         )

@@ -59,7 +59,8 @@ def join_dimension(
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), keys, how, condition)
 
-    parts = split_factor(facts, keys)
+    # A stream cannot be sampled; there the size of a batch bounds the rows of a key.
+    parts = None if facts.isStreaming else split_factor(facts, keys)
     if parts is None:
         return _join(facts, dimension, keys, how, condition)
     # The input partition, unlike a random number, is the same when a lost task runs again, and unlike

@@ -66,20 +66,23 @@ def trailing_30_day_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"sum(signed_amount) * {TRAILING_DAYS} AS in_full"),
     )
     follows_directly = F.add_months(F.lag("active_month").over(over_time), 1) == F.col("active_month")
-    unsettled = F.when(follows_directly, F.lag(F.expr("in_full - after_two")).over(over_time)).otherwise(0)
     final_month = rows.selectExpr("add_months(trunc(max(txn_date), 'month'), 1)").scalar()
     stretches = active.withColumns(
         {
-            "earlier": F.sum("in_full").over(over_time) - F.col("in_full") - unsettled,
+            "earlier": F.sum("in_full").over(over_time) - F.col("in_full"),
+            "shortfall": F.when(follows_directly, F.lag(F.expr("in_full - after_two")).over(over_time)).otherwise(0),
             "next_active": F.lead("active_month").over(over_time),
         }
     )
+    # An active month settles the allocations of the months after it, up to the next active one.
     months = monthly_dates("add_months(active_month, 1)", F.coalesce("next_active", final_month))
-    own = "CASE month WHEN add_months(active_month, 1) THEN after_one WHEN add_months(active_month, 2) THEN after_two END"
+    total = """earlier + CASE month WHEN add_months(active_month, 1) THEN after_one - shortfall
+                                    WHEN add_months(active_month, 2) THEN after_two
+                                    ELSE in_full END"""
     return (
         stretches.withColumn("months", months)
         .withColumn("month", F.explode("months"))
-        .selectExpr("month", f"greatest(earlier + coalesce({own}, in_full), 0) AS balance_days")
+        .selectExpr("month", f"greatest({total}, 0) AS balance_days")
         .groupBy("month")
         .agg(
             F.expr("count_if(balance_days > 0) AS customers_allocated"),
