@@ -21,7 +21,7 @@ def arrow_table(schema, rows):
 
 
 def frame(spark, schema, rows):
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def write_tables(folder, **tables):
