@@ -20,6 +20,14 @@ def join_periods(facts: DataFrame, periods: DataFrame, moment: str) -> DataFrame
     return join_dimension(dated, _by_month(periods), "_month", "left", inside).drop("_month", "start_date", "end_date")
 
 
+def with_period_flag(facts: DataFrame, periods: DataFrame, moment: str, flag: str) -> DataFrame:
+    """Add a boolean column: whether any period contains the fact's `moment`. No fact is dropped or repeated."""
+    first_to_contain = F.expr(f"{moment} BETWEEN start_date AND end_date AND ({moment} <= _earlier_end) IS NOT TRUE")
+    listed = _with_neighbours(periods.select("start_date", "end_date"))
+    matched = join_dimension(facts.withColumn("_month", month_start(moment)), listed, "_month", "left", first_to_contain)
+    return matched.select(*facts.columns, F.col("start_date").isNotNull().alias(flag))
+
+
 def join_period_in_force(
     days: DataFrame, periods: DataFrame, key: str, day: str, attributes: Sequence[str]
 ) -> DataFrame:
@@ -44,10 +52,15 @@ def join_period_in_force(
 
 def overlapping_periods(periods: DataFrame, id_column: str) -> DataFrame:
     """The ids of the periods that share a moment with another one."""
-    by_start = Window.partitionBy("_month").orderBy("start_date", id_column)
+    touching = _with_neighbours(periods).where("_earlier_end >= start_date OR _next_start <= end_date")
+    return touching.select(id_column).distinct()
+
+
+def _with_neighbours(periods: DataFrame) -> DataFrame:
+    """Each month's periods in order of start, with the latest end before and the next start after each."""
+    by_start = Window.partitionBy("_month").orderBy("start_date", "end_date")
     earlier_end = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    overlaps = (earlier_end >= F.col("start_date")) | (F.lead("start_date").over(by_start) <= F.col("end_date"))
-    return _by_month(periods).withColumn("_overlaps", overlaps).where("_overlaps").select(id_column).distinct()
+    return _by_month(periods).withColumns({"_earlier_end": earlier_end, "_next_start": F.lead("start_date").over(by_start)})
 
 
 def _by_month(periods: DataFrame) -> DataFrame:

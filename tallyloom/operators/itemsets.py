@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.skew import join_dimension
+from tallyloom.operators.skew import join_dimension, shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
 
@@ -24,9 +24,8 @@ def frequent_sets(lines: DataFrame, basket: str, item: str, min_share: float, mi
         return baskets.limit(0).withColumn("baskets", F.lit(0).cast("bigint"))
 
     # FP-growth rounds share * total up, so half a basket less is immune to floating-point error.
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=partitions).fit(baskets)
-    return model.freqItemsets.selectExpr("sort_array(items) AS items", "freq AS baskets")
+    miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(lines.sparkSession))
+    return miner.fit(baskets).freqItemsets.selectExpr("sort_array(items) AS items", "freq AS baskets")
 
 
 def most_frequent_triple(lines: DataFrame, basket: str, item: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """From arrays of codes to names, and from rows to one ordered text."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.skew import join_dimension
 
-# Spark searches a map entry by entry, so only short dictionaries are written into the plan.
+NAMED_CODES = "array<struct<name: string, code: int>>"
+# A dictionary that is written into the plan is searched entry by entry, so it must be short.
 MAX_INLINE_ENTRIES = 200
 POSITIONS_PER_BLOCK = 4096
 
@@ -20,15 +22,20 @@ def with_named_codes(rows: DataFrame, arrays: Sequence[str], dictionary: DataFra
     resolved once by a join.
     """
     dictionary = dictionary.toDF("code", "name")
-    entries = dict(dictionary.take(MAX_INLINE_ENTRIES + 1))
+    entries = dictionary.orderBy("name", "code").take(MAX_INLINE_ENTRIES + 1)
     if len(entries) > MAX_INLINE_ENTRIES:
         for array in arrays:
             rows = _named_by_join(rows, array, dictionary)
         return rows
 
-    names = F.map_from_arrays(F.lit(list(entries)).cast("array<int>"), F.lit(list(entries.values())).cast("array<string>"))
-    named = "sort_array(filter(transform({}, code -> struct(_names[code] AS name, code AS code)), e -> e.name IS NOT NULL))"
-    return rows.withColumn("_names", names).withColumns({a: F.expr(named.format(a)) for a in arrays}).drop("_names")
+    by_name = F.from_json(F.lit(json.dumps([entry.asDict() for entry in entries])), NAMED_CODES)
+
+    def named(array: str) -> Column:
+        """Sorting places in the sorted dictionary is much cheaper than sorting names."""
+        places = F.transform(array, lambda code: F.array_position(by_name["code"], code).cast("int"))
+        return F.transform(F.sort_array(F.array_remove(places, 0)), lambda place: F.element_at(by_name, place))
+
+    return rows.withColumns({array: named(array) for array in arrays})
 
 
 def _named_by_join(rows: DataFrame, array: str, dictionary: DataFrame) -> DataFrame:
@@ -49,10 +56,10 @@ def ordered_text(rows: DataFrame, key: str, position: str, tie_break: str, text:
     block in different tasks. The last step only strings the finished blocks together.
     """
 
-    def joined(*order: str):
+    def joined(*order: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], separator).alias(text)
 
-    repeats = F.array_join(F.array_repeat(text, F.count("*").cast("int")), separator)
+    repeats = F.concat(F.repeat(F.concat(text, F.lit(separator)), F.expr("int(count(*) - 1)")), text)
     runs = rows.groupBy(key, position, tie_break, text).agg(repeats.alias("_run")).withColumn(text, F.col("_run"))
     block = F.floor(F.col(position) / POSITIONS_PER_BLOCK).alias("_block")
     return runs.groupBy(key, block).agg(joined(position, tie_break)).groupBy(key).agg(joined("_block"))

@@ -26,7 +26,7 @@ def histogram_percentiles(
         above = F.min(F.when(F.col("_through") > F.ceil(position), F.col(value)))
         return below + (above - below) * F.max(position % 1)
 
-    groups = join_dimension(cumulative, sizes, keys).groupBy(*keys)
+    groups = join_dimension(cumulative, sizes, keys, sample_from=histogram).groupBy(*keys)
     return groups.agg(*(percentile(fraction).alias(name) for name, fraction in fractions.items()))
 
 

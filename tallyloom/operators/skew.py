@@ -4,18 +4,27 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
-# A key with fewer rows than this is not worth splitting, whatever its share.
+# Below these sizes an input is not worth sampling and a key not worth splitting, whatever its share.
+MIN_SAMPLED_BYTES = 1 << 20
 MIN_HOT_ROWS = 20_000
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size of the rows. It starts from their files, and assumes that no filter removes any."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of the rows, judged from their files, is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def split_factor(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -25,7 +34,9 @@ def split_factor(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     so there are never more hot keys than partitions. Other keys get 1. The sample decides only how
     work is spread, never a result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if estimated_bytes(rows) < MIN_SAMPLED_BYTES:
+        return None
+    partitions = shuffle_partitions(rows.sparkSession)
     fingerprint = F.xxhash64(*keys)
     sample = rows.select(fingerprint.alias("fingerprint")).sample(SAMPLE_FRACTION, seed=1)
     largest = dict(sample.rollup("fingerprint").count().orderBy(F.desc("count")).take(partitions + 1))
@@ -46,12 +57,14 @@ def join_dimension(
     on: str | Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension of any size, however the facts are spread over the keys.
 
     A dimension within the broadcast limit is broadcast and the facts are not shuffled. Beyond it, the
     facts of each hot key are salted over several tasks and only that key's dimension rows are
-    repeated. `condition` further restricts which pairs match.
+    repeated. `condition` further restricts which pairs match. Where the facts are costly to compute,
+    `sample_from` names the raw rows behind them to look for hot keys in instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join could return repeated dimension rows.")
@@ -60,7 +73,7 @@ def join_dimension(
         return _join(facts, F.broadcast(dimension), keys, how, condition)
 
     # A stream cannot be sampled; there the size of a batch bounds the rows of a key.
-    parts = None if facts.isStreaming else split_factor(facts, keys)
+    parts = None if facts.isStreaming else split_factor(sample_from or facts, keys)
     if parts is None:
         return _join(facts, dimension, keys, how, condition)
     # The input partition, unlike a random number, is the same when a lost task runs again, and unlike

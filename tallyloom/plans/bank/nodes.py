@@ -147,7 +147,6 @@ def merge_moves(history: StoredTable, moves: DataFrame) -> None:
     Of several moves on one day the highest region and node win, so moves may come late or twice. Only
     the moving customers' periods are recomputed, and only those that differ are written.
     """
-    history.create()
     moves = moves.select("customer_id", "start_date", "region_id", "node_id")
     affected = history.read().join(moves.select("customer_id").distinct(), "customer_id", "left_semi")
     starts = (

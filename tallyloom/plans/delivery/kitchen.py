@@ -46,8 +46,12 @@ def pizza_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """What goes on each ordered pizza, such as 'Smokehouse: 2xFig, Leek'. A bare pizza has no row."""
     pizzas = _named_pizzas(spark, data_dir).withColumn("used", F.expr(TOPPINGS_ON_PIZZA))
     named = with_named_codes(pizzas, ["used"], toppings(spark, data_dir))
-    portions = "size(used) - size(array_remove(used.code, topping.code))"
-    entries = f"transform(array_distinct(used), topping -> concat_ws('x', nullif({portions}, 1), topping.name))"
+    # Equal toppings lie side by side. The first of them gives the entry, and array_join skips the others.
+    entries = """transform(used, (topping, place) -> CASE
+        WHEN topping.code = get(used, place - 1).code THEN NULL
+        WHEN topping.code = get(used, place + 1).code
+            THEN (size(used) - size(array_remove(used.code, topping.code))) || 'x' || topping.name
+        ELSE topping.name END)"""
     # Exploding no or one line drops the bare pizzas. A filter would compute every list a second time.
     line = f"IF(size(used) > 0, array(pizza_name || ': ' || array_join({entries}, ', ')), NULL)"
     return named.selectExpr("order_id", f"explode({line}) AS ingredient_list")

@@ -1,8 +1,11 @@
 """The ratings table: one valid rating per delivered order, kept up to date batch by batch."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.dates import midnight
 from tallyloom.operators.constraints import Check, with_broken_rules
 from tallyloom.plans.delivery import clean
 from tallyloom.sources.scratch import scratch_dir
@@ -31,7 +34,6 @@ def merge_ratings(submissions: DataFrame, batch_name: str, output_dir: str) -> N
     """
     spark = submissions.sparkSession
     table = ratings_table(spark, output_dir)
-    table.create()
     checked = with_broken_rules(submissions, SUBMISSION_RULES)
     quarantine = StoredTable(spark, f"{output_dir}/delivery/rejected_ratings/{batch_name}")
     quarantine.replace(checked.where("size(broken_rules) > 0"))
@@ -49,13 +51,13 @@ def merge_ratings(submissions: DataFrame, batch_name: str, output_dir: str) -> N
 
 
 def delivery_ratings_upsert(
-    spark: SparkSession, data_dir: str, *, batches: int = 2, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, split_date: date = date(2021, 4, 1), output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the ratings of all runs into the ratings table in several batches, and return the table."""
+    """Merge the ratings given before `split_date` into the ratings table, then the rest, and return the table."""
     output_dir = output_dir or scratch_dir(spark, "ratings")
     rated = clean.runs(spark, data_dir).where("rating IS NOT NULL")
     submissions = rated.select("order_id", "runner_id", "cancellation", "rating", "rated_at")
-    for batch in range(batches):
-        in_batch = f"pmod(hash(order_id, rated_at), {batches}) = {batch}"
-        merge_ratings(submissions.where(in_batch), f"batch-{batch + 1}-of-{batches}", output_dir)
+    early = F.col("rated_at") < midnight(split_date)
+    merge_ratings(submissions.where(early), "earlier", output_dir)
+    merge_ratings(submissions.where(~early | early.isNull()), "later", output_dir)
     return ratings_table(spark, output_dir).read()

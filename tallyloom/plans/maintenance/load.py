@@ -1,11 +1,14 @@
 """Loading delimited exports into typed tables, with a quarantine for the rows that break a rule."""
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.constraints import Check, ForeignKey, with_broken_rules
 from tallyloom.plans.bank.movements import KNOWN_TYPE
-from tallyloom.plans.maintenance.common import for_each_table, summary_frame
+from tallyloom.plans.maintenance.parallel import for_each_table
 from tallyloom.plans.subscriptions.changes import KNOWN_PLAN
 from tallyloom.sources.delimited import UNREADABLE, read_delimited, write_delimited
 from tallyloom.sources.schemas import BUSINESS_TABLES
@@ -13,8 +16,6 @@ from tallyloom.sources.scratch import materialize, scratch_dir
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import read_table
 
-SUMMARY_SCHEMA = "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
-
 
 def load_rules(lookups: DataFrame, customers: DataFrame) -> dict[str, dict[str, Check | ForeignKey]]:
     """The rules of each table that has any. Keys are checked against all parent rows, accepted or not."""
@@ -73,15 +74,24 @@ def load_source_files(spark: SparkSession, files_dir: str, *, output_dir: str) -
     # The two tables that others are checked against are parsed once instead of once per rule.
     rules = load_rules(*for_each_table(spark, lambda name: materialize(read(name)), ["lookups", "restaurant_customers"]))
 
-    def load(name: str) -> dict:
+    def load(name: str) -> DataFrame:
         checked = with_broken_rules(read(name), {"readable": Check(f"{UNREADABLE} IS NULL")} | rules.get(name, {}))
-        accepted = checked.where("size(broken_rules) = 0").drop("broken_rules", UNREADABLE)
-        loaded = StoredTable(spark, f"{output_dir}/sources/{name}").replace(accepted).count()
-        quarantine = StoredTable(spark, f"{output_dir}/quarantine/{name}")
-        rejected = quarantine.replace(checked.where("size(broken_rules) > 0")).count()
-        return {"table_name": name, "rows_read": loaded + rejected, "rows_loaded": loaded, "rows_rejected": rejected}
-
-    return summary_frame(spark, for_each_table(spark, load, list(BUSINESS_TABLES)), SUMMARY_SCHEMA)
+        loaded, rejected = _store(checked, name, output_dir)
+        verdicts = loaded.selectExpr("true AS loaded").union(rejected.selectExpr("false"))
+        return verdicts.withColumn("table_name", F.lit(name))
+
+    names = list(BUSINESS_TABLES)
+    # A row without a verdict for each name keeps the empty tables in the summary.
+    listed = spark.range(1, numPartitions=1).select(F.lit(None).alias("loaded"), F.explode(F.lit(names)).alias("table_name"))
+    return (
+        reduce(DataFrame.union, for_each_table(spark, load, names), listed)
+        .groupBy("table_name")
+        .agg(
+            F.expr("count(loaded) AS rows_read"),
+            F.expr("count_if(loaded) AS rows_loaded"),
+            F.expr("count_if(NOT loaded) AS rows_rejected"),
+        )
+    )
 
 
 def source_files_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -89,3 +99,15 @@ def source_files_load(spark: SparkSession, data_dir: str, *, output_dir: str | N
     files_dir = scratch_dir(spark, "export")
     export_source_files(spark, data_dir, files_dir)
     return load_source_files(spark, files_dir, output_dir=output_dir or scratch_dir(spark, "load"))
+
+
+def _store(checked: DataFrame, name: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the accepted and the rejected rows from one parse of the files, and return both as read back."""
+    table = StoredTable(checked.sparkSession, f"{output_dir}/sources/{name}", BUSINESS_TABLES[name])
+    quarantine = StoredTable(checked.sparkSession, f"{output_dir}/quarantine/{name}")
+    checked.persist(StorageLevel.DISK_ONLY)
+    try:
+        loaded = table.replace(checked.where("size(broken_rules) = 0"))
+        return loaded, quarantine.replace(checked.where("size(broken_rules) > 0"))
+    finally:
+        checked.unpersist()

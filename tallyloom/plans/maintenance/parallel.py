@@ -1,23 +1,20 @@
-"""Helpers for jobs that work through a fixed list of tables."""
+"""Working through a fixed list of tables, several at a time."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-TABLES_AT_ONCE = 6
+TABLES_AT_ONCE = 12
 
+Outcome = TypeVar("Outcome")
 
-def for_each_table(spark: SparkSession, work: Callable[[str], dict], names: Sequence[str]) -> list[dict]:
+
+def for_each_table(spark: SparkSession, work: Callable[[str], Outcome], names: Sequence[str]) -> list[Outcome]:
     """Submit the Spark jobs of several tables side by side, so that a small table does not idle the cluster."""
     with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
         # Each thread gets its own copy of the caller's job group and scheduler pool.
         futures = [pool.submit(inheritable_thread_target(spark)(work), name) for name in names]
         return [future.result() for future in futures]
-
-
-def summary_frame(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
-    """The outcome of each table as a DataFrame."""
-    return spark.createDataFrame(pa.Table.from_pylist(records), schema).coalesce(1)

@@ -5,9 +5,10 @@ from collections.abc import Callable
 from graphlib import TopologicalSorter
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans.maintenance.common import for_each_table, summary_frame
+from tallyloom.plans.maintenance.parallel import for_each_table
 from tallyloom.plans.retail import catalogue
 from tallyloom.plans.subscriptions.changes import plan_changes
 from tallyloom.plans.subscriptions.payments import payment_schedule, payments_table
@@ -97,7 +98,7 @@ def refresh_tables(spark: SparkSession, data_dir: str, *, output_dir: str, stop_
         order.done(*ready)
         remaining -= len(ready)
 
-    summary = summary_frame(spark, list(outcomes.values()), SUMMARY_SCHEMA)
+    summary = spark.createDataFrame(pa.Table.from_pylist(list(outcomes.values())), SUMMARY_SCHEMA).coalesce(1)
     return summary if order.is_active() else summaries.replace(summary)
 
 

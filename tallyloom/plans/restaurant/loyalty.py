@@ -92,7 +92,7 @@ def loyalty_tier_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dishes_around_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known dishes of each member's last order day before joining and first order day since."""
-    lines = order_lines(spark, data_dir)
+    lines = order_lines(spark, data_dir).select("order_item_id", "customer_id", "order_date", "product_id")
     nearest_days = (
         join_dimension(lines, members(spark, data_dir), "customer_id")
         .groupBy("customer_id")
@@ -102,9 +102,9 @@ def dishes_around_joining(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .unpivot("customer_id", ["before", "after"], "side", "order_date")
     )
-    known_lines = join_dimension(lines, dishes(spark, data_dir), "product_id")
-    around = join_dimension(known_lines, nearest_days, ["customer_id", "order_date"])
-    return around.select("order_item_id", "customer_id", "side", "order_date", "product_name")
+    around = join_dimension(lines, nearest_days, ["customer_id", "order_date"])
+    known = join_dimension(around, dishes(spark, data_dir), "product_id")
+    return known.select("order_item_id", "customer_id", "side", "order_date", "product_name")
 
 
 def member_order_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,8 @@ def member_order_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders of one day share a rank, so ranks are worked out on daily counts and joined back: the window
     then sees one row per calendar day however much a member orders.
     """
-    orders = order_lines(spark, data_dir).select("customer_id", "order_id", "order_date").distinct()
+    lines = order_lines(spark, data_dir).select("customer_id", "order_id", "order_date")
+    orders = lines.distinct()
     so_far = Window.partitionBy("customer_id").orderBy("order_date")
     day_ranks = (
         orders.groupBy("customer_id", "order_date")
@@ -122,7 +123,7 @@ def member_order_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("order_date >= join_date")
         .select("customer_id", "order_date", (F.sum("count").over(so_far) - F.col("count") + 1).alias("rank"))
     )
-    return join_dimension(orders, day_ranks, ["customer_id", "order_date"], "left").selectExpr(
+    return join_dimension(orders, day_ranks, ["customer_id", "order_date"], "left", sample_from=lines).selectExpr(
         "customer_id",
         "order_id",
         "order_date",

@@ -8,7 +8,7 @@ from tallyloom.functions.numbers import percent, ratio
 from tallyloom.functions.text import decode
 from tallyloom.operators.breakdowns import with_total
 from tallyloom.operators.intervals import join_periods
-from tallyloom.operators.skew import join_dimension, with_match_flag
+from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.web.events import (
     EVENT_NAMES,
     PAGE_VIEW,
@@ -47,8 +47,8 @@ def web_event_detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: registered users, those whose cookie is in the log, and the cookies in use per such user."""
     cookies = users(spark, data_dir).groupBy("cookie_id").count()
-    seen = with_match_flag(cookies, events(spark, data_dir), "cookie_id", "seen")
-    totals = seen.selectExpr(
+    seen = events(spark, data_dir).selectExpr("cookie_id", "true AS seen").distinct()
+    totals = cookies.join(seen, "cookie_id", "left").selectExpr(
         "coalesce(sum(count), 0) AS total_users",
         "coalesce(sum(count) FILTER (WHERE seen), 0) AS active_users",
         "count_if(seen) AS active_cookies",

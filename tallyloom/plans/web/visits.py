@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import percent, ratio
-from tallyloom.operators.intervals import join_periods
+from tallyloom.operators.intervals import join_periods, with_period_flag
 from tallyloom.operators.lists import ordered_text
 from tallyloom.operators.ranking import top_n
 from tallyloom.operators.skew import join_dimension
@@ -31,14 +31,14 @@ ABANDONED = f"{HAS_CART} AND NOT {PURCHASED}"
 
 def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per visit and campaign running when it began, with its counts and its cart in the order filled."""
-    additions = events(spark, data_dir).where(f"event_type = {CART_ADD}")
+    log = events(spark, data_dir)
     products = product_pages(spark, data_dir).where("product_name IS NOT NULL")
-    added = join_dimension(additions, products, "page_id")
+    added = join_dimension(log.where(f"event_type = {CART_ADD}"), products, "page_id")
     carts = ordered_text(added, "visit_id", "sequence_number", "page_id", "product_name", ", ")
 
-    visits = join_dimension(_cookie_visits(spark, data_dir), users(spark, data_dir), "cookie_id")
-    with_carts = join_dimension(visits, carts, "visit_id", "left")
-    return join_periods(with_carts, campaigns(spark, data_dir), "visit_start_time").selectExpr(
+    with_carts = join_dimension(_cookie_visits(log), carts, "visit_id", "left")
+    visits = join_dimension(with_carts, users(spark, data_dir), "cookie_id", sample_from=log)
+    return join_periods(visits, campaigns(spark, data_dir), "visit_start_time").selectExpr(
         "user_id",
         "visit_id",
         "visit_start_time",
@@ -92,17 +92,11 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abandoned carts while any campaign runs against the rest of the time. Each visit counts once."""
     visits = _weighted_visits(spark, data_dir)
-    period = F.expr("IF(count(campaign_id) > 0, 'During Campaign', 'No Campaign') AS period")
-    return (
-        join_periods(visits, campaigns(spark, data_dir), "visit_start_time")
-        .groupBy("visit_id", "cookie_id", "users", "cart_adds", "purchase_events")
-        .agg(period)
-        .groupBy("period")
-        .agg(
-            _total("cart_adds").alias("total_cart_adds"),
-            _total(ABANDONED).alias("visits_abandoned"),
-            percent(_total(ABANDONED), _total(HAS_CART)).alias("abandonment_rate_pct"),
-        )
+    flagged = with_period_flag(visits, campaigns(spark, data_dir), "visit_start_time", "promoted")
+    return flagged.groupBy(F.expr("IF(promoted, 'During Campaign', 'No Campaign') AS period")).agg(
+        _total("cart_adds").alias("total_cart_adds"),
+        _total(ABANDONED).alias("visits_abandoned"),
+        percent(_total(ABANDONED), _total(HAS_CART)).alias("abandonment_rate_pct"),
     )
 
 
@@ -127,7 +121,7 @@ def ad_exposure_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_engaged_users(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The users who added the most to their carts, for retargeting; ties go to the smaller user id."""
     cookies = (
-        _cookie_visits(spark, data_dir)
+        _cookie_visits(events(spark, data_dir))
         .groupBy("cookie_id")
         .agg(
             F.expr("count(*) AS total_visits"),
@@ -142,15 +136,15 @@ def top_engaged_users(spark: SparkSession, data_dir: str, *, count: int = 10) ->
     return top_n(engagement, [F.desc("total_cart_adds"), "user_id"], count)
 
 
-def _cookie_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    visits = events(spark, data_dir).groupBy("visit_id", "cookie_id")
-    return visits.agg(F.expr("min(event_time) AS visit_start_time"), *event_counts())
+def _cookie_visits(log: DataFrame) -> DataFrame:
+    return log.groupBy("visit_id", "cookie_id").agg(F.expr("min(event_time) AS visit_start_time"), *event_counts())
 
 
 def _weighted_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of registered cookies, each with the number of `users` that it stands for."""
+    log = events(spark, data_dir)
     owners = users(spark, data_dir).groupBy("cookie_id").agg(F.expr("count(*) AS users"))
-    return join_dimension(_cookie_visits(spark, data_dir), owners, "cookie_id")
+    return join_dimension(_cookie_visits(log), owners, "cookie_id", sample_from=log)
 
 
 def _total(measure: str) -> Column:

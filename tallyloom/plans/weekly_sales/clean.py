@@ -1,6 +1,6 @@
 """The typed, labelled layer over the weekly sales export. All sales reports read it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import parse_short_date, plain_week_number
@@ -18,26 +18,42 @@ AGE_BANDS = {"1": "Young Adults", "2": "Middle Aged", "3": "Retirees", "4": "Ret
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """The rows with a readable date, with calendar columns and segment labels. Text is taken as written."""
-    dated = raw.withColumn("week_date", parse_short_date("week_date")).where("week_date IS NOT NULL")
-    return dated.select(
+    return _with_segment_labels(_with_calendar(raw)).select(
         "week_date",
-        plain_week_number("week_date").alias("week_number"),
-        F.expr("month(week_date) AS month_number"),
-        F.expr("year(week_date) AS calendar_year"),
+        "week_number",
+        "month_number",
+        "calendar_year",
         "region",
         "platform",
-        F.expr(f"coalesce(segment, '{UNKNOWN}') AS segment"),
-        decode("right(segment, 1)", AGE_BANDS, UNKNOWN).alias("age_band"),
-        decode("left(segment, 1)", DEMOGRAPHICS, UNKNOWN).alias("demographic"),
+        "segment",
+        "age_band",
+        "demographic",
         "customer_type",
         "transactions",
         money("sales").alias("sales"),
-        row_ratio("sales", "transactions").alias("avg_transaction"),
+        _avg_transaction().alias("avg_transaction"),
     )
 
 
-def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_sales(read_table(spark, data_dir, "weekly_sales"))
+def clean_totals(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    """The clean rows added up by week and the raw columns `by`; 'segment' brings its labels along.
+
+    Adding up first means that a date is parsed once per group instead of once per outlet. A week that
+    is written in two ways stays in two rows. `row_averages` sums, and `averaged_rows` counts, the
+    single rows' average transactions.
+    """
+    totals = (
+        read_table(spark, data_dir, "weekly_sales")
+        .groupBy("week_date", *by)
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            F.sum("sales").alias("sales"),
+            F.sum(_avg_transaction()).alias("row_averages"),
+            F.expr("count_if(transactions != 0) AS averaged_rows"),
+        )
+    )
+    dated = _with_calendar(totals)
+    return _with_segment_labels(dated) if "segment" in by else dated
 
 
 def clean_sales_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -56,3 +72,28 @@ def weekly_sales_clean_job(spark: SparkSession, data_dir: str, *, output_dir: st
     raw = read_table(spark, data_dir, "weekly_sales")
     quarantine_undated(raw, output_dir)
     return clean_sales_table(spark, output_dir).replace(clean_sales(raw))
+
+
+def _with_calendar(rows: DataFrame) -> DataFrame:
+    # Spark would copy a plain filter, and the parsing in it, down to the scan. It stops at a generator.
+    parsed = rows.withColumn("week_date", F.explode(F.array(parse_short_date("week_date"))))
+    return parsed.where("week_date IS NOT NULL").withColumns(
+        {
+            "week_number": plain_week_number("week_date"),
+            "month_number": F.month("week_date"),
+            "calendar_year": F.year("week_date"),
+        }
+    )
+
+
+def _with_segment_labels(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            "age_band": decode("right(segment, 1)", AGE_BANDS, UNKNOWN),
+            "demographic": decode("left(segment, 1)", DEMOGRAPHICS, UNKNOWN),
+        }
+    ).fillna({"segment": UNKNOWN})
+
+
+def _avg_transaction() -> Column:
+    return row_ratio("sales", "transactions")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import money, percent
 from tallyloom.operators.breakdowns import stack_breakdowns
 from tallyloom.operators.impact import around_event, before_and_after
-from tallyloom.plans.weekly_sales.clean import weekly_sales
+from tallyloom.plans.weekly_sales.clean import clean_totals
 
 PACKAGING_CHANGE = date(2020, 6, 15)
 DIMENSIONS = ("region", "platform", "age_band", "demographic", "customer_type")
@@ -21,11 +21,8 @@ def weekly_sales_impact_job(
     spark: SparkSession, data_dir: str, *, event_date: date = PACKAGING_CHANGE, window_days: int = 84
 ) -> DataFrame:
     """Sales before and after the event, in total and for every value of five dimensions, from one scan."""
-    cells = (
-        around_event(weekly_sales(spark, data_dir), "week_date", F.lit(event_date), F.lit(window_days))
-        .groupBy(*DIMENSIONS, "after_event")
-        .agg(F.sum("sales").alias("sales"))
-    )
+    weeks = clean_totals(spark, data_dir, "region", "platform", "segment", "customer_type")
+    cells = around_event(weeks, "week_date", F.lit(event_date), F.lit(window_days))
     keys = ["dimension", "dimension_value"]
     breakdowns = {dimension: [dimension] for dimension in DIMENSIONS} | {"total": ["'all'"]}
     return before_and_after(stack_breakdowns(cells, keys, breakdowns, keep=["after_event", "sales"]), keys, "sales")
@@ -40,9 +37,7 @@ def event_impact_by_year(
     that year's weeks.
     """
     weeks = (
-        weekly_sales(spark, data_dir)
-        .groupBy("week_date")
-        .agg(F.sum("sales").alias("sales"))
+        clean_totals(spark, data_dir)
         .withColumn("calendar_year", F.expr("explode(sequence(year(week_date) - 1, year(week_date) + 1))"))
         .withColumn("window_days", F.explode(F.lit(list(windows))))
     )
@@ -78,7 +73,7 @@ def sales_counterfactual_forecast(
 
     # Spark adds the outlets up first, so a region's group holds one row per week.
     series = (
-        weekly_sales(spark, data_dir)
+        clean_totals(spark, data_dir, "region")
         .groupBy("region", "week_date")
         .agg(money("sum(sales)").alias("actual_sales"))
         .withColumn("years", F.datediff("week_date", F.lit(event_date)) / DAYS_IN_YEAR)

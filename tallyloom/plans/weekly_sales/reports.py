@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import weekday_name
-from tallyloom.functions.numbers import mean, money, percent, ratio
+from tallyloom.functions.numbers import money, percent, ratio
 from tallyloom.operators.breakdowns import share_within, stack_breakdowns
-from tallyloom.plans.weekly_sales.clean import UNKNOWN, weekly_sales
+from tallyloom.plans.weekly_sales.clean import UNKNOWN, clean_totals
 
 WEEKS_IN_YEAR = 53
 
@@ -14,17 +14,13 @@ WEEKS_IN_YEAR = 53
 def missing_week_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks of the year for which no year has any sales."""
     all_weeks = spark.range(1, WEEKS_IN_YEAR + 1, numPartitions=1).selectExpr("int(id) AS week_number")
-    reported = weekly_sales(spark, data_dir).select("week_number").distinct()
+    reported = clean_totals(spark, data_dir).select("week_number")
     return all_weeks.join(reported, "week_number", "left_anti")
 
 
 def weekly_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and sales by year, weekday, platform, region and month, and known in-store customer group."""
-    cells = (
-        weekly_sales(spark, data_dir)
-        .groupBy("week_date", "region", "platform", "age_band", "demographic")
-        .agg(F.sum("transactions").alias("transactions"), F.sum("sales").alias("sales"))
-    )
+    cells = clean_totals(spark, data_dir, "region", "platform", "segment")
     known_retail = f"platform = 'Retail' AND '{UNKNOWN}' NOT IN (age_band, demographic)"
     breakdowns = {
         "year": ["string(year(week_date))", "'all'"],
@@ -50,14 +46,14 @@ def platform_share_by_month(
         percent(F.sum(F.when(F.col("platform") == platform, F.col("sales")).otherwise(0)), "sum(sales)", 1)
         for platform in platforms
     ]
-    months = weekly_sales(spark, data_dir).groupBy("calendar_year", "month_number")
+    months = clean_totals(spark, data_dir, "platform").groupBy("calendar_year", "month_number")
     return months.agg(*(share.alias(f"{name.lower()}_pct") for name, share in zip(platforms, shares, strict=True)))
 
 
 def demographic_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each demographic's sales and its percentage of the year's."""
     return (
-        weekly_sales(spark, data_dir)
+        clean_totals(spark, data_dir, "segment")
         .groupBy("calendar_year", "demographic")
         .agg(money("sum(sales)").alias("total_sales"))
         .withColumn("pct_of_sales", share_within("total_sales", ["calendar_year"], 1))
@@ -67,10 +63,10 @@ def demographic_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_transaction_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per transaction by year and platform, beside the mean of row averages that overweights small rows."""
     return (
-        weekly_sales(spark, data_dir)
+        clean_totals(spark, data_dir, "platform")
         .groupBy("calendar_year", "platform")
         .agg(
-            mean("avg_transaction").alias("naive_avg_of_avg_transaction"),
+            ratio("sum(row_averages)", "sum(averaged_rows)").alias("naive_avg_of_avg_transaction"),
             ratio("sum(sales)", "sum(transactions)").alias("correct_weighted_avg"),
         )
     )

@@ -1,11 +1,22 @@
-"""Spark sessions with the settings that suit these jobs. Any other session works too."""
+"""Spark sessions with the settings that suit these jobs. Any other session gives the same results."""
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Streaming state grows with the data, so it is kept in RocksDB rather than on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+SETTINGS = STATE_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default a task that meets more than 128 groups of sketches or sets sorts all its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording a Python call site for every column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -18,8 +29,14 @@ def submitted_session(app_name: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "6g") -> SparkSession:
     """A single-machine session for development and tests."""
-    local = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": "8"}
+    local = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+        ),
+        "spark.sql.shuffle.partitions": "8",
+    }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tallyloom")
     return builder.config(map=SETTINGS | local).getOrCreate()

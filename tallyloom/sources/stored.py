@@ -35,6 +35,8 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, key: Sequence[str] = ()):
+        if key and not schema:
+            raise ValueError("A table with a key needs a schema.")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if schema else None
@@ -44,12 +46,6 @@ class StoredTable:
         """The last finished write, if there is one."""
         return next(self._finished(), None)
 
-    def create(self) -> None:
-        """Store the table without rows, unless it exists."""
-        if not self.latest():
-            columns = [F.lit(None).alias(name) for name in self.schema.names]
-            self.replace(self.spark.range(0).select(columns))
-
     def replace(self, rows: DataFrame, label: str | None = None, rows_per_file: int | None = None) -> DataFrame:
         """Make `rows` the whole content of the table, and return them as read back.
 
@@ -62,27 +58,28 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update one row per key. Only these rows are written; repeating it changes nothing."""
-        if not (self.schema and self.key):
-            raise ValueError(f"Upserts into {self.path} need a schema and a key.")
+        if not self.key:
+            raise ValueError(f"Upserts into {self.path} need a key.")
         number = self._next_number()
         _write(self._conform(rows).withColumn("_version", F.lit(number)), f"{self.path}/v{number:06}-changes")
         if number % UPSERTS_PER_REWRITE == 0:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        """The current rows: the last whole write with the later upserts applied."""
+        """The last whole write with the later upserts applied. A table with a key starts out empty."""
         versions = self._current()
-        if not versions:
+        if versions and versions[-1].whole:
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            rows = reader.parquet(versions.pop().path)
+        elif self.key:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            rows = self.spark.range(0).select(nulls).limit(0)
+        else:
             raise FileNotFoundError(f"No finished table at {self.path}.")
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        whole = reader.parquet(versions[-1].path) if versions[-1].whole else None
-        upserts = [version.path for version in versions if not version.whole]
-        if not upserts:
-            return whole
-        changes = self._latest_changes(upserts)
-        if whole is None:
-            return changes
-        return changes.unionByName(whole.join(changes.select(self.key), self.key, "left_anti"))
+        if not versions:
+            return rows
+        changes = self._latest_changes([version.path for version in versions])
+        return changes.unionByName(rows.join(changes.select(self.key), self.key, "left_anti"))
 
     def expired_paths(self) -> list[str]:
         """Folders that no read needs any more, for the storage's retention policy to clear."""
@@ -90,8 +87,8 @@ class StoredTable:
         return [version.path for version in self._started() if version.number < oldest_needed]
 
     def _latest_changes(self, paths: list[str]) -> DataFrame:
-        if not (self.schema and self.key):
-            raise ValueError(f"{self.path} holds upserts; reading it needs its schema and key.")
+        if not self.key:
+            raise ValueError(f"{self.path} holds upserts; reading it needs its key.")
         changes = self.spark.read.schema(f"{self.schema.toDDL()}, _version int").parquet(*paths)
         if len(paths) > 1:
             newest_first = Window.partitionBy(self.key).orderBy(F.desc("_version"))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.plans.bank.movements import KNOWN_TYPE, signed
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.stored import StoredTable
-from tallyloom.streaming.runtime import append_to, replay_table, run_to_end, upsert_into
+from tallyloom.streaming.runtime import append_to, backfill, upsert_into
 
 BALANCES_SCHEMA = "customer_id bigint, txn_count bigint, last_txn_date date, balance bigint, data_allocated_gb bigint"
 
@@ -40,5 +40,5 @@ def stream_live_balances(
 ) -> DataFrame:
     """Stream the stored bank transactions into the live balance table, and return that table."""
     output_dir = output_dir or scratch_dir(spark, "live-balances")
-    run_to_end(start_live_balances(replay_table(spark, data_dir, "bank_transactions", batches, output_dir), output_dir))
+    backfill(spark, data_dir, ["bank_transactions"], start_live_balances, batches, output_dir)
     return live_balances_table(spark, output_dir).read()

@@ -1,13 +1,14 @@
 """Kitchen waiting times from the streams of ordered pizzas and delivery runs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.functions.dates import seconds_between
+from tallyloom.operators.skew import shuffle_partitions
 from tallyloom.plans.delivery.clean import DELIVERED, parse_runs
 from tallyloom.sources.scratch import scratch_dir
-from tallyloom.streaming.runtime import append_to, replay_table, run_to_end
+from tallyloom.streaming.runtime import append_to, backfill, fold_copies
 
 LONGEST_WAIT_HOURS = 6
 PICKUPS_SCHEMA = """
@@ -20,31 +21,27 @@ def pickups_folder(output_dir: str) -> str:
 
 
 def start_order_pickups(
-    pizzas: DataFrame, runs: DataFrame, output_dir: str, interval: str | None = None, salts: int = 2
+    pizzas: DataFrame, runs: DataFrame, output_dir: str, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Append a row for each pizza and each completed run that picked its order up within six hours.
 
-    Either may arrive first. Besides the order id, the join is keyed by the day of the order and by
-    one of `salts` values, so that an id which many rows share is spread over several state
-    partitions. Each run is kept once per salt, which makes `salts` a trade against the size of the state.
+    Either may arrive first. The join is keyed by the day of the order as well as its id, which spreads
+    an id that many rows share. Identical rows pass through it as one and are multiplied out afterwards.
     """
-    ordered = pizzas.dropna(subset=["order_id", "order_time"]).select(
-        "order_id",
-        "pizza_id",
-        "order_time",
-        F.to_date("order_time").alias("order_day"),
-        (F.rand() * salts).cast("int").alias("salt"),
-    )
-    picked_up = (
-        parse_runs(runs)
-        .where(f"{DELIVERED} AND order_id IS NOT NULL AND pickup_time IS NOT NULL")
-        .select("order_id", "runner_id", "pickup_time", F.explode(_possible_order_days()).alias("order_day"))
-        .withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    )
+    timed = pizzas.dropna(subset=["order_id", "order_time"]).select("order_id", "pizza_id", "order_time")
+    ordered = fold_copies(timed).withColumnRenamed("copies", "pizzas").withColumn("order_day", F.to_date("order_time"))
+
+    completed = parse_runs(runs).where(DELIVERED).dropna(subset=["order_id", "pickup_time"])
+    order_days = f"array_distinct(array(date(pickup_time), date(pickup_time - INTERVAL {LONGEST_WAIT_HOURS} HOURS)))"
+    picked_up = fold_copies(completed.select("order_id", "runner_id", "pickup_time")).withColumnRenamed("copies", "runs")
+
     matches = (
-        ordered.join(picked_up, ["order_id", "order_day", "salt"])
+        ordered.join(picked_up.selectExpr("*", f"explode({order_days}) AS order_day"), ["order_id", "order_day"])
         .withColumn("wait", seconds_between("order_time", "pickup_time"))
         .where(f"wait BETWEEN 0 AND {LONGEST_WAIT_HOURS * 3600}")
+        .repartition(shuffle_partitions(pizzas.sparkSession))
+        .selectExpr("*", "explode(sequence(1, pizzas)) AS pizza_copy")
+        .selectExpr("*", "explode(sequence(1, runs)) AS run_copy")
         .selectExpr("order_id", "pizza_id", "runner_id", "order_time", "pickup_time", "bigint(wait) AS wait_seconds")
     )
     return [append_to(matches, pickups_folder(output_dir), interval)]
@@ -55,11 +52,5 @@ def stream_order_pickups(
 ) -> DataFrame:
     """Stream the stored pizzas and delivery runs through the matching job, and return all matches."""
     output_dir = output_dir or scratch_dir(spark, "order-pickups")
-    pizzas = replay_table(spark, data_dir, "pizza_orders", batches, output_dir)
-    runs = replay_table(spark, data_dir, "delivery_runs", batches, output_dir)
-    run_to_end(start_order_pickups(pizzas, runs, output_dir))
+    backfill(spark, data_dir, ["pizza_orders", "delivery_runs"], start_order_pickups, batches, output_dir)
     return spark.read.schema(PICKUPS_SCHEMA).parquet(pickups_folder(output_dir))
-
-
-def _possible_order_days() -> Column:
-    return F.expr(f"array_distinct(array(date(pickup_time), date(pickup_time - INTERVAL {LONGEST_WAIT_HOURS} HOURS)))")

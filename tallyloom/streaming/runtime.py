@@ -1,27 +1,24 @@
 """Sources and sinks shared by the streaming jobs.
 
 No job here sets a watermark, because rows may be weeks late and none may be dropped. Their state
-therefore grows with the data, and is kept in RocksDB rather than on the executors' heaps.
+therefore grows with the data: run them in a session that has `tallyloom.session.STATE_SETTINGS`.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyloom.operators.skew import estimated_bytes, shuffle_partitions
+from tallyloom.session import STATE_SETTINGS
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import read_table, table_path
 
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Every state partition writes files in every batch, so a backfill of small tables uses fewer of them.
+BYTES_PER_STATE_PARTITION = 1 << 20
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -29,20 +26,19 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int, output_dir: str) -> DataFrame:
-    """A stored source table as a stream of about `batches` batches, to backfill a streaming job.
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """Replace the identical rows within each Arrow batch by one with their number in `copies`.
 
-    A table with enough files is read where it lies. One with fewer is cut into files below
-    `output_dir`, once, so that a resumed job finds the files it has seen.
+    Streaming joins and deduplication combine nothing before their shuffle, so a flood of copies
+    would otherwise reach one state partition row by row.
     """
-    rows = read_table(spark, data_dir, table)
-    folder = table_path(spark, data_dir, table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        pieces = StoredTable(spark, f"{output_dir}/replay/{table}", SCHEMAS[table])
-        if not pieces.latest():
-            pieces.replace(rows, rows_per_file=math.ceil(rows.count() / batches))
-        rows, folder = pieces.read(), pieces.latest().path
-    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"}).to_batches()
+
+    return rows.mapInArrow(fold, f"{', '.join(map(' '.join, rows.dtypes))}, copies bigint")
 
 
 def upsert_into(updates: DataFrame, table: StoredTable, interval: str | None) -> StreamingQuery:
@@ -50,42 +46,60 @@ def upsert_into(updates: DataFrame, table: StoredTable, interval: str | None) ->
 
     The rows hold totals, not increments, so a batch that runs again after a stop does no harm.
     """
-    table.create()
     writer = updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    return _start(updates.sparkSession, writer, table.path, interval)
+    return _start(writer, table.path, interval)
 
 
 def append_to(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
     """Append a stream to a folder of Parquet files, each row exactly once."""
-    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", folder), folder, interval)
+    return _start(rows.writeStream.format("parquet").option("path", folder), folder, interval)
 
 
-def run_to_end(queries: Iterable[StreamingQuery]) -> None:
+def run_to_end(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    queries = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
     finally:
         for query in queries:
             query.stop()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, target: str, interval: str | None) -> StreamingQuery:
-    """Start or resume a query: one batch per `interval`, or without one, until it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_defaults(spark):
-        return writer.option("checkpointLocation", f"{target}.checkpoint").trigger(**trigger).start()
+def backfill(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    start: Callable[..., list[StreamingQuery]],
+    batches: int,
+    output_dir: str,
+) -> None:
+    """Run a streaming job over stored source tables, in about `batches` batches, until it has caught up.
 
+    `start` gets one stream per table and the `output_dir`. It runs in a copy of the session, so the
+    state settings do not leak to the caller.
+    """
+    session = spark.newSession()
+    size = sum(estimated_bytes(read_table(spark, data_dir, table)) for table in tables)
+    partitions = min(shuffle_partitions(spark), size // BYTES_PER_STATE_PARTITION + 1)
+    for key, value in (STATE_SETTINGS | spark.conf.getAll | {"spark.sql.shuffle.partitions": partitions}).items():
+        if key in STATE_SETTINGS or spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    streams = [_replay(session, data_dir, table, batches, output_dir) for table in tables]
+    run_to_end(start(*streams, output_dir=output_dir))
+
+
+def _replay(spark: SparkSession, data_dir: str, table: str, batches: int, output_dir: str) -> DataFrame:
+    """A table with enough files is streamed where it lies. One with fewer is cut into files first, once."""
+    rows, folder = read_table(spark, data_dir, table), table_path(spark, data_dir, table)
+    if len(rows.inputFiles()) < max(batches, 2):
+        pieces = StoredTable(spark, f"{output_dir}/replay/{table}", SCHEMAS[table])
+        if not pieces.latest():
+            pieces.replace(rows, rows_per_file=math.ceil(rows.count() / batches))
+        rows, folder = pieces.read(), pieces.latest().path
+    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+
+def _start(writer: DataStreamWriter, target: str, interval: str | None) -> StreamingQuery:
+    """Start or resume a query: one batch per `interval`, or without one, until it has caught up."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{target}.checkpoint").trigger(**trigger).start()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.plans.subscriptions.changes import KNOWN_PLAN, plan_name
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.stored import StoredTable
-from tallyloom.streaming.runtime import append_to, replay_table, run_to_end, upsert_into
+from tallyloom.streaming.runtime import append_to, backfill, upsert_into
 
 SUBSCRIBERS_SCHEMA = """
     customer_id bigint, plan_id int, plan_name string, plan_since date, first_seen date, change_count bigint"""
@@ -41,5 +41,5 @@ def stream_current_plans(
 ) -> DataFrame:
     """Stream the stored plan changes into the subscriber table, and return that table."""
     output_dir = output_dir or scratch_dir(spark, "current-plans")
-    run_to_end(start_current_plans(replay_table(spark, data_dir, "subscriptions", batches, output_dir), output_dir))
+    backfill(spark, data_dir, ["subscriptions"], start_current_plans, batches, output_dir)
     return current_plans_table(spark, output_dir).read()

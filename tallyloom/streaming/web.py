@@ -1,5 +1,7 @@
 """Live visit totals and campaign traffic from the stream of web events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from tallyloom.operators.intervals import join_periods
 from tallyloom.plans.web.events import CART_ADD, NO_CAMPAIGN_ID, PAGE_VIEW, PURCHASE, campaigns, event_counts
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.stored import StoredTable
-from tallyloom.streaming.runtime import replay_table, run_to_end, upsert_into
+from tallyloom.streaming.runtime import backfill, fold_copies, upsert_into
 
 VISITS_SCHEMA = """
     visit_id string, visit_start_time timestamp_ntz, visit_end_time timestamp_ntz,
@@ -29,7 +31,9 @@ def start_visit_totals(events: DataFrame, output_dir: str, interval: str | None
                        WHEN bool_or(event_type = {CART_ADD}) THEN 'abandoned'
                        ELSE 'browsed' END"""
     visits = (
-        events.dropDuplicates()
+        fold_copies(events)
+        .drop("copies")
+        .dropDuplicates()
         .groupBy("visit_id")
         .agg(
             F.expr("min(event_time) AS visit_start_time"),
@@ -48,7 +52,7 @@ def stream_visit_totals(
 ) -> DataFrame:
     """Stream the stored web log into the live visit table, and return that table."""
     output_dir = output_dir or scratch_dir(spark, "visit-totals")
-    run_to_end(start_visit_totals(replay_table(spark, data_dir, "web_events", batches, output_dir), output_dir))
+    backfill(spark, data_dir, ["web_events"], start_visit_totals, batches, output_dir)
     return live_visits_table(spark, output_dir).read()
 
 
@@ -74,6 +78,6 @@ def stream_campaign_traffic(
 ) -> DataFrame:
     """Stream the stored web log into the hourly campaign table, and return that table."""
     output_dir = output_dir or scratch_dir(spark, "campaign-traffic")
-    events = replay_table(spark, data_dir, "web_events", batches, output_dir)
-    run_to_end(start_campaign_traffic(events, campaigns(spark, data_dir), output_dir))
+    start = partial(start_campaign_traffic, running_campaigns=campaigns(spark, data_dir))
+    backfill(spark, data_dir, ["web_events"], start, batches, output_dir)
     return campaign_traffic_table(spark, output_dir).read()

@@ -4,7 +4,7 @@ import pytest
 
 from tallyloom.session import local_session
 from tests.awkward_rows import TABLES
-from tests.support import session_settings, write_all_tables
+from tests.support import write_all_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,15 +37,3 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_all_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small tables down the paths meant for large ones: nothing is broadcast and frequent keys are hot."""
-    monkeypatch.setattr("tallyloom.operators.skew.SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr("tallyloom.operators.skew.MIN_HOT_ROWS", 0)
-    monkeypatch.setattr("tallyloom.operators.lists.MAX_INLINE_ENTRIES", 0)
-    monkeypatch.setattr("tallyloom.operators.lists.POSITIONS_PER_BLOCK", 2)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
-        yield

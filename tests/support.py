@@ -38,27 +38,31 @@ def write_all_tables(folder, tables):
 def run_sql(data_dir, sql):
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
-            files = f"{path}/*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+            if path.stem in sql:
+                files = f"{path}/*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 
 def tuples(result):
     """The rows of a DataFrame or an Arrow table as tuples, sorted with nulls first."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    rows = zip(*(column.to_pylist() for column in _as_arrow(result).columns), strict=True)
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_result(actual, expected):
     """Same column names, types and rows, in any order of rows. Doubles may differ in their last digits."""
-    actual = actual.toArrow()
+    actual = _as_arrow(actual)
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(tuples(actual), tuples(expected), strict=True):
         assert all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
 
 
+def _as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _same_value(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)

@@ -22,10 +22,9 @@ def names(spark, *rows):
     return frame(spark, "id bigint, name string", rows)
 
 
-def test_a_table_must_be_written_before_it_is_read(table):
+def test_an_unwritten_table_is_empty_if_it_has_a_key_and_missing_if_not(spark, table):
     with pytest.raises(FileNotFoundError):
-        table.read()
-    table.create()
+        StoredTable(spark, table.path).read()
     assert table.read().dtypes == [("id", "int"), ("name", "string")]
     assert table.read().isEmpty()
 
@@ -68,7 +67,7 @@ def test_many_upserts_are_folded_into_one_write(spark, table, monkeypatch):
 
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.none() | st.text(' ",\\\r\n\t#N\x00é😀', max_size=6), min_size=30))
-@example([None, "", "null", "\\N", '""', " padded ", "a\r\nb"])
+@example([None, "", "null", "\\N", '""', " padded ", "a\r\nb", '"\x00'])
 def test_any_text_survives_delimited_files(spark, tmp_path_factory, texts):
     schema = "head string, place int, tail string"
     rows = frame(spark, schema, [(text, place, text) for place, text in enumerate(texts)] + [(None, None, None)])

@@ -11,7 +11,7 @@ from tallyloom.plans.web.events import campaigns
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming import bank, delivery, subscriptions, web
-from tallyloom.streaming.runtime import STATE_DEFAULTS, run_to_end, watch_folder
+from tallyloom.streaming.runtime import fold_copies, run_to_end, watch_folder
 from tests.awkward_rows import TABLES
 from tests.support import arrow_table, assert_same_result, run_sql, tuples
 
@@ -96,7 +96,6 @@ def test_a_running_job_picks_up_new_files(spark, arrive, awkward_dir, tmp_path):
             query.stop()
     expected = run_sql(awkward_dir, plain_sql(bank.stream_live_balances))
     assert_same_result(bank.live_balances_table(spark, str(tmp_path)).read(), expected)
-    assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
 
 
 def test_a_table_of_many_files_is_streamed_without_a_copy(spark, arrive, awkward_dir, tmp_path):
@@ -104,3 +103,11 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, arrive, awkward
     plans = subscriptions.stream_current_plans(spark, f"{tmp_path}/landing", batches=2, output_dir=f"{tmp_path}/out")
     assert_same_result(plans, run_sql(awkward_dir, plain_sql(subscriptions.stream_current_plans)))
     assert not (tmp_path / "out/replay").exists()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_flood_of_copies_is_folded_before_any_shuffle(spark):
+    rows = spark.range(60_000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS value")
+    folded = fold_copies(rows)
+    assert folded.where("value IS NULL").count() == 6
+    assert tuples(folded.groupBy("value").sum("copies")) == tuples(rows.groupBy("value").count())
