@@ -1,5 +1,7 @@
 """Small source tables full of boundary cases. All names and all the garbled text are made up for the tests."""
 
+import random
+
 LOOKUPS = [
     {"id": 1, "kind": "store", "name": "Quay", "city": "Port"},
     {"id": 2, "kind": "store"},
@@ -286,3 +288,18 @@ TABLES = {
     "orders": [{"o_orderkey": order, "o_custkey": buyer} for order, buyer in [(1, 1), (2, 1), (3, 1), (4, 2), (5, None)]],
     "lineitem": LINEITEM,
 }
+
+
+def recombined(seed, rows_per_table=120):
+    """The same tables, with logs whose columns are drawn independently, so that boundary cases coincide."""
+    chance = random.Random(seed)
+
+    def mixed(rows):
+        return list(zip(*(chance.choices(column, k=rows_per_table) for column in zip(*rows, strict=True)), strict=True))
+
+    logs = ("pizza_orders", "delivery_runs", "weekly_sales", "bank_transactions", "customer_nodes", "web_events")
+    return TABLES | {
+        **{name: mixed(TABLES[name]) for name in (*logs, "basket_lines")},
+        "restaurant_lines": [(item, *row[1:]) for item, row in enumerate(mixed(RESTAURANT_LINES))],
+        "subscriptions": sorted(set(mixed(SUBSCRIPTIONS))),
+    }

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tallyloom.session import local_session
-from tests.awkward_rows import TABLES
+from tests.awkward_rows import TABLES, recombined
 from tests.support import write_all_tables
 
 
@@ -34,6 +34,11 @@ def awkward_dir(tmp_path_factory):
     return write_all_tables(tmp_path_factory.mktemp("awkward"), TABLES)
 
 
+@pytest.fixture(scope="session")
+def recombined_dir(tmp_path_factory):
+    return write_all_tables(tmp_path_factory.mktemp("recombined"), recombined(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_all_tables(tmp_path_factory.mktemp("empty"), {})
