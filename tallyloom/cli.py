@@ -35,7 +35,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="QUERY")
     for name, query in COMMANDS.items():
         description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("input_dir", help="folder that holds the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to this new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if not saving")

@@ -19,7 +19,7 @@ def from_cents(cents: Expression) -> Column:
 
 
 def ratio(numerator: Expression, denominator: Expression, scale: int = 2, precision: int = 18) -> Column:
-    """The quotient of two integer or decimal values of any width, for a scale of up to three.
+    """The exact quotient of counts or sums of money, however wide their types, to at most three places.
 
     Spark rounds a quotient of wide decimals to six places, so 0.1249996 would become 0.125 and then
     0.13. Removing the remainder first cuts the quotient off one place past the wanted scale, which

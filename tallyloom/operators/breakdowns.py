@@ -22,10 +22,11 @@ def stack_breakdowns(
     The columns `names` receive the breakdown's own name and then its expressions; the columns `keep`
     are carried along.
     """
-    entries = [
-        F.struct(*(as_column(value).alias(name) for name, value in zip(names, [F.lit(breakdown), *values], strict=True)))
-        for breakdown, values in breakdowns.items()
-    ]
+
+    def entry(*values: Expression) -> Column:
+        return F.struct(*(as_column(value).alias(name) for name, value in zip(names, values, strict=True)))
+
+    entries = [entry(F.lit(breakdown), *values) for breakdown, values in breakdowns.items()]
     return rows.select(F.inline(F.array(*entries)), *keep)
 
 

@@ -24,7 +24,8 @@ def with_period_flag(facts: DataFrame, periods: DataFrame, moment: str, flag: st
     """Add a boolean column: whether any period contains the fact's `moment`. No fact is dropped or repeated."""
     first_to_contain = F.expr(f"{moment} BETWEEN start_date AND end_date AND ({moment} <= _earlier_end) IS NOT TRUE")
     listed = _with_neighbours(periods.select("start_date", "end_date"))
-    matched = join_dimension(facts.withColumn("_month", month_start(moment)), listed, "_month", "left", first_to_contain)
+    dated = facts.withColumn("_month", month_start(moment))
+    matched = join_dimension(dated, listed, "_month", "left", first_to_contain)
     return matched.select(*facts.columns, F.col("start_date").isNotNull().alias(flag))
 
 
@@ -60,7 +61,8 @@ def _with_neighbours(periods: DataFrame) -> DataFrame:
     """Each month's periods in order of start, with the latest end before and the next start after each."""
     by_start = Window.partitionBy("_month").orderBy("start_date", "end_date")
     earlier_end = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return _by_month(periods).withColumns({"_earlier_end": earlier_end, "_next_start": F.lead("start_date").over(by_start)})
+    next_start = F.lead("start_date").over(by_start)
+    return _by_month(periods).withColumns({"_earlier_end": earlier_end, "_next_start": next_start})
 
 
 def _by_month(periods: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Items that occur together in baskets."""
+"""Items that occur together in baskets. Items come from a catalogue, which bounds the size of a basket."""
 
 import math
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -10,18 +11,24 @@ from pyspark.sql import functions as F
 from tallyloom.operators.skew import join_dimension, shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
+# FP-growth holds all baskets that contain an item as one tree in a task's memory.
+MAX_FP_GROWTH_BASKETS = 20_000_000
+
 
 def frequent_sets(lines: DataFrame, basket: str, item: str, min_share: float, min_baskets: int) -> DataFrame:
     """Every set of items found in enough baskets, as sorted `items` and exact `baskets` count.
 
-    Items must come from a catalogue, which bounds the size of a basket. A line with a null item only
-    makes its basket count towards the total of which `min_share` is taken.
+    A line with a null item only makes its basket count towards the total of which `min_share` is
+    taken. More baskets than FP-growth can hold are mined size by size, with aggregations that spill.
     """
-    baskets = materialize(lines.groupBy(basket).agg(F.collect_set(item).alias("items")).select("items"))
+    contents = lines.groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("items"))
+    baskets = materialize(contents.select("items"))
     total = baskets.count()
     needed = max(min_baskets, math.ceil(Decimal(str(min_share)) * total), 1)
     if needed > total:
-        return baskets.limit(0).withColumn("baskets", F.lit(0).cast("bigint"))
+        return baskets.limit(0).selectExpr("items", "0L AS baskets")
+    if total > MAX_FP_GROWTH_BASKETS:
+        return _frequent_sets_by_size(baskets, needed)
 
     # FP-growth rounds share * total up, so half a basket less is immune to floating-point error.
     miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(lines.sparkSession))
@@ -29,7 +36,7 @@ def frequent_sets(lines: DataFrame, basket: str, item: str, min_share: float, mi
 
 
 def most_frequent_triple(lines: DataFrame, basket: str, item: str) -> DataFrame:
-    """The three catalogue items that share the most baskets: `item_1` < `item_2` < `item_3`, `baskets`.
+    """The three items that share the most baskets: `item_1` < `item_2` < `item_3`, and `baskets`.
 
     Ties go to the smallest items. Listing every triple of every basket is cubic in its size, so a
     floor for the winner's count is found first: each basket votes for its three best-selling items
@@ -44,20 +51,42 @@ def most_frequent_triple(lines: DataFrame, basket: str, item: str) -> DataFrame:
     votes = baskets.groupBy(F.slice("items.item", 1, 3)).count()
     floor = max((row["count"] for row in votes.orderBy(F.desc("count")).take(1)), default=1)
 
-    contenders = baskets.selectExpr(f"sort_array(filter(items, i -> i.sales >= {floor}).item) AS rest")
-    # Grouping merges the equal tails of different baskets, and spreads a wide basket over the tasks.
-    singles = _extend(contenders, "item_1", 2).groupBy("item_1", "rest").agg(F.count("*").alias("baskets"))
-    pairs = _extend(singles, "item_2", 1)
-    pair_counts = pairs.groupBy("item_1", "item_2").agg(F.sum("baskets").alias("baskets"))
-    strong_pairs = materialize(pair_counts.where(f"baskets >= {floor}").drop("baskets"))
-    triples = _extend(join_dimension(pairs, strong_pairs, ["item_1", "item_2"]), "item_3", 0)
+    contenders = baskets.selectExpr(f"sort_array(filter(items, i -> i.sales >= {floor}).item) AS rest", "1L AS baskets")
+    # Counting by tail merges what different baskets share, and spreads a wide basket over the tasks.
+    singles = _count(_extend(contenders, "item_1", still_needed=2), "item_1", "rest")
+    pairs = _extend(singles, "item_2", still_needed=1)
+    strong_pairs = materialize(_count(pairs, "item_1", "item_2").where(f"baskets >= {floor}"))
+    triples = _extend(join_dimension(pairs, strong_pairs, ["item_1", "item_2"], "left_semi"), "item_3")
+
+    members = ["item_1", "item_2", "item_3"]
+    return _count(triples, *members).orderBy(F.desc("baskets"), *members).limit(1)
+
 
-    counts = triples.groupBy("item_1", "item_2", "item_3").agg(F.sum("baskets").alias("baskets"))
-    return counts.orderBy(F.desc("baskets"), "item_1", "item_2", "item_3").limit(1)
+def _frequent_sets_by_size(baskets: DataFrame, needed: int) -> DataFrame:
+    """Grow each frequent set by one later item per pass, until no set is frequent any more."""
+    members = ["item_1"]
+    occurrences = baskets.selectExpr("explode(items) AS item_1", "1L AS baskets")
+    frequent = materialize(_count(occurrences, *members).where(f"baskets >= {needed}"))
+    common = baskets.withColumn("common", frequent.agg(F.collect_list("item_1")).scalar())
+    candidates = _extend(common.selectExpr("array_intersect(items, common) AS rest", "1L AS baskets"), "item_1")
 
+    found = [frequent.select(F.array(*members).alias("items"), "baskets")]
+    while not frequent.isEmpty():
+        growing = join_dimension(candidates.where("size(rest) > 0"), frequent, members, "left_semi")
+        prefixes = materialize(_count(growing, *members, "rest"))
+        members = [*members, f"item_{len(members) + 1}"]
+        candidates = _extend(prefixes, members[-1])
+        frequent = materialize(_count(candidates, *members).where(f"baskets >= {needed}"))
+        found.append(frequent.select(F.array(*members).alias("items"), "baskets"))
+    return reduce(DataFrame.union, found)
 
-def _extend(prefixes: DataFrame, name: str, still_needed: int) -> DataFrame:
+
+def _extend(prefixes: DataFrame, name: str, still_needed: int = 0) -> DataFrame:
     """Move each item of `rest` that has enough items after it into the column `name`, and keep those."""
     usable = f"slice(rest, 1, greatest(size(rest) - {still_needed}, 0))"
     chosen = prefixes.selectExpr("*", f"posexplode({usable}) AS (_index, {name})")
     return chosen.withColumn("rest", F.expr("slice(rest, _index + 2, size(rest))")).drop("_index")
+
+
+def _count(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("baskets").alias("baskets"))

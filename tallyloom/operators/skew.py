@@ -38,7 +38,7 @@ def split_factor(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     partitions = shuffle_partitions(rows.sparkSession)
     fingerprint = F.xxhash64(*keys)
-    sample = rows.select(fingerprint.alias("fingerprint")).sample(SAMPLE_FRACTION, seed=1)
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=1).select(fingerprint.alias("fingerprint"))
     largest = dict(sample.rollup("fingerprint").count().orderBy(F.desc("count")).take(partitions + 1))
     fair_share = largest.pop(None, 0) / partitions
 
@@ -65,6 +65,8 @@ def join_dimension(
     facts of each hot key are salted over several tasks and only that key's dimension rows are
     repeated. `condition` further restricts which pairs match. Where the facts are costly to compute,
     `sample_from` names the raw rows behind them to look for hot keys in instead.
+
+    Filter the facts before this join: Spark moves no filter past the salt and into the scan.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join could return repeated dimension rows.")

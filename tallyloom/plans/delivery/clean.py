@@ -15,6 +15,7 @@ from tallyloom.sources.tables import publish_view, read_table
 
 TOPPING_LISTS = ("exclusions", "extras")
 DELIVERED = "cancellation IS NULL"
+DELIVERED_KNOWN_ORDER = f"{DELIVERED} AND pizza_count IS NOT NULL"
 PUBLISHED_RUN_COLUMNS = ("order_id", "runner_id", "pickup_time", "distance_km", "duration_minutes", "cancellation")
 
 
@@ -71,7 +72,7 @@ def runs_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of known orders that were not cancelled."""
-    return runs_with_orders(spark, data_dir).where(f"{DELIVERED} AND pizza_count IS NOT NULL")
+    return runs_with_orders(spark, data_dir).where(DELIVERED_KNOWN_ORDER)
 
 
 def pizzas_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,4 +97,9 @@ def delivery_net_revenue(
         F.expr("coalesce(sum(price + surcharge), 0) AS revenue_with_extras"),
         (F.expr("coalesce(sum(exact_km), 0)") * pay_per_km).alias("pay"),
     )
-    return totals.withColumns({"total_runner_pay": money("pay"), "net_revenue": money("total_revenue - pay")}).drop("pay")
+    return totals.select(
+        "total_revenue",
+        "revenue_with_extras",
+        money("pay").alias("total_runner_pay"),
+        money("total_revenue - pay").alias("net_revenue"),
+    )

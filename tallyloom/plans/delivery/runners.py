@@ -7,16 +7,21 @@ from tallyloom.functions.dates import week_start
 from tallyloom.functions.numbers import mean, percent, ratio, row_ratio
 from tallyloom.plans.delivery import clean
 from tallyloom.plans.delivery.clean import DELIVERED
+from tallyloom.sources.tables import publish_view
 
 DURATION_RANGE = "max(duration_minutes) - min(duration_minutes) AS duration_range_minutes"
 
 
 def delivery_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the three clean views, then list each delivery with its wait, speed, size and valid rating."""
-    clean.pizza_orders_clean(spark, data_dir)
+    """Each delivery with its wait, speed, size and valid rating.
+
+    The clean layer behind the report is published as the views `ordered_pizzas`, `delivery_runs_clean`
+    and `delivered_runs`.
+    """
+    publish_view(clean.pizzas(spark, data_dir), "ordered_pizzas")
     runs = clean.runs_with_orders(spark, data_dir)
     clean.publish_runs(runs)
-    return runs.where(f"{DELIVERED} AND pizza_count IS NOT NULL").select(
+    return runs.where(clean.DELIVERED_KNOWN_ORDER).select(
         "customer_id",
         "order_id",
         "runner_id",

@@ -72,26 +72,21 @@ def load_source_files(spark: SparkSession, files_dir: str, *, output_dir: str) -
         return read_delimited(spark, f"{files_dir}/{name}", BUSINESS_TABLES[name])
 
     # The two tables that others are checked against are parsed once instead of once per rule.
-    rules = load_rules(*for_each_table(spark, lambda name: materialize(read(name)), ["lookups", "restaurant_customers"]))
+    parents = for_each_table(spark, lambda name: materialize(read(name)), ["lookups", "restaurant_customers"])
+    rules = load_rules(*parents)
 
     def load(name: str) -> DataFrame:
         checked = with_broken_rules(read(name), {"readable": Check(f"{UNREADABLE} IS NULL")} | rules.get(name, {}))
         loaded, rejected = _store(checked, name, output_dir)
         verdicts = loaded.selectExpr("true AS loaded").union(rejected.selectExpr("false"))
-        return verdicts.withColumn("table_name", F.lit(name))
-
-    names = list(BUSINESS_TABLES)
-    # A row without a verdict for each name keeps the empty tables in the summary.
-    listed = spark.range(1, numPartitions=1).select(F.lit(None).alias("loaded"), F.explode(F.lit(names)).alias("table_name"))
-    return (
-        reduce(DataFrame.union, for_each_table(spark, load, names), listed)
-        .groupBy("table_name")
-        .agg(
-            F.expr("count(loaded) AS rows_read"),
-            F.expr("count_if(loaded) AS rows_loaded"),
-            F.expr("count_if(NOT loaded) AS rows_rejected"),
+        return verdicts.selectExpr(
+            f"'{name}' AS table_name",
+            "count(*) AS rows_read",
+            "count_if(loaded) AS rows_loaded",
+            "count_if(NOT loaded) AS rows_rejected",
         )
-    )
+
+    return reduce(DataFrame.union, for_each_table(spark, load, list(BUSINESS_TABLES)))
 
 
 def source_files_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -45,7 +45,8 @@ def member_points(
     earned twice.
     """
     bonus = (F.datediff("order_date", "join_date") < welcome_days) | (F.col("category") == bonus_category)
-    lines = _member_lines(spark, data_dir).where(F.col("order_date").between(F.col("join_date"), cutoff))
+    until_cutoff = priced_lines(spark, data_dir).where(F.col("order_date") <= cutoff)
+    lines = join_dimension(until_cutoff, members(spark, data_dir), "customer_id").where("order_date >= join_date")
     return lines.groupBy("customer_id").agg(_total_points(bonus))
 
 
@@ -114,7 +115,8 @@ def member_order_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     then sees one row per calendar day however much a member orders.
     """
     lines = order_lines(spark, data_dir).select("customer_id", "order_id", "order_date")
-    orders = lines.distinct()
+    # The join below implies this filter for one use of the orders. Stating it for both lets them share a shuffle.
+    orders = lines.where("customer_id IS NOT NULL AND order_date IS NOT NULL").distinct()
     so_far = Window.partitionBy("customer_id").orderBy("order_date")
     day_ranks = (
         orders.groupBy("customer_id", "order_date")

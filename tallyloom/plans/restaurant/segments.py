@@ -82,7 +82,8 @@ def customer_value_clusters(
 
     axes = ["recency_days", "log1p(frequency)", "log1p(greatest(monetary, 0))"]
     points = profiles.withColumn("features", _standardized(profiles, axes))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster").fit(points)
+    # The default solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, solver="row", maxIter=100, tol=0.005, predictionCol="cluster").fit(points)
     assigned = model.transform(points).drop("features")
 
     by_spend = sorted(cluster_summary(assigned).collect(), key=lambda row: (row.mean_monetary, row.cluster))

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from tallyloom.operators.skew import join_dimension
 from tallyloom.sources.tables import read_lookup, read_table
 
-MEMBER_AT_ORDER = "IF(join_date <= order_date, 'Y', 'N')"
-
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "restaurant_lines")

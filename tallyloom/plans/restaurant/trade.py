@@ -9,14 +9,7 @@ from tallyloom.functions.dates import month_start
 from tallyloom.functions.numbers import money, percent, ratio
 from tallyloom.operators.ranking import top_n
 from tallyloom.operators.skew import join_dimension
-from tallyloom.plans.restaurant.tables import (
-    MEMBER_AT_ORDER,
-    members,
-    order_lines,
-    priced_dishes,
-    priced_lines,
-    stores,
-)
+from tallyloom.plans.restaurant.tables import members, order_lines, priced_dishes, priced_lines, stores
 from tallyloom.sources.tables import publish_view
 
 log = logging.getLogger(__name__)
@@ -63,23 +56,13 @@ def restaurant_order_details_job(spark: SparkSession, data_dir: str, *, preview_
     first rows of the view.
     """
     lines = join_dimension(priced_lines(spark, data_dir), stores(spark, data_dir), "store_id")
-    details = join_dimension(lines, members(spark, data_dir), "customer_id", "left").select(
-        "order_item_id",
-        "customer_id",
-        "order_id",
-        "order_date",
-        "store_name",
-        "product_name",
-        "category",
-        "quantity",
-        "price",
-        money("amount").alias("line_total"),
-        F.expr(MEMBER_AT_ORDER).alias("member_at_time_of_order"),
-    )
+    membership = members(spark, data_dir)
     log.info("Order lines left out: %s", unmatched_order_lines(spark, data_dir).first().asDict())
-    for row in top_n(details, ["customer_id", "order_date", "order_item_id"], preview_rows).collect():
+
+    order = ["customer_id", "order_date", "order_item_id"]
+    for row in _details(top_n(lines, order, preview_rows), membership).orderBy(order).take(preview_rows):
         log.info("Preview: %s", row.asDict())
-    return publish_view(details, "restaurant_order_details")
+    return publish_view(_details(lines, membership), "restaurant_order_details")
 
 
 def unmatched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +75,19 @@ def unmatched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "count_if(has_dish IS NULL) AS without_priced_dish",
         "count_if(has_store IS NULL OR has_dish IS NULL) AS left_out",
     )
+
+
+def _details(lines: DataFrame, membership: DataFrame) -> DataFrame:
+    return join_dimension(lines, membership, "customer_id", "left").select(
+        "order_item_id",
+        "customer_id",
+        "order_id",
+        "order_date",
+        "store_name",
+        "product_name",
+        "category",
+        "quantity",
+        "price",
+        money("amount").alias("line_total"),
+        F.expr("IF(join_date <= order_date, 'Y', 'N') AS member_at_time_of_order"),
+    )

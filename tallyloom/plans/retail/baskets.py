@@ -32,7 +32,8 @@ def basket_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = histogram.groupBy("customer_type").agg(
         F.expr("sum(transactions) AS transactions"), *amount_sums(), F.expr("sum(products) AS products")
     )
-    return totals.withColumn("everyone", F.expr("max(transactions) OVER ()")).join(quartiles, "customer_type").select(
+    compared = totals.withColumn("everyone", F.expr("max(transactions) OVER ()"))
+    return compared.join(quartiles, "customer_type").select(
         "customer_type",
         "transactions",
         percent("transactions", "everyone").alias("txn_pct"),
@@ -93,4 +94,8 @@ def frequent_product_sets(
     flagged = with_match_flag(basket_lines(spark, data_dir), styles(spark, data_dir), "prod_id", "is_style")
     lines = flagged.selectExpr("txn_id", "IF(is_style, prod_id, NULL) AS prod_id")
     sets = frequent_sets(lines, "txn_id", "prod_id", min_share, min_baskets).where("size(items) > 1")
-    return sets.selectExpr("array_join(CAST(items AS array<string>), ',') AS product_ids", "size(items) AS set_size", "baskets AS basket_count")
+    return sets.selectExpr(
+        "array_join(CAST(items AS array<string>), ',') AS product_ids",
+        "size(items) AS set_size",
+        "baskets AS basket_count",
+    )

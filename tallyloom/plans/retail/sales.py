@@ -98,13 +98,14 @@ def product_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = products(product_tree(spark, data_dir)).selectExpr("id AS prod_id", "path")
     entries = (
         totals.join(paths, "prod_id")
-        .selectExpr("*", "posexplode(path) AS (steps_up, entry)")
-        .groupBy("entry.id", "entry.parent_id", "entry.kind", "entry.name", F.expr("size(path) - 1 - steps_up AS depth"))
+        .selectExpr("*", "posexplode(reverse(path)) AS (depth, entry)")
+        .groupBy("entry.id", "entry.parent_id", "entry.kind", "entry.name", "depth")
         .agg(*amount_sums())
     )
     parents = entries.selectExpr("id AS above_id", "net_cents AS parent_cents")
     whole = F.coalesce("parent_cents", totals.agg(F.sum("net_cents")).scalar())
-    return entries.join(parents, F.expr("parent_id = above_id"), "left").withColumn("whole", whole).select(
+    compared = entries.join(parents, F.expr("parent_id = above_id"), "left").withColumn("whole", whole)
+    return compared.select(
         "id",
         "parent_id",
         "kind",

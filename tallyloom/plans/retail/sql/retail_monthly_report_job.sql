@@ -9,6 +9,7 @@ SELECT report_section, label, segment_name, category_name,
 FROM (
     SELECT *, 'High Level' AS report_section, 'all' AS label FROM january
     UNION ALL BY NAME SELECT *, 'Membership' AS report_section, customer_type AS label FROM january
-    UNION ALL BY NAME SELECT *, 'Product' AS report_section, prod_id::TEXT AS label FROM january JOIN products USING (prod_id)
+    UNION ALL BY NAME SELECT *, 'Product' AS report_section, prod_id::TEXT AS label
+    FROM january JOIN products USING (prod_id)
 )
 GROUP BY report_section, label, segment_name, category_name

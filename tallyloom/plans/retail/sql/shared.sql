@@ -3,7 +3,8 @@ WITH RECURSIVE tree AS (
     FROM lookups WHERE parent_id IS NULL
     UNION ALL
     SELECT child.id, child.parent_id, child.kind, child.name, child.price, above.chain || [child.id],
-           if(above.kind = 'Segment', above.id, above.segment_id), if(above.kind = 'Category', above.id, above.category_id)
+           if(above.kind = 'Segment', above.id, above.segment_id),
+           if(above.kind = 'Category', above.id, above.category_id)
     FROM lookups AS child JOIN tree AS above ON above.id = child.parent_id
 ), products AS (
     SELECT tree.id AS prod_id, tree.price AS list_price, chain, category_id, segment_id,
@@ -14,5 +15,6 @@ WITH RECURSIVE tree AS (
 ), lines AS (
     SELECT *, qty::BIGINT * price AS gross, gross * (1 - discount * 0.01) AS net FROM basket_lines
 ), contents AS (
-    SELECT DISTINCT txn_id, prod_id, name AS style_name FROM basket_lines JOIN lookups ON id = prod_id AND kind = 'Style'
+    SELECT DISTINCT txn_id, prod_id, name AS style_name
+    FROM basket_lines JOIN lookups ON id = prod_id AND kind = 'Style'
 )

@@ -42,7 +42,9 @@ def payment_schedule(
     """
     paid_plans = with_history(changes.where(F.col("start_date") <= cutoff)).where(F.col("plan_id").isin(*PRICES))
     last_billable_day = F.expr(f"IF(plan_id = {PRO_ANNUAL}, start_date, coalesce(next_start - 1, DATE '{cutoff}'))")
-    payments = paid_plans.withColumn("payment_date", F.explode(monthly_dates("start_date", F.last_day(last_billable_day))))
+    # The last month is listed whole, because drift may yet pull its payment into the billable days.
+    due_dates = monthly_dates("start_date", F.last_day(last_billable_day))
+    payments = paid_plans.withColumn("payment_date", F.explode(due_dates))
     if drift:
         so_far = Window.partitionBy("customer_id", "step").orderBy("payment_date")
         days_lost = F.day("payment_date") - F.min(F.day("payment_date")).over(so_far)

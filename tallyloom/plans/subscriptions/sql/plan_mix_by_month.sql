@@ -1,5 +1,6 @@
 WITH month_ends AS (
-    SELECT last_day(unnest(generate_series(date_trunc('month', min(start_date)), max(start_date), INTERVAL 1 MONTH))) AS as_of
+    SELECT last_day(unnest(generate_series(date_trunc('month', min(start_date)), max(start_date), INTERVAL 1 MONTH)))
+               AS as_of
     FROM changes
 )
 SELECT as_of, plan_id, plan_name, count(*) AS customer_count,

@@ -1,5 +1,6 @@
 WITH due AS (
-    SELECT *, (start_date + to_months(unnest(range(date_diff('month', start_date, DATE '2020-12-31') + 1))))::DATE AS payment_date
+    SELECT *, (start_date + to_months(unnest(range(date_diff('month', start_date, DATE '2020-12-31') + 1))))::DATE
+               AS payment_date
     FROM linked
 )
 SELECT customer_id, plan_id, plan_name, payment_date,

@@ -6,7 +6,8 @@ WITH site_pages AS (
     FROM lookups WHERE kind = 'campaign'
 ), flagged AS (
     SELECT *, bool_or(event_type = 3) OVER (PARTITION BY visit_id) AS bought,
-           if(event_type > 0, ['Page View', 'Add to Cart', 'Purchase', 'Ad Impression', 'Ad Click'][event_type], NULL) AS event_name
+           if(event_type > 0, ['Page View', 'Add to Cart', 'Purchase', 'Ad Impression', 'Ad Click'][event_type], NULL)
+               AS event_name
     FROM web_events
 ), funnel AS (
     SELECT page_id, product_id, page_name AS product_name, product_category,

@@ -28,7 +28,8 @@ def web_event_detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
     An event appears once for every user with its cookie and every campaign running at the time.
     """
     known = events(spark, data_dir).where(F.col("event_type").isin(*EVENT_NAMES))
-    of_users = join_dimension(join_dimension(known, pages(spark, data_dir), "page_id"), users(spark, data_dir), "cookie_id")
+    on_pages = join_dimension(known, pages(spark, data_dir), "page_id")
+    of_users = join_dimension(on_pages, users(spark, data_dir), "cookie_id")
     detail = join_periods(of_users, campaigns(spark, data_dir), "event_time").select(
         "visit_id",
         "user_id",

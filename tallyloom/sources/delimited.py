@@ -29,9 +29,12 @@ def write_delimited(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_
 
 
 def read_delimited(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Typed rows, with the text of any record that does not fit the schema in `unreadable_record`."""
+    """Typed rows, with the text of any record that does not fit the schema in `unreadable_record`.
+
+    A file whose header names other columns than the schema, or in another order, fails the read.
+    """
     # Spark takes its null word for null even in quotes. One that no file holds leaves only bare
     # empty fields to be read as null.
     reader = spark.read.options(**DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE)
+    reader = reader.options(enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE)
     return reader.schema(f"{schema}, {UNREADABLE} string").csv(folder)

@@ -33,10 +33,14 @@ def start_order_pickups(
 
     completed = parse_runs(runs).where(DELIVERED).dropna(subset=["order_id", "pickup_time"])
     order_days = f"array_distinct(array(date(pickup_time), date(pickup_time - INTERVAL {LONGEST_WAIT_HOURS} HOURS)))"
-    picked_up = fold_copies(completed.select("order_id", "runner_id", "pickup_time")).withColumnRenamed("copies", "runs")
+    picked_up = (
+        fold_copies(completed.select("order_id", "runner_id", "pickup_time"))
+        .withColumnRenamed("copies", "runs")
+        .withColumn("order_day", F.expr(f"explode({order_days})"))
+    )
 
     matches = (
-        ordered.join(picked_up.selectExpr("*", f"explode({order_days}) AS order_day"), ["order_id", "order_day"])
+        ordered.join(picked_up, ["order_id", "order_day"])
         .withColumn("wait", seconds_between("order_time", "pickup_time"))
         .where(f"wait BETWEEN 0 AND {LONGEST_WAIT_HOURS * 3600}")
         .repartition(shuffle_partitions(pizzas.sparkSession))

@@ -155,6 +155,8 @@ SUBSCRIPTIONS = [
     (9, 1, "2020-12-31"),
 ]
 
+BAD_DATES = ["29/2/19", "31/4/20", "0/1/20", "1/13/20", "", "1/1/2020", "2020-01-01", " 1/1/20", "1/1/20\n", "1/1/2"]
+
 WEEKLY_SALES = [
     ("15/6/20", "North", "Retail", "C1", "New", 8, "1.00"),
     ("15/6/20", "North", "Retail", "C1", "New", 8, "1.00"),
@@ -170,10 +172,7 @@ WEEKLY_SALES = [
     ("15/6/18", "East", "Online", "FC2", "New", 2, "0.01"),
     ("31/12/99", "", "Retail", "F3", "New", 1, "1.00"),
     ("29/2/00", "East", "Retail", "C4", "New", 1, "1.00"),
-    *(
-        (text, "West", "Retail", "C1", "New", 1, "1.00")
-        for text in ["29/2/19", "31/4/20", "0/1/20", "1/13/20", "", "1/1/2020", "2020-01-01", " 1/1/20", "1/1/20\n", "1/1/2"]
-    ),
+    *((text, "West", "Retail", "C1", "New", 1, "1.00") for text in BAD_DATES),
 ]
 
 BANK_TRANSACTIONS = [
@@ -285,7 +284,7 @@ TABLES = {
     "basket_lines": BASKET_LINES,
     "nation": [(0, "Here", 0), (1, "There", 0)],
     "customer": [{"c_custkey": 1, "c_nationkey": 0}, {"c_custkey": 2}],
-    "orders": [{"o_orderkey": order, "o_custkey": buyer} for order, buyer in [(1, 1), (2, 1), (3, 1), (4, 2), (5, None)]],
+    "orders": [{"o_orderkey": order, "o_custkey": buyer} for order, buyer in enumerate([1, 1, 1, 2, None], start=1)],
     "lineitem": LINEITEM,
 }
 

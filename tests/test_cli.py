@@ -1,5 +1,8 @@
+from pathlib import Path
+
 import pytest
 
+from tallyloom.catalog import QUERIES
 from tallyloom.cli import COMMANDS, main
 from tests.support import tuples
 
@@ -25,3 +28,9 @@ def test_results_are_printed_unless_saved(spark, awkward_dir, capsys):
 def test_a_refresh_with_failed_tables_exits_with_an_error(spark, tmp_path):
     with pytest.raises(SystemExit, match="could not be built"):
         main(["refresh_tables", f"{tmp_path}/nothing", "--output-dir", f"{tmp_path}/out"])
+
+
+def test_the_documentation_lists_every_query_with_its_purpose():
+    documentation = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in documentation

@@ -23,8 +23,8 @@ def test_unique_visitors_are_close_to_the_exact_counts(spark, data_dir):
     }
     estimates = {row[:2]: row[2:] for row in tuples(web.approx_unique_visitors(spark, data_dir))}
     assert estimates.keys() == exact.keys()
-    for key, (count, cookies, visits) in exact.items():
-        assert estimates[key] == (count, pytest.approx(cookies, rel=0.05, abs=1), pytest.approx(visits, rel=0.05, abs=1))
+    for key, (count, *distinct) in exact.items():
+        assert estimates[key] == (count, *(pytest.approx(value, rel=0.05, abs=1) for value in distinct))
 
 
 def test_basket_quartiles_are_close_in_rank(spark, data_dir):
@@ -45,7 +45,8 @@ def test_basket_quartiles_are_close_in_rank(spark, data_dir):
 def test_rfm_scores_are_monotonic_and_near_their_quartiles(spark, data_dir):
     measures = ["customer_id", "recency_days", "frequency", "monetary"]
     result = restaurant.approx_rfm_scores(spark, data_dir).toArrow()
-    assert tuples(result.select(measures)) == tuples(run_sql(data_dir, plain_sql(restaurant.rfm_segments)).select(measures))
+    exact = run_sql(data_dir, plain_sql(restaurant.rfm_segments))
+    assert tuples(result.select(measures)) == tuples(exact.select(measures))
 
     rows = result.to_pandas()
     values = {"recency": -rows.recency_days, "frequency": rows.frequency, "monetary": rows.monetary.astype(float)}

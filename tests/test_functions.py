@@ -58,10 +58,8 @@ def test_mean_of_ratios_adds_thirds_up_to_a_whole(spark):
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.text("0123456789, x\n-٣", max_size=25), min_size=20))
 def test_id_lists_match_plain_splitting(spark, texts):
-    expected = [
-        [int(part) for part in value.replace(" ", "").split(",") if part.isascii() and part.isdigit() and len(part) < 10]
-        for value in texts
-    ]
+    lists = [value.replace(" ", "").split(",") for value in texts]
+    expected = [[int(p) for p in parts if p.isascii() and p.isdigit() and len(p) < 10] for parts in lists]
     assert evaluate(spark, "string", texts, text.parse_id_list("value")) == expected
 
 
@@ -71,7 +69,8 @@ def test_null_words_are_matched_exactly(spark):
 
 
 def test_units_are_stripped_from_measures(spark):
-    distances = {"6.1 KM": Decimal("6.1"), "7,5 km": 75, ".8km": Decimal("0.8"), "1.2.5": None, "n/a": None, "9" * 16: None}
+    distances = {"6.1 KM": Decimal("6.1"), "7,5 km": 75, ".8km": Decimal("0.8")}
+    distances |= dict.fromkeys(["1.2.5", "n/a", "9" * 16])
     check_cases(spark, "string", distances, text.parse_decimal("value", "decimal(18,3)"))
     check_cases(spark, "string", {"14 mins": 14, "1h 05": 105, "": None, "9" * 10: None}, text.parse_int("value"))
 
@@ -99,6 +98,7 @@ def test_monthly_dates_return_to_the_original_day(spark):
 
 def test_times_ignore_the_hour_that_daylight_saving_skips(spark):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        check_cases(spark, "timestamp_ntz", {"2021-03-14 02:30:00": datetime(2021, 3, 14, 2)}, dates.hour_start("value"))
+        skipped = {"2021-03-14 02:30:00": datetime(2021, 3, 14, 2)}
+        check_cases(spark, "timestamp_ntz", skipped, dates.hour_start("value"))
         since_midnight = dates.seconds_between(dates.midnight(date(2021, 3, 14)), "value")
         check_cases(spark, "timestamp_ntz", {"2021-03-14 04:00:00.5": Decimal("14400.5")}, since_midnight)

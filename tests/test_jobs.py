@@ -65,11 +65,13 @@ def test_views_replace_earlier_ones(spark, job, view, awkward_dir):
 
 def test_the_delivery_report_publishes_the_clean_layer(spark, awkward_dir):
     delivery.delivery_report_job(spark, awkward_dir)
-    assert [spark.table(view).count() for view in ("pizza_orders_clean", "delivery_runs_clean", "delivered_runs")] == [14, 21, 17]
+    expected = {"ordered_pizzas": 14, "delivery_runs_clean": 21, "delivered_runs": 17}
+    assert {view: spark.table(view).count() for view in expected} == expected
 
 
 def test_each_allocation_policy_keeps_its_own_months(spark, tmp_path):
-    data_dir = write_tables(tmp_path, bank_transactions=[(1, "2020-01-05", "deposit", 10), (1, "2020-02-05", "deposit", 5)])
+    deposits = [(1, "2020-01-05", "deposit", 10), (1, "2020-02-05", "deposit", 5)]
+    data_dir = write_tables(tmp_path, bank_transactions=deposits)
     assert tuples(bank.bank_allocation_job(spark, data_dir)) == [(date(2020, 2, 1), 10, 15.0, 15)]
     assert tuples(spark.table("bank_allocation_option_1")) == [(date(2020, 2, 1), 10), (date(2020, 3, 1), 15)]
     assert tuples(spark.table("bank_allocation_option_3")) == [(date(2020, 1, 1), 10), (date(2020, 2, 1), 15)]
@@ -109,8 +111,8 @@ def test_the_retail_report_runs_for_another_month(spark, tiny_dir, log):
 
 def test_the_impact_job_runs_for_another_event(spark, tiny_dir):
     report = weekly_sales.weekly_sales_impact_job(spark, tiny_dir, event_date=date(2019, 3, 4), window_days=14)
-    sql = plain_sql(weekly_sales.weekly_sales_impact_job)
-    assert_same_result(report, run_sql(tiny_dir, sql.replace("2020-06-15", "2019-03-04").replace("-84 AND 83", "-14 AND 13")))
+    sql = plain_sql(weekly_sales.weekly_sales_impact_job).replace("2020-06-15", "2019-03-04")
+    assert_same_result(report, run_sql(tiny_dir, sql.replace("-84 AND 83", "-14 AND 13")))
 
 
 def test_yearly_impact_windows_reach_into_the_year_before(spark, tmp_path):

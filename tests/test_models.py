@@ -39,14 +39,15 @@ def test_clusters_are_tight_settled_and_numbered_by_spend(spark, tables, request
     assert distances[np.arange(len(rows)), rows.cluster - 1].sum() <= 0.5 * (points**2).to_numpy().sum()
 
 
-def test_equal_customers_share_the_only_cluster(spark, tmp_path):
+@pytest.mark.parametrize("quantities", [[1] * 9, [1, 2], [3, 1, 2, 3, 1]])
+def test_fewer_kinds_of_customer_than_clusters_get_one_each(spark, tmp_path, quantities):
     data_dir = write_tables(
         tmp_path,
         lookups=[{"id": 1, "kind": "dish", "price": "2.10"}],
-        restaurant_customers=[(n, "Twin", "2024-01-01", None, None, None) for n in range(9)],
-        restaurant_lines=[(n, n, n, 1, None, "2024-01-01", "12:00:00", 1, 1) for n in range(9)],
+        restaurant_customers=[(n, "Twin", "2024-01-01", None, None, None) for n in range(len(quantities))],
+        restaurant_lines=[(n, n, n, 1, None, "2024-01-01", "12:00:00", 1, count) for n, count in enumerate(quantities)],
     )
-    assert list(pandas(customer_value_clusters(spark, data_dir)).cluster) == [1] * 9
+    assert list(pandas(customer_value_clusters(spark, data_dir)).cluster) == quantities
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
@@ -101,13 +102,15 @@ def test_prediction_quality_counts_ties_half(spark):
 
 def test_the_forecast_recovers_a_known_drop(spark, tmp_path):
     def week(region, number, sales):
-        return (f"{date(2020, 6, 15) + timedelta(weeks=number):%d/%m/%y}", region, "Retail", "C1", "New", 1, f"{sales:.2f}")
+        monday = date(2020, 6, 15) + timedelta(weeks=number)
+        return (f"{monday:%d/%m/%y}", region, "Retail", "C1", "New", 1, f"{sales:.2f}")
 
     def usual(number):
         return 10_000 + 20 * number + 900 * math.sin(number * 7 * math.tau / 365.25)
 
     weeks = [week("Long", n, usual(n) * (0.9 if n >= 0 else 1)) for n in range(-120, 20) if n % 17]
-    weeks += [week("Short", -2, 90), week("Short", -1, 110), week("Short", 0, 150), week("New", 3, 5), week("Shut", -9, 5)]
+    weeks += [week("Short", -2, 90), week("Short", -1, 110), week("Short", 0, 150)]
+    weeks += [week("New", 3, 5), week("Shut", -9, 5)]
     rows = pandas(sales_counterfactual_forecast(spark, write_tables(tmp_path, weekly_sales=weeks)))
 
     assert set(rows.gap_pct["Long"]) == {-10} and len(rows.loc["Long"]) == 18

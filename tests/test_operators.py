@@ -9,7 +9,7 @@ import pytest
 
 from tallyloom.operators.constraints import Check, ForeignKey, with_broken_rules
 from tallyloom.operators.hierarchy import with_ancestry
-from tallyloom.operators.intervals import join_period_in_force, join_periods, overlapping_periods
+from tallyloom.operators.intervals import join_period_in_force, join_periods, overlapping_periods, with_period_flag
 from tallyloom.operators.itemsets import frequent_sets, most_frequent_triple
 from tallyloom.operators.lists import ordered_text
 from tests.support import frame, tuples
@@ -44,6 +44,13 @@ def test_moments_meet_every_period_that_contains_them(spark):
     assert tuples(result.select("moment", "id")) == expected
 
 
+def test_the_period_flag_counts_each_moment_once(spark):
+    periods = random_periods(random.Random(6), 10, 70) * 2
+    moments = [day(n) for n in range(-5, 480)]
+    result = with_period_flag(frame(spark, "moment date", zip(moments)), frame(spark, PERIODS, periods), "moment", "on")
+    assert tuples(result) == [(m, any(start <= m <= end for _, _, start, end in periods)) for m in moments]
+
+
 def test_the_latest_started_period_is_in_force(spark):
     periods = [*random_periods(random.Random(2), 120, 40), (500, 0, day(100), date(9999, 12, 31))]
     days = [(owner, day(n)) for owner in range(5) for n in [*range(0, 450, 2), 90_000]]
@@ -76,7 +83,8 @@ def test_ancestry_handles_deep_chains_long_cycles_and_orphans(spark):
         return path, "top" if node is None else "cycle" if node in path else "missing parent"
 
     result = with_ancestry(frame(spark, "id bigint, parent_id bigint", parents.items()))
-    assert tuples(result.selectExpr("id", "path.id AS ids", "ending")) == [(node, *walk(node)) for node in sorted(parents)]
+    expected = [(node, *walk(node)) for node in sorted(parents)]
+    assert tuples(result.selectExpr("id", "path.id AS ids", "ending")) == expected
 
 
 def test_ordered_text_keeps_order_and_repeats_across_blocks(spark):
@@ -105,7 +113,9 @@ def test_wide_baskets_count_in_full(spark):
     assert tuples(most_frequent_triple(basket_frame(spark, baskets), "basket", "item")) == [(117, 118, 119, 31)]
 
 
-def test_frequent_sets_equal_counting_all_subsets(spark):
+@pytest.mark.parametrize("fp_growth_limit", [1000, 0])
+def test_frequent_sets_equal_counting_all_subsets(spark, monkeypatch, fp_growth_limit):
+    monkeypatch.setattr("tallyloom.operators.itemsets.MAX_FP_GROWTH_BASKETS", fp_growth_limit)
     baskets = random_baskets(random.Random(5), 90, 10)
     subsets = (s for basket in baskets for size in range(1, 9) for s in combinations(sorted(set(basket)), size))
     expected = sorted((list(items), count) for items, count in Counter(subsets).items() if count >= 7)

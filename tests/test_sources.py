@@ -48,7 +48,8 @@ def test_a_failed_write_leaves_the_earlier_table(spark, table):
 
 def test_files_without_a_success_marker_do_not_count(spark, table):
     table.replace(names(spark, (1, "whole")))
-    unmarked = frame(spark, SCHEMA, [(9, "half")]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    half = frame(spark, SCHEMA, [(9, "half")])
+    unmarked = half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(f"{table.path}/v000002-whole")
     assert tuples(table.read()) == [(1, "whole")]
     table.upsert(names(spark, (2, "later")))
@@ -76,6 +77,12 @@ def test_any_text_survives_delimited_files(spark, tmp_path_factory, texts):
     assert tuples(read_delimited(spark, folder, schema).drop(UNREADABLE)) == tuples(rows)
 
 
+def test_a_file_with_swapped_columns_is_refused(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("price,qty\n20,1\n")
+    with pytest.raises(Exception, match="swapped.csv"):
+        tuples(read_delimited(spark, str(tmp_path), "qty int, price int"))
+
+
 def test_a_missing_source_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="web_users"):
         read_table(spark, str(tmp_path), "web_users")
@@ -92,6 +99,7 @@ def cluster_session(settings):
 
 
 def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
-    assert scratch_dir(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}), "step").startswith("hdfs:///shared/")
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_dir(configured, "step").startswith("hdfs:///shared/")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_dir(cluster_session({}), "step")

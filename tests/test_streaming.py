@@ -42,8 +42,9 @@ def test_visits_ignore_events_sent_again_after_a_restart(spark, arrive, awkward_
 
 
 def test_late_events_correct_stored_hours(spark, arrive, awkward_dir, tmp_path):
+    running = campaigns(spark, awkward_dir)
     for parts in [(2,), (0, 1)]:
-        run_to_end(web.start_campaign_traffic(arrive("web_events", *parts), campaigns(spark, awkward_dir), str(tmp_path)))
+        run_to_end(web.start_campaign_traffic(arrive("web_events", *parts), running, str(tmp_path)))
     expected = run_sql(awkward_dir, plain_sql(web.stream_campaign_traffic))
     assert_same_result(web.campaign_traffic_table(spark, str(tmp_path)).read(), expected)
 
