@@ -10,18 +10,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.skew import split_factor
+from tallyloom.operators.skew import estimated_bytes, shuffle_partitions, split_factor
 from tallyloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# Every slice becomes a file, so small inputs get fewer slices than there are shuffle partitions.
+MIN_BYTES_PER_SLICE = 128 << 10
+
 
 def with_row_numbers(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 without gaps. Rows that tie take consecutive numbers."""
-    in_order = _range_slices(rows, order).sortWithinPartitions(*order)
+    in_order = _range_slices(rows, order, _slice_count(rows)).sortWithinPartitions(*order)
     placed = materialize(in_order.withColumn("_position", F.monotonically_increasing_id()))
 
-    # One row per shuffle partition: small enough for one window and a broadcast.
+    # One row per slice: small enough for one window and a broadcast.
     slices = placed.groupBy("_slice").agg(F.count("*").alias("rows"), F.max("_position").alias("last"))
     shifts = slices.selectExpr("_slice", "sum(rows) OVER (ORDER BY _slice) - last AS _shift")
     numbered = placed.join(F.broadcast(shifts), "_slice")
@@ -50,7 +53,8 @@ def _window_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts:
 
 def _sliced_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
     piece = F.struct(*keys, "_slice").alias("_piece")
-    sliced = materialize(_range_slices(rows, [*keys, *order]))
+    slices = _slice_count(rows)
+    sliced = materialize(_range_slices(rows, [*keys, *order], slices))
 
     # At most one row per hot key plus one per slice, and both are bounded by the shuffle partitions.
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -60,14 +64,20 @@ def _sliced_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts:
         .select(piece, F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)).alias("_carried"))
     )
     totals = {name: F.expr(f"coalesce({name} + _carried.{name}, {name}, _carried.{name})") for name in amounts}
-    within_slices = _window_totals(sliced, [*keys, "_slice"], order, amounts).select("*", piece)
+    one_task_each = sliced.repartitionById(slices, "_slice")
+    within_slices = _window_totals(one_task_each, [*keys, "_slice"], order, amounts).select("*", piece)
     return within_slices.join(F.broadcast(carried), "_piece").withColumns(totals).drop("_piece", "_slice", "_carried")
 
 
-def _range_slices(rows: DataFrame, order: Order) -> DataFrame:
+def _slice_count(rows: DataFrame) -> int:
+    """Stated, because adaptive execution goes by compressed size and would merge slices of identical rows."""
+    return min(shuffle_partitions(rows.sparkSession), estimated_bytes(rows) // MIN_BYTES_PER_SLICE + 2)
+
+
+def _range_slices(rows: DataFrame, order: Order, slices: int) -> DataFrame:
     """Add `_slice`, which rises with the order. Its bounds are sampled, so store it before using it twice.
 
     The input partition is the last range key, so that even identical rows spread over slices.
     """
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(slices, *order, "_origin")
     return spread.withColumn("_slice", F.spark_partition_id()).drop("_origin")
