@@ -72,5 +72,5 @@ def count_violations(rules: Mapping[str, tuple[DataFrame, Check | ForeignKey | U
 def with_broken_rules(rows: DataFrame, rules: Mapping[str, Check | ForeignKey]) -> DataFrame:
     """Add `broken_rules`, the names of the rules that the row breaks."""
     marked = reduce(lambda result, name: rules[name].mark(result, f"_breaks_{name}"), rules, rows)
-    broken = F.array_compact(F.array(*(F.expr(f"IF(_breaks_{name}, '{name}', NULL)") for name in rules)))
-    return marked.select(*rows.columns, broken.cast("array<string>").alias("broken_rules"))
+    broken = F.concat(*(F.expr(f"IF(_breaks_{name}, array('{name}'), array())") for name in rules))
+    return marked.select(*rows.columns, broken.alias("broken_rules"))

@@ -1,6 +1,6 @@
 """The reports and jobs, one package per business.
 
-Each is a function of a session and the folder that holds the source tables, and returns a DataFrame.
+Each takes a session and the source tables, as a folder or as DataFrames by name, and returns a DataFrame.
 Business parameters such as cutoff dates are keyword arguments. A job that stores tables takes an
 `output_dir`; without one it writes to a new folder below `spark.checkpoint.dir`.
 """

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import month_start
 from tallyloom.functions.numbers import ratio
 from tallyloom.plans.bank.movements import movements, transactions
+from tallyloom.sources.tables import Source
 
 
-def bank_transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_transaction_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Count and amount per transaction type as written, in total and per customer who used the type."""
     totals = (
-        transactions(spark, data_dir)
+        transactions(spark, source)
         .groupBy("txn_type")
         .agg(
             F.expr("count(*) AS txn_count"),
@@ -27,10 +28,10 @@ def bank_transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def engaged_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def engaged_customers_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Per month, the customers who paid in more than once and also spent or withdrew."""
     return (
-        movements(spark, data_dir)
+        movements(spark, source)
         .groupBy("customer_id", month_start("txn_date").alias("month"))
         .agg(F.expr("count_if(txn_type = 'deposit') > 1 AND bool_or(txn_type != 'deposit') AS engaged"))
         .where("engaged")

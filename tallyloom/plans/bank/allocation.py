@@ -7,13 +7,13 @@ from tallyloom.functions.dates import month_start, monthly_dates
 from tallyloom.functions.numbers import ratio
 from tallyloom.plans.bank.balances import running_balances
 from tallyloom.plans.bank.movements import movements
-from tallyloom.sources.tables import publish_view
+from tallyloom.sources.tables import Source, publish_view
 
 OPTIONS = ("option_1_prev_month_end", "option_2_avg_30d", "option_3_realtime")
 TRAILING_DAYS = 30
 
 
-def bank_allocation_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_allocation_series(spark: SparkSession, source: Source) -> DataFrame:
     """The storage that each of three policies needs per month; null where a policy has nothing to go on.
 
     Option 1 grants the closing balance of the month before, option 2 the mean of the balances after
@@ -21,7 +21,7 @@ def bank_allocation_series(spark: SparkSession, data_dir: str) -> DataFrame:
     the customers who were active in the month that it measures.
     """
     accounts = (
-        running_balances(spark, data_dir)
+        running_balances(spark, source)
         .groupBy("customer_id", month_start("txn_date").alias("month"))
         .agg(
             F.expr("greatest(max_by(running_balance, txn_number), 0) AS closing"),
@@ -34,19 +34,19 @@ def bank_allocation_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_month.agg(*(F.sum(option).alias(option) for option in OPTIONS))
 
 
-def bank_allocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_allocation_job(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the three storage policies over the months that all of them cover.
 
     Each policy's full series is published too, as the views `bank_allocation_option_1` to `_3`.
     """
-    series = bank_allocation_series(spark, data_dir)
+    series = bank_allocation_series(spark, source)
     for number, option in enumerate(OPTIONS, start=1):
         own_months = series.selectExpr("month", f"{option} AS total_data_required_gb").dropna()
         publish_view(own_months, f"bank_allocation_option_{number}")
     return series.dropna()
 
 
-def trailing_30_day_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_30_day_allocation(spark: SparkSession, source: Source) -> DataFrame:
     """The storage needed each month if everyone gets their mean end-of-day balance of the 30 days before it.
 
     No daily rows are built. A movement is in the balance for some of the 30 days before the next
@@ -58,7 +58,7 @@ def trailing_30_day_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
         days_held = f"datediff(add_months(trunc(txn_date, 'month'), {months_ahead}), txn_date)"
         return f"sum(signed_amount * least({days_held}, {TRAILING_DAYS}))"
 
-    rows = movements(spark, data_dir)
+    rows = movements(spark, source)
     over_time = Window.partitionBy("customer_id").orderBy("active_month")
     active = rows.groupBy("customer_id", month_start("txn_date").alias("active_month")).agg(
         F.expr(f"{balance_days(1)} AS after_one"),

@@ -7,37 +7,38 @@ from tallyloom.functions.dates import month_start
 from tallyloom.functions.numbers import percent
 from tallyloom.operators.running import with_running_totals
 from tallyloom.plans.bank.movements import movements
+from tallyloom.sources.tables import Source
 
 # Movements carry no time of day, so type and amount settle the order within a date.
 BOOKING_ORDER = ("txn_date", "txn_type", "txn_amount")
 
 
-def running_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Every movement with its number within the account and the balance after it."""
     amounts = {"txn_number": F.lit(1), "running_balance": F.col("signed_amount")}
-    booked = with_running_totals(movements(spark, data_dir), ["customer_id"], BOOKING_ORDER, amounts)
+    booked = with_running_totals(movements(spark, source), ["customer_id"], BOOKING_ORDER, amounts)
     return booked.select("customer_id", "txn_number", *BOOKING_ORDER, "running_balance")
 
 
-def monthly_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_closing_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's net movement and closing balance for the months in which the account moved."""
     so_far = Window.partitionBy("customer_id").orderBy("month")
     return (
-        movements(spark, data_dir)
+        movements(spark, source)
         .groupBy("customer_id", month_start("txn_date").alias("month"))
         .agg(F.sum("signed_amount").alias("net_amount"))
         .withColumn("closing_balance", F.sum("net_amount").over(so_far))
     )
 
 
-def balance_growth_share(spark: SparkSession, data_dir: str, *, growth_pct: int = 5) -> DataFrame:
+def balance_growth_share(spark: SparkSession, source: Source, *, growth_pct: int = 5) -> DataFrame:
     """One row: of the customers active in several months, those who closed their last one well above their first.
 
     The test is last > first * (1 + growth_pct / 100), applied alike to zero and negative balances.
     """
     grew = f"max_by(closing_balance, month) * 100BD > min_by(closing_balance, month) * {100 + growth_pct}BD"
     return (
-        monthly_closing_balances(spark, data_dir)
+        monthly_closing_balances(spark, source)
         .groupBy("customer_id")
         .agg(F.expr("count(*) AS months"), F.expr(grew).alias("grew"))
         .where("months > 1")

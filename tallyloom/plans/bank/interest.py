@@ -10,6 +10,7 @@ from tallyloom.functions.dates import month_start, monthly_dates
 from tallyloom.functions.numbers import ratio
 from tallyloom.plans.bank.balances import running_balances
 from tallyloom.plans.bank.movements import daily_movements, movements
+from tallyloom.sources.tables import Source
 
 ANNUAL_RATE = Decimal("0.06")
 DAYS_IN_YEAR = 365
@@ -33,7 +34,7 @@ STATEMENTS = """
         account -> account.filed)"""
 
 
-def monthly_interest(spark: SparkSession, data_dir: str, *, annual_rate: Decimal = ANNUAL_RATE) -> DataFrame:
+def monthly_interest(spark: SparkSession, source: Source, *, annual_rate: Decimal = ANNUAL_RATE) -> DataFrame:
     """The interest per month if each movement earns one day's worth on the balance that it leaves.
 
     It is given at the simple daily rate, with a running total, and at the daily rate that would
@@ -44,7 +45,7 @@ def monthly_interest(spark: SparkSession, data_dir: str, *, annual_rate: Decimal
         return ratio(F.expr(balance) * annual_rate, F.lit(DAYS_IN_YEAR), precision=24)
 
     months = (
-        running_balances(spark, data_dir)
+        running_balances(spark, source)
         .groupBy(month_start("txn_date").alias("month"))
         .agg(F.expr("sum(greatest(running_balance, 0)) AS total_positive_balance"))
     )
@@ -57,15 +58,15 @@ def monthly_interest(spark: SparkSession, data_dir: str, *, annual_rate: Decimal
     )
 
 
-def daily_compound_interest(spark: SparkSession, data_dir: str, *, annual_rate: Decimal = ANNUAL_RATE) -> DataFrame:
+def daily_compound_interest(spark: SparkSession, source: Source, *, annual_rate: Decimal = ANNUAL_RATE) -> DataFrame:
     """Each customer's interest and closing balance per month when interest is credited every night.
 
     Accounts run from their first movement to the last day in the data. Whether a day earns depends on
     all the interest before it, so an account is walked in order: one entry per active day and month.
     """
-    last_day = movements(spark, data_dir).agg(F.max("txn_date")).scalar()
+    last_day = movements(spark, source).agg(F.max("txn_date")).scalar()
     accounts = (
-        daily_movements(spark, data_dir)
+        daily_movements(spark, source)
         .groupBy("customer_id")
         .agg(F.expr("collect_list(struct(txn_date AS day, net_amount AS amount)) AS days"))
         .withColumn("last_day", last_day)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import Source, read_table
 
 KNOWN_TYPE = "txn_type IN ('deposit', 'withdrawal', 'purchase')"
 SIGNED_AMOUNT = f"CASE WHEN txn_type = 'deposit' THEN bigint(txn_amount) WHEN {KNOWN_TYPE} THEN -bigint(txn_amount) END"
 
 
-def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bank_transactions")
+def transactions(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "bank_transactions")
 
 
 def signed(rows: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def signed(rows: DataFrame) -> DataFrame:
     return rows.where(KNOWN_TYPE).withColumn("signed_amount", F.expr(SIGNED_AMOUNT))
 
 
-def movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signed(transactions(spark, data_dir))
+def movements(spark: SparkSession, source: Source) -> DataFrame:
+    return signed(transactions(spark, source))
 
 
-def daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_movements(spark: SparkSession, source: Source) -> DataFrame:
     """One row per customer and active day, which is as many rows as even the busiest customer can have."""
-    days = movements(spark, data_dir).groupBy("customer_id", "txn_date")
+    days = movements(spark, source).groupBy("customer_id", "txn_date")
     return days.agg(F.expr("count(*) AS txn_count"), F.expr("sum(signed_amount) AS net_amount"))

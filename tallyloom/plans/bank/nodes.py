@@ -13,7 +13,7 @@ from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.bank.movements import SIGNED_AMOUNT, daily_movements, transactions
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.stored import StoredTable
-from tallyloom.sources.tables import publish_view, read_lookup, read_table
+from tallyloom.sources.tables import Source, publish_view, read_lookup, read_table
 
 # The end date of a period that is still running.
 OPEN_END = "DATE '9999-12-31'"
@@ -25,22 +25,22 @@ HISTORY_SCHEMA = """
     region_id bigint NOT NULL, node_id int NOT NULL"""
 
 
-def node_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "customer_nodes")
+def node_periods(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "customer_nodes")
 
 
-def regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lookup(spark, data_dir, "region").selectExpr("id AS region_id", "name AS region_name")
+def regions(spark: SparkSession, source: Source) -> DataFrame:
+    return read_lookup(spark, source, "region").selectExpr("id AS region_id", "name AS region_name")
 
 
-def bank_customer_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_customer_summary_view(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the view `bank_customer_summary`: each transaction with its sign and the customer's current node.
 
     A customer with no current period in a known region is absent; one with several appears with each.
     """
-    current = node_periods(spark, data_dir).where(f"end_date = {OPEN_END}")
-    placed = join_dimension(transactions(spark, data_dir), current, "customer_id")
-    summary = join_dimension(placed, regions(spark, data_dir), "region_id").selectExpr(
+    current = node_periods(spark, source).where(f"end_date = {OPEN_END}")
+    placed = join_dimension(transactions(spark, source), current, "customer_id")
+    summary = join_dimension(placed, regions(spark, source), "region_id").selectExpr(
         "customer_id",
         "region_name",
         "node_id",
@@ -54,9 +54,9 @@ def bank_customer_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(summary, "bank_customer_summary")
 
 
-def node_reallocation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_reallocation_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Nodes, customers and the length of finished periods per known region, plus a row over all periods."""
-    periods = with_total(node_periods(spark, data_dir), "region_id", None)
+    periods = with_total(node_periods(spark, source), "region_id", None)
     customers = periods.groupBy("region_id").agg(F.expr("count(DISTINCT customer_id) AS customer_count"))
     # Lengths are whole days, so the exact percentiles need only a count per length.
     lengths = (
@@ -72,7 +72,7 @@ def node_reallocation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         customers.join(lengths, F.expr("region_id <=> measured_region"))
-        .join(regions(spark, data_dir).withColumn("known", F.lit(True)), "region_id", "left")
+        .join(regions(spark, source).withColumn("known", F.lit(True)), "region_id", "left")
         .where("known OR region_id IS NULL")
         .selectExpr(
             f"coalesce(region_id, {ALL_REGIONS}) AS region_id",
@@ -87,14 +87,14 @@ def node_reallocation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def node_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_period_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The customers whose history has reversed periods, overlaps, gaps, or not exactly one current period.
 
     Each unreversed period is held against the latest end among those before it. Periods that start on
     one day are counted together, since all but the first of them must overlap.
     """
     starts = (
-        node_periods(spark, data_dir)
+        node_periods(spark, source)
         .groupBy("customer_id", "start_date")
         .agg(
             F.expr("count(*) AS periods"),
@@ -118,15 +118,15 @@ def node_period_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def transactions_by_node_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_by_node_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly load per region and node, each movement going to the one node that held its customer that day.
 
     Movements outside every period are reported under region and node -1.
     """
     node = ["region_id", "node_id"]
-    days = daily_movements(spark, data_dir)
+    days = daily_movements(spark, source)
     return (
-        join_period_in_force(days, node_periods(spark, data_dir), "customer_id", "txn_date", node)
+        join_period_in_force(days, node_periods(spark, source), "customer_id", "txn_date", node)
         .fillna(UNASSIGNED, subset=node)
         .groupBy(month_start("txn_date").alias("month"), *node)
         .agg(
@@ -161,11 +161,11 @@ def merge_moves(history: StoredTable, moves: DataFrame) -> None:
 
 
 def node_history_merge(
-    spark: SparkSession, data_dir: str, *, split_date: date = date(2020, 3, 1), output_dir: str | None = None
+    spark: SparkSession, source: Source, *, split_date: date = date(2020, 3, 1), output_dir: str | None = None
 ) -> DataFrame:
     """Store the node history of the moves before `split_date`, merge in the later ones, and return the table."""
     history = node_history_table(spark, output_dir or scratch_dir(spark, "node-history"))
-    moves = node_periods(spark, data_dir)
+    moves = node_periods(spark, source)
     merge_moves(history, moves.where(F.col("start_date") < split_date))
     merge_moves(history, moves.where(F.col("start_date") >= split_date))
     return history.read()

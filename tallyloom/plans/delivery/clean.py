@@ -11,7 +11,7 @@ from tallyloom.functions.dates import parse_timestamp, seconds_between
 from tallyloom.functions.text import null_if_blank, parse_decimal, parse_id_list, parse_int
 from tallyloom.operators.running import with_row_numbers
 from tallyloom.operators.skew import join_dimension, with_match_flag
-from tallyloom.sources.tables import publish_view, read_table
+from tallyloom.sources.tables import Source, publish_view, read_table
 
 TOPPING_LISTS = ("exclusions", "extras")
 DELIVERED = "cancellation IS NULL"
@@ -37,18 +37,18 @@ def parse_runs(raw_runs: DataFrame) -> DataFrame:
     ).drop("distance", "duration")
 
 
-def pizzas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_pizzas(read_table(spark, data_dir, "pizza_orders"))
+def pizzas(spark: SparkSession, source: Source) -> DataFrame:
+    return parse_pizzas(read_table(spark, source, "pizza_orders"))
 
 
-def runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_runs(read_table(spark, data_dir, "delivery_runs"))
+def runs(spark: SparkSession, source: Source) -> DataFrame:
+    return parse_runs(read_table(spark, source, "delivery_runs"))
 
 
-def orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders(spark: SparkSession, source: Source) -> DataFrame:
     """One row per order, with its size. Where its pizzas disagree, the smallest customer and time stand."""
     return (
-        read_table(spark, data_dir, "pizza_orders")
+        read_table(spark, source, "pizza_orders")
         .where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
@@ -59,43 +59,43 @@ def orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def runs_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def runs_with_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Every run with its order, if known, and the `wait_seconds` from order to pickup.
 
     Runners sometimes type last year's number, so a pickup in the year before its order moves a year on.
     """
-    joined = join_dimension(runs(spark, data_dir), orders(spark, data_dir), "order_id", "left")
+    joined = join_dimension(runs(spark, source), orders(spark, source), "order_id", "left")
     corrected = F.expr("IF(year(pickup_time) = year(order_time) - 1, pickup_time + INTERVAL 1 YEAR, pickup_time)")
     wait = seconds_between("order_time", "pickup_time")
     return joined.withColumn("pickup_time", corrected).withColumn("wait_seconds", wait)
 
 
-def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The runs of known orders that were not cancelled."""
-    return runs_with_orders(spark, data_dir).where(DELIVERED_KNOWN_ORDER)
+    return runs_with_orders(spark, source).where(DELIVERED_KNOWN_ORDER)
 
 
-def pizzas_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+def pizzas_with_outcome(spark: SparkSession, source: Source) -> DataFrame:
     """Every pizza once, flagged `delivered` if any run of its order went through."""
-    return with_match_flag(pizzas(spark, data_dir), runs(spark, data_dir).where(DELIVERED), "order_id", "delivered")
+    return with_match_flag(pizzas(spark, source), runs(spark, source).where(DELIVERED), "order_id", "delivered")
 
 
-def pizza_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def pizza_orders_clean(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the view `pizza_orders_clean`: each pizza with a `row_id` and its topping lists as arrays.
 
     Ids follow the order of all raw columns, so a rerun hands out the same ones. A list that changes
     nothing is null.
     """
     sort_columns = ("order_id", "order_time", "customer_id", "pizza_id", *TOPPING_LISTS)
-    raw = read_table(spark, data_dir, "pizza_orders")
+    raw = read_table(spark, source, "pizza_orders")
     numbered = parse_pizzas(with_row_numbers(raw, [F.asc_nulls_last(name) for name in sort_columns], "row_id"))
     clean = numbered.withColumns({name: F.expr(f"nullif({name}, array())") for name in TOPPING_LISTS})
     return publish_view(clean, "pizza_orders_clean")
 
 
-def delivery_runs_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_runs_clean(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the typed runs as the view `delivery_runs_clean`, and the uncancelled as `delivered_runs`."""
-    return publish_runs(runs_with_orders(spark, data_dir))
+    return publish_runs(runs_with_orders(spark, source))
 
 
 def publish_runs(clean_runs: DataFrame) -> DataFrame:

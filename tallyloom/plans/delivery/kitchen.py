@@ -9,7 +9,7 @@ from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.delivery import clean
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.stored import StoredTable
-from tallyloom.sources.tables import read_lookup, read_table
+from tallyloom.sources.tables import Source, read_lookup, read_table
 
 MENU_SCHEMA = "pizza_id bigint NOT NULL, pizza_name string, item_list string"
 
@@ -17,35 +17,35 @@ MENU_SCHEMA = "pizza_id bigint NOT NULL, pizza_name string, item_list string"
 TOPPINGS_ON_PIZZA = "concat(filter(recipe, number -> NOT array_contains(exclusions, number)), extras)"
 
 
-def menu(spark: SparkSession, data_dir: str) -> DataFrame:
+def menu(spark: SparkSession, source: Source) -> DataFrame:
     """The pizzas on offer, each with its `recipe` as an array of topping numbers."""
-    pizzas = read_lookup(spark, data_dir, "pizza").selectExpr("id AS pizza_id", "name AS pizza_name", "item_list")
+    pizzas = read_lookup(spark, source, "pizza").selectExpr("id AS pizza_id", "name AS pizza_name", "item_list")
     return pizzas.withColumn("recipe", parse_id_list("item_list"))
 
 
-def toppings(spark: SparkSession, data_dir: str) -> DataFrame:
+def toppings(spark: SparkSession, source: Source) -> DataFrame:
     """The name of each topping number. If several toppings claim a number, the named one with the lowest id has it."""
     return (
-        read_lookup(spark, data_dir, "topping")
+        read_lookup(spark, source, "topping")
         .where("name IS NOT NULL AND item_no IS NOT NULL")
         .groupBy(F.expr("item_no AS topping_no"))
         .agg(F.expr("min_by(name, id) AS topping_name"))
     )
 
 
-def pizza_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def pizza_line_labels(spark: SparkSession, source: Source) -> DataFrame:
     """The ticket of each ordered pizza, such as 'Smokehouse - Exclude Fig - Extra Leek, Olive'."""
-    named = with_named_codes(_named_pizzas(spark, data_dir), clean.TOPPING_LISTS, toppings(spark, data_dir))
+    named = with_named_codes(_named_pizzas(spark, source), clean.TOPPING_LISTS, toppings(spark, source))
     label = """concat_ws(' - ', pizza_name,
         IF(size(exclusions) > 0, 'Exclude ' || array_join(exclusions.name, ', '), NULL),
         IF(size(extras) > 0, 'Extra ' || array_join(extras.name, ', '), NULL))"""
     return named.selectExpr("order_id", f"{label} AS order_item_label")
 
 
-def pizza_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def pizza_ingredient_lists(spark: SparkSession, source: Source) -> DataFrame:
     """What goes on each ordered pizza, such as 'Smokehouse: 2xFig, Leek'. A bare pizza has no row."""
-    pizzas = _named_pizzas(spark, data_dir).withColumn("used", F.expr(TOPPINGS_ON_PIZZA))
-    named = with_named_codes(pizzas, ["used"], toppings(spark, data_dir))
+    pizzas = _named_pizzas(spark, source).withColumn("used", F.expr(TOPPINGS_ON_PIZZA))
+    named = with_named_codes(pizzas, ["used"], toppings(spark, source))
     # Equal toppings lie side by side. The first of them gives the entry, and array_join skips the others.
     entries = """transform(used, (topping, place) -> CASE
         WHEN topping.code = get(used, place - 1).code THEN NULL
@@ -57,13 +57,13 @@ def pizza_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.selectExpr("order_id", f"explode({line}) AS ingredient_list")
 
 
-def topping_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def topping_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Per topping, how often it is asked for and refused, and the portions that went onto delivered pizzas."""
-    variants = clean.pizzas_with_outcome(spark, data_dir).groupBy("pizza_id", *clean.TOPPING_LISTS, "delivered").count()
+    variants = clean.pizzas_with_outcome(spark, source).groupBy("pizza_id", *clean.TOPPING_LISTS, "delivered").count()
     roles = f"""map('times_added', extras, 'times_excluded', exclusions,
                     'total_quantity', IF(delivered, coalesce({TOPPINGS_ON_PIZZA}, extras), NULL))"""
     uses = (
-        join_dimension(variants, menu(spark, data_dir), "pizza_id", "left")
+        join_dimension(variants, menu(spark, source), "pizza_id", "left")
         .selectExpr("count", f"explode({roles}) AS (role, numbers)")
         .selectExpr("count", "role", "explode(numbers) AS topping_no")
     )
@@ -73,18 +73,18 @@ def topping_usage(spark: SparkSession, data_dir: str) -> DataFrame:
             for role in ("times_added", "times_excluded", "total_quantity")
         )
     )
-    return toppings(spark, data_dir).join(totals, "topping_no", "left").fillna(0)
+    return toppings(spark, source).join(totals, "topping_no", "left").fillna(0)
 
 
 def pizza_menu_append(
-    spark: SparkSession, data_dir: str, *, new_pizza: str = "Supreme", output_dir: str | None = None
+    spark: SparkSession, source: Source, *, new_pizza: str = "Supreme", output_dir: str | None = None
 ) -> DataFrame:
     """Store the menu, add a pizza with every topping unless it is there already, and list all stored recipes."""
     output_dir = output_dir or scratch_dir(spark, "menu")
     stored = StoredTable(spark, f"{output_dir}/delivery/menu", MENU_SCHEMA, key=["pizza_id"])
-    stored.replace(menu(spark, data_dir))
+    stored.replace(menu(spark, source))
     stored.upsert(
-        read_table(spark, data_dir, "lookups").agg(
+        read_table(spark, source, "lookups").agg(
             F.expr("coalesce(max(id), 0) + 1 AS pizza_id"),
             F.lit(new_pizza).alias("pizza_name"),
             F.expr("array_join(sort_array(collect_list(item_no) FILTER (WHERE kind = 'topping')), ',') AS item_list"),
@@ -92,9 +92,9 @@ def pizza_menu_append(
     )
     numbers = F.explode(F.array_distinct(parse_id_list("item_list"))).alias("topping_no")
     recipes = stored.read().select("pizza_id", "pizza_name", numbers)
-    return recipes.join(toppings(spark, data_dir), "topping_no").select(*recipes.columns, "topping_name")
+    return recipes.join(toppings(spark, source), "topping_no").select(*recipes.columns, "topping_name")
 
 
-def _named_pizzas(spark: SparkSession, data_dir: str) -> DataFrame:
-    named_menu = menu(spark, data_dir).where("pizza_name IS NOT NULL")
-    return join_dimension(clean.pizzas(spark, data_dir), named_menu, "pizza_id")
+def _named_pizzas(spark: SparkSession, source: Source) -> DataFrame:
+    named_menu = menu(spark, source).where("pizza_name IS NOT NULL")
+    return join_dimension(clean.pizzas(spark, source), named_menu, "pizza_id")

@@ -12,12 +12,13 @@ from tallyloom.operators.ranking import top_n
 from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.delivery import clean
 from tallyloom.plans.delivery.kitchen import menu
+from tallyloom.sources.tables import Source
 
 
-def pizza_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def pizza_order_volume(spark: SparkSession, source: Source) -> DataFrame:
     """Pizzas and distinct orders by hour of day, weekday, week and month, and in total, for staffing."""
     hourly = (
-        clean.pizzas(spark, data_dir)
+        clean.pizzas(spark, source)
         .where("order_time IS NOT NULL")
         .groupBy("order_id", hour_start("order_time").alias("hour"))
         .count()
@@ -36,10 +37,10 @@ def pizza_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pizza_changes_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def pizza_changes_by_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Per customer, the pizzas ordered and how many were delivered with any, no and both kinds of change."""
     return (
-        clean.pizzas_with_outcome(spark, data_dir)
+        clean.pizzas_with_outcome(spark, source)
         .where("customer_id IS NOT NULL")
         .withColumn("kinds_of_change", F.expr("int(size(exclusions) > 0) + int(size(extras) > 0)"))
         .groupBy("customer_id")
@@ -52,29 +53,29 @@ def pizza_changes_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delivered_pizzas_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivered_pizzas_by_type(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each pizza on the menu reached a customer."""
-    counts = clean.pizzas_with_outcome(spark, data_dir).where("delivered").groupBy("pizza_id").count()
-    named = counts.join(menu(spark, data_dir), "pizza_id")
+    counts = clean.pizzas_with_outcome(spark, source).where("delivered").groupBy("pizza_id").count()
+    named = counts.join(menu(spark, source), "pizza_id")
     return named.selectExpr("pizza_id", "pizza_name", "count AS delivered_count")
 
 
-def pizzas_by_customer_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def pizzas_by_customer_and_type(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each pizza on the menu every customer ordered, delivered or not."""
-    counts = clean.pizzas(spark, data_dir).where("customer_id IS NOT NULL").groupBy("customer_id", "pizza_id").count()
-    named = join_dimension(counts, menu(spark, data_dir), "pizza_id")
+    counts = clean.pizzas(spark, source).where("customer_id IS NOT NULL").groupBy("customer_id", "pizza_id").count()
+    named = join_dimension(counts, menu(spark, source), "pizza_id")
     return named.selectExpr("customer_id", "pizza_id", "pizza_name", "count AS quantity")
 
 
-def largest_delivered_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_delivered_order(spark: SparkSession, source: Source) -> DataFrame:
     """The delivered order with the most pizzas; ties go to the smaller order id."""
-    sizes = clean.deliveries(spark, data_dir).select("order_id", "pizza_count")
+    sizes = clean.deliveries(spark, source).select("order_id", "pizza_count")
     return top_n(sizes, [F.desc("pizza_count"), "order_id"], 1)
 
 
 def delivery_net_revenue(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     premium_pizza: str = "Smokehouse",
     premium_price: int = 12,
@@ -87,11 +88,11 @@ def delivery_net_revenue(
     Runners are paid for every completed run, even one whose order is unknown. The net assumes free extras.
     """
     price = F.when(F.col("pizza_name") == premium_pizza, premium_price).otherwise(standard_price)
-    delivered = clean.pizzas_with_outcome(spark, data_dir).where("delivered")
-    sales = join_dimension(delivered, menu(spark, data_dir), "pizza_id").select(
+    delivered = clean.pizzas_with_outcome(spark, source).where("delivered")
+    sales = join_dimension(delivered, menu(spark, source), "pizza_id").select(
         price.alias("price"), (F.size("extras") * price_per_extra).alias("surcharge")
     )
-    distances = clean.runs(spark, data_dir).where(clean.DELIVERED).select("exact_km")
+    distances = clean.runs(spark, source).where(clean.DELIVERED).select("exact_km")
     totals = sales.unionByName(distances, allowMissingColumns=True).agg(
         F.expr("coalesce(sum(price), 0) AS total_revenue"),
         F.expr("coalesce(sum(price + surcharge), 0) AS revenue_with_extras"),

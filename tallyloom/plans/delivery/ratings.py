@@ -10,6 +10,7 @@ from tallyloom.operators.constraints import Check, with_broken_rules
 from tallyloom.plans.delivery import clean
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.tables import Source
 
 RATINGS_SCHEMA = """
     order_id bigint NOT NULL, rating_id bigint NOT NULL, rating int NOT NULL, rated_at timestamp_ntz NOT NULL"""
@@ -51,11 +52,11 @@ def merge_ratings(submissions: DataFrame, batch_name: str, output_dir: str) -> N
 
 
 def delivery_ratings_upsert(
-    spark: SparkSession, data_dir: str, *, split_date: date = date(2021, 4, 1), output_dir: str | None = None
+    spark: SparkSession, source: Source, *, split_date: date = date(2021, 4, 1), output_dir: str | None = None
 ) -> DataFrame:
     """Merge the ratings given before `split_date` into the ratings table, then the rest, and return the table."""
     output_dir = output_dir or scratch_dir(spark, "ratings")
-    rated = clean.runs(spark, data_dir).where("rating IS NOT NULL")
+    rated = clean.runs(spark, source).where("rating IS NOT NULL")
     submissions = rated.select("order_id", "runner_id", "cancellation", "rating", "rated_at")
     early = F.col("rated_at") < midnight(split_date)
     merge_ratings(submissions.where(early), "earlier", output_dir)

@@ -7,19 +7,19 @@ from tallyloom.functions.dates import week_start
 from tallyloom.functions.numbers import mean, percent, ratio, row_ratio
 from tallyloom.plans.delivery import clean
 from tallyloom.plans.delivery.clean import DELIVERED
-from tallyloom.sources.tables import publish_view
+from tallyloom.sources.tables import Source, publish_view
 
 DURATION_RANGE = "max(duration_minutes) - min(duration_minutes) AS duration_range_minutes"
 
 
-def delivery_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_report_job(spark: SparkSession, source: Source) -> DataFrame:
     """Each delivery with its wait, speed, size and valid rating.
 
     The clean layer behind the report is published as the views `ordered_pizzas`, `delivery_runs_clean`
     and `delivered_runs`.
     """
-    publish_view(clean.pizzas(spark, data_dir), "ordered_pizzas")
-    runs = clean.runs_with_orders(spark, data_dir)
+    publish_view(clean.pizzas(spark, source), "ordered_pizzas")
+    runs = clean.runs_with_orders(spark, source)
     clean.publish_runs(runs)
     return runs.where(clean.DELIVERED_KNOWN_ORDER).select(
         "customer_id",
@@ -35,11 +35,11 @@ def delivery_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Each runner's success rate and, over completed runs, mean wait, mean distance and spread of durations."""
     measures = ("wait_seconds", "exact_km", "duration_minutes")
     return (
-        clean.runs_with_orders(spark, data_dir)
+        clean.runs_with_orders(spark, source)
         .where("runner_id IS NOT NULL")
         .withColumns({name: F.expr(f"IF({DELIVERED}, {name}, NULL)") for name in measures})
         .groupBy("runner_id")
@@ -54,16 +54,16 @@ def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prep_time_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def prep_time_by_order_size(spark: SparkSession, source: Source) -> DataFrame:
     """Mean minutes from order to pickup for each number of pizzas in an order."""
-    by_size = clean.deliveries(spark, data_dir).groupBy("pizza_count")
+    by_size = clean.deliveries(spark, source).groupBy("pizza_count")
     return by_size.agg(F.expr("count(*) AS deliveries"), _mean_wait_minutes().alias("avg_prep_minutes"))
 
 
-def prep_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def prep_time_model(spark: SparkSession, source: Source) -> DataFrame:
     """One row: the least-squares line of waiting minutes on order size. Pickups before the order are ignored."""
     return (
-        clean.deliveries(spark, data_dir)
+        clean.deliveries(spark, source)
         .where("wait_seconds >= 0")
         .selectExpr("pizza_count AS pizzas", "double(wait_seconds) / 60 AS minutes")
         .selectExpr(
@@ -75,30 +75,30 @@ def prep_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delivery_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_speeds(spark: SparkSession, source: Source) -> DataFrame:
     """The speed of every completed run, to spot implausible distances and durations."""
-    completed = clean.runs(spark, data_dir).where(DELIVERED)
+    completed = clean.runs(spark, source).where(DELIVERED)
     return completed.select("runner_id", "order_id", "distance_km", "duration_minutes", _speed_kmh().alias("speed_kmh"))
 
 
-def delivery_duration_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_duration_range(spark: SparkSession, source: Source) -> DataFrame:
     """One row: the shortest and the longest completed run, and the minutes between them."""
-    completed = clean.runs(spark, data_dir).where(DELIVERED)
+    completed = clean.runs(spark, source).where(DELIVERED)
     return completed.selectExpr(
         "min(duration_minutes) AS shortest_minutes", "max(duration_minutes) AS longest_minutes", DURATION_RANGE
     )
 
 
-def customer_delivery_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_delivery_distance(spark: SparkSession, source: Source) -> DataFrame:
     """The mean distance of the deliveries to each customer; a run counts once however many pizzas it carried."""
-    by_customer = clean.deliveries(spark, data_dir).where("customer_id IS NOT NULL").groupBy("customer_id")
+    by_customer = clean.deliveries(spark, source).where("customer_id IS NOT NULL").groupBy("customer_id")
     return by_customer.agg(F.expr("count(*) AS deliveries"), mean("exact_km", 1).alias("avg_distance_km"))
 
 
-def runner_starts_by_week(spark: SparkSession, data_dir: str, *, first_weekday: str = "Friday") -> DataFrame:
+def runner_starts_by_week(spark: SparkSession, source: Source, *, first_weekday: str = "Friday") -> DataFrame:
     """New runners per week. There is no register of runners, so each starts with their first pickup."""
     starts = (
-        clean.runs_with_orders(spark, data_dir)
+        clean.runs_with_orders(spark, source)
         .dropna(subset=["runner_id", "pickup_time"])
         .groupBy("runner_id")
         .agg(F.min("pickup_time").alias("first_pickup"))

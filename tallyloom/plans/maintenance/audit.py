@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.constraints import Check, Disjoint, ForeignKey, Unique, count_violations
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import Source, read_table
 
 
-def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows that break each not-null, unique, foreign-key, range and overlap rule."""
     pizzas, runs, users, events, lookups = (
-        read_table(spark, data_dir, name)
+        read_table(spark, source, name)
         for name in ("pizza_orders", "delivery_runs", "web_users", "web_events", "lookups")
     )
     filled = " AND ".join(f"{name} IS NOT NULL" for name in ("order_id", "customer_id", "pizza_id", "order_time"))

@@ -2,9 +2,9 @@
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.operators.constraints import Check, ForeignKey, with_broken_rules
 from tallyloom.plans.bank.movements import KNOWN_TYPE
@@ -14,11 +14,17 @@ from tallyloom.sources.delimited import UNREADABLE, read_delimited, write_delimi
 from tallyloom.sources.schemas import BUSINESS_TABLES
 from tallyloom.sources.scratch import materialize, scratch_dir
 from tallyloom.sources.stored import StoredTable
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import Source, read_table
 
 
-def load_rules(lookups: DataFrame, customers: DataFrame) -> dict[str, dict[str, Check | ForeignKey]]:
-    """The rules of each table that has any. Keys are checked against all parent rows, accepted or not."""
+def schema_rules(name: str) -> dict[str, Check]:
+    """The rules that follow from a table's declared schema."""
+    filled = [f"{field.name} IS NOT NULL" for field in StructType.fromDDL(BUSINESS_TABLES[name]) if not field.nullable]
+    return {"readable": Check(f"{UNREADABLE} IS NULL"), "required_values": Check(" AND ".join(filled) or "true")}
+
+
+def business_rules(lookups: DataFrame, customers: DataFrame) -> dict[str, dict[str, Check | ForeignKey]]:
+    """Ranges, allowed values and foreign keys. Keys are checked against all parent rows, accepted or not."""
 
     def listed(column: str, kind: str) -> ForeignKey:
         return ForeignKey(column, lookups.where(F.col("kind") == kind).select("id"))
@@ -52,11 +58,11 @@ def load_rules(lookups: DataFrame, customers: DataFrame) -> dict[str, dict[str,
     }
 
 
-def export_source_files(spark: SparkSession, data_dir: str, files_dir: str) -> None:
+def export_source_files(spark: SparkSession, source: Source, files_dir: str) -> None:
     """Write each business table as delimited files into the new folder `<files_dir>/<table>`."""
 
     def export(name: str) -> None:
-        write_delimited(read_table(spark, data_dir, name), f"{files_dir}/{name}")
+        write_delimited(read_table(spark, source, name), f"{files_dir}/{name}")
 
     for_each_table(spark, export, list(BUSINESS_TABLES))
 
@@ -65,7 +71,7 @@ def load_source_files(spark: SparkSession, files_dir: str, *, output_dir: str) -
     """Load the delimited files in `<files_dir>/<table>`, and return the row counts per table.
 
     Accepted rows replace the table in `<output_dir>/sources`, a folder that every report takes as its
-    `data_dir`. The others go to `<output_dir>/quarantine` with the names of the rules they break.
+    `source`. The others go to `<output_dir>/quarantine` with the names of the rules they break.
     """
 
     def read(name: str) -> DataFrame:
@@ -73,11 +79,15 @@ def load_source_files(spark: SparkSession, files_dir: str, *, output_dir: str) -
 
     # The two tables that others are checked against are parsed once instead of once per rule.
     parents = for_each_table(spark, lambda name: materialize(read(name)), ["lookups", "restaurant_customers"])
-    rules = load_rules(*parents)
+    rules = business_rules(*parents)
 
     def load(name: str) -> DataFrame:
-        checked = with_broken_rules(read(name), {"readable": Check(f"{UNREADABLE} IS NULL")} | rules.get(name, {}))
-        loaded, rejected = _store(checked, name, output_dir)
+        checked = with_broken_rules(read(name), schema_rules(name) | rules.get(name, {}))
+        # Parsing the files a second time for the quarantine costs less than caching them.
+        table = StoredTable(spark, f"{output_dir}/sources/{name}", BUSINESS_TABLES[name])
+        loaded = table.replace(checked.where("size(broken_rules) = 0"))
+        quarantine = StoredTable(spark, f"{output_dir}/quarantine/{name}")
+        rejected = quarantine.replace(checked.where("size(broken_rules) > 0"))
         verdicts = loaded.selectExpr("true AS loaded").union(rejected.selectExpr("false"))
         return verdicts.selectExpr(
             f"'{name}' AS table_name",
@@ -89,20 +99,8 @@ def load_source_files(spark: SparkSession, files_dir: str, *, output_dir: str) -
     return reduce(DataFrame.union, for_each_table(spark, load, list(BUSINESS_TABLES)))
 
 
-def source_files_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def source_files_load(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """Export all business tables as delimited files, load and check those, and return the counts per table."""
     files_dir = scratch_dir(spark, "export")
-    export_source_files(spark, data_dir, files_dir)
+    export_source_files(spark, source, files_dir)
     return load_source_files(spark, files_dir, output_dir=output_dir or scratch_dir(spark, "load"))
-
-
-def _store(checked: DataFrame, name: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the accepted and the rejected rows from one parse of the files, and return both as read back."""
-    table = StoredTable(checked.sparkSession, f"{output_dir}/sources/{name}", BUSINESS_TABLES[name])
-    quarantine = StoredTable(checked.sparkSession, f"{output_dir}/quarantine/{name}")
-    checked.persist(StorageLevel.DISK_ONLY)
-    try:
-        loaded = table.replace(checked.where("size(broken_rules) = 0"))
-        return loaded, quarantine.replace(checked.where("size(broken_rules) > 0"))
-    finally:
-        checked.unpersist()

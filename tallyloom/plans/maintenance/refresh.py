@@ -16,7 +16,7 @@ from tallyloom.plans.web import funnel, visits
 from tallyloom.plans.weekly_sales import clean
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.stored import StoredTable
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
 
@@ -29,39 +29,39 @@ class Target(NamedTuple):
     needs: tuple[str, ...] = ()
 
 
-def targets(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, Target]:
+def targets(spark: SparkSession, source: Source, output_dir: str) -> dict[str, Target]:
     """The derived tables: where each is stored, how its rows are built, and which others it reads."""
     product_funnel = funnel.product_funnel_table(spark, output_dir)
 
     def weekly_sales() -> DataFrame:
-        raw = read_table(spark, data_dir, "weekly_sales")
+        raw = read_table(spark, source, "weekly_sales")
         clean.quarantine_undated(raw, output_dir)
         return clean.clean_sales(raw)
 
     def product_details() -> DataFrame:
-        tree = catalogue.product_tree(spark, data_dir)
+        tree = catalogue.product_tree(spark, source)
         catalogue.report_detached_entries(tree, output_dir)
         return catalogue.product_details(tree)
 
     return {
         "clean_weekly_sales": Target(clean.clean_sales_table(spark, output_dir), weekly_sales),
         "payments_2020": Target(
-            payments_table(spark, output_dir), lambda: payment_schedule(plan_changes(spark, data_dir))
+            payments_table(spark, output_dir), lambda: payment_schedule(plan_changes(spark, source))
         ),
-        "product_funnel": Target(product_funnel, lambda: funnel.product_funnel(spark, data_dir)),
+        "product_funnel": Target(product_funnel, lambda: funnel.product_funnel(spark, source)),
         "category_funnel": Target(
             funnel.category_funnel_table(spark, output_dir),
             lambda: funnel.category_funnel(product_funnel.read()),
             needs=("product_funnel",),
         ),
         "visit_summary": Target(
-            visits.visit_summary_table(spark, output_dir), lambda: visits.visit_summary(spark, data_dir)
+            visits.visit_summary_table(spark, output_dir), lambda: visits.visit_summary(spark, source)
         ),
         "product_details": Target(catalogue.product_details_table(spark, output_dir), product_details),
     }
 
 
-def refresh_tables(spark: SparkSession, data_dir: str, *, output_dir: str, stop_after: int | None = None) -> DataFrame:
+def refresh_tables(spark: SparkSession, source: Source, *, output_dir: str, stop_after: int | None = None) -> DataFrame:
     """Rebuild the derived tables, each after those it reads, and return every table's status and row count.
 
     A table is 'done', 'failed', or 'pending' if the refresh stopped after `stop_after` tables. A
@@ -69,7 +69,7 @@ def refresh_tables(spark: SparkSession, data_dir: str, *, output_dir: str, stop_
     of its refresh, which ends by storing its summary; until then, another call resumes that refresh
     and keeps the tables it has finished.
     """
-    plan = targets(spark, data_dir, output_dir)
+    plan = targets(spark, source, output_dir)
     summaries = StoredTable(spark, f"{output_dir}/maintenance/last_refresh", SUMMARY_SCHEMA)
     previous = summaries.latest()
     label = f"refresh{previous.number + 1 if previous else 1}"
@@ -103,9 +103,9 @@ def refresh_tables(spark: SparkSession, data_dir: str, *, output_dir: str, stop_
 
 
 def full_refresh_job(
-    spark: SparkSession, data_dir: str, *, stop_after: int = 2, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, stop_after: int = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh all derived tables in two sittings, the second resuming the first, and return their status."""
     output_dir = output_dir or scratch_dir(spark, "refresh")
-    refresh_tables(spark, data_dir, output_dir=output_dir, stop_after=stop_after)
-    return refresh_tables(spark, data_dir, output_dir=output_dir)
+    refresh_tables(spark, source, output_dir=output_dir, stop_after=stop_after)
+    return refresh_tables(spark, source, output_dir=output_dir)

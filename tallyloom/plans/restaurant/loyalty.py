@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import mean, mean_of_ratios, money
 from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.restaurant.tables import customers, dishes, members, order_lines, priced_lines
+from tallyloom.sources.tables import Source
 
 POINTS_PER_UNIT_SPENT = 10
 BONUS_CATEGORY = "Sushi"
@@ -15,9 +16,11 @@ BONUS_MULTIPLIER = 2
 DEFAULT_TIER = "Silver"
 
 
-def customer_spend_and_points(spark: SparkSession, data_dir: str, *, bonus_category: str = BONUS_CATEGORY) -> DataFrame:
+def customer_spend_and_points(
+    spark: SparkSession, source: Source, *, bonus_category: str = BONUS_CATEGORY
+) -> DataFrame:
     """Visit days, lifetime spend and points of everyone who ever ordered, registered or not."""
-    lines = join_dimension(order_lines(spark, data_dir), dishes(spark, data_dir), "product_id", "left")
+    lines = join_dimension(order_lines(spark, source), dishes(spark, source), "product_id", "left")
     totals = (
         lines.withColumn("amount", F.expr("coalesce(price * quantity, 0)"))
         .groupBy("customer_id")
@@ -27,13 +30,13 @@ def customer_spend_and_points(spark: SparkSession, data_dir: str, *, bonus_categ
             _total_points(F.col("category") == bonus_category),
         )
     )
-    named = totals.join(customers(spark, data_dir), "customer_id", "left")
+    named = totals.join(customers(spark, source), "customer_id", "left")
     return named.select("customer_id", "first_name", "days_visited", "total_spent", "total_points")
 
 
 def member_points(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     cutoff: date = date(2023, 6, 30),
     welcome_days: int = 7,
@@ -45,26 +48,26 @@ def member_points(
     earned twice.
     """
     bonus = (F.datediff("order_date", "join_date") < welcome_days) | (F.col("category") == bonus_category)
-    until_cutoff = priced_lines(spark, data_dir).where(F.col("order_date") <= cutoff)
-    lines = join_dimension(until_cutoff, members(spark, data_dir), "customer_id").where("order_date >= join_date")
+    until_cutoff = priced_lines(spark, source).where(F.col("order_date") <= cutoff)
+    lines = join_dimension(until_cutoff, members(spark, source), "customer_id").where("order_date >= join_date")
     return lines.groupBy("customer_id").agg(_total_points(bonus))
 
 
-def pre_membership_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def pre_membership_spend(spark: SparkSession, source: Source) -> DataFrame:
     """Items and money of the members who bought something before the day they joined."""
     return (
-        _member_lines(spark, data_dir)
+        _member_lines(spark, source)
         .where("order_date < join_date")
         .groupBy("customer_id")
         .agg(F.sum("quantity").alias("total_items"), money("sum(amount)").alias("total_spent"))
     )
 
 
-def loyalty_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Members' orders and order value before and after joining, every member weighing the same."""
     period = F.expr("IF(order_date < join_date, 'pre_membership', 'post_membership')").alias("period")
     return (
-        _member_lines(spark, data_dir)
+        _member_lines(spark, source)
         .groupBy("customer_id", period)
         .agg(F.count_distinct("order_id").alias("orders"), F.sum("amount").alias("spent"))
         .groupBy("period")
@@ -76,12 +79,12 @@ def loyalty_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def loyalty_tier_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_tier_value(spark: SparkSession, source: Source) -> DataFrame:
     """Lifetime revenue per loyalty tier, with the registered non-members as a tier of their own."""
-    revenue = priced_lines(spark, data_dir).groupBy("customer_id").agg(F.sum("amount").alias("revenue"))
+    revenue = priced_lines(spark, source).groupBy("customer_id").agg(F.sum("amount").alias("revenue"))
     tier = F.expr(f"IF(join_date IS NULL, 'Not a Member', coalesce(tier, '{DEFAULT_TIER}'))").alias("tier")
     return (
-        revenue.join(customers(spark, data_dir), "customer_id")
+        revenue.join(customers(spark, source), "customer_id")
         .groupBy(tier)
         .agg(
             F.count("*").alias("num_customers"),
@@ -91,11 +94,11 @@ def loyalty_tier_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dishes_around_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+def dishes_around_joining(spark: SparkSession, source: Source) -> DataFrame:
     """The known dishes of each member's last order day before joining and first order day since."""
-    lines = order_lines(spark, data_dir).select("order_item_id", "customer_id", "order_date", "product_id")
+    lines = order_lines(spark, source).select("order_item_id", "customer_id", "order_date", "product_id")
     nearest_days = (
-        join_dimension(lines, members(spark, data_dir), "customer_id")
+        join_dimension(lines, members(spark, source), "customer_id")
         .groupBy("customer_id")
         .agg(
             F.expr("max(order_date) FILTER (WHERE order_date < join_date) AS before"),
@@ -104,24 +107,24 @@ def dishes_around_joining(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot("customer_id", ["before", "after"], "side", "order_date")
     )
     around = join_dimension(lines, nearest_days, ["customer_id", "order_date"])
-    known = join_dimension(around, dishes(spark, data_dir), "product_id")
+    known = join_dimension(around, dishes(spark, source), "product_id")
     return known.select("order_item_id", "customer_id", "side", "order_date", "product_name")
 
 
-def member_order_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_order_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Every order, marked as a member's or not, and ranked by day among the member's orders since joining.
 
     Orders of one day share a rank, so ranks are worked out on daily counts and joined back: the window
     then sees one row per calendar day however much a member orders.
     """
-    lines = order_lines(spark, data_dir).select("customer_id", "order_id", "order_date")
+    lines = order_lines(spark, source).select("customer_id", "order_id", "order_date")
     # The join below implies this filter for one use of the orders. Stating it for both lets them share a shuffle.
     orders = lines.where("customer_id IS NOT NULL AND order_date IS NOT NULL").distinct()
     so_far = Window.partitionBy("customer_id").orderBy("order_date")
     day_ranks = (
         orders.groupBy("customer_id", "order_date")
         .count()
-        .join(members(spark, data_dir), "customer_id")
+        .join(members(spark, source), "customer_id")
         .where("order_date >= join_date")
         .select("customer_id", "order_date", (F.sum("count").over(so_far) - F.col("count") + 1).alias("rank"))
     )
@@ -134,8 +137,8 @@ def member_order_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _member_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return join_dimension(priced_lines(spark, data_dir), members(spark, data_dir), "customer_id")
+def _member_lines(spark: SparkSession, source: Source) -> DataFrame:
+    return join_dimension(priced_lines(spark, source), members(spark, source), "customer_id")
 
 
 def _total_points(earns_bonus: Column) -> Column:

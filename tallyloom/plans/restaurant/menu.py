@@ -7,18 +7,19 @@ from tallyloom.functions.numbers import money, percent
 from tallyloom.operators.ranking import earliest_rows, leaders, top_n
 from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.restaurant.tables import dishes, order_lines
+from tallyloom.sources.tables import Source
 
 
-def top_dishes(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+def top_dishes(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:
     """The best-selling dishes by quantity, ranked; ties go to the smaller product id."""
-    best = top_n(_dish_quantities(spark, data_dir), [F.desc("quantity"), "product_id"], count, rank="sales_rank")
+    best = top_n(_dish_quantities(spark, source), [F.desc("quantity"), "product_id"], count, rank="sales_rank")
     return best.selectExpr("sales_rank", "product_id", "product_name", "quantity AS total_quantity_sold")
 
 
-def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_margin(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, gross profit and margin per menu category, over the dishes whose price and cost are known."""
     return (
-        _dish_quantities(spark, data_dir)
+        _dish_quantities(spark, source)
         .dropna(subset=["price", "cost", "category"])
         .groupBy("category")
         .agg(
@@ -29,22 +30,22 @@ def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def favourite_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+def favourite_dishes(spark: SparkSession, source: Source) -> DataFrame:
     """The dish of which each customer ordered the most; all of them where several tie."""
-    totals = order_lines(spark, data_dir).groupBy("customer_id", "product_id").agg(F.sum("quantity").alias("total_qty"))
-    on_menu = join_dimension(totals, dishes(spark, data_dir), "product_id")
+    totals = order_lines(spark, source).groupBy("customer_id", "product_id").agg(F.sum("quantity").alias("total_qty"))
+    on_menu = join_dimension(totals, dishes(spark, source), "product_id")
     favourites = leaders(on_menu, ["customer_id"], [F.desc("total_qty")])
     return favourites.select("customer_id", "product_id", "product_name", "total_qty")
 
 
-def first_order_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_order_dishes(spark: SparkSession, source: Source) -> DataFrame:
     """The known dishes on each customer's first order: the lowest order id of their first day."""
-    first_lines = earliest_rows(order_lines(spark, data_dir), "customer_id", ["order_date", "order_id"])
-    return join_dimension(first_lines, dishes(spark, data_dir), "product_id").selectExpr(
+    first_lines = earliest_rows(order_lines(spark, source), "customer_id", ["order_date", "order_id"])
+    return join_dimension(first_lines, dishes(spark, source), "product_id").selectExpr(
         "order_item_id", "customer_id", "order_id", "order_date AS first_order_date", "product_name"
     )
 
 
-def _dish_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
-    quantities = order_lines(spark, data_dir).groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
-    return quantities.join(dishes(spark, data_dir), "product_id")
+def _dish_quantities(spark: SparkSession, source: Source) -> DataFrame:
+    quantities = order_lines(spark, source).groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
+    return quantities.join(dishes(spark, source), "product_id")

@@ -14,6 +14,7 @@ from tallyloom.functions.text import decode
 from tallyloom.operators.quantiles import with_approximate_ntiles, with_ntiles
 from tallyloom.plans.restaurant.tables import customers, order_lines, priced_lines
 from tallyloom.sources.scratch import materialize
+from tallyloom.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
@@ -26,10 +27,10 @@ SEGMENT_RULE = """
          ELSE 'Regular' END"""
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Of the customers who first ordered in a month, the share that ordered in each month after it."""
     active_months = (
-        order_lines(spark, data_dir)
+        order_lines(spark, source)
         .groupBy("customer_id")
         .agg(F.collect_set(month_start("order_date")).alias("months"))
         .selectExpr("array_min(months) AS cohort_month", "explode(months) AS month")
@@ -43,10 +44,10 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rfm_profiles(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+def rfm_profiles(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
     """Days since the last order, number of orders and spend of each registered customer who bought."""
     totals = (
-        priced_lines(spark, data_dir)
+        priced_lines(spark, source)
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
@@ -54,29 +55,29 @@ def rfm_profiles(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
             money("sum(amount)").alias("monetary"),
         )
     )
-    return customers(spark, data_dir).select("customer_id", "first_name").join(totals, "customer_id")
+    return customers(spark, source).select("customer_id", "first_name").join(totals, "customer_id")
 
 
-def rfm_segments(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def rfm_segments(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
     """Each customer's exact RFM quartiles, 4 being the best and ties cut by id, and the segment they imply."""
-    scored = with_ntiles(rfm_profiles(spark, data_dir, as_of), "customer_id", _rfm_measures())
+    scored = with_ntiles(rfm_profiles(spark, source, as_of), "customer_id", _rfm_measures())
     return scored.withColumn("rfm_segment", F.expr(SEGMENT_RULE))
 
 
-def approx_rfm_scores(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def approx_rfm_scores(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
     """RFM scores against sketched quartiles: no sort is needed, and equal values get equal scores."""
-    return with_approximate_ntiles(rfm_profiles(spark, data_dir, as_of).drop("first_name"), _rfm_measures())
+    return with_approximate_ntiles(rfm_profiles(spark, source, as_of).drop("first_name"), _rfm_measures())
 
 
 def customer_value_clusters(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, clusters: int = 4, seed: int = 1
+    spark: SparkSession, source: Source, *, as_of: date = AS_OF, clusters: int = 4, seed: int = 1
 ) -> DataFrame:
     """Customer segments learnt by k-means instead of fixed rules, numbered from 1 by rising mean spend.
 
     Frequency and spend enter as logarithms, so that a few very large customers do not claim a
     cluster each. Every cluster's size and means are logged.
     """
-    profiles = materialize(rfm_profiles(spark, data_dir, as_of).drop("first_name"))
+    profiles = materialize(rfm_profiles(spark, source, as_of).drop("first_name"))
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(None).cast("int"))
 

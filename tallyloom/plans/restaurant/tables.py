@@ -8,36 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.skew import join_dimension
-from tallyloom.sources.tables import read_lookup, read_table
+from tallyloom.sources.tables import Source, read_lookup, read_table
 
 
-def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "restaurant_lines")
+def order_lines(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "restaurant_lines")
 
 
-def customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "restaurant_customers")
+def customers(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "restaurant_customers")
 
 
-def members(spark: SparkSession, data_dir: str) -> DataFrame:
+def members(spark: SparkSession, source: Source) -> DataFrame:
     """The customers in the loyalty scheme, with the day they joined."""
-    return customers(spark, data_dir).where("join_date IS NOT NULL").select("customer_id", "join_date")
+    return customers(spark, source).where("join_date IS NOT NULL").select("customer_id", "join_date")
 
 
-def stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lookup(spark, data_dir, "store").selectExpr("id AS store_id", "name AS store_name", "city")
+def stores(spark: SparkSession, source: Source) -> DataFrame:
+    return read_lookup(spark, source, "store").selectExpr("id AS store_id", "name AS store_name", "city")
 
 
-def dishes(spark: SparkSession, data_dir: str) -> DataFrame:
-    menu = read_lookup(spark, data_dir, "dish")
+def dishes(spark: SparkSession, source: Source) -> DataFrame:
+    menu = read_lookup(spark, source, "dish")
     return menu.selectExpr("id AS product_id", "name AS product_name", "category", "price", "cost")
 
 
-def priced_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dishes(spark, data_dir).where("price IS NOT NULL")
+def priced_dishes(spark: SparkSession, source: Source) -> DataFrame:
+    return dishes(spark, source).where("price IS NOT NULL")
 
 
-def priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def priced_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The order lines whose dish has a price, with the dish's columns and the line's `amount`."""
-    lines = join_dimension(order_lines(spark, data_dir), priced_dishes(spark, data_dir), "product_id")
+    lines = join_dimension(order_lines(spark, source), priced_dishes(spark, source), "product_id")
     return lines.withColumn("amount", F.expr("price * quantity"))

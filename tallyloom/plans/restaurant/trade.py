@@ -10,37 +10,37 @@ from tallyloom.functions.numbers import money, percent, ratio
 from tallyloom.operators.ranking import top_n
 from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.restaurant.tables import members, order_lines, priced_dishes, priced_lines, stores
-from tallyloom.sources.tables import publish_view
+from tallyloom.sources.tables import Source, publish_view
 
 log = logging.getLogger(__name__)
 
 
-def store_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_order_value(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, revenue and average order value of each known store."""
     totals = (
-        priced_lines(spark, data_dir)
+        priced_lines(spark, source)
         .groupBy("store_id")
         .agg(F.count_distinct("order_id").alias("total_orders"), money("sum(amount)").alias("total_revenue"))
     )
-    named = stores(spark, data_dir).join(totals, "store_id")
+    named = stores(spark, source).join(totals, "store_id")
     return named.withColumn("avg_order_value", ratio("total_revenue", "total_orders"))
 
 
-def store_rolling_orders(spark: SparkSession, data_dir: str, *, days: int = 30) -> DataFrame:
+def store_rolling_orders(spark: SparkSession, source: Source, *, days: int = 30) -> DataFrame:
     """Each store's orders per trading day and over the calendar days ending on it, to monitor load."""
     recent = Window.partitionBy("store_id").orderBy(F.unix_date("order_date")).rangeBetween(1 - days, 0)
     return (
-        order_lines(spark, data_dir)
+        order_lines(spark, source)
         .groupBy("store_id", "order_date")
         .agg(F.count_distinct("order_id").alias("orders_that_day"))
         .withColumn(f"rolling_{days}day_orders", F.sum("orders_that_day").over(recent))
     )
 
 
-def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per month and its growth over the last earlier month that had sales."""
     months = (
-        priced_lines(spark, data_dir)
+        priced_lines(spark, source)
         .groupBy(month_start("order_date").alias("month"))
         .agg(money("sum(amount)").alias("revenue"))
     )
@@ -49,15 +49,15 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select("month", "revenue", percent("revenue - previous", "previous", 1).alias("mom_growth_pct"))
 
 
-def restaurant_order_details_job(spark: SparkSession, data_dir: str, *, preview_rows: int = 10) -> DataFrame:
+def restaurant_order_details_job(spark: SparkSession, source: Source, *, preview_rows: int = 10) -> DataFrame:
     """Publish the view `restaurant_order_details`: each line with its store, dish, total and membership.
 
     Lines without a known store or a priced dish are left out. Their number is logged, along with the
     first rows of the view.
     """
-    lines = join_dimension(priced_lines(spark, data_dir), stores(spark, data_dir), "store_id")
-    membership = members(spark, data_dir)
-    log.info("Order lines left out: %s", unmatched_order_lines(spark, data_dir).first().asDict())
+    lines = join_dimension(priced_lines(spark, source), stores(spark, source), "store_id")
+    membership = members(spark, source)
+    log.info("Order lines left out: %s", unmatched_order_lines(spark, source).first().asDict())
 
     order = ["customer_id", "order_date", "order_item_id"]
     for row in _details(top_n(lines, order, preview_rows), membership).orderBy(order).take(preview_rows):
@@ -65,11 +65,11 @@ def restaurant_order_details_job(spark: SparkSession, data_dir: str, *, preview_
     return publish_view(_details(lines, membership), "restaurant_order_details")
 
 
-def unmatched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     """One row: how many order lines the detail layer loses for want of a known store or a priced dish."""
-    known_stores = stores(spark, data_dir).selectExpr("store_id", "true AS has_store")
-    known_dishes = priced_dishes(spark, data_dir).selectExpr("product_id", "true AS has_dish")
-    lines = join_dimension(order_lines(spark, data_dir), known_stores, "store_id", "left")
+    known_stores = stores(spark, source).selectExpr("store_id", "true AS has_store")
+    known_dishes = priced_dishes(spark, source).selectExpr("product_id", "true AS has_dish")
+    lines = join_dimension(order_lines(spark, source), known_stores, "store_id", "left")
     return join_dimension(lines, known_dishes, "product_id", "left").selectExpr(
         "count_if(has_store IS NULL) AS without_store",
         "count_if(has_dish IS NULL) AS without_priced_dish",

@@ -11,14 +11,15 @@ from tallyloom.operators.skew import join_dimension, with_match_flag
 from tallyloom.plans.retail.catalogue import styles
 from tallyloom.plans.retail.lines import DISCOUNT_CENTS, amount_sums, basket_lines, customer_type
 from tallyloom.sources.scratch import materialize
+from tallyloom.sources.tables import Source
 
 QUARTILES = {"p25_revenue": 0.25, "p50_revenue": 0.5, "p75_revenue": 0.75}
 
 
-def basket_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_statistics(spark: SparkSession, source: Source) -> DataFrame:
     """Number, size, discounts and exact revenue quartiles of the transactions of members, others and all."""
     transactions = (
-        basket_lines(spark, data_dir)
+        basket_lines(spark, source)
         .groupBy("txn_id")
         .agg(customer_type(), *amount_sums(), F.expr("count(DISTINCT prod_id) AS products"))
     )
@@ -47,10 +48,10 @@ def basket_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_basket_percentiles(spark: SparkSession, data_dir: str, *, accuracy: int = 2000) -> DataFrame:
+def approx_basket_percentiles(spark: SparkSession, source: Source, *, accuracy: int = 2000) -> DataFrame:
     """Sketched quartiles of net revenue per transaction for each month, within 1 / `accuracy` of the true rank."""
     months = (
-        basket_lines(spark, data_dir)
+        basket_lines(spark, source)
         .groupBy("txn_id")
         .agg(F.expr("trunc(date(min(start_txn_time)), 'month') AS month"), F.expr("sum(net_cents) AS net_cents"))
         .groupBy("month")
@@ -63,12 +64,12 @@ def approx_basket_percentiles(spark: SparkSession, data_dir: str, *, accuracy: i
     return months.select("month", "transactions", *quartiles)
 
 
-def product_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_penetration(spark: SparkSession, source: Source) -> DataFrame:
     """The share of all transactions that contain each Style, whatever the quantity."""
-    lines = basket_lines(spark, data_dir)
+    lines = basket_lines(spark, source)
     counts = lines.groupBy("prod_id").agg(F.expr("count(DISTINCT txn_id) AS txns_with_product"))
     return (
-        styles(spark, data_dir)
+        styles(spark, source)
         .join(counts, "prod_id")
         .withColumn("everyone", lines.agg(F.count_distinct("txn_id")).scalar())
         .withColumn("penetration_pct", percent("txns_with_product", "everyone"))
@@ -76,10 +77,10 @@ def product_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_product_triple(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_product_triple(spark: SparkSession, source: Source) -> DataFrame:
     """The three Styles most often bought in one transaction; ties go to the smallest ids."""
-    catalogue = styles(spark, data_dir)
-    lines = join_dimension(basket_lines(spark, data_dir), catalogue, "prod_id", "left_semi")
+    catalogue = styles(spark, source)
+    lines = join_dimension(basket_lines(spark, source), catalogue, "prod_id", "left_semi")
     ids, names = [f"prod_id_{n}" for n in (1, 2, 3)], [f"style_{n}" for n in (1, 2, 3)]
     triple = most_frequent_triple(lines, "txn_id", "prod_id").toDF(*ids, "combo_count")
     for id_column, name_column in zip(ids, names, strict=True):
@@ -88,10 +89,10 @@ def top_product_triple(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_product_sets(
-    spark: SparkSession, data_dir: str, *, min_share: float = 0.002, min_baskets: int = 5
+    spark: SparkSession, source: Source, *, min_share: float = 0.002, min_baskets: int = 5
 ) -> DataFrame:
     """Candidates for bundles: all sets of Styles found in `min_baskets` and `min_share` of the transactions."""
-    flagged = with_match_flag(basket_lines(spark, data_dir), styles(spark, data_dir), "prod_id", "is_style")
+    flagged = with_match_flag(basket_lines(spark, source), styles(spark, source), "prod_id", "is_style")
     lines = flagged.selectExpr("txn_id", "IF(is_style, prod_id, NULL) AS prod_id")
     sets = frequent_sets(lines, "txn_id", "prod_id", min_share, min_baskets).where("size(items) > 1")
     return sets.selectExpr(

@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.operators.hierarchy import with_ancestry
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.stored import StoredTable
-from tallyloom.sources.tables import read_lookup, read_table
+from tallyloom.sources.tables import Source, read_lookup, read_table
 
 log = logging.getLogger(__name__)
 
 
-def styles(spark: SparkSession, data_dir: str) -> DataFrame:
+def styles(spark: SparkSession, source: Source) -> DataFrame:
     """All Styles, whether or not they have a price and a place in the tree."""
-    return read_lookup(spark, data_dir, "Style").selectExpr("id AS prod_id", "name AS style_name")
+    return read_lookup(spark, source, "Style").selectExpr("id AS prod_id", "name AS style_name")
 
 
-def product_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_tree(spark: SparkSession, source: Source) -> DataFrame:
     """Every entry with its `path` upwards. A parent may be an entry of any kind."""
-    return with_ancestry(read_table(spark, data_dir, "lookups").select("id", "parent_id", "kind", "name", "price"))
+    return with_ancestry(read_table(spark, source, "lookups").select("id", "parent_id", "kind", "name", "price"))
 
 
 def products(tree: DataFrame) -> DataFrame:
@@ -46,9 +46,9 @@ def product_details(tree: DataFrame) -> DataFrame:
     )
 
 
-def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_dimension(spark: SparkSession, source: Source) -> DataFrame:
     """The product details, keyed as basket lines name them."""
-    return product_details(product_tree(spark, data_dir)).withColumnRenamed("style_id", "prod_id")
+    return product_details(product_tree(spark, source)).withColumnRenamed("style_id", "prod_id")
 
 
 def product_details_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -62,9 +62,9 @@ def report_detached_entries(tree: DataFrame, output_dir: str) -> None:
     log.info("%d tree entries reach no top; they are listed in %s", table.replace(detached).count(), table.path)
 
 
-def product_details_job(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def product_details_job(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """Replace the stored product details, report the entries that reach no top, and return the products."""
     output_dir = output_dir or scratch_dir(spark, "product-details")
-    tree = product_tree(spark, data_dir)
+    tree = product_tree(spark, source)
     report_detached_entries(tree, output_dir)
     return product_details_table(spark, output_dir).replace(product_details(tree))

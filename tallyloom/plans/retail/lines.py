@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import Source, read_table
 
 DISCOUNT_CENTS = "gross_revenue * 100 - net_cents"
 
 
-def basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The lines with their amounts. Prices are whole and discounts percent, so the net is a whole number of cents."""
-    return read_table(spark, data_dir, "basket_lines").selectExpr(
+    return read_table(spark, source, "basket_lines").selectExpr(
         "*",
         "qty AS total_qty",
         "bigint(qty) * price AS gross_revenue",

@@ -13,14 +13,14 @@ from tallyloom.operators.ranking import leaders, top_n
 from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.retail.catalogue import product_dimension, product_tree, products
 from tallyloom.plans.retail.lines import DISCOUNT_CENTS, amount_sums, basket_lines, customer_type
-from tallyloom.sources.tables import publish_view
+from tallyloom.sources.tables import Source, publish_view
 
 log = logging.getLogger(__name__)
 
 
-def retail_sales_detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_sales_detail_view(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the view `retail_sales_detail`: each line of a product with its place in the tree and its amounts."""
-    detail = join_dimension(basket_lines(spark, data_dir), product_dimension(spark, data_dir).drop("price"), "prod_id")
+    detail = join_dimension(basket_lines(spark, source), product_dimension(spark, source).drop("price"), "prod_id")
     view = detail.select(
         "txn_id",
         "start_txn_time",
@@ -40,14 +40,14 @@ def retail_sales_detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_monthly_report_job(
-    spark: SparkSession, data_dir: str, *, start: date = date(2021, 1, 1), end: date = date(2021, 1, 31)
+    spark: SparkSession, source: Source, *, start: date = date(2021, 1, 1), end: date = date(2021, 1, 31)
 ) -> DataFrame:
     """The report on the whole days from `start` through `end`: totals, each product, and members against others."""
     if end < start:
         raise ValueError(f"The period ends on {end}, before it starts on {start}.")
     log.info("Retail report for %s through %s", start, end)
     sold_at = F.col("start_txn_time")
-    lines = basket_lines(spark, data_dir).where((sold_at >= midnight(start)) & (sold_at < midnight(end + timedelta(1))))
+    lines = basket_lines(spark, source).where((sold_at >= midnight(start)) & (sold_at < midnight(end + timedelta(1))))
 
     keys = ["report_section", "label"]
     transactions = lines.groupBy("txn_id").agg(customer_type(), *amount_sums())
@@ -60,7 +60,7 @@ def retail_monthly_report_job(
     by_product = (
         lines.groupBy("prod_id")
         .agg(*amount_sums(), F.expr("count(DISTINCT txn_id) AS transactions"))
-        .join(product_dimension(spark, data_dir), "prod_id")
+        .join(product_dimension(spark, source), "prod_id")
         .selectExpr("*", "'Product' AS report_section", "string(prod_id) AS label")
     )
     return overall.unionByName(by_product, allowMissingColumns=True).select(
@@ -76,9 +76,9 @@ def retail_monthly_report_job(
     )
 
 
-def top_sellers(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
+def top_sellers(spark: SparkSession, source: Source, *, count: int = 3) -> DataFrame:
     """The products with the highest gross revenue, and each Segment's and Category's best sellers by quantity."""
-    sold = _product_totals(spark, data_dir).join(product_dimension(spark, data_dir), "prod_id")
+    sold = _product_totals(spark, source).join(product_dimension(spark, source), "prod_id")
     overall = top_n(sold, [F.desc("gross_revenue"), "prod_id"], count)
 
     scopes = {"segment": ["segment_id", "segment_name"], "category": ["category_id", "category_name"]}
@@ -89,13 +89,13 @@ def top_sellers(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFr
     return both.select("scope", "prod_id", "group_name", "style_name", "total_qty", "gross_revenue")
 
 
-def product_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_tree_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Sales of every product and of every entry above it, with its share of its parent's net revenue.
 
     Top entries are measured against all lines, including those that match no product.
     """
-    totals = _product_totals(spark, data_dir)
-    paths = products(product_tree(spark, data_dir)).selectExpr("id AS prod_id", "path")
+    totals = _product_totals(spark, source)
+    paths = products(product_tree(spark, source)).selectExpr("id AS prod_id", "path")
     entries = (
         totals.join(paths, "prod_id")
         .selectExpr("*", "posexplode(reverse(path)) AS (depth, entry)")
@@ -118,5 +118,5 @@ def product_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return basket_lines(spark, data_dir).groupBy("prod_id").agg(*amount_sums())
+def _product_totals(spark: SparkSession, source: Source) -> DataFrame:
+    return basket_lines(spark, source).groupBy("prod_id").agg(*amount_sums())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import Expression
 from tallyloom.functions.text import decode
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import Source, read_table
 
 TRIAL, BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL, CHURN = range(5)
 
@@ -33,9 +33,9 @@ def customer_timeline() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
 
 
-def plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The changes to known plans."""
-    return read_table(spark, data_dir, "subscriptions").where(KNOWN_PLAN)
+    return read_table(spark, source, "subscriptions").where(KNOWN_PLAN)
 
 
 def with_history(changes: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyloom.plans.subscriptions.changes import (
     with_history,
 )
 from tallyloom.sources.scratch import materialize
+from tallyloom.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,7 @@ def paying_on(changes: DataFrame, days: list[date], horizon_days: int) -> DataFr
 
 
 def subscriber_churn_risk(
-    spark: SparkSession, data_dir: str, *, cutoff: date = date(2020, 12, 31), horizon_days: int = 90
+    spark: SparkSession, source: Source, *, cutoff: date = date(2020, 12, 31), horizon_days: int = 90
 ) -> DataFrame:
     """For everyone paying on `cutoff`, the probability of churning within the horizon, and whether they did.
 
@@ -59,7 +60,7 @@ def subscriber_churn_risk(
     them a full horizon before the cutoff, so nothing after the cutoff reaches it. How well it did on
     what happened next is logged.
     """
-    changes = plan_changes(spark, data_dir)
+    changes = plan_changes(spark, source)
     training_days = [cutoff - timedelta(horizon_days + DAYS_BETWEEN_TRAINING_DAYS * n) for n in range(TRAINING_DAYS)]
     history = paying_on(changes.where(F.col("start_date") <= cutoff), training_days, horizon_days)
     probability = fit_probability(history, FEATURES, "churned").alias("churn_probability")

@@ -18,22 +18,23 @@ from tallyloom.plans.subscriptions.changes import (
     plan_name,
     with_history,
 )
+from tallyloom.sources.tables import Source
 
 YEAR_END = date(2020, 12, 31)
 
 
-def subscription_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_journeys(spark: SparkSession, source: Source) -> DataFrame:
     """Each subscriber's history as one line: 'trial on 2020-03-02 -> churn on 2020-03-09'."""
     told = F.concat_ws(" on ", plan_name(), "start_date").alias("told")
     in_order = F.sort_array(F.collect_list(F.struct("start_date", "plan_id", told)))
     journey = F.array_join(in_order["told"], " -> ").alias("journey")
-    return plan_changes(spark, data_dir).groupBy("customer_id").agg(journey)
+    return plan_changes(spark, source).groupBy("customer_id").agg(journey)
 
 
-def subscription_churn_summary(spark: SparkSession, data_dir: str, *, year: int = 2020) -> DataFrame:
+def subscription_churn_summary(spark: SparkSession, source: Source, *, year: int = 2020) -> DataFrame:
     """One row: subscribers ever seen, ever churned, churned as their second step, and gone annual in `year`."""
     subscribers = (
-        with_history(plan_changes(spark, data_dir))
+        with_history(plan_changes(spark, source))
         .groupBy("customer_id")
         .agg(
             F.expr(f"bool_or(plan_id = {CHURN}) AS churned"),
@@ -51,15 +52,15 @@ def subscription_churn_summary(spark: SparkSession, data_dir: str, *, year: int
     )
 
 
-def plan_after_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_after_trial(spark: SparkSession, source: Source) -> DataFrame:
     """The plan that subscribers take as their second, as counts and as shares of all subscribers."""
     # One row per subscriber: the second change, or the only one, which counts in the total alone.
-    seconds = with_history(plan_changes(spark, data_dir)).where("step = 2 OR (step = 1 AND next_start IS NULL)")
+    seconds = with_history(plan_changes(spark, source)).where("step = 2 OR (step = 1 AND next_start IS NULL)")
     counts = seconds.groupBy(F.expr("IF(step = 2, plan_id, NULL) AS plan_id")).agg(F.expr("count(*) AS customer_count"))
     return _with_names_and_shares(counts, []).where("plan_id IS NOT NULL")
 
 
-def plan_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_mix_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Subscribers per plan at the end of every month that the log spans.
 
     A change adds one subscriber to the new plan and takes one from the old. Summing those movements
@@ -67,7 +68,7 @@ def plan_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     moves = "stack(2, plan_id, 1, previous_plan, -1) AS (plan_id, movement)"
     monthly = (
-        with_history(plan_changes(spark, data_dir))
+        with_history(plan_changes(spark, source))
         .select(month_start("start_date").alias("month"), F.expr(moves))
         .where("plan_id IS NOT NULL")
         .groupBy("plan_id", "month")
@@ -89,10 +90,10 @@ def plan_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_names_and_shares(month_ends, ["as_of"])
 
 
-def plan_mix_on_date(spark: SparkSession, data_dir: str, *, as_of: date = YEAR_END) -> DataFrame:
+def plan_mix_on_date(spark: SparkSession, source: Source, *, as_of: date = YEAR_END) -> DataFrame:
     """Subscribers per plan at the end of any one day."""
     current = (
-        plan_changes(spark, data_dir)
+        plan_changes(spark, source)
         .where(F.col("start_date") <= as_of)
         .groupBy("customer_id")
         .agg(F.expr("max(struct(start_date, plan_id)).plan_id AS plan_id"))
@@ -100,10 +101,10 @@ def plan_mix_on_date(spark: SparkSession, data_dir: str, *, as_of: date = YEAR_E
     return _with_names_and_shares(current.groupBy("plan_id").agg(F.expr("count(*) AS customer_count")), [])
 
 
-def days_to_annual_plan(spark: SparkSession, data_dir: str, *, bucket_days: int = 30) -> DataFrame:
+def days_to_annual_plan(spark: SparkSession, source: Source, *, bucket_days: int = 30) -> DataFrame:
     """How long after their first day subscribers take the annual plan, in buckets and on average."""
     buckets = (
-        with_history(plan_changes(spark, data_dir))
+        with_history(plan_changes(spark, source))
         .where(f"plan_id = {PRO_ANNUAL}")
         .selectExpr("datediff(start_date, first_seen) AS days")
         .groupBy(F.expr(f"days - days % {bucket_days} AS period_start_day"))
@@ -118,10 +119,10 @@ def days_to_annual_plan(spark: SparkSession, data_dir: str, *, bucket_days: int
     )
 
 
-def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Changes per month by old and new plan. A subscriber's first change comes from 'none'."""
     return (
-        with_history(plan_changes(spark, data_dir))
+        with_history(plan_changes(spark, source))
         .groupBy(month_start("start_date").alias("month"), "previous_plan", "plan_id")
         .count()
         .select(
@@ -133,22 +134,22 @@ def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trial_starts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_starts_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Trials begun per month."""
-    trials = plan_changes(spark, data_dir).where(f"plan_id = {TRIAL}")
+    trials = plan_changes(spark, source).where(f"plan_id = {TRIAL}")
     return trials.groupBy(month_start("start_date").alias("month")).agg(F.expr("count(*) AS trial_starts"))
 
 
-def plan_starts_after_date(spark: SparkSession, data_dir: str, *, after: date = YEAR_END) -> DataFrame:
+def plan_starts_after_date(spark: SparkSession, source: Source, *, after: date = YEAR_END) -> DataFrame:
     """How often each plan was begun later than a given day."""
-    counts = plan_changes(spark, data_dir).where(F.col("start_date") > after).groupBy("plan_id").count()
+    counts = plan_changes(spark, source).where(F.col("start_date") > after).groupBy("plan_id").count()
     return counts.select("plan_id", plan_name().alias("plan_name"), F.expr("count AS event_count"))
 
 
-def plan_downgrades(spark: SparkSession, data_dir: str, *, year: int = 2020) -> DataFrame:
+def plan_downgrades(spark: SparkSession, source: Source, *, year: int = 2020) -> DataFrame:
     """One row: the moves from pro monthly straight to basic monthly in `year`, and how many subscribers made them."""
     return (
-        with_history(plan_changes(spark, data_dir))
+        with_history(plan_changes(spark, source))
         .where(f"previous_plan = {PRO_MONTHLY} AND plan_id = {BASIC_MONTHLY} AND year(start_date) = {year}")
         .selectExpr("count(*) AS downgrades", "count(DISTINCT customer_id) AS customers")
     )

@@ -18,6 +18,7 @@ from tallyloom.plans.subscriptions.changes import (
 )
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.tables import Source
 
 # The price of each paid plan.
 PRICES = {BASIC_MONTHLY: Decimal("9.90"), PRO_MONTHLY: Decimal("19.90"), PRO_ANNUAL: Decimal("199.00")}
@@ -69,7 +70,7 @@ def payments_table(spark: SparkSession, output_dir: str, cutoff: date = CUTOFF)
 
 def subscription_payments_job(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     cutoff: date = CUTOFF,
     credit_monthly_upgrade: bool = False,
@@ -77,5 +78,5 @@ def subscription_payments_job(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Replace the stored table of all payments through `cutoff`, and return its rows."""
-    schedule = payment_schedule(plan_changes(spark, data_dir), cutoff, credit_monthly_upgrade, drift)
+    schedule = payment_schedule(plan_changes(spark, source), cutoff, credit_monthly_upgrade, drift)
     return payments_table(spark, output_dir or scratch_dir(spark, "payments"), cutoff).replace(schedule)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.sources.tables import read_lookup, read_table
+from tallyloom.sources.tables import Source, read_lookup, read_table
 
 PAGE_VIEW, CART_ADD, PURCHASE, AD_IMPRESSION, AD_CLICK = range(1, 6)
 
@@ -31,27 +31,27 @@ def event_counts() -> list[Column]:
     return [F.expr(f"count_if(event_type = {code}) AS {name}") for name, code in COUNT_COLUMNS.items()]
 
 
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "web_events")
+def events(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "web_events")
 
 
-def users(spark: SparkSession, data_dir: str) -> DataFrame:
+def users(spark: SparkSession, source: Source) -> DataFrame:
     """Registered users. Each has one cookie, but a cookie may belong to several users or to none."""
-    return read_table(spark, data_dir, "web_users").select("user_id", "cookie_id")
+    return read_table(spark, source, "web_users").select("user_id", "cookie_id")
 
 
-def pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lookup(spark, data_dir, "page").selectExpr(
+def pages(spark: SparkSession, source: Source) -> DataFrame:
+    return read_lookup(spark, source, "page").selectExpr(
         "id AS page_id", "name AS page_name", "category AS product_category", "item_no AS product_id"
     )
 
 
-def product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    products = pages(spark, data_dir).where("product_id IS NOT NULL")
+def product_pages(spark: SparkSession, source: Source) -> DataFrame:
+    products = pages(spark, source).where("product_id IS NOT NULL")
     return products.selectExpr("page_id", "product_id", "page_name AS product_name", "product_category")
 
 
-def campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaigns(spark: SparkSession, source: Source) -> DataFrame:
     """Campaigns, running from the instant `start_date` through the instant `end_date`. They may overlap."""
-    listed = read_lookup(spark, data_dir, "campaign")
+    listed = read_lookup(spark, source, "campaign")
     return listed.selectExpr("id AS campaign_id", "name AS campaign_name", "start_date", "end_date")

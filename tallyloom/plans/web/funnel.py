@@ -10,14 +10,15 @@ from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.web.events import CART_ADD, PAGE_VIEW, PURCHASE, events, product_pages
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.tables import Source
 
 STAGES = ("views", "cart_adds", "abandoned", "purchases")
 
 
-def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Per product page in the log, the visits that viewed it, added it, and then left it behind or bought it."""
     counts = (
-        _product_visits(spark, data_dir)
+        _product_visits(spark, source)
         .groupBy("page_id")
         .agg(
             F.expr("count_if(viewed) AS views"),
@@ -26,7 +27,7 @@ def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(times_added > 0 AND purchased) AS purchases"),
         )
     )
-    return product_pages(spark, data_dir).join(counts, "page_id")
+    return product_pages(spark, source).join(counts, "page_id")
 
 
 def category_funnel(products: DataFrame) -> DataFrame:
@@ -42,20 +43,20 @@ def category_funnel_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/web/category_funnel")
 
 
-def web_funnel_job(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def web_funnel_job(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """Replace the stored product and category funnels, and return the product rows."""
     output_dir = output_dir or scratch_dir(spark, "funnel")
-    products = product_funnel_table(spark, output_dir).replace(product_funnel(spark, data_dir))
+    products = product_funnel_table(spark, output_dir).replace(product_funnel(spark, source))
     category_funnel_table(spark, output_dir).replace(category_funnel(products))
     return products
 
 
-def category_funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_funnel_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The funnel per category and for the whole shop, with conversion rates averaged over the products."""
     keys = ["scope", "product_category"]
     scopes = {"category": ["coalesce(product_category, 'unknown')"], "total": ["'all'"]}
     return (
-        stack_breakdowns(product_funnel(spark, data_dir), keys, scopes, keep=STAGES)
+        stack_breakdowns(product_funnel(spark, source), keys, scopes, keep=STAGES)
         .groupBy(keys)
         .agg(
             *(F.sum(stage).alias(stage) for stage in STAGES),
@@ -65,7 +66,7 @@ def category_funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def funnel_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_leaders(spark: SparkSession, source: Source) -> DataFrame:
     """The product that leads in each funnel count and rate. Rates compete as shown; ties go to the smaller page id."""
     metrics = {
         "Most Views": ["views"],
@@ -74,28 +75,28 @@ def funnel_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
         "Abandonment Rate": [percent("abandoned", "cart_adds")],
         "View To Purchase": [percent("purchases", "views")],
     }
-    products = product_funnel(spark, data_dir)
+    products = product_funnel(spark, source)
     values = stack_breakdowns(products, ["metric", "value"], metrics, keep=["page_id", "product_name"])
     best = leaders(values.where("value IS NOT NULL"), ["metric"], [F.desc("value"), "page_id"])
     return best.selectExpr("metric", "page_id", "product_name", "CAST(value AS decimal(18,2)) AS metric_value")
 
 
-def top_purchased_products(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
+def top_purchased_products(spark: SparkSession, source: Source, *, count: int = 3) -> DataFrame:
     """The products bought most. Unlike in the funnel, a product added twice in a visit counts twice."""
-    bought = _product_visits(spark, data_dir).where("purchased AND times_added > 0")
+    bought = _product_visits(spark, source).where("purchased AND times_added > 0")
     units = bought.groupBy("page_id").agg(F.expr("sum(times_added) AS purchase_count"))
-    named = product_pages(spark, data_dir).select("page_id", "product_name").join(units, "page_id")
+    named = product_pages(spark, source).select("page_id", "product_name").join(units, "page_id")
     return top_n(named, [F.desc("purchase_count"), "page_id"], count, rank="purchase_rank")
 
 
-def _product_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def _product_visits(spark: SparkSession, source: Source) -> DataFrame:
     """One row per visit and product page: `viewed`, `times_added`, and whether the visit `purchased`.
 
     All other pages share one row with a null `page_id`, so the catalogue bounds a visit's window.
     """
-    products = product_pages(spark, data_dir).selectExpr("page_id", "page_id AS product_page")
+    products = product_pages(spark, source).selectExpr("page_id", "page_id AS product_page")
     return (
-        join_dimension(events(spark, data_dir), products, "page_id", "left")
+        join_dimension(events(spark, source), products, "page_id", "left")
         .where(f"product_page IS NOT NULL OR event_type = {PURCHASE}")
         .groupBy("visit_id", F.expr("product_page AS page_id"))
         .agg(

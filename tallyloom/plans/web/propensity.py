@@ -11,6 +11,7 @@ from tallyloom.operators.propensity import fit_probability, prediction_quality
 from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.web.events import PAGE_VIEW, event_counts, events
 from tallyloom.sources.scratch import materialize
+from tallyloom.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ FEATURES = (
 RATE_SMOOTHING = 10
 
 
-def visit_purchase_propensity(spark: SparkSession, data_dir: str, *, cutoff: date = date(2020, 5, 1)) -> DataFrame:
+def visit_purchase_propensity(spark: SparkSession, source: Source, *, cutoff: date = date(2020, 5, 1)) -> DataFrame:
     """For each visit begun on or after `cutoff`, the probability of a purchase, and whether it came.
 
     The model learns from the earlier visits' browsing, cart and ad activity, and from how often
@@ -36,7 +37,7 @@ def visit_purchase_propensity(spark: SparkSession, data_dir: str, *, cutoff: dat
     # The page's hash settles repeated sequence numbers, so that the order of rows does not matter.
     view_order = "shiftleft(bigint(sequence_number), 32) + pmod(xxhash64(page_id), 4294967296)"
     visits = materialize(
-        events(spark, data_dir)
+        events(spark, source)
         .groupBy("visit_id")
         .agg(
             (F.min("event_time") < midnight(cutoff)).alias("training"),

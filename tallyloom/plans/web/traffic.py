@@ -19,18 +19,18 @@ from tallyloom.plans.web.events import (
     pages,
     users,
 )
-from tallyloom.sources.tables import publish_view
+from tallyloom.sources.tables import Source, publish_view
 
 
-def web_event_detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def web_event_detail_view(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the view `web_event_detail`: each known event on a known page, with its user and campaign.
 
     An event appears once for every user with its cookie and every campaign running at the time.
     """
-    known = events(spark, data_dir).where(F.col("event_type").isin(*EVENT_NAMES))
-    on_pages = join_dimension(known, pages(spark, data_dir), "page_id")
-    of_users = join_dimension(on_pages, users(spark, data_dir), "cookie_id")
-    detail = join_periods(of_users, campaigns(spark, data_dir), "event_time").select(
+    known = events(spark, source).where(F.col("event_type").isin(*EVENT_NAMES))
+    on_pages = join_dimension(known, pages(spark, source), "page_id")
+    of_users = join_dimension(on_pages, users(spark, source), "cookie_id")
+    detail = join_periods(of_users, campaigns(spark, source), "event_time").select(
         "visit_id",
         "user_id",
         "cookie_id",
@@ -45,10 +45,10 @@ def web_event_detail_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(detail, "web_event_detail")
 
 
-def web_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def web_user_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One row: registered users, those whose cookie is in the log, and the cookies in use per such user."""
-    cookies = users(spark, data_dir).groupBy("cookie_id").count()
-    seen = events(spark, data_dir).selectExpr("cookie_id", "true AS seen").distinct()
+    cookies = users(spark, source).groupBy("cookie_id").count()
+    seen = events(spark, source).selectExpr("cookie_id", "true AS seen").distinct()
     totals = cookies.join(seen, "cookie_id", "left").selectExpr(
         "coalesce(sum(count), 0) AS total_users",
         "coalesce(sum(count) FILTER (WHERE seen), 0) AS active_users",
@@ -57,20 +57,20 @@ def web_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("cookies_per_active_user", ratio("active_cookies", "active_users"))
 
 
-def web_events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def web_events_by_type(spark: SparkSession, source: Source) -> DataFrame:
     """The number of events of each known kind."""
-    counts = events(spark, data_dir).where(F.col("event_type").isin(*EVENT_NAMES)).groupBy("event_type").count()
+    counts = events(spark, source).where(F.col("event_type").isin(*EVENT_NAMES)).groupBy("event_type").count()
     name = decode("event_type", EVENT_NAMES).alias("event_name")
     return counts.select("event_type", name, F.expr("count AS event_count"))
 
 
-def page_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Each known page's events by kind, its rank by views, and the totals of its product category."""
-    counts = events(spark, data_dir).groupBy("page_id").agg(*event_counts())
+    counts = events(spark, source).groupBy("page_id").agg(*event_counts())
     category_total = "IF(product_category IS NULL, NULL, sum({}) OVER (PARTITION BY product_category))"
     # The windows see one row per page of the site.
     return (
-        pages(spark, data_dir)
+        pages(spark, source)
         .drop("product_id")
         .join(counts, "page_id")
         .selectExpr("*", "row_number() OVER (ORDER BY page_views DESC, page_id) AS view_rank")
@@ -82,11 +82,11 @@ def page_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def visit_conversion_by_month(spark: SparkSession, data_dir: str, *, checkout_page: str = "Checkout") -> DataFrame:
+def visit_conversion_by_month(spark: SparkSession, source: Source, *, checkout_page: str = "Checkout") -> DataFrame:
     """Visits by the month they began in and overall, with the shares that bought and that left at checkout."""
-    checkouts = pages(spark, data_dir).where(F.col("page_name") == checkout_page).select("page_id", "page_name")
+    checkouts = pages(spark, source).where(F.col("page_name") == checkout_page).select("page_id", "page_name")
     visits = (
-        join_dimension(events(spark, data_dir), checkouts, "page_id", "left")
+        join_dimension(events(spark, source), checkouts, "page_id", "left")
         .groupBy("visit_id")
         .agg(
             month_label("min(event_time)").alias("period"),
@@ -111,14 +111,14 @@ def visit_conversion_by_month(spark: SparkSession, data_dir: str, *, checkout_pa
     )
 
 
-def approx_unique_visitors(spark: SparkSession, data_dir: str, *, precision: int = 14) -> DataFrame:
+def approx_unique_visitors(spark: SparkSession, source: Source, *, precision: int = 14) -> DataFrame:
     """Estimated distinct cookies and visits per page, by month and overall.
 
     HyperLogLog sketches of 2 ** `precision` buckets (14 gives an error near 0.8%) are built per month
     and merged for the overall figure, so no cookie or visit id is ever shuffled.
     """
     sketches = (
-        events(spark, data_dir)
+        events(spark, source)
         .groupBy("page_id", month_start("event_time").alias("month"))
         .agg(
             F.expr("count(*) AS events"),

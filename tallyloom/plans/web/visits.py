@@ -23,22 +23,23 @@ from tallyloom.plans.web.events import (
 )
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.tables import Source
 
 PURCHASED = "purchase_events > 0"
 HAS_CART = "cart_adds > 0"
 ABANDONED = f"{HAS_CART} AND NOT {PURCHASED}"
 
 
-def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One row per visit and campaign running when it began, with its counts and its cart in the order filled."""
-    log = events(spark, data_dir)
-    products = product_pages(spark, data_dir).where("product_name IS NOT NULL")
+    log = events(spark, source)
+    products = product_pages(spark, source).where("product_name IS NOT NULL")
     added = join_dimension(log.where(f"event_type = {CART_ADD}"), products, "page_id")
     carts = ordered_text(added, "visit_id", "sequence_number", "page_id", "product_name", ", ")
 
     with_carts = join_dimension(_cookie_visits(log), carts, "visit_id", "left")
-    visits = join_dimension(with_carts, users(spark, data_dir), "cookie_id", sample_from=log)
-    return join_periods(visits, campaigns(spark, data_dir), "visit_start_time").selectExpr(
+    visits = join_dimension(with_carts, users(spark, source), "cookie_id", sample_from=log)
+    return join_periods(visits, campaigns(spark, source), "visit_start_time").selectExpr(
         "user_id",
         "visit_id",
         "visit_start_time",
@@ -56,16 +57,16 @@ def visit_summary_table(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/web/visit_summary")
 
 
-def web_visit_summary_job(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def web_visit_summary_job(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """Replace the stored visit summary, and return its rows."""
     table = visit_summary_table(spark, output_dir or scratch_dir(spark, "visit-summary"))
-    return table.replace(visit_summary(spark, data_dir))
+    return table.replace(visit_summary(spark, source))
 
 
-def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Traffic, click-through, purchases and abandoned carts of the visits begun in each campaign, and in none."""
     totals = (
-        join_periods(_weighted_visits(spark, data_dir), campaigns(spark, data_dir), "visit_start_time")
+        join_periods(_weighted_visits(spark, source), campaigns(spark, source), "visit_start_time")
         .withColumn("campaign_name", F.expr("IF(campaign_id IS NULL, 'No Campaign', campaign_name)"))
         .fillna({"campaign_id": NO_CAMPAIGN_ID})
         .groupBy("campaign_id", "campaign_name")
@@ -89,10 +90,10 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("visits_with_cart")
 
 
-def campaign_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_cart_abandonment(spark: SparkSession, source: Source) -> DataFrame:
     """Abandoned carts while any campaign runs against the rest of the time. Each visit counts once."""
-    visits = _weighted_visits(spark, data_dir)
-    flagged = with_period_flag(visits, campaigns(spark, data_dir), "visit_start_time", "promoted")
+    visits = _weighted_visits(spark, source)
+    flagged = with_period_flag(visits, campaigns(spark, source), "visit_start_time", "promoted")
     return flagged.groupBy(F.expr("IF(promoted, 'During Campaign', 'No Campaign') AS period")).agg(
         _total("cart_adds").alias("total_cart_adds"),
         _total(ABANDONED).alias("visits_abandoned"),
@@ -100,13 +101,13 @@ def campaign_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ad_exposure_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_exposure_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """Purchase rate and activity of the visits that clicked an ad they saw, only saw one, or saw none."""
     exposure = """CASE WHEN impressions = 0 THEN 'No Impression'
                        WHEN ad_clicks = 0 THEN 'Impression, No Click'
                        ELSE 'Impression + Click' END"""
     return (
-        _weighted_visits(spark, data_dir)
+        _weighted_visits(spark, source)
         .groupBy(F.expr(exposure).alias("user_group"))
         .agg(
             _total("1").alias("visits"),
@@ -118,10 +119,10 @@ def ad_exposure_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_engaged_users(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+def top_engaged_users(spark: SparkSession, source: Source, *, count: int = 10) -> DataFrame:
     """The users who added the most to their carts, for retargeting; ties go to the smaller user id."""
     cookies = (
-        _cookie_visits(events(spark, data_dir))
+        _cookie_visits(events(spark, source))
         .groupBy("cookie_id")
         .agg(
             F.expr("count(*) AS total_visits"),
@@ -132,7 +133,7 @@ def top_engaged_users(spark: SparkSession, data_dir: str, *, count: int = 10) ->
             F.expr("sum(ad_clicks) AS total_ad_clicks"),
         )
     )
-    engagement = join_dimension(users(spark, data_dir), cookies, "cookie_id").drop("cookie_id")
+    engagement = join_dimension(users(spark, source), cookies, "cookie_id").drop("cookie_id")
     return top_n(engagement, [F.desc("total_cart_adds"), "user_id"], count)
 
 
@@ -140,10 +141,10 @@ def _cookie_visits(log: DataFrame) -> DataFrame:
     return log.groupBy("visit_id", "cookie_id").agg(F.expr("min(event_time) AS visit_start_time"), *event_counts())
 
 
-def _weighted_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def _weighted_visits(spark: SparkSession, source: Source) -> DataFrame:
     """The visits of registered cookies, each with the number of `users` that it stands for."""
-    log = events(spark, data_dir)
-    owners = users(spark, data_dir).groupBy("cookie_id").agg(F.expr("count(*) AS users"))
+    log = events(spark, source)
+    owners = users(spark, source).groupBy("cookie_id").agg(F.expr("count(*) AS users"))
     return join_dimension(_cookie_visits(log), owners, "cookie_id", sample_from=log)
 
 

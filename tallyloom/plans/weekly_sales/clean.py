@@ -8,7 +8,7 @@ from tallyloom.functions.numbers import money, row_ratio
 from tallyloom.functions.text import decode
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.stored import StoredTable
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import Source, read_table
 
 UNKNOWN = "unknown"
 # A segment code is a letter for the demographic followed by a digit for the age band.
@@ -35,7 +35,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_totals(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+def clean_totals(spark: SparkSession, source: Source, *by: str) -> DataFrame:
     """The clean rows added up by week and the raw columns `by`; 'segment' brings its labels along.
 
     Adding up first means that a date is parsed once per group instead of once per outlet. A week that
@@ -43,7 +43,7 @@ def clean_totals(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
     single rows' average transactions.
     """
     totals = (
-        read_table(spark, data_dir, "weekly_sales")
+        read_table(spark, source, "weekly_sales")
         .groupBy("week_date", *by)
         .agg(
             F.sum("transactions").alias("transactions"),
@@ -66,10 +66,10 @@ def quarantine_undated(raw: DataFrame, output_dir: str) -> None:
     quarantine.replace(raw.where(parse_short_date("week_date").isNull()))
 
 
-def weekly_sales_clean_job(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def weekly_sales_clean_job(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """Replace the clean weekly sales table and its quarantine of undated rows; return the clean rows."""
     output_dir = output_dir or scratch_dir(spark, "weekly-sales")
-    raw = read_table(spark, data_dir, "weekly_sales")
+    raw = read_table(spark, source, "weekly_sales")
     quarantine_undated(raw, output_dir)
     return clean_sales_table(spark, output_dir).replace(clean_sales(raw))
 

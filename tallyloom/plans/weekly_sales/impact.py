@@ -11,6 +11,7 @@ from tallyloom.functions.numbers import money, percent
 from tallyloom.operators.breakdowns import stack_breakdowns
 from tallyloom.operators.impact import around_event, before_and_after
 from tallyloom.plans.weekly_sales.clean import clean_totals
+from tallyloom.sources.tables import Source
 
 PACKAGING_CHANGE = date(2020, 6, 15)
 DIMENSIONS = ("region", "platform", "age_band", "demographic", "customer_type")
@@ -18,10 +19,10 @@ DAYS_IN_YEAR = 365.25
 
 
 def weekly_sales_impact_job(
-    spark: SparkSession, data_dir: str, *, event_date: date = PACKAGING_CHANGE, window_days: int = 84
+    spark: SparkSession, source: Source, *, event_date: date = PACKAGING_CHANGE, window_days: int = 84
 ) -> DataFrame:
     """Sales before and after the event, in total and for every value of five dimensions, from one scan."""
-    weeks = clean_totals(spark, data_dir, "region", "platform", "segment", "customer_type")
+    weeks = clean_totals(spark, source, "region", "platform", "segment", "customer_type")
     cells = around_event(weeks, "week_date", F.lit(event_date), F.lit(window_days))
     keys = ["dimension", "dimension_value"]
     breakdowns = {dimension: [dimension] for dimension in DIMENSIONS} | {"total": ["'all'"]}
@@ -29,7 +30,7 @@ def weekly_sales_impact_job(
 
 
 def event_impact_by_year(
-    spark: SparkSession, data_dir: str, *, event_date: date = PACKAGING_CHANGE, windows: tuple[int, ...] = (28, 84)
+    spark: SparkSession, source: Source, *, event_date: date = PACKAGING_CHANGE, windows: tuple[int, ...] = (28, 84)
 ) -> DataFrame:
     """The same comparison around the event's day in every year, to tell its effect from the season.
 
@@ -37,7 +38,7 @@ def event_impact_by_year(
     that year's weeks.
     """
     weeks = (
-        clean_totals(spark, data_dir)
+        clean_totals(spark, source)
         .withColumn("calendar_year", F.expr("explode(sequence(year(week_date) - 1, year(week_date) + 1))"))
         .withColumn("window_days", F.explode(F.lit(list(windows))))
     )
@@ -47,7 +48,7 @@ def event_impact_by_year(
 
 
 def sales_counterfactual_forecast(
-    spark: SparkSession, data_dir: str, *, event_date: date = PACKAGING_CHANGE, harmonics: int = 2
+    spark: SparkSession, source: Source, *, event_date: date = PACKAGING_CHANGE, harmonics: int = 2
 ) -> DataFrame:
     """Each region's weekly sales since the event, against what its earlier trend and season predict.
 
@@ -73,7 +74,7 @@ def sales_counterfactual_forecast(
 
     # Spark adds the outlets up first, so a region's group holds one row per week.
     series = (
-        clean_totals(spark, data_dir, "region")
+        clean_totals(spark, source, "region")
         .groupBy("region", "week_date")
         .agg(money("sum(sales)").alias("actual_sales"))
         .withColumn("years", F.datediff("week_date", F.lit(event_date)) / DAYS_IN_YEAR)

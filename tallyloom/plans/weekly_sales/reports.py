@@ -7,20 +7,21 @@ from tallyloom.functions.dates import weekday_name
 from tallyloom.functions.numbers import money, percent, ratio
 from tallyloom.operators.breakdowns import share_within, stack_breakdowns
 from tallyloom.plans.weekly_sales.clean import UNKNOWN, clean_totals
+from tallyloom.sources.tables import Source
 
 WEEKS_IN_YEAR = 53
 
 
-def missing_week_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_week_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """The weeks of the year for which no year has any sales."""
     all_weeks = spark.range(1, WEEKS_IN_YEAR + 1, numPartitions=1).selectExpr("int(id) AS week_number")
-    reported = clean_totals(spark, data_dir).select("week_number")
+    reported = clean_totals(spark, source).select("week_number")
     return all_weeks.join(reported, "week_number", "left_anti")
 
 
-def weekly_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_sales_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions and sales by year, weekday, platform, region and month, and known in-store customer group."""
-    cells = clean_totals(spark, data_dir, "region", "platform", "segment")
+    cells = clean_totals(spark, source, "region", "platform", "segment")
     known_retail = f"platform = 'Retail' AND '{UNKNOWN}' NOT IN (age_band, demographic)"
     breakdowns = {
         "year": ["string(year(week_date))", "'all'"],
@@ -39,31 +40,31 @@ def weekly_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def platform_share_by_month(
-    spark: SparkSession, data_dir: str, *, platforms: tuple[str, ...] = ("Retail", "Online")
+    spark: SparkSession, source: Source, *, platforms: tuple[str, ...] = ("Retail", "Online")
 ) -> DataFrame:
     """Each listed platform's percentage of the month's sales on all platforms, side by side."""
     shares = [
         percent(F.sum(F.when(F.col("platform") == platform, F.col("sales")).otherwise(0)), "sum(sales)", 1)
         for platform in platforms
     ]
-    months = clean_totals(spark, data_dir, "platform").groupBy("calendar_year", "month_number")
+    months = clean_totals(spark, source, "platform").groupBy("calendar_year", "month_number")
     return months.agg(*(share.alias(f"{name.lower()}_pct") for name, share in zip(platforms, shares, strict=True)))
 
 
-def demographic_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def demographic_share_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Each demographic's sales and its percentage of the year's."""
     return (
-        clean_totals(spark, data_dir, "segment")
+        clean_totals(spark, source, "segment")
         .groupBy("calendar_year", "demographic")
         .agg(money("sum(sales)").alias("total_sales"))
         .withColumn("pct_of_sales", share_within("total_sales", ["calendar_year"], 1))
     )
 
 
-def average_transaction_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_transaction_size(spark: SparkSession, source: Source) -> DataFrame:
     """Sales per transaction by year and platform, beside the mean of row averages that overweights small rows."""
     return (
-        clean_totals(spark, data_dir, "platform")
+        clean_totals(spark, source, "platform")
         .groupBy("calendar_year", "platform")
         .agg(
             ratio("sum(row_averages)", "sum(averaged_rows)").alias("naive_avg_of_avg_transaction"),

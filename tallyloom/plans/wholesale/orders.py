@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import Source, read_table
 
 
-def order_value_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_value_by_nation(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, discounted revenue and average order value per customer nation, over lines with finite amounts.
 
     The rows are added up before each join, by order, by customer and by nation, so every join meets
@@ -14,22 +14,22 @@ def order_value_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sums = [F.expr("sum(total_orders) AS total_orders"), F.expr("sum(total_revenue) AS total_revenue")]
     by_order = (
-        read_table(spark, data_dir, "lineitem")
+        read_table(spark, source, "lineitem")
         # Spark orders NaN above infinity, so this drops both.
         .where("abs(l_extendedprice) < double('inf') AND abs(l_discount) < double('inf')")
         .groupBy(F.expr("l_orderkey AS o_orderkey"))
         .agg(F.expr("1 AS total_orders"), F.expr("sum(l_extendedprice * (1 - l_discount)) AS total_revenue"))
     )
     by_customer = (
-        by_order.join(read_table(spark, data_dir, "orders"), "o_orderkey")
+        by_order.join(read_table(spark, source, "orders"), "o_orderkey")
         .groupBy(F.expr("o_custkey AS c_custkey"))
         .agg(*sums)
     )
     by_nation = (
-        by_customer.join(read_table(spark, data_dir, "customer"), "c_custkey")
+        by_customer.join(read_table(spark, source, "customer"), "c_custkey")
         .groupBy(F.expr("c_nationkey AS n_nationkey"))
         .agg(*sums)
     )
-    return by_nation.join(read_table(spark, data_dir, "nation"), "n_nationkey").selectExpr(
+    return by_nation.join(read_table(spark, source, "nation"), "n_nationkey").selectExpr(
         "n_nationkey", "n_name", "total_orders", "total_revenue", "total_revenue / total_orders AS avg_order_value"
     )

@@ -1,36 +1,57 @@
-"""Declared schemas of the source tables. Nothing is inferred from the files."""
+"""Declared schemas of the source tables. Nothing is inferred from the files.
+
+Besides the NOT NULL columns, the queries rely on three things only: `lookups`, `restaurant_customers`
+and `web_users` are unique in their first column; so are the wholesale tables other than `lineitem`;
+and no row of `subscriptions` repeats.
+"""
 
 # The raw exports of the seven businesses.
 BUSINESS_TABLES = {
+    # All short lists. `kind` is store, dish, topping, pizza, region, page, campaign, Category, Segment or Style.
     "lookups": """
-        id bigint, kind string, name string, category string, city string, parent_id bigint,
-        item_no int, item_list string, price decimal(6,2), cost decimal(6,2),
+        id bigint NOT NULL, kind string NOT NULL, name string, category string, city string,
+        parent_id bigint, item_no int, item_list string, price decimal(6,2), cost decimal(6,2),
         start_date timestamp_ntz, end_date timestamp_ntz""",
+    # One row per customer; `join_date` is null for those outside the loyalty scheme.
     "restaurant_customers": """
-        customer_id bigint, first_name string, signup_date date, home_city string,
-        join_date date, tier string""",
+        customer_id bigint NOT NULL, first_name string NOT NULL, signup_date date NOT NULL,
+        home_city string, join_date date, tier string""",
+    # One row per order line, carrying the header of its order.
     "restaurant_lines": """
-        order_item_id bigint, order_id bigint, customer_id bigint, store_id bigint, staff_id bigint,
-        order_date date, order_time string, product_id bigint, quantity int""",
+        order_item_id bigint NOT NULL, order_id bigint NOT NULL, customer_id bigint NOT NULL,
+        store_id bigint NOT NULL, staff_id bigint, order_date date NOT NULL, order_time string NOT NULL,
+        product_id bigint NOT NULL, quantity int NOT NULL""",
+    # One row per pizza, with comma-separated topping numbers to leave off and to add.
     "pizza_orders": """
         order_id bigint, customer_id bigint, pizza_id bigint, exclusions string, extras string,
         order_time timestamp_ntz""",
+    # One hand-typed row per attempt to deliver an order.
     "delivery_runs": """
         order_id bigint, runner_id bigint, pickup_time string, distance string, duration string,
         cancellation string, rating int, rated_at timestamp_ntz""",
-    "subscriptions": "customer_id bigint, plan_id int, start_date date",
+    # One row per change of plan.
+    "subscriptions": "customer_id bigint NOT NULL, plan_id int NOT NULL, start_date date NOT NULL",
+    # One row per outlet, week and customer group; `week_date` is written as d/m/yy.
     "weekly_sales": """
-        week_date string, region string, platform string, segment string, customer_type string,
-        transactions int, sales decimal(14,2)""",
-    "bank_transactions": "customer_id bigint, txn_date date, txn_type string, txn_amount int",
-    "customer_nodes": "customer_id bigint, region_id bigint, node_id int, start_date date, end_date date",
-    "web_users": "user_id bigint, cookie_id string, start_date timestamp_ntz",
+        week_date string NOT NULL, region string NOT NULL, platform string NOT NULL, segment string,
+        customer_type string NOT NULL, transactions int NOT NULL, sales decimal(14,2) NOT NULL""",
+    # One row per account movement; the type gives the amount its sign.
+    "bank_transactions": """
+        customer_id bigint NOT NULL, txn_date date NOT NULL, txn_type string NOT NULL, txn_amount int NOT NULL""",
+    # One row per period in which a bank customer's data lay on a storage node.
+    "customer_nodes": """
+        customer_id bigint NOT NULL, region_id bigint NOT NULL, node_id int NOT NULL,
+        start_date date NOT NULL, end_date date NOT NULL""",
+    # One row per registered user of the web shop.
+    "web_users": "user_id bigint NOT NULL, cookie_id string NOT NULL, start_date timestamp_ntz NOT NULL",
+    # One row per logged action; `sequence_number` is its place within the visit.
     "web_events": """
-        visit_id string, cookie_id string, page_id bigint, event_type int, sequence_number int,
-        event_time timestamp_ntz""",
+        visit_id string NOT NULL, cookie_id string NOT NULL, page_id bigint NOT NULL, event_type int NOT NULL,
+        sequence_number int NOT NULL, event_time timestamp_ntz NOT NULL""",
+    # One row per product in a transaction; `price` is per unit and `discount` a percentage.
     "basket_lines": """
-        prod_id bigint, qty int, price int, discount int, member boolean, txn_id string,
-        start_txn_time timestamp_ntz""",
+        prod_id bigint NOT NULL, qty int NOT NULL, price int NOT NULL, discount int NOT NULL,
+        member boolean NOT NULL, txn_id string NOT NULL, start_txn_time timestamp_ntz NOT NULL""",
 }
 
 # The wholesale order book, which keeps order headers and lines in separate tables.

@@ -6,7 +6,7 @@ while writing its next state, and nothing is ever deleted. A table takes one wri
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -101,7 +101,7 @@ class StoredTable:
         versions = [Version(int(m[1]), m[2] == "whole", m[3], f"{self.path}/{m[0]}") for m in matches]
         return sorted(versions, key=lambda version: version.number, reverse=True)
 
-    def _finished(self):
+    def _finished(self) -> Iterator[Version]:
         return (v for v in self._started() if filesystem.exists(self.spark, f"{v.path}/_SUCCESS"))
 
     def _current(self) -> list[Version]:

@@ -1,31 +1,41 @@
 """Reading the source tables and publishing views."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.sources import filesystem
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.stored import StoredTable
 
+# Where a query finds its tables: a folder of Parquet tables, or DataFrames by table name.
+Source = str | Mapping[str, DataFrame]
+
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a source table lies: at `<name>.parquet`, or else where the load job stored it."""
-    plain = f"{data_dir}/{name}.parquet"
+    plain = f"{folder}/{name}.parquet"
     if filesystem.exists(spark, plain):
         return plain
-    loaded = StoredTable(spark, f"{data_dir}/{name}").latest()
+    loaded = StoredTable(spark, f"{folder}/{name}").latest()
     if not loaded:
-        raise FileNotFoundError(f"No table {name} in {data_dir}.")
+        raise FileNotFoundError(f"No table {name} in {folder}.")
     return loaded.path
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """A source table with exactly its declared columns and types."""
+    if isinstance(source, Mapping):
+        fields = StructType.fromDDL(SCHEMAS[name])
+        return source[name].select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in fields))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, source, name))
 
 
-def read_lookup(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def read_lookup(spark: SparkSession, source: Source, kind: str) -> DataFrame:
     """One of the short lists that share the lookups table: dishes, stores, pages and so on."""
-    return read_table(spark, data_dir, "lookups").where(f"kind = '{kind}'")
+    return read_table(spark, source, "lookups").where(f"kind = '{kind}'")
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -38,7 +38,7 @@ def fold_copies(rows: DataFrame) -> DataFrame:
             groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
             yield from groups.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"}).to_batches()
 
-    return rows.mapInArrow(fold, f"{', '.join(map(' '.join, rows.dtypes))}, copies bigint")
+    return rows.mapInArrow(fold, f"{rows.schema.toDDL()}, copies bigint")
 
 
 def upsert_into(updates: DataFrame, table: StoredTable, interval: str | None) -> StreamingQuery:
@@ -89,13 +89,16 @@ def backfill(
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, batches: int, output_dir: str) -> DataFrame:
-    """A table with enough files is streamed where it lies. One with fewer is cut into files first, once."""
+    """A table of several files is streamed where it lies; a single file is copied into pieces first.
+
+    A job that began on such a copy stays with it, as its checkpoint knows only those files.
+    """
     rows, folder = read_table(spark, data_dir, table), table_path(spark, data_dir, table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        pieces = StoredTable(spark, f"{output_dir}/replay/{table}", SCHEMAS[table])
-        if not pieces.latest():
-            pieces.replace(rows, rows_per_file=math.ceil(rows.count() / batches))
-        rows, folder = pieces.read(), pieces.latest().path
+    pieces = StoredTable(spark, f"{output_dir}/replay/{table}", rows.schema.toDDL())
+    if len(rows.inputFiles()) < 2 and not pieces.latest():
+        pieces.replace(rows, rows_per_file=math.ceil(rows.count() / batches))
+    if copy := pieces.latest():
+        rows, folder = pieces.read(), copy.path
     return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
 

@@ -45,12 +45,16 @@ def test_reports_read_the_loaded_tables(spark, awkward_dir, loaded_twice):
 def test_records_that_do_not_fit_the_schema_are_quarantined(spark, empty_dir, tmp_path):
     export_source_files(spark, empty_dir, f"{tmp_path}/files")
     # The broken records are made up for the test.
-    records = "customer_id,plan_id,start_date\n1,0,2020-01-01\n2,basic,2020-01-01\n3,0\n"
+    records = "customer_id,plan_id,start_date\n1,0,2020-01-01\n2,basic,2020-01-01\n3,0\n4,,2020-01-01\n"
     (tmp_path / "files/subscriptions/by-hand.csv").write_text(records)
     summary = load_source_files(spark, f"{tmp_path}/files", output_dir=str(tmp_path))
-    assert ("subscriptions", 3, 1, 2) in tuples(summary)
-    texts = tuples(quarantine(spark, tmp_path, "subscriptions").select("unreadable_record"))
-    assert [text.strip() for (text,) in texts] == ["2,basic,2020-01-01", "3,0"]
+    assert ("subscriptions", 4, 1, 3) in tuples(summary)
+    rejected = tuples(quarantine(spark, tmp_path, "subscriptions").select("unreadable_record", "broken_rules"))
+    assert [(text and text.strip(), rules[0]) for text, rules in rejected] == [
+        (None, "required_values"),
+        ("2,basic,2020-01-01", "readable"),
+        ("3,0", "readable"),
+    ]
 
 
 def expected_summary(data_dir):

@@ -4,7 +4,11 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from tallyloom.plans.maintenance import constraint_audit
+from tallyloom.plans.restaurant import dishes_around_joining
+from tallyloom.plans.web import web_visit_summary_job
 from tallyloom.sources.delimited import UNREADABLE, read_delimited, write_delimited
+from tallyloom.sources.schemas import BUSINESS_TABLES
 from tallyloom.sources.scratch import materialize, scratch_dir
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import read_table
@@ -83,6 +87,13 @@ def test_a_file_with_swapped_columns_is_refused(spark, tmp_path):
         tuples(read_delimited(spark, str(tmp_path), "qty int, price int"))
 
 
+@pytest.mark.parametrize("query", [constraint_audit, dishes_around_joining, web_visit_summary_job])
+def test_dataframes_can_stand_in_for_the_folder(spark, awkward_dir, query):
+    tables = {name: read_table(spark, awkward_dir, name) for name in BUSINESS_TABLES}
+    rearranged = {name: rows.selectExpr("'spare' AS extra", *reversed(rows.columns)) for name, rows in tables.items()}
+    assert tuples(query(spark, rearranged)) == tuples(query(spark, awkward_dir))
+
+
 def test_a_missing_source_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="web_users"):
         read_table(spark, str(tmp_path), "web_users")

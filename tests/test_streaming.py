@@ -107,6 +107,16 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, arrive, awkward
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_backfill_that_began_on_a_copy_does_not_read_the_original_as_well(spark, arrive, tmp_path):
+    def backfill():
+        return tuples(bank.stream_live_balances(spark, f"{tmp_path}/landing", output_dir=f"{tmp_path}/out"))
+
+    arrive("bank_transactions", 0)
+    first = backfill()
+    arrive("bank_transactions", 1, 2)
+    assert backfill() == first
+
+
 def test_a_flood_of_copies_is_folded_before_any_shuffle(spark):
     rows = spark.range(60_000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS value")
     folded = fold_copies(rows)
