@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if save:
         result.write.parquet(save)
     else:
-        result.show(show, truncate=60)
+        result.orderBy(result.columns).show(show, truncate=60)
     if "status" in result.columns and not result.where("status = 'failed'").isEmpty():
         raise SystemExit("Some tables could not be built.")
 

@@ -67,6 +67,7 @@ def _frequent_sets_by_size(baskets: DataFrame, needed: int) -> DataFrame:
     members = ["item_1"]
     occurrences = baskets.selectExpr("explode(items) AS item_1", "1L AS baskets")
     frequent = materialize(_count(occurrences, *members).where(f"baskets >= {needed}"))
+    # There are at most (mean basket size / minimum share) frequent items, however many baskets.
     common = baskets.withColumn("common", frequent.agg(F.collect_list("item_1")).scalar())
     candidates = _extend(common.selectExpr("array_intersect(items, common) AS rest", "1L AS baskets"), "item_1")
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import mean, mean_of_ratios, money
+from tallyloom.functions.numbers import from_cents, mean, mean_of_ratios, ratio
 from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.restaurant.tables import customers, dishes, members, order_lines, priced_lines
 from tallyloom.sources.tables import Source
@@ -22,11 +22,11 @@ def customer_spend_and_points(
     """Visit days, lifetime spend and points of everyone who ever ordered, registered or not."""
     lines = join_dimension(order_lines(spark, source), dishes(spark, source), "product_id", "left")
     totals = (
-        lines.withColumn("amount", F.expr("coalesce(price * quantity, 0)"))
+        lines.withColumn("cents", F.expr("coalesce(price_cents * quantity, 0)"))
         .groupBy("customer_id")
         .agg(
             F.count_distinct("order_date").alias("days_visited"),
-            money("sum(amount)").alias("total_spent"),
+            from_cents("sum(cents)").alias("total_spent"),
             _total_points(F.col("category") == bonus_category),
         )
     )
@@ -59,7 +59,7 @@ def pre_membership_spend(spark: SparkSession, source: Source) -> DataFrame:
         _member_lines(spark, source)
         .where("order_date < join_date")
         .groupBy("customer_id")
-        .agg(F.sum("quantity").alias("total_items"), money("sum(amount)").alias("total_spent"))
+        .agg(F.sum("quantity").alias("total_items"), from_cents("sum(cents)").alias("total_spent"))
     )
 
 
@@ -69,7 +69,7 @@ def loyalty_impact(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _member_lines(spark, source)
         .groupBy("customer_id", period)
-        .agg(F.count_distinct("order_id").alias("orders"), F.sum("amount").alias("spent"))
+        .agg(F.count_distinct("order_id").alias("orders"), from_cents("sum(cents)").alias("spent"))
         .groupBy("period")
         .agg(
             F.count("*").alias("num_customers"),
@@ -81,16 +81,13 @@ def loyalty_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 def loyalty_tier_value(spark: SparkSession, source: Source) -> DataFrame:
     """Lifetime revenue per loyalty tier, with the registered non-members as a tier of their own."""
-    revenue = priced_lines(spark, source).groupBy("customer_id").agg(F.sum("amount").alias("revenue"))
+    revenue = priced_lines(spark, source).groupBy("customer_id").agg(F.sum("cents").alias("cents"))
     tier = F.expr(f"IF(join_date IS NULL, 'Not a Member', coalesce(tier, '{DEFAULT_TIER}'))").alias("tier")
     return (
         revenue.join(customers(spark, source), "customer_id")
         .groupBy(tier)
-        .agg(
-            F.count("*").alias("num_customers"),
-            money("sum(revenue)").alias("total_revenue"),
-            mean("revenue").alias("avg_revenue_per_customer"),
-        )
+        .agg(F.count("*").alias("num_customers"), from_cents("sum(cents)").alias("total_revenue"))
+        .withColumn("avg_revenue_per_customer", ratio("total_revenue", "num_customers"))
     )
 
 
@@ -143,4 +140,4 @@ def _member_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def _total_points(earns_bonus: Column) -> Column:
     rate = F.when(earns_bonus, POINTS_PER_UNIT_SPENT * BONUS_MULTIPLIER).otherwise(POINTS_PER_UNIT_SPENT)
-    return money(F.sum(F.col("amount") * rate)).alias("total_points")
+    return from_cents(F.sum(F.col("cents") * rate)).alias("total_points")

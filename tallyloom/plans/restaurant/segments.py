@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_start, months_apart
-from tallyloom.functions.numbers import money, percent
+from tallyloom.functions.numbers import from_cents, percent
 from tallyloom.functions.text import decode
 from tallyloom.operators.quantiles import with_approximate_ntiles, with_ntiles
 from tallyloom.plans.restaurant.tables import customers, order_lines, priced_lines
@@ -52,7 +52,7 @@ def rfm_profiles(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
         .agg(
             F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
             F.count_distinct("order_id").alias("frequency"),
-            money("sum(amount)").alias("monetary"),
+            from_cents("sum(cents)").alias("monetary"),
         )
     )
     return customers(spark, source).select("customer_id", "first_name").join(totals, "customer_id")

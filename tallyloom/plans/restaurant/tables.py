@@ -29,8 +29,9 @@ def stores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def dishes(spark: SparkSession, source: Source) -> DataFrame:
-    menu = read_lookup(spark, source, "dish")
-    return menu.selectExpr("id AS product_id", "name AS product_name", "category", "price", "cost")
+    return read_lookup(spark, source, "dish").selectExpr(
+        "id AS product_id", "name AS product_name", "category", "price", "cost", "bigint(price * 100) AS price_cents"
+    )
 
 
 def priced_dishes(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,6 +39,9 @@ def priced_dishes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def priced_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The order lines whose dish has a price, with the dish's columns and the line's `amount`."""
+    """The order lines whose dish has a price, with the dish's columns and the line's amount in `cents`.
+
+    Whole cents are as exact as decimals, and Spark adds them up much faster.
+    """
     lines = join_dimension(order_lines(spark, source), priced_dishes(spark, source), "product_id")
-    return lines.withColumn("amount", F.expr("price * quantity"))
+    return lines.withColumn("cents", F.expr("price_cents * quantity"))

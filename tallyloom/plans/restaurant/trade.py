@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_start
-from tallyloom.functions.numbers import money, percent, ratio
+from tallyloom.functions.numbers import from_cents, percent, ratio
 from tallyloom.operators.ranking import top_n
 from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.restaurant.tables import members, order_lines, priced_dishes, priced_lines, stores
@@ -20,7 +20,7 @@ def store_order_value(spark: SparkSession, source: Source) -> DataFrame:
     totals = (
         priced_lines(spark, source)
         .groupBy("store_id")
-        .agg(F.count_distinct("order_id").alias("total_orders"), money("sum(amount)").alias("total_revenue"))
+        .agg(F.count_distinct("order_id").alias("total_orders"), from_cents("sum(cents)").alias("total_revenue"))
     )
     named = stores(spark, source).join(totals, "store_id")
     return named.withColumn("avg_order_value", ratio("total_revenue", "total_orders"))
@@ -42,7 +42,7 @@ def monthly_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
     months = (
         priced_lines(spark, source)
         .groupBy(month_start("order_date").alias("month"))
-        .agg(money("sum(amount)").alias("revenue"))
+        .agg(from_cents("sum(cents)").alias("revenue"))
     )
     # The window has no partitions, and sees one row per month.
     compared = months.withColumn("previous", F.lag("revenue").over(Window.orderBy("month")))
@@ -88,6 +88,6 @@ def _details(lines: DataFrame, membership: DataFrame) -> DataFrame:
         "category",
         "quantity",
         "price",
-        money("amount").alias("line_total"),
+        from_cents("cents").alias("line_total"),
         F.expr("IF(join_date <= order_date, 'Y', 'N') AS member_at_time_of_order"),
     )

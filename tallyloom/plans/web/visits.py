@@ -94,7 +94,7 @@ def campaign_cart_abandonment(spark: SparkSession, source: Source) -> DataFrame:
     """Abandoned carts while any campaign runs against the rest of the time. Each visit counts once."""
     visits = _weighted_visits(spark, source)
     flagged = with_period_flag(visits, campaigns(spark, source), "visit_start_time", "promoted")
-    return flagged.groupBy(F.expr("IF(promoted, 'During Campaign', 'No Campaign') AS period")).agg(
+    return flagged.groupBy(F.expr("IF(promoted, 'Campaign Period', 'No Campaign') AS period")).agg(
         _total("cart_adds").alias("total_cart_adds"),
         _total(ABANDONED).alias("visits_abandoned"),
         percent(_total(ABANDONED), _total(HAS_CART)).alias("abandonment_rate_pct"),

@@ -1,17 +1,11 @@
 """Spark sessions with the settings that suit these jobs. Any other session gives the same results."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-# Streaming state grows with the data, so it is kept in RocksDB rather than on the executors' heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from pyspark.sql import SparkSession
 
-SETTINGS = STATE_SETTINGS | {
+SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -29,14 +23,30 @@ def submitted_session(app_name: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "6g") -> SparkSession:
+def local_session(cores: int | str = "*", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A single-machine session for development and tests."""
     local = {
-        "spark.driver.memory": memory,
+        "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": (
             "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
         ),
         "spark.sql.shuffle.partitions": "8",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tallyloom")
-    return builder.config(map=SETTINGS | local).getOrCreate()
+    return builder.config(map={**SETTINGS, **local, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, and put back what was there before."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

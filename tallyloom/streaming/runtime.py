@@ -1,10 +1,11 @@
 """Sources and sinks shared by the streaming jobs.
 
 No job here sets a watermark, because rows may be weeks late and none may be dropped. Their state
-therefore grows with the data: run them in a session that has `tallyloom.session.STATE_SETTINGS`.
+therefore grows with the data, and is kept in RocksDB rather than on the executors' heaps.
 """
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -12,13 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyloom.operators.skew import estimated_bytes, shuffle_partitions
-from tallyloom.session import STATE_SETTINGS
+from tallyloom.session import session_settings
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import read_table, table_path
 
+# Used wherever the session has not chosen otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 # Every state partition writes files in every batch, so a backfill of small tables uses fewer of them.
 BYTES_PER_STATE_PARTITION = 1 << 20
+# A backfill of large tables takes more batches than asked for, so that a stop loses little work.
+MAX_FILES_PER_BATCH = 2000
+
+# A query copies the session's settings as it starts, so they are changed for that moment only.
+_changing_settings = threading.RLock()
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -47,12 +61,12 @@ def upsert_into(updates: DataFrame, table: StoredTable, interval: str | None) ->
     The rows hold totals, not increments, so a batch that runs again after a stop does no harm.
     """
     writer = updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    return _start(writer, table.path, interval)
+    return _start(updates.sparkSession, writer, table.path, interval)
 
 
 def append_to(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
     """Append a stream to a folder of Parquet files, each row exactly once."""
-    return _start(rows.writeStream.format("parquet").option("path", folder), folder, interval)
+    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", folder), folder, interval)
 
 
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:
@@ -75,17 +89,15 @@ def backfill(
 ) -> None:
     """Run a streaming job over stored source tables, in about `batches` batches, until it has caught up.
 
-    `start` gets one stream per table and the `output_dir`. It runs in a copy of the session, so the
-    state settings do not leak to the caller.
+    `start` gets one stream per table and the `output_dir`.
     """
-    session = spark.newSession()
+    streams = [_replay(spark, data_dir, table, batches, output_dir) for table in tables]
     size = sum(estimated_bytes(read_table(spark, data_dir, table)) for table in tables)
-    partitions = min(shuffle_partitions(spark), size // BYTES_PER_STATE_PARTITION + 1)
-    for key, value in (STATE_SETTINGS | spark.conf.getAll | {"spark.sql.shuffle.partitions": partitions}).items():
-        if key in STATE_SETTINGS or spark.conf.isModifiable(key):
-            session.conf.set(key, value)
-    streams = [_replay(session, data_dir, table, batches, output_dir) for table in tables]
-    run_to_end(start(*streams, output_dir=output_dir))
+    with _changing_settings:
+        partitions = min(shuffle_partitions(spark), size // BYTES_PER_STATE_PARTITION + 1)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            queries = start(*streams, output_dir=output_dir)
+    run_to_end(queries)
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, batches: int, output_dir: str) -> DataFrame:
@@ -95,14 +107,18 @@ def _replay(spark: SparkSession, data_dir: str, table: str, batches: int, output
     """
     rows, folder = read_table(spark, data_dir, table), table_path(spark, data_dir, table)
     pieces = StoredTable(spark, f"{output_dir}/replay/{table}", rows.schema.toDDL())
-    if len(rows.inputFiles()) < 2 and not pieces.latest():
+    files = len(rows.inputFiles())
+    if files < 2 and not pieces.latest():
         pieces.replace(rows, rows_per_file=math.ceil(rows.count() / batches))
     if copy := pieces.latest():
-        rows, folder = pieces.read(), copy.path
-    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+        folder, files = copy.path, len(pieces.read().inputFiles())
+    return watch_folder(spark, folder, table, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
 
 
-def _start(writer: DataStreamWriter, target: str, interval: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, target: str, interval: str | None) -> StreamingQuery:
     """Start or resume a query: one batch per `interval`, or without one, until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{target}.checkpoint").trigger(**trigger).start()
+    with _changing_settings:
+        state = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+        with session_settings(spark, state):
+            return writer.option("checkpointLocation", f"{target}.checkpoint").trigger(**trigger).start()

@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyloom.functions import dates, numbers, text
-from tests.support import frame, session_settings
+from tallyloom.session import session_settings
+from tests.support import frame
 
 
 def evaluate(spark, data_type, values, column):

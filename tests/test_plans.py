@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyloom.plans import bank, delivery, restaurant, retail, subscriptions, web, weekly_sales, wholesale
-from tests.support import session_settings
+from tallyloom.session import session_settings
 
 
 def plan_of(spark, query, data_dir):

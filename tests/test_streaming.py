@@ -11,7 +11,7 @@ from tallyloom.plans.web.events import campaigns
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming import bank, delivery, subscriptions, web
-from tallyloom.streaming.runtime import fold_copies, run_to_end, watch_folder
+from tallyloom.streaming.runtime import STATE_SETTINGS, fold_copies, run_to_end, watch_folder
 from tests.awkward_rows import TABLES
 from tests.support import arrow_table, assert_same_result, run_sql, tuples
 
@@ -105,6 +105,7 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, arrive, awkward
     assert_same_result(plans, run_sql(awkward_dir, plain_sql(subscriptions.stream_current_plans)))
     assert not (tmp_path / "out/replay").exists()
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
 def test_a_backfill_that_began_on_a_copy_does_not_read_the_original_as_well(spark, arrive, tmp_path):
