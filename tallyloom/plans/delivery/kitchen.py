@@ -79,7 +79,10 @@ def topping_usage(spark: SparkSession, source: Source) -> DataFrame:
 def pizza_menu_append(
     spark: SparkSession, source: Source, *, new_pizza: str = "Supreme", output_dir: str | None = None
 ) -> DataFrame:
-    """Store the menu, add a pizza with every topping unless it is there already, and list all stored recipes."""
+    """Store the menu, add a pizza with every topping to it, and list the stored recipes by topping name.
+
+    The new pizza gets the next free id of the lookups, so a rerun stores the same row again.
+    """
     output_dir = output_dir or scratch_dir(spark, "menu")
     stored = StoredTable(spark, f"{output_dir}/delivery/menu", MENU_SCHEMA, key=["pizza_id"])
     stored.replace(menu(spark, source))
