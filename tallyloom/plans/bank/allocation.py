@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import month_start, monthly_dates
+from tallyloom.functions.dates import month_start
 from tallyloom.functions.numbers import ratio
+from tallyloom.operators.levels import monthly_levels
 from tallyloom.plans.bank.balances import running_balances
 from tallyloom.plans.bank.movements import movements
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import Source, publish_view
 
 OPTIONS = ("option_1_prev_month_end", "option_2_avg_30d", "option_3_realtime")
@@ -39,7 +41,7 @@ def bank_allocation_job(spark: SparkSession, source: Source) -> DataFrame:
 
     Each policy's full series is published too, as the views `bank_allocation_option_1` to `_3`.
     """
-    series = bank_allocation_series(spark, source)
+    series = materialize(bank_allocation_series(spark, source))
     for number, option in enumerate(OPTIONS, start=1):
         own_months = series.selectExpr("month", f"{option} AS total_data_required_gb").dropna()
         publish_view(own_months, f"bank_allocation_option_{number}")
@@ -51,41 +53,32 @@ def trailing_30_day_allocation(spark: SparkSession, source: Source) -> DataFrame
 
     No daily rows are built. A movement is in the balance for some of the 30 days before the next
     month, for nearly all of those before the month after (February is short), and for all 30 from
-    then on, so three sums per customer and month are enough.
+    then on. It therefore changes the customer's sum of 30 balances in three steps, and never again.
     """
 
-    def balance_days(months_ahead: int) -> str:
-        days_held = f"datediff(add_months(trunc(txn_date, 'month'), {months_ahead}), txn_date)"
-        return f"sum(signed_amount * least({days_held}, {TRAILING_DAYS}))"
+    def days_held(months_later: int) -> str:
+        days_before = f"datediff(add_months(trunc(txn_date, 'month'), {months_later}), txn_date)"
+        return f"greatest(least({days_before}, {TRAILING_DAYS}), 0)"
 
-    rows = movements(spark, source)
-    over_time = Window.partitionBy("customer_id").orderBy("active_month")
-    active = rows.groupBy("customer_id", month_start("txn_date").alias("active_month")).agg(
-        F.expr(f"{balance_days(1)} AS after_one"),
-        F.expr(f"{balance_days(2)} AS after_two"),
-        F.expr(f"sum(signed_amount) * {TRAILING_DAYS} AS in_full"),
-    )
-    follows_directly = F.add_months(F.lag("active_month").over(over_time), 1) == F.col("active_month")
-    final_month = rows.selectExpr("add_months(trunc(max(txn_date), 'month'), 1)").scalar()
-    stretches = active.withColumns(
-        {
-            "earlier": F.sum("in_full").over(over_time) - F.col("in_full"),
-            "shortfall": F.when(follows_directly, F.lag(F.expr("in_full - after_two")).over(over_time)).otherwise(0),
-            "next_active": F.lead("active_month").over(over_time),
-        }
+    steps = [F.expr(f"sum(signed_amount * ({days_held(later)} - {days_held(later - 1)}))") for later in (1, 2, 3)]
+    so_far = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    changes = (
+        movements(spark, source)
+        .groupBy("customer_id", month_start("txn_date").alias("active_month"))
+        .agg(F.array(*steps).alias("steps"))
+        .selectExpr("customer_id", "active_month", "posexplode(steps) AS (index, step)")
+        .selectExpr("customer_id", "add_months(active_month, index + 1) AS month", "step")
+        .withColumn("total", F.sum("step").over(so_far))
+        .selectExpr(
+            "month",
+            "int(total > 0) - int(total - step > 0) AS customers_allocated",
+            "greatest(total, 0) - greatest(total - step, 0) AS balance_days",
+        )
     )
-    # An active month settles the allocations of the months after it, up to the next active one.
-    months = monthly_dates("add_months(active_month, 1)", F.coalesce("next_active", final_month))
-    total = """earlier + CASE month WHEN add_months(active_month, 1) THEN after_one - shortfall
-                                    WHEN add_months(active_month, 2) THEN after_two
-                                    ELSE in_full END"""
+    mean_balances = ratio("balance_days", F.lit(TRAILING_DAYS), precision=24)
     return (
-        stretches.withColumn("months", months)
-        .withColumn("month", F.explode("months"))
-        .selectExpr("month", f"greatest({total}, 0) AS balance_days")
-        .groupBy("month")
-        .agg(
-            F.expr("count_if(balance_days > 0) AS customers_allocated"),
-            ratio("sum(balance_days)", F.lit(TRAILING_DAYS), precision=24).alias("total_data_required_gb"),
-        )
+        monthly_levels(changes, [], ["customers_allocated", "balance_days"])
+        # The last two steps lie beyond the month that follows the last movement.
+        .where("month <= add_months(last_month, -2)")
+        .select("month", "customers_allocated", mean_balances.alias("total_data_required_gb"))
     )

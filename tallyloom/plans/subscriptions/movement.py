@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import month_start, monthly_dates
+from tallyloom.functions.dates import month_start
 from tallyloom.functions.numbers import percent, ratio
 from tallyloom.operators.breakdowns import share_within
+from tallyloom.operators.levels import monthly_levels
 from tallyloom.plans.subscriptions.changes import (
     BASIC_MONTHLY,
     CHURN,
@@ -61,32 +62,12 @@ def plan_after_trial(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def plan_mix_by_month(spark: SparkSession, source: Source) -> DataFrame:
-    """Subscribers per plan at the end of every month that the log spans.
-
-    A change adds one subscriber to the new plan and takes one from the old. Summing those movements
-    up over the months gives every month's mix without listing each subscriber once per month.
-    """
-    moves = "stack(2, plan_id, 1, previous_plan, -1) AS (plan_id, movement)"
-    monthly = (
-        with_history(plan_changes(spark, source))
-        .select(month_start("start_date").alias("month"), F.expr(moves))
-        .where("plan_id IS NOT NULL")
-        .groupBy("plan_id", "month")
-        .agg(F.sum("movement").alias("movement"))
-    )
-    # From here on there is one row per plan and month.
-    over_time = Window.partitionBy("plan_id").orderBy("month")
-    stretches = monthly.withColumn("last_month", F.expr("max(month) OVER ()")).select(
-        "plan_id",
-        "month",
-        F.coalesce(F.add_months(F.lead("month").over(over_time), -1), "last_month").alias("unchanged_until"),
-        F.sum("movement").over(over_time).alias("customer_count"),
-    )
-    month_ends = (
-        stretches.where("customer_count > 0")
-        .withColumn("month", F.explode(monthly_dates("month", "unchanged_until")))
-        .withColumn("as_of", F.last_day("month"))
-    )
+    """Subscribers per plan at the end of every month that the log spans; those who left count under churn."""
+    # A change adds one subscriber to the new plan and takes one from the old.
+    moves = F.expr("stack(2, plan_id, 1, previous_plan, -1) AS (plan_id, customer_count)")
+    changes = with_history(plan_changes(spark, source)).select(month_start("start_date").alias("month"), moves)
+    mix = monthly_levels(changes.where("plan_id IS NOT NULL"), ["plan_id"], ["customer_count"])
+    month_ends = mix.where("customer_count > 0").withColumn("as_of", F.last_day("month"))
     return _with_names_and_shares(month_ends, ["as_of"])
 
 

@@ -80,12 +80,14 @@ def sales_counterfactual_forecast(
         .withColumn("years", F.datediff("week_date", F.lit(event_date)) / DAYS_IN_YEAR)
     )
     fitted = series.groupBy("region").applyInPandas(forecast, f"{series.schema.toDDL()}, forecast double, error double")
+    gap = "actual_sales - forecast_sales"
     return fitted.withColumn("forecast_sales", money("forecast")).select(
         "region",
         "week_date",
         "actual_sales",
         "forecast_sales",
-        money("actual_sales - forecast_sales").alias("gap"),
-        percent("actual_sales - forecast_sales", "forecast_sales").alias("gap_pct"),
+        money(gap).alias("gap"),
+        percent(gap, "forecast_sales").alias("gap_pct"),
+        money(f"sum({gap}) OVER (PARTITION BY region ORDER BY week_date)").alias("cumulative_gap"),
         money("error").alias("typical_error"),
     )

@@ -71,9 +71,10 @@ def append_to(rows: DataFrame, folder: str, interval: str | None) -> StreamingQu
 
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = queries
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
@@ -89,7 +90,8 @@ def backfill(
 ) -> None:
     """Run a streaming job over stored source tables, in about `batches` batches, until it has caught up.
 
-    `start` gets one stream per table and the `output_dir`.
+    `start` gets one stream per table and the `output_dir`. Files are recognised by their path, so
+    resume a job only on the tables that it began with.
     """
     streams = [_replay(spark, data_dir, table, batches, output_dir) for table in tables]
     size = sum(estimated_bytes(read_table(spark, data_dir, table)) for table in tables)

@@ -114,6 +114,7 @@ def test_the_forecast_recovers_a_known_drop(spark, tmp_path):
     rows = pandas(sales_counterfactual_forecast(spark, write_tables(tmp_path, weekly_sales=weeks)))
 
     assert set(rows.gap_pct["Long"]) == {-10} and len(rows.loc["Long"]) == 18
+    assert rows.cumulative_gap["Long"].min() == rows.gap["Long"].sum()
     assert (rows.forecast_sales["Short"], rows.gap["Short"]) == (100, 50)
     assert rows.forecast_sales["New"] is None
     assert "Shut" not in rows.index
