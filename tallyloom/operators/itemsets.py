@@ -12,7 +12,7 @@ from tallyloom.operators.skew import join_dimension, shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
 # FP-growth holds all baskets that contain an item as one tree in a task's memory.
-MAX_FP_GROWTH_BASKETS = 20_000_000
+MAX_FP_GROWTH_BASKETS = 2_000_000
 
 
 def frequent_sets(lines: DataFrame, basket: str, item: str, min_share: float, min_baskets: int) -> DataFrame:

@@ -62,6 +62,7 @@ def prep_time_by_order_size(spark: SparkSession, source: Source) -> DataFrame:
 
 def prep_time_model(spark: SparkSession, source: Source) -> DataFrame:
     """One row: the least-squares line of waiting minutes on order size. Pickups before the order are ignored."""
+    both_vary = "min(minutes) < max(minutes) AND min(pizzas) < max(pizzas)"
     return (
         clean.deliveries(spark, source)
         .where("wait_seconds >= 0")
@@ -70,7 +71,7 @@ def prep_time_model(spark: SparkSession, source: Source) -> DataFrame:
             "count(*) AS observations",
             "regr_intercept(minutes, pizzas) AS intercept_minutes",
             "regr_slope(minutes, pizzas) AS minutes_per_pizza",
-            "IF(min(minutes) < max(minutes), regr_r2(minutes, pizzas), NULL) AS r_squared",
+            f"IF({both_vary}, regr_r2(minutes, pizzas), NULL) AS r_squared",
         )
     )
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.operators.propensity import prediction_quality
+from tallyloom.plans.delivery import prep_time_model
 from tallyloom.plans.restaurant import customer_value_clusters
 from tallyloom.plans.subscriptions import subscriber_churn_risk
 from tallyloom.plans.web import visit_purchase_propensity
@@ -95,6 +96,24 @@ def test_purchase_propensity_copes_with_a_handful_of_visits(spark, awkward_dir):
     assert all(0 < row[3] < 1 for row in rows)
 
 
+@pytest.mark.parametrize(
+    ("sizes_and_minutes", "expected"),
+    [
+        ([(1, 12), (2, 19), (3, 26), (3, -5)], (3, 5, 7, 1)),
+        ([(2, 10), (2, 30)], (2, None, None, None)),
+        ([(1, 10), (3, 10)], (2, 10, 0, None)),
+    ],
+)
+def test_the_preparation_line_needs_varying_sizes_and_times(spark, tmp_path, sizes_and_minutes, expected):
+    noon = datetime(2021, 1, 1, 12)
+    pizzas, runs = [], []
+    for order, (size, minutes) in enumerate(sizes_and_minutes):
+        pizzas += [{"order_id": order, "order_time": noon}] * size
+        runs.append({"order_id": order, "pickup_time": str(noon + timedelta(minutes=minutes))})
+    data_dir = write_tables(tmp_path, pizza_orders=pizzas, delivery_runs=runs)
+    assert tuples(prep_time_model(spark, data_dir)) == [pytest.approx(expected)]
+
+
 def test_prediction_quality_counts_ties_half(spark):
     scored = frame(spark, "p double, y int", [(0.2, 0), (0.5, 0), (0.5, 1), (0.8, 1)])
     assert tuple(prediction_quality(scored, "p", "y").first()) == pytest.approx((4, 0.5, 0.5, 0.145, 0.25, 0.875))
