@@ -10,8 +10,18 @@ from tallyloom.functions.numbers import percent
 
 
 def with_total(rows: DataFrame, column: str, total_label: str | int | None) -> DataFrame:
-    """Repeat each row with `total_label` in `column`, so that grouping by it also gives a grand total."""
-    return rows.withColumn(column, F.explode(F.array(column, F.lit(total_label))))
+    """Repeat each row with `total_label` in `column`, and ensure that group, to get a grand total as well."""
+    repeated = rows.withColumn(column, F.explode(F.array(column, F.lit(total_label))))
+    return ensure_group(repeated, **{column: total_label})
+
+
+def ensure_group(rows: DataFrame, **labels: str | None) -> DataFrame:
+    """Add one row with these labels and nulls elsewhere, so that their group is reported even without rows.
+
+    Aggregates skip the nulls, except for `count(*)`: count a column instead.
+    """
+    placeholder = rows.sparkSession.range(1, numPartitions=1).select(*(F.lit(v).alias(k) for k, v in labels.items()))
+    return rows.unionByName(placeholder, allowMissingColumns=True)
 
 
 def stack_breakdowns(

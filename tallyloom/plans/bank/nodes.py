@@ -56,6 +56,7 @@ def bank_customer_summary_view(spark: SparkSession, source: Source) -> DataFrame
 
 def node_reallocation_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Nodes, customers and the length of finished periods per known region, plus a row over all periods."""
+    # No period has a null region, so null can stand for all regions until the end.
     periods = with_total(node_periods(spark, source), "region_id", None)
     customers = periods.groupBy("region_id").agg(F.expr("count(DISTINCT customer_id) AS customer_count"))
     # Lengths are whole days, so the exact percentiles need only a count per length.

@@ -6,7 +6,8 @@ FROM (
     SELECT *, (nullif(end_date, DATE '9999-12-31') - start_date)::DOUBLE AS days
     FROM (
         FROM customer_nodes JOIN regions USING (region_id)
-        UNION ALL SELECT * REPLACE (-1 AS region_id), 'all' FROM customer_nodes
+        UNION ALL BY NAME
+        SELECT * REPLACE (-1 AS region_id) FROM (SELECT 'all' AS region_name) LEFT JOIN customer_nodes ON true
     )
 )
 GROUP BY ALL

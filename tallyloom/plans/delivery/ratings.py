@@ -9,7 +9,7 @@ from tallyloom.functions.dates import midnight
 from tallyloom.operators.constraints import Check, with_broken_rules
 from tallyloom.plans.delivery import clean
 from tallyloom.sources.scratch import scratch_dir
-from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.stored import StoredTable, quarantine
 from tallyloom.sources.tables import Source
 
 RATINGS_SCHEMA = """
@@ -33,11 +33,9 @@ def merge_ratings(submissions: DataFrame, batch_name: str, output_dir: str) -> N
     An order keeps its latest rating, the highest if two are equally late, and the id that it got
     first. Batches may therefore come in any order and any number of times.
     """
-    spark = submissions.sparkSession
-    table = ratings_table(spark, output_dir)
+    table = ratings_table(submissions.sparkSession, output_dir)
     checked = with_broken_rules(submissions, SUBMISSION_RULES)
-    quarantine = StoredTable(spark, f"{output_dir}/delivery/rejected_ratings/{batch_name}")
-    quarantine.replace(checked.where("size(broken_rules) > 0"))
+    quarantine(checked.where("size(broken_rules) > 0"), f"{output_dir}/delivery/rejected_ratings/{batch_name}")
 
     stored = table.read()
     offered = checked.where("size(broken_rules) = 0").groupBy("order_id")

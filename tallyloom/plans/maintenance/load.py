@@ -13,7 +13,7 @@ from tallyloom.plans.subscriptions.changes import KNOWN_PLAN
 from tallyloom.sources.delimited import UNREADABLE, read_delimited, write_delimited
 from tallyloom.sources.schemas import BUSINESS_TABLES
 from tallyloom.sources.scratch import materialize, scratch_dir
-from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.stored import StoredTable, quarantine
 from tallyloom.sources.tables import Source, read_table
 
 
@@ -86,8 +86,7 @@ def load_source_files(spark: SparkSession, files_dir: str, *, output_dir: str) -
         # Parsing the files a second time for the quarantine costs less than caching them.
         table = StoredTable(spark, f"{output_dir}/sources/{name}", BUSINESS_TABLES[name])
         loaded = table.replace(checked.where("size(broken_rules) = 0"))
-        quarantine = StoredTable(spark, f"{output_dir}/quarantine/{name}")
-        rejected = quarantine.replace(checked.where("size(broken_rules) > 0"))
+        rejected = quarantine(checked.where("size(broken_rules) > 0"), f"{output_dir}/quarantine/{name}")
         verdicts = loaded.selectExpr("true AS loaded").union(rejected.selectExpr("false"))
         return verdicts.selectExpr(
             f"'{name}' AS table_name",

@@ -27,14 +27,15 @@ def basket_statistics(spark: SparkSession, source: Source) -> DataFrame:
     histogram = materialize(
         with_total(transactions, "customer_type", "All")
         .groupBy("customer_type", F.expr("net_cents / 100 AS revenue"))
-        .agg(F.expr("count(*) AS transactions"), *amount_sums(), F.expr("sum(products) AS products"))
+        .agg(F.expr("count(net_cents) AS transactions"), *amount_sums(), F.expr("sum(products) AS products"))
     )
-    quartiles = histogram_percentiles(histogram, ["customer_type"], "revenue", "transactions", QUARTILES)
+    observed = histogram.where("transactions > 0")
+    quartiles = histogram_percentiles(observed, ["customer_type"], "revenue", "transactions", QUARTILES)
     totals = histogram.groupBy("customer_type").agg(
         F.expr("sum(transactions) AS transactions"), *amount_sums(), F.expr("sum(products) AS products")
     )
-    compared = totals.withColumn("everyone", F.expr("max(transactions) OVER ()"))
-    return compared.join(quartiles, "customer_type").select(
+    compared = totals.fillna(0).withColumn("everyone", F.expr("max(transactions) OVER ()"))
+    return compared.join(quartiles, "customer_type", "left").select(
         "customer_type",
         "transactions",
         percent("transactions", "everyone").alias("txn_pct"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import mean_of_ratios, percent
-from tallyloom.operators.breakdowns import stack_breakdowns
+from tallyloom.operators.breakdowns import ensure_group, stack_breakdowns
 from tallyloom.operators.ranking import leaders, top_n
 from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.web.events import CART_ADD, PAGE_VIEW, PURCHASE, events, product_pages
@@ -55,11 +55,12 @@ def category_funnel_rates(spark: SparkSession, source: Source) -> DataFrame:
     """The funnel per category and for the whole shop, with conversion rates averaged over the products."""
     keys = ["scope", "product_category"]
     scopes = {"category": ["coalesce(product_category, 'unknown')"], "total": ["'all'"]}
+    products = stack_breakdowns(product_funnel(spark, source), keys, scopes, keep=STAGES)
     return (
-        stack_breakdowns(product_funnel(spark, source), keys, scopes, keep=STAGES)
+        ensure_group(products, scope="total", product_category="all")
         .groupBy(keys)
         .agg(
-            *(F.sum(stage).alias(stage) for stage in STAGES),
+            *(F.expr(f"coalesce(sum({stage}), 0) AS {stage}") for stage in STAGES),
             mean_of_ratios("100 * cart_adds", "views").alias("avg_view_to_cart_pct"),
             mean_of_ratios("100 * purchases", "cart_adds").alias("avg_cart_to_purchase_pct"),
         )

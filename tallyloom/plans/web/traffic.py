@@ -98,7 +98,7 @@ def visit_conversion_by_month(spark: SparkSession, source: Source, *, checkout_p
         with_total(visits, "period", "all")
         .groupBy("period")
         .agg(
-            F.expr("count(*) AS unique_visits"),
+            F.expr("count(purchased) AS unique_visits"),
             F.expr("count_if(purchased) AS purchase_visits"),
             F.expr("count_if(saw_checkout AND NOT purchased) AS checkout_no_purchase_visits"),
         )
@@ -127,7 +127,7 @@ def approx_unique_visitors(spark: SparkSession, source: Source, *, precision: in
         )
     )
     return (
-        with_total(sketches.withColumn("period", month_label("month")), "period", "all")
+        sketches.withColumn("period", F.explode(F.array(month_label("month"), F.lit("all"))))
         .groupBy("page_id", "period")
         .agg(
             F.expr("sum(events) AS event_count"),

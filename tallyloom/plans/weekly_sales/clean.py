@@ -7,7 +7,7 @@ from tallyloom.functions.dates import parse_short_date, plain_week_number
 from tallyloom.functions.numbers import money, row_ratio
 from tallyloom.functions.text import decode
 from tallyloom.sources.scratch import scratch_dir
-from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.stored import StoredTable, quarantine
 from tallyloom.sources.tables import Source, read_table
 
 UNKNOWN = "unknown"
@@ -62,8 +62,8 @@ def clean_sales_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 def quarantine_undated(raw: DataFrame, output_dir: str) -> None:
     """Store, unchanged, the rows that `clean_sales` leaves out."""
-    quarantine = StoredTable(raw.sparkSession, f"{output_dir}/weekly_sales/rejected_weekly_sales")
-    quarantine.replace(raw.where(parse_short_date("week_date").isNull()))
+    undated = raw.where(parse_short_date("week_date").isNull())
+    quarantine(undated, f"{output_dir}/weekly_sales/rejected_weekly_sales")
 
 
 def weekly_sales_clean_job(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import money, percent
-from tallyloom.operators.breakdowns import stack_breakdowns
+from tallyloom.operators.breakdowns import ensure_group, stack_breakdowns
 from tallyloom.operators.impact import around_event, before_and_after
 from tallyloom.plans.weekly_sales.clean import clean_totals
 from tallyloom.sources.tables import Source
@@ -26,7 +26,8 @@ def weekly_sales_impact_job(
     cells = around_event(weeks, "week_date", F.lit(event_date), F.lit(window_days))
     keys = ["dimension", "dimension_value"]
     breakdowns = {dimension: [dimension] for dimension in DIMENSIONS} | {"total": ["'all'"]}
-    return before_and_after(stack_breakdowns(cells, keys, breakdowns, keep=["after_event", "sales"]), keys, "sales")
+    stacked = stack_breakdowns(cells, keys, breakdowns, keep=["after_event", "sales"])
+    return before_and_after(ensure_group(stacked, dimension="total", dimension_value="all"), keys, "sales")
 
 
 def event_impact_by_year(

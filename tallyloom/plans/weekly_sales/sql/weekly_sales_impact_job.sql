@@ -9,5 +9,6 @@ FROM (
            unnest([region, platform, age_band, demographic, customer_type, 'all']) AS dimension_value
     FROM clean
     WHERE week_date - DATE '2020-06-15' BETWEEN -84 AND 83
+    UNION ALL SELECT NULL, NULL, 'total', 'all'
 )
 GROUP BY dimension, dimension_value

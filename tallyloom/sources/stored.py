@@ -128,6 +128,11 @@ class StoredTable:
         return rows.selectExpr(*columns)
 
 
+def quarantine(rejected: DataFrame, path: str) -> DataFrame:
+    """Replace a table of rejected rows. They are gathered first, or each input split would leave a tiny file."""
+    return StoredTable(rejected.sparkSession, path).replace(rejected.hint("rebalance"))
+
+
 def _write(rows: DataFrame, path: str, rows_per_file: int | None = None) -> None:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if rows_per_file:
