@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A list this short is broadcast even where automatic broadcasts are off, rather than shuffle the facts for it.
+TINY_BYTES = 256 << 10
 SAMPLE_FRACTION = 0.01
 # Below these sizes an input is not worth sampling and a key not worth splitting, whatever its share.
 MIN_SAMPLED_BYTES = 1 << 20
@@ -23,8 +25,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the rows are tiny or within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= max(threshold, TINY_BYTES)
 
 
 def split_factor(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -1,11 +1,18 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tallyloom.session import local_session
 from tests.awkward_rows import TABLES, recombined
 from tests.support import write_all_tables
 
+# Every example is a Spark job, so there are few of them, each with many values.
+settings.register_profile(
+    "spark", max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():

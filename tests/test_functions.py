@@ -4,7 +4,7 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyloom.functions import dates, numbers, text
@@ -56,7 +56,6 @@ def test_mean_of_ratios_adds_thirds_up_to_a_whole(spark):
     assert rows.agg(numbers.mean_of_ratios("a", "b")).first()[0] == Decimal("0.28")
 
 
-@settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.text("0123456789, x\n-٣", max_size=25), min_size=20))
 def test_id_lists_match_plain_splitting(spark, texts):
     lists = [value.replace(" ", "").split(",") for value in texts]

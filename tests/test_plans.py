@@ -61,3 +61,8 @@ def test_date_filters_reach_the_files(spark, tiny_dir, query, table, pushed):
 )
 def test_shuffles_are_kept_to_the_minimum(spark, tiny_dir, query, shuffles):
     assert len(re.findall(r"\bExchange ", plan_of(spark, query, tiny_dir))) == shuffles
+
+
+def test_short_lists_cause_no_shuffle_where_automatic_broadcasts_are_off(spark, tiny_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not re.search(r"\bExchange ", plan_of(spark, retail.retail_sales_detail_view, tiny_dir))

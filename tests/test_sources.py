@@ -1,7 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tallyloom.plans.maintenance import constraint_audit
@@ -70,7 +70,6 @@ def test_many_upserts_are_folded_into_one_write(spark, table, monkeypatch):
     assert not any(path in file for path in expired for file in table.read().inputFiles())
 
 
-@settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.none() | st.text(' ",\\\r\n\t#N\x00é😀', max_size=6), min_size=30))
 @example([None, "", "null", "\\N", '""', " padded ", "a\r\nb", '"\x00'])
 def test_any_text_survives_delimited_files(spark, tmp_path_factory, texts):

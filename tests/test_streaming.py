@@ -27,8 +27,10 @@ def arrive(spark, tmp_path):
         folder.mkdir(parents=True, exist_ok=True)
         rows = random.Random(table).sample(TABLES[table], len(TABLES[table]))
         for part in parts:
+            # A running stream must not see the file before it is complete.
             name = f"{len(list(folder.iterdir()))}.parquet"
-            pq.write_table(arrow_table(SCHEMAS[table], rows[part::PARTS]), folder / name)
+            pq.write_table(arrow_table(SCHEMAS[table], rows[part::PARTS]), tmp_path / "incoming")
+            (tmp_path / "incoming").rename(folder / name)
         return watch_folder(spark, str(folder), table, files_per_batch=2)
 
     return land
