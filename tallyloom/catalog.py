@@ -25,7 +25,7 @@ QUERIES: dict[str, Query] = {name: getattr(package, name) for package in PACKAGE
 
 
 def plain_sql(query: Query) -> str | None:
-    """DuckDB SQL over the source tables that gives the same rows as the query, if its result is exact.
+    """DuckDB SQL over the source tables that gives the same rows as the query, if there is any.
 
     It lies in the `sql` folder beside the query and is written to be obviously right, not to scale.
     The folder's `shared.sql` holds the common table expressions that its statements build on.

@@ -1,13 +1,18 @@
 """How far the sources are from what the reports assume about them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.operators.constraints import Check, Disjoint, ForeignKey, Unique, count_violations
+from tallyloom.plans.maintenance.rules import business_rules, key_rules, not_null_rules
+from tallyloom.sources.schemas import BUSINESS_TABLES
 from tallyloom.sources.tables import Source, read_table
 
 
 def constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of rows that break each not-null, unique, foreign-key, range and overlap rule."""
+    """The number of rows that break each of ten expectations which the sources do not declare."""
     pizzas, runs, users, events, lookups = (
         read_table(spark, source, name)
         for name in ("pizza_orders", "delivery_runs", "web_users", "web_events", "lookups")
@@ -27,3 +32,15 @@ def constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
             "campaigns_apart": (lookups.where("kind = 'campaign'"), Disjoint("id")),
         }
     )
+
+
+def source_rule_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Per table and declared rule, the rows that break it: what a load would reject, and repeated keys."""
+    tables = {name: read_table(spark, source, name) for name in BUSINESS_TABLES}
+    declared = business_rules(tables["lookups"], tables["restaurant_customers"])
+    counts = []
+    for table, rows in tables.items():
+        if rules := key_rules(table) | not_null_rules(table) | declared.get(table, {}):
+            violations = count_violations({name: (rows, rule) for name, rule in rules.items()})
+            counts.append(violations.select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.union, counts)

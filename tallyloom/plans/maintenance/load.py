@@ -3,13 +3,10 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyloom.operators.constraints import Check, ForeignKey, with_broken_rules
-from tallyloom.plans.bank.movements import KNOWN_TYPE
+from tallyloom.operators.constraints import Check, with_broken_rules
 from tallyloom.plans.maintenance.parallel import for_each_table
-from tallyloom.plans.subscriptions.changes import KNOWN_PLAN
+from tallyloom.plans.maintenance.rules import business_rules, not_null_rules
 from tallyloom.sources.delimited import UNREADABLE, read_delimited, write_delimited
 from tallyloom.sources.schemas import BUSINESS_TABLES
 from tallyloom.sources.scratch import materialize, scratch_dir
@@ -17,47 +14,6 @@ from tallyloom.sources.stored import StoredTable, quarantine
 from tallyloom.sources.tables import Source, read_table
 
 
-def schema_rules(name: str) -> dict[str, Check]:
-    """The rules that follow from a table's declared schema."""
-    filled = [f"{field.name} IS NOT NULL" for field in StructType.fromDDL(BUSINESS_TABLES[name]) if not field.nullable]
-    return {"readable": Check(f"{UNREADABLE} IS NULL"), "required_values": Check(" AND ".join(filled) or "true")}
-
-
-def business_rules(lookups: DataFrame, customers: DataFrame) -> dict[str, dict[str, Check | ForeignKey]]:
-    """Ranges, allowed values and foreign keys. Keys are checked against all parent rows, accepted or not."""
-
-    def listed(column: str, kind: str) -> ForeignKey:
-        return ForeignKey(column, lookups.where(F.col("kind") == kind).select("id"))
-
-    return {
-        "restaurant_customers": {"tier_known": Check("tier IN ('Silver', 'Gold', 'Platinum')")},
-        "restaurant_lines": {
-            "quantity_positive": Check("quantity > 0"),
-            "customer_known": ForeignKey("customer_id", customers.select("customer_id")),
-            "store_known": listed("store_id", "store"),
-            "dish_known": listed("product_id", "dish"),
-        },
-        "subscriptions": {"plan_known": Check(KNOWN_PLAN)},
-        "bank_transactions": {"amount_positive": Check("txn_amount > 0"), "type_known": Check(KNOWN_TYPE)},
-        "customer_nodes": {
-            "node_known": Check("node_id BETWEEN 1 AND 5"),
-            "ends_after_start": Check("end_date >= start_date"),
-            "region_known": listed("region_id", "region"),
-        },
-        "web_events": {
-            "sequence_positive": Check("sequence_number > 0"),
-            "type_known": Check("event_type BETWEEN 1 AND 5"),
-            "page_known": listed("page_id", "page"),
-        },
-        "basket_lines": {
-            "qty_positive": Check("qty > 0"),
-            "price_positive": Check("price > 0"),
-            "discount_range": Check("discount BETWEEN 0 AND 100"),
-            "style_known": listed("prod_id", "Style"),
-        },
-    }
-
-
 def export_source_files(spark: SparkSession, source: Source, files_dir: str) -> None:
     """Write each business table as delimited files into the new folder `<files_dir>/<table>`."""
 
@@ -72,6 +28,7 @@ def load_source_files(spark: SparkSession, files_dir: str, *, output_dir: str) -
 
     Accepted rows replace the table in `<output_dir>/sources`, a folder that every report takes as its
     `source`. The others go to `<output_dir>/quarantine` with the names of the rules they break.
+    Rows that share a key are all accepted, as none is known to be the wrong one; `source_rule_audit` counts them.
     """
 
     def read(name: str) -> DataFrame:
@@ -82,7 +39,8 @@ def load_source_files(spark: SparkSession, files_dir: str, *, output_dir: str) -
     rules = business_rules(*parents)
 
     def load(name: str) -> DataFrame:
-        checked = with_broken_rules(read(name), schema_rules(name) | rules.get(name, {}))
+        readable = {"readable": Check(f"{UNREADABLE} IS NULL")}
+        checked = with_broken_rules(read(name), readable | not_null_rules(name) | rules.get(name, {}))
         # Parsing the files a second time for the quarantine costs less than caching them.
         table = StoredTable(spark, f"{output_dir}/sources/{name}", BUSINESS_TABLES[name])
         loaded = table.replace(checked.where("size(broken_rules) = 0"))

@@ -1,8 +1,6 @@
 """Declared schemas of the source tables. Nothing is inferred from the files.
 
-Besides the NOT NULL columns, the queries rely on three things only: `lookups`, `restaurant_customers`
-and `web_users` are unique in their first column; so are the wholesale tables other than `lineitem`;
-and no row of `subscriptions` repeats.
+The queries rely on the NOT NULL columns and the keys, and on nothing else about the rows.
 """
 
 # The raw exports of the seven businesses.
@@ -54,7 +52,15 @@ BUSINESS_TABLES = {
         member boolean NOT NULL, txn_id string NOT NULL, start_txn_time timestamp_ntz NOT NULL""",
 }
 
-# The wholesale order book, which keeps order headers and lines in separate tables.
+KEYS = {
+    "lookups": ["id"],
+    "restaurant_customers": ["customer_id"],
+    "restaurant_lines": ["order_item_id"],
+    "subscriptions": ["customer_id", "plan_id", "start_date"],
+    "web_users": ["user_id"],
+}
+
+# The wholesale order book. All its tables but `lineitem` have their first column as their key.
 WHOLESALE_TABLES = {
     "nation": "n_nationkey int, n_name string, n_regionkey int",
     "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",

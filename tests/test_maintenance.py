@@ -1,16 +1,20 @@
-"""Loading the sources and refreshing the derived tables."""
+"""Loading and auditing the sources, and refreshing the derived tables."""
 
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.catalog import plain_sql
 from tallyloom.plans import delivery, retail, subscriptions, web, weekly_sales
+from tallyloom.plans.maintenance.audit import source_rule_audit
 from tallyloom.plans.maintenance.load import export_source_files, load_source_files, source_files_load
 from tallyloom.plans.maintenance.refresh import full_refresh_job, refresh_tables
 from tallyloom.sources.schemas import BUSINESS_TABLES
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import read_table
 from tests.awkward_rows import TABLES
-from tests.support import run_sql, tuples, write_tables
+from tests.support import arrow_table, run_sql, tuples, write_all_tables, write_tables
 
 
 def quarantine(spark, output_dir, name):
@@ -57,6 +61,30 @@ def test_records_that_do_not_fit_the_schema_are_quarantined(spark, empty_dir, tm
     ]
 
 
+def test_the_rule_audit_agrees_with_the_quarantine(spark, awkward_dir, loaded_twice):
+    rejections = Counter(
+        (name, rule)
+        for name in BUSINESS_TABLES
+        for (rules,) in tuples(quarantine(spark, loaded_twice, name).select("broken_rules"))
+        for rule in rules
+    )
+    audit = tuples(source_rule_audit(spark, awkward_dir))
+    assert {(name, rule): count for name, rule, count in audit if count} == rejections
+    assert len(rejections) == 18
+
+
+def test_the_rule_audit_finds_repeated_keys_and_missing_values(spark, tmp_path):
+    data_dir = write_all_tables(tmp_path, {"subscriptions": [(1, 0, "2020-01-01")] * 3 + [(1, 1, "2020-01-01")]})
+    users = [(1, "a", "2020-01-01"), (1, None, "2020-01-01"), (None, "b", None), (None, "c", "2020-01-01")]
+    unchecked = arrow_table(BUSINESS_TABLES["web_users"].replace(" NOT NULL", ""), users)
+    pq.write_table(unchecked, f"{data_dir}/web_users.parquet")
+    assert tuples(source_rule_audit(spark, data_dir).where("violations > 0")) == [
+        ("subscriptions", "key_unique", 3),
+        ("web_users", "key_unique", 2),
+        ("web_users", "required_values", 3),
+    ]
+
+
 def expected_summary(data_dir):
     jobs = {
         "clean_weekly_sales": weekly_sales.weekly_sales_clean_job,
