@@ -41,7 +41,7 @@ def split_factor(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     partitions = shuffle_partitions(rows.sparkSession)
     fingerprint = F.xxhash64(*keys)
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=1).select(fingerprint.alias("fingerprint"))
+    sample = rows.select(fingerprint.alias("fingerprint")).sample(SAMPLE_FRACTION, seed=1)
     largest = dict(sample.rollup("fingerprint").count().orderBy(F.desc("count")).take(partitions + 1))
     fair_share = largest.pop(None, 0) / partitions
 
@@ -61,13 +61,15 @@ def join_dimension(
     how: str = "inner",
     condition: Column | None = None,
     sample_from: DataFrame | None = None,
+    sample_on: str | None = None,
 ) -> DataFrame:
     """Join facts to a dimension of any size, however the facts are spread over the keys.
 
     A dimension within the broadcast limit is broadcast and the facts are not shuffled. Beyond it, the
     facts of each hot key are salted over several tasks and only that key's dimension rows are
     repeated. `condition` further restricts which pairs match. Where the facts are costly to compute,
-    `sample_from` names the raw rows behind them to look for hot keys in instead.
+    `sample_from` names the raw rows behind them to look for hot keys in instead. Where the key is,
+    `sample_on` names a cheap part of it, for a key can only be hot if each of its parts is.
 
     Filter the facts before this join: Spark moves no filter past the salt and into the scan.
     """
@@ -78,7 +80,7 @@ def join_dimension(
         return _join(facts, F.broadcast(dimension), keys, how, condition)
 
     # A stream cannot be sampled; there the size of a batch bounds the rows of a key.
-    parts = None if facts.isStreaming else split_factor(sample_from or facts, keys)
+    parts = None if facts.isStreaming else split_factor(sample_from or facts, [sample_on] if sample_on else keys)
     if parts is None:
         return _join(facts, dimension, keys, how, condition)
     # The input partition, unlike a random number, is the same when a lost task runs again, and unlike
