@@ -1,0 +1,133 @@
+"""Labelled pages to train on for those who have none of their own.
+
+The pages are made up: nonsense words, set in the layouts that sites commonly use. Some mark their parts by
+semantic tags, some by class names and some not at all, so a model has to learn from structure and text alike.
+"""
+
+import random
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyloom.llm.extraction.features import CONTENT, ROLE_WORDS
+
+ROLE_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+SYLLABLES = ["ba", "dor", "e", "fin", "ka", "lu", "mer", "no", "pi", "ra", "sto", "ti", "un", "vel"]
+
+
+def starter_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+    """So many pages, each with its `html` and its main `text`."""
+    return spark.range(seed, seed + count).mapInArrow(_compose_batches, "html string, text string")
+
+
+def compose_page(seed: int) -> dict[str, str]:
+    composer = _Composer(seed)
+    return {"html": composer.page(), "text": "\n".join(composer.main_text)}
+
+
+def _compose_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([compose_page(seed) for seed in batch["id"].to_pylist()])
+
+
+class _Composer(random.Random):
+    def __init__(self, seed: int):
+        super().__init__(seed)
+        self.main_text = []
+        self.tag_rate, self.name_rate = self.choice([(1, 1), (1, 1), (0, 1), (0.5, 0.8), (0, 0)])
+        self.longest = self.choice([4, 15, 60, 60, 120] if self.name_rate == 1 else [40, 60, 120])
+        self.stop = self.choice([".", ".", ".", "", " |"])
+
+    def page(self) -> str:
+        top = self.some(self.notice, self.header, self.menu, self.advert, self.form)
+        middle = self.article() + self.some(self.comments, self.menu, self.advert, self.sidebar, rate=0.3)
+        middle = self.choice([middle, f"<div>{middle}</div>", self.region(CONTENT, middle, "main")])
+        middle = self.some(self.sidebar, rate=0.25) + middle + self.some(self.sidebar, self.comments, rate=0.3)
+        body = top + self.choice([middle, f"<div>{middle}</div>"]) + self.some(self.form, self.footer, self.notice)
+        frame = self.choice(["{}", "{}", "{}", "<div>{}</div>", "<form>{}</form>", '<div class="sidebar-left">{}</div>'])
+        return f"<html><body>{frame.format(body)}</body></html>"
+
+    def article(self) -> str:
+        if self.name_rate == 1 and self.random() < 0.08:
+            return ""
+        title = self.main("h1", self.words(10)) if self.random() < 0.85 else ""
+        title = self.choice([title, title, self.region("header", title)])
+        sections = [self.section() for _ in range(self.choice([1, 1, 1, 2, 4]))]
+        wrapper = self.choice(["{}", "{}", "{}", "<section>{}</section>", "<div>{}</div>"])
+        body = "".join(map(wrapper.format, sections))
+        body = self.choice([body, body, self.region(CONTENT, body)])
+        ending = self.some(self.menu, self.footer, self.comments, rate=0.2 * self.name_rate)
+        return self.region(CONTENT, title + body + ending, self.choice(["article", "article", "main"]))
+
+    def section(self) -> str:
+        parts = [self.main(self.choice(["h2", "h3"]), self.words(8))] if self.random() < 0.4 else []
+        for _ in range(self.randint(1, 6)):
+            kind = self.choices(["p", "div", "pre", "blockquote", "ul", "ol", "dl", "table", "figure"], [24, *[1] * 8])[0]
+            if inner := {"blockquote": "p", "ul": "li", "ol": "li", "dl": "dd", "figure": "figcaption"}.get(kind):
+                parts.append(f"<{kind}>{self.several(3, lambda tag=inner: self.main(tag, self.words(14)))}</{kind}>")
+            elif kind == "table":
+                parts.append(f"<table><tr>{self.several(5, lambda: self.main('td', self.words(3)))}</tr></table>")
+            else:
+                parts.append(self.main(kind, self.words(self.longest) + self.stop))
+            rate = 0.05 * (self.name_rate == 1)
+            parts.append(self.some(self.advert, self.sidebar, self.form, self.notice, self.menu, rate=rate))
+        return "".join(parts)
+
+    def main(self, tag: str, text: str) -> str:
+        self.main_text.append(text)
+        linked = self.choices([0, len(text) // 5, len(text)], [30, 6, 1])[0]
+        return f'<{tag}><a href="/">{text[:linked]}</a>{text[linked:]}</{tag}>'
+
+    def header(self) -> str:
+        name = self.choice(["<h1>{}</h1>", '<a href="/">{}</a>', "<div>{}</div>"]).format(self.words(3))
+        return self.region("header", name + self.some(self.menu, lambda: self.prose(8)))
+
+    def menu(self) -> str:
+        return self.region("menu", self.links(3) + self.some(lambda: self.prose(4), rate=0.15))
+
+    def sidebar(self) -> str:
+        parts = [f"<h3>{self.words(3)}</h3>{self.links(8)}", self.several(3, lambda: self.prose(50)), self.advert()]
+        return self.region("sidebar", "".join(self.sample(parts, self.randint(1, 3))))
+
+    def footer(self) -> str:
+        return self.region("footer", self.some(lambda: self.links(2)) + self.prose(40, "©", "All rights reserved."))
+
+    def advert(self) -> str:
+        return self.region("advert", self.prose(40, "Advertisement", "Sponsored") + self.some(lambda: self.links(4)))
+
+    def notice(self) -> str:
+        return self.region("notice", self.prose(40, "We use cookies.", "Your privacy:") + "<button>OK</button>")
+
+    def form(self) -> str:
+        return f"<form>{self.prose(20, 'Subscribe:')}<label>{self.words(2)}<input></label></form>"
+
+    def comments(self) -> str:
+        frame = self.choice(["<div>{}</div>", "<ol><li>{}</li></ol>", self.region("comments", "{}", "article")])
+        frame = self.choice([frame, frame, "<article>{}</article>"]) if self.tag_rate == 1 else frame
+        author = self.choice(["", '<div><a href="/">{}</a></div>', "<h4>{}</h4>", "<b>{}</b>"])
+        posts = self.several(5, lambda: frame.format(author.format(self.words(2)) + self.prose(50)))
+        return self.region("comments", self.choice(["", "<h2>Comments</h2>", f"<h3>{self.words(2)}</h3>"]) + posts)
+
+    def region(self, role: str, inner: str, tag: str | None = None) -> str:
+        tag = (tag or ROLE_TAGS.get(role, "div")) if self.random() < self.tag_rate else "div"
+        named = self.random() < self.name_rate * (1 if tag == "div" or role == "comments" else 0.3)
+        attribute = f' class="{self.choice(ROLE_WORDS[role].split())}"' if named else ""
+        return f"<{tag}{attribute}>{inner}</{tag}>"
+
+    def links(self, longest: int) -> str:
+        frame, item = self.choice([("<ul>{}</ul>", "<li>{}</li>"), ("<p>{}</p>", "{} | "), ("{}", "<div>{}</div>")])
+        return frame.format(self.several(5, lambda: item.format(f'<a href="/">{self.words(longest)}</a>')))
+
+    def prose(self, longest: int, *openings: str) -> str:
+        text = f"{self.choice(['', '', *openings])} {self.words(longest)}{self.choice(['.', '.', ''])}"
+        return self.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}"]).format(text)
+
+    def words(self, most: int) -> str:
+        return " ".join("".join(self.choices(SYLLABLES, k=self.randint(1, 4))) for _ in range(self.randint(2, most)))
+
+    def several(self, most: int, make: Callable[[], str]) -> str:
+        return "".join(make() for _ in range(self.randint(1, most)))
+
+    def some(self, *makers: Callable[[], str], rate: float = 0.5) -> str:
+        return "".join(make() for make in makers if self.random() < rate)

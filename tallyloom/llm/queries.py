@@ -8,19 +8,33 @@ from pyspark.sql import functions as F
 from tallyloom.llm.bpe import encode_documents
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.documents import whole_text
+from tallyloom.llm.extraction import extract_main_text, starter_pages, train_extractor
+from tallyloom.llm.line_dedup import drop_repeated_lines
 from tallyloom.llm.quality import judge_quality
 from tallyloom.llm.sharding import write_shards
 from tallyloom.llm.simhash import simhash_groups
 from tallyloom.llm.substring_dedup import remove_repeats
 from tallyloom.llm.tables import read_text_table
+from tallyloom.llm.toxicity import score_toxicity, train_toxicity
 from tallyloom.sources.scratch import scratch_dir
 
+# A fifth of the documents, whose labels are kept from the toxicity model so that it can be judged on them.
+HELD_OUT = "(crc32(string(doc_id)) % 5 = 0) IS TRUE"
+
 
 def multilingual_ranks(tokenizer_dir: str | None = None) -> str:
     """The rank file of the multilingual vocabulary, in the given folder or else in `$TOKENIZER_DIR`."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that learns from the labels of those that are not held out."""
+    docs = read_text_table(spark, folder, "documents")
+    model = train_toxicity(docs, read_text_table(spark, folder, "labels").where(f"NOT ({HELD_OUT})"))
+    scores = score_toxicity(docs, model)
+    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted")
+
+
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document goes when every 400-byte string that occurs twice is removed."""
     return remove_repeats(read_text_table(spark, folder, "documents"), window=400).selectExpr(
@@ -56,11 +70,22 @@ def token_round_trips(spark: SparkSession, folder: str, *, tokenizer_dir: str |
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, by a model trained on the starter pages."""
+    texts = extract_main_text(read_text_table(spark, folder, "pages"), train_extractor(starter_pages(spark)))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document shares 13 tokens, two substitutions allowed, with an item of the benchmark."""
     return find_contamination(read_text_table(spark, folder, "documents"), read_text_table(spark, folder, "benchmark"))
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat or closely resemble an earlier line of the corpus."""
+    return drop_repeated_lines(read_text_table(spark, folder, "documents"), count_as="n_removed_lines")
+
+
 def shuffled_shards(spark: SparkSession, folder: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the documents in random order to eight shards of equal row counts, and list where each one lies."""
     docs = read_text_table(spark, folder, "documents")
