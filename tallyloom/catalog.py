@@ -31,7 +31,10 @@ def plain_sql(query: Query) -> str | None:
     The folder's `shared.sql` holds the common table expressions that its statements build on.
     DuckDB divides in floating point, so quotients are cast to nine places before their final rounding.
     """
-    folder = resources.files(query.__module__.rpartition(".")[0]) / "sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    folder = resources.files(package) / "sql"
     statement, shared = folder / f"{query.__name__}.sql", folder / "shared.sql"
     if not statement.is_file():
         return None
