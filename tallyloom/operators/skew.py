@@ -13,6 +13,7 @@ SAMPLE_FRACTION = 0.01
 # Below these sizes an input is not worth sampling and a key not worth splitting, whatever its share.
 MIN_SAMPLED_BYTES = 1 << 20
 MIN_HOT_ROWS = 20_000
+SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -61,24 +62,37 @@ def join_dimension(
     how: str = "inner",
     condition: Column | None = None,
     sample_from: DataFrame | None = None,
-    sample_on: str | None = None,
 ) -> DataFrame:
     """Join facts to a dimension of any size, however the facts are spread over the keys.
 
-    A dimension within the broadcast limit is broadcast and the facts are not shuffled. Beyond it, the
-    facts of each hot key are salted over several tasks and only that key's dimension rows are
-    repeated. `condition` further restricts which pairs match. Where the facts are costly to compute,
-    `sample_from` names the raw rows behind them to look for hot keys in instead. Where the key is,
-    `sample_on` names a cheap part of it, for a key can only be hot if each of its parts is.
+    A dimension within the broadcast limit is broadcast and the facts are not shuffled. Beyond it, this
+    is `join_salted`. `condition` further restricts which pairs match.
 
     Filter the facts before this join: Spark moves no filter past the salt and into the scan.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how in SALTABLE_JOINS and fits_broadcast(dimension):
+        return _join(facts, F.broadcast(dimension), [on] if isinstance(on, str) else list(on), how, condition)
+    return join_salted(facts, dimension, on, how, condition, sample_from)
+
+
+def join_salted(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    sample_from: DataFrame | None = None,
+    sample_on: str | None = None,
+) -> DataFrame:
+    """A join that spreads the facts of each hot key over several tasks, and repeats only that key's dimension rows.
+
+    Where the facts are costly to compute, `sample_from` names the raw rows behind them to look for hot
+    keys in instead. Where the key is, `sample_on` names a cheap part of it, for a key can only be hot if
+    each of its parts is.
+    """
+    if how not in SALTABLE_JOINS:
         raise ValueError(f"A {how} join could return repeated dimension rows.")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
-        return _join(facts, F.broadcast(dimension), keys, how, condition)
-
     # A stream cannot be sampled; there the size of a batch bounds the rows of a key.
     parts = None if facts.isStreaming else split_factor(sample_from or facts, [sample_on] if sample_on else keys)
     if parts is None:
