@@ -12,6 +12,7 @@ from tallyloom.llm.tables import store
 from tallyloom.operators.skew import join_dimension
 
 LINKS = "a long, b long"
+ROOTS = "node long, root long"
 
 
 class UnionFind:
@@ -46,21 +47,20 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     Each task unites its share of the links. A node that got different roots in different tasks shows
     that these roots belong together, which gives a much smaller graph of roots to treat in the same way.
     Links that meet in a node are dealt side by side, by range, so even a node with a third of all links
-    fills many tasks evenly. Long chains shrink by a constant factor per level.
+    fills many tasks evenly. Even long chains shrink by a constant factor per level, until no more than
+    `links_per_task` are left and one task finishes them.
     """
-    links = store(links.where("a != b"))
     levels = []
-    while count := links.count():
+    while (count := (links := store(links.where("a != b"))).count()) > links_per_task:
         meeting_point = F.least(*(F.xxhash64(end, F.lit(len(levels))) for end in "ab"))
         dealt = links.repartitionByRange(math.ceil(count / links_per_task), meeting_point, "a", "b")
         # A node has at most one root per task.
-        roots = dealt.mapInArrow(_local_roots, "node long, root long").groupBy("node")
+        roots = dealt.mapInArrow(_local_roots, ROOTS).groupBy("node")
         level = store(roots.agg(F.collect_set("root").alias("roots"), F.min("root").alias("component")))
         levels.append(level.select("node", "component"))
-        links = level.where("size(roots) > 1").selectExpr("explode(roots) AS a", "component AS b").where("a != b")
-        links = links.distinct()
+        links = level.where("size(roots) > 1").selectExpr("explode(roots) AS a", "component AS b").distinct()
 
-    labels = levels.pop() if levels else links.toDF("node", "component")
+    labels = store(links.coalesce(1).mapInArrow(_local_roots, ROOTS).toDF("node", "component"))
     for level in reversed(levels):
         merged = join_dimension(level, labels.toDF("component", "merged"), "component", "left")
         labels = store(merged.select("node", F.coalesce("merged", "component").alias("component")))
