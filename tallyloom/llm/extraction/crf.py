@@ -9,7 +9,7 @@ import numpy as np
 from tallyloom.llm.adam import Adam
 
 
-@dataclass
+@dataclass(repr=False)
 class ChainCrf:
     """A labelling scores the `weights` of the features of all items labelled 1, plus a transition per item.
 
@@ -39,8 +39,8 @@ def fit_crf(
     steps: Sequence[Sequence[int]],
     labels: Sequence[Sequence[bool]],
     step_kinds: int,
-    penalty: float = 0.3,
-    iterations: int = 100,
+    penalty: float = 0.2,
+    iterations: int = 120,
 ) -> ChainCrf:
     """Maximise the likelihood of the labelled chains, less `penalty` times half the sum of the squared weights."""
     items, numbers = list(chain(*features)), {}

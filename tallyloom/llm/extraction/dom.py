@@ -48,7 +48,7 @@ class Block:
 def leaf_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks and the block elements of a page, both in page order. Broken markup is read as far as it goes."""
     reader = _Reader()
-    reader.feed(html.removeprefix("﻿"))
+    reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     reader.end_block()
     return reader.blocks, reader.elements
@@ -97,6 +97,10 @@ class _Reader(HTMLParser):
             self.pieces.append(data)
             self.link_size += len(data.strip()) if linked else 0
 
+    def parse_marked_section(self, i, report=True):
+        """Browsers read `<![` as the start of a comment, where the base class fails on an unknown keyword."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             self.blocks.append(Block(text, min(self.link_size / len(text), 1), self.open[-1][1]))

@@ -7,10 +7,10 @@ from typing import NamedTuple
 
 from tallyloom.llm.extraction.dom import Block, Element, leaf_blocks
 
-CONTENT = "content"
+CONTENT, COMMENTS = "content", "comments"
 # The words by which tags, classes and ids commonly name the parts of a page.
 ROLE_WORDS = {
-    "comments": "comment comments commentlist discussion disqus replies reply respond responses",
+    COMMENTS: "comment comments commentlist discussion disqus replies reply respond responses",
     "advert": "ad ads adsbygoogle advert advertisement advertising adverts promo promoted sponsor sponsored",
     "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
     "form": "form login newsletter search signup subscribe",
@@ -21,13 +21,14 @@ ROLE_WORDS = {
     CONTENT: "article content entry main post story",
 }
 ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
+FRAME_ROLES = ("advert", "form", "header", "sidebar")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as 'has-sidebar' or 'tag-cookies' say something about an element, but not what it is.
 REMARK = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*|\S*-(?:open|closed|free|enabled)(?!\S)")
 NOTED_TAGS = frozenset("article aside blockquote dl figure footer form header main nav ol table ul".split())
 SMALL_PRINT = ("©", "cookie", "rights reserved", "advertisement", "sponsored", "subscribe", "privacy", "comments")
-# The ways from one block to the next: under the same parent, under the same grandparent, or further.
-STEP_KINDS = 3
+# The ways from one block to the next: under the same parent, the same grandparent, further, or into another role.
+STEP_KINDS = 4
 
 
 class Page(NamedTuple):
@@ -48,7 +49,8 @@ class _Ancestry(NamedTuple):
 
     def below(self, tag: str, role: str) -> "_Ancestry":
         result = self._replace(tags=self.tags | {tag}) if tag in NOTED_TAGS else self
-        if role in ("", self.inner):
+        # Whatever lies in a comment is part of it, even an article.
+        if role in ("", self.inner) or self.inner == COMMENTS:
             return result
         return _Ancestry(result.tags, self.roles | {role}, self.inner, role)
 
@@ -59,14 +61,16 @@ def describe(html: str) -> Page:
     ancestries = _ancestries(elements, roles)
     core = _core(blocks, ancestries) if blocks else elements[0]
 
-    # What holds the core is the frame of the page, such as a form around all of it, whatever it is called.
-    framing, holder = set(), core
-    while holder:
-        framing.add(holder)
-        roles[holder.order] = CONTENT if roles[holder.order] == CONTENT else ""
-        holder = holder.parent
-    framed_as = ancestries[core.order].inner
+    # What holds the core, and with it the marked content or the whole page, is only a frame whatever it is called.
+    framing, holds_content = _lineage(core), False
+    ends = [_lineage(block.element) for block in blocks[:1] + blocks[-1:]]
+    for holder in framing:
+        holds_content |= roles[holder.order] == CONTENT
+        if roles[holder.order] in FRAME_ROLES and (holds_content or all(holder in lineage for lineage in ends)):
+            roles[holder.order] = ""
     ancestries = _ancestries(elements, roles)
+    unmarked = sum(ancestries[block.element.order].roles <= {CONTENT} for block in blocks)
+    page_traits = [f"core={ancestries[core.order].inner}", f"rivals={min(unmarked.bit_length(), 3)}"]
 
     # A zone is the depth below the core, or else the side of it and whether the way there passes its parent.
     zones = []
@@ -80,8 +84,9 @@ def describe(html: str) -> Page:
             zone = ("before" if element.order < core.order else "after") + "-near" * (element.parent is core.parent)
         zones.append(zone)
 
-    features = [_features(b, ancestries[b.element.order], zones[b.element.order], framed_as) for b in blocks]
-    steps = [_step(before, after) for before, after in pairwise([elements[0], *(block.element for block in blocks)])]
+    features = [_features(b, ancestries[b.element.order], zones[b.element.order], page_traits) for b in blocks]
+    holders = [elements[0], *(block.element for block in blocks)]
+    steps = [_step(before, after, ancestries) for before, after in pairwise(holders)]
     return Page([block.text for block in blocks], features, steps)
 
 
@@ -92,6 +97,14 @@ def _role(element: Element) -> str:
     return next((role for role in ROLE_WORDS if role in named), "")
 
 
+def _lineage(element: Element | None) -> dict[Element, None]:
+    """The element and those above it, from the inside out."""
+    found = {}
+    while element:
+        found[element], element = None, element.parent
+    return found
+
+
 def _ancestries(elements: list[Element], roles: list[str]) -> list[_Ancestry]:
     found = [_Ancestry()]
     for element in elements[1:]:
@@ -112,30 +125,34 @@ def _core(blocks: list[Block], ancestries: list[_Ancestry]) -> Element:
     return max(weights, key=weights.get)
 
 
-def _features(block: Block, above: _Ancestry, zone: str, framed_as: str) -> list[str]:
-    text, tag, role = block.text, block.element.tag, above.inner
+def _features(block: Block, above: _Ancestry, zone: str, page_traits: list[str]) -> list[str]:
+    text, tag, role, side = block.text, block.element.tag, above.inner, zone.partition("-")[0].rstrip("+")
     links, size = int(block.link_share * 2.5), min(len(text).bit_length() // 2, 5)
-    small_print = len(text) < 200 and any(map(text.lower().__contains__, SMALL_PRINT))
+    small_print = next(filter(text.lower().__contains__, SMALL_PRINT), "") if len(text) < 200 else ""
     return [
         "block",
         *(f"tag above={name}" for name in above.tags),
         *(f"role above={name}" for name in above.roles),
         f"role={role}",
+        f"all roles={sorted(above.roles)} article={'article' in above.tags}",
         f"roles={above.outer}>{role}",
         f"tag={tag}",
         f"tag={tag} roles={above.outer}>{role}",
         f"tag={tag} zone={zone}",
         f"zone={zone}",
         f"zone={zone} role={role}",
-        f"zone={zone[:4]} role={role} core={framed_as}",
+        *(f"side={side} role={role} {trait}" for trait in page_traits),
         f"links={links}",
         f"links={links} tag={tag} role={role}",
-        f"size={size} role={role}",
+        f"size={size} role={role} side={side}",
         f"sentence={text[-1] in '.!?。'} role={role}",
         f"small print={small_print} role={role}",
+        f"small print={bool(small_print)} side={side}",
     ]
 
 
-def _step(before: Element, after: Element) -> int:
+def _step(before: Element, after: Element, ancestries: list[_Ancestry]) -> int:
+    if ancestries[before.order].inner != ancestries[after.order].inner:
+        return 3
     first, second = before.parent or before, after.parent or after
     return 0 if first is second else 1 if {first, first.parent} & {second, second.parent} else 2

@@ -10,13 +10,14 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.llm.extraction.features import CONTENT, ROLE_WORDS
+from tallyloom.llm.extraction.features import CONTENT, ROLE_WORDS, SMALL_PRINT
 
 ROLE_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+FOOTER_OPENINGS = ["©", "All rights reserved."]
 SYLLABLES = ["ba", "dor", "e", "fin", "ka", "lu", "mer", "no", "pi", "ra", "sto", "ti", "un", "vel"]
 
 
-def starter_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 1000, seed: int = 0) -> DataFrame:
     """So many pages, each with its `html` and its main `text`."""
     return spark.range(seed, seed + count).mapInArrow(_compose_batches, "html string, text string")
 
@@ -40,11 +41,16 @@ class _Composer(random.Random):
         self.stop = self.choice([".", ".", ".", "", " |"])
 
     def page(self) -> str:
+        if self.random() < 0.08:
+            return self.choice([self.section, self.paragraph, self.paragraph])()
         top = self.some(self.notice, self.header, self.menu, self.advert, self.form)
         middle = self.article() + self.some(self.comments, self.menu, self.advert, self.sidebar, rate=0.3)
         middle = self.choice([middle, f"<div>{middle}</div>", self.region(CONTENT, middle, "main")])
         middle = self.some(self.sidebar, rate=0.25) + middle + self.some(self.sidebar, self.comments, rate=0.3)
         body = top + self.choice([middle, f"<div>{middle}</div>"]) + self.some(self.form, self.footer, self.notice)
+        if self.name_rate == 0 and self.random() < 0.25:
+            last_row = f"{self.choice(FOOTER_OPENINGS)} {self.words(8)}"
+            body = f"<table><tr><td>{top}<td>{middle}<tr><td>{last_row}</table>"
         frame = self.choice(["{}", "{}", "{}", "<div>{}</div>", "<form>{}</form>", '<div class="sidebar-left">{}</div>'])
         return f"<html><body>{frame.format(body)}</body></html>"
 
@@ -53,15 +59,20 @@ class _Composer(random.Random):
             return ""
         title = self.main("h1", self.words(10)) if self.random() < 0.85 else ""
         title = self.choice([title, title, self.region("header", title)])
-        sections = [self.section() for _ in range(self.choice([1, 1, 1, 2, 4]))]
+        sections = [self.section() for _ in range(self.choice([0, 1, 1, 1, 2, 4]))] or [self.paragraph()]
         wrapper = self.choice(["{}", "{}", "{}", "<section>{}</section>", "<div>{}</div>"])
         body = "".join(map(wrapper.format, sections))
         body = self.choice([body, body, self.region(CONTENT, body)])
         ending = self.some(self.menu, self.footer, self.comments, rate=0.2 * self.name_rate)
         return self.region(CONTENT, title + body + ending, self.choice(["article", "article", "main"]))
 
+    def paragraph(self) -> str:
+        """The whole text of a page, in a paragraph or straight in its container."""
+        marked_up = self.main("p", self.words(self.longest) + self.stop)
+        return self.choice([marked_up, marked_up.removeprefix("<p>").removesuffix("</p>")])
+
     def section(self) -> str:
-        parts = [self.main(self.choice(["h2", "h3"]), self.words(8))] if self.random() < 0.4 else []
+        parts = [self.main(self.choice(["h2", "h3", "h4"]), self.words(8))] if self.random() < 0.4 else []
         for _ in range(self.randint(1, 6)):
             kind = self.choices(["p", "div", "pre", "blockquote", "ul", "ol", "dl", "table", "figure"], [24, *[1] * 8])[0]
             if inner := {"blockquote": "p", "ul": "li", "ol": "li", "dl": "dd", "figure": "figcaption"}.get(kind):
@@ -69,7 +80,8 @@ class _Composer(random.Random):
             elif kind == "table":
                 parts.append(f"<table><tr>{self.several(5, lambda: self.main('td', self.words(3)))}</tr></table>")
             else:
-                parts.append(self.main(kind, self.words(self.longest) + self.stop))
+                topic = self.choice(SMALL_PRINT) + " " if self.random() < 0.06 else ""
+                parts.append(self.main(kind, topic + self.words(self.longest) + self.stop))
             rate = 0.05 * (self.name_rate == 1)
             parts.append(self.some(self.advert, self.sidebar, self.form, self.notice, self.menu, rate=rate))
         return "".join(parts)
@@ -91,7 +103,7 @@ class _Composer(random.Random):
         return self.region("sidebar", "".join(self.sample(parts, self.randint(1, 3))))
 
     def footer(self) -> str:
-        return self.region("footer", self.some(lambda: self.links(2)) + self.prose(40, "©", "All rights reserved."))
+        return self.region("footer", self.some(lambda: self.links(2)) + self.prose(40, *FOOTER_OPENINGS))
 
     def advert(self) -> str:
         return self.region("advert", self.prose(40, "Advertisement", "Sponsored") + self.some(lambda: self.links(4)))
