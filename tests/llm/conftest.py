@@ -1,0 +1,16 @@
+import pytest
+
+from tallyloom.llm import tables
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plan of every step that an operator stores during the test."""
+    plans, materialize = [], tables.materialize
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(tables, "materialize", record)
+    return plans
