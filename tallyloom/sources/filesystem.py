@@ -19,3 +19,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not filesystem.exists(location):
         return []
     return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
+
+
+def file_stamp(spark: SparkSession, path: str) -> str | None:
+    """The size and time of last change of a file; None for a folder."""
+    filesystem, location = _resolve(spark, path)
+    status = filesystem.getFileStatus(location)
+    return f"{status.getLen()}-{status.getModificationTime()}" if status.isFile() else None
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in its one absolute spelling."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    filesystem, location = _resolve(spark, path)
+    filesystem.createNewFile(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new path, which must be free, on the same file system."""
+    (filesystem, location), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(location, target):
+        raise OSError(f"Could not move {path} to {new_path}.")

@@ -4,6 +4,7 @@ No job here sets a watermark, because rows may be weeks late and none may be dro
 therefore grows with the data, and is kept in RocksDB rather than on the executors' heaps.
 """
 
+import hashlib
 import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
@@ -12,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyloom.operators.skew import estimated_bytes, shuffle_partitions
 from tallyloom.session import session_settings
+from tallyloom.sources import filesystem
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import read_table, table_path
@@ -26,13 +27,11 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Every state partition writes files in every batch, so a backfill of small tables uses fewer of them.
-BYTES_PER_STATE_PARTITION = 1 << 20
 # A backfill of large tables takes more batches than asked for, so that a stop loses little work.
 MAX_FILES_PER_BATCH = 2000
 
 # A query copies the session's settings as it starts, so they are changed for that moment only.
-_changing_settings = threading.RLock()
+_changing_settings = threading.Lock()
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -90,31 +89,34 @@ def backfill(
 ) -> None:
     """Run a streaming job over stored source tables, in about `batches` batches, until it has caught up.
 
-    `start` gets one stream per table and the `output_dir`. Files are recognised by their path, so
-    resume a job only on the tables that it began with.
+    `start` gets one stream per table and the `output_dir`. Another call resumes the job, and takes in the
+    files that have been added to the tables' folders since. The job's state keeps the number of partitions
+    that `spark.sql.shuffle.partitions` had at the first call, so set that for the size the state will reach.
     """
     streams = [_replay(spark, data_dir, table, batches, output_dir) for table in tables]
-    size = sum(estimated_bytes(read_table(spark, data_dir, table)) for table in tables)
-    with _changing_settings:
-        partitions = min(shuffle_partitions(spark), size // BYTES_PER_STATE_PARTITION + 1)
-        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            queries = start(*streams, output_dir=output_dir)
-    run_to_end(queries)
+    run_to_end(start(*streams, output_dir=output_dir))
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, batches: int, output_dir: str) -> DataFrame:
-    """A table of several files is streamed where it lies; a single file is copied into pieces first.
-
-    A job that began on such a copy stays with it, as its checkpoint knows only those files.
-    """
-    rows, folder = read_table(spark, data_dir, table), table_path(spark, data_dir, table)
-    pieces = StoredTable(spark, f"{output_dir}/replay/{table}", rows.schema.toDDL())
-    files = len(rows.inputFiles())
-    if files < 2 and not pieces.latest():
-        pieces.replace(rows, rows_per_file=math.ceil(rows.count() / batches))
-    if copy := pieces.latest():
-        folder, files = copy.path, len(pieces.read().inputFiles())
-    return watch_folder(spark, folder, table, min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
+    """A folder is streamed where it lies. A bare file cannot be, so it is copied into pieces first."""
+    rows, path = read_table(spark, data_dir, table), table_path(spark, data_dir, table)
+    stamp = filesystem.file_stamp(spark, path)
+    _require_same_origin(spark, f"{output_dir}/origins/{table}", path, stamp)
+    if stamp:
+        pieces = StoredTable(spark, f"{output_dir}/replay/{table}", rows.schema.toDDL())
+        if not pieces.latest():
+            pieces.replace(rows, rows_per_file=math.ceil(rows.count() / batches))
+        rows, path = pieces.read(), pieces.latest().path
+    files_per_batch = max(math.ceil(len(rows.inputFiles()) / batches), 1)
+    return watch_folder(spark, path, table, min(files_per_batch, MAX_FILES_PER_BATCH))
+
+
+def _require_same_origin(spark: SparkSession, record: str, path: str, stamp: str | None) -> None:
+    """A checkpoint knows files by their paths. In another folder or a rewritten file it cannot tell old rows from new."""
+    origin = hashlib.sha256(f"{filesystem.qualified(spark, path)} {stamp}".encode()).hexdigest()
+    if filesystem.list_names(spark, record) not in ([], [origin]):
+        raise ValueError(f"{path} was replaced or moved since this job began. Run it anew with another output_dir.")
+    filesystem.make_folder(spark, f"{record}/{origin}")
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, target: str, interval: str | None) -> StreamingQuery:

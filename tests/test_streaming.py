@@ -5,7 +5,9 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tallyloom import streaming
 from tallyloom.catalog import plain_sql
 from tallyloom.plans.web.events import campaigns
 from tallyloom.sources.schemas import SCHEMAS
@@ -13,7 +15,7 @@ from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming import bank, delivery, subscriptions, web
 from tallyloom.streaming.runtime import STATE_SETTINGS, fold_copies, run_to_end, watch_folder
 from tests.awkward_rows import TABLES
-from tests.support import arrow_table, assert_same_result, run_sql, tuples
+from tests.support import arrow_table, assert_same_result, run_sql, tuples, write_tables
 
 PARTS = 3
 
@@ -110,14 +112,50 @@ def test_a_table_of_many_files_is_streamed_without_a_copy(spark, arrive, awkward
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-def test_a_backfill_that_began_on_a_copy_does_not_read_the_original_as_well(spark, arrive, tmp_path):
-    def backfill():
-        return tuples(bank.stream_live_balances(spark, f"{tmp_path}/landing", output_dir=f"{tmp_path}/out"))
-
-    arrive("bank_transactions", 0)
-    first = backfill()
-    arrive("bank_transactions", 1, 2)
-    assert backfill() == first
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (streaming.stream_campaign_traffic, ["web_events"]),
+        (streaming.stream_current_plans, ["subscriptions"]),
+        (streaming.stream_live_balances, ["bank_transactions"]),
+        (streaming.stream_order_pickups, ["pizza_orders", "delivery_runs"]),
+        (streaming.stream_visit_totals, ["web_events"]),
+    ],
+)
+def test_a_backfill_that_began_on_one_file_takes_in_later_ones(spark, arrive, awkward_dir, tmp_path, job, tables):
+    landing = write_tables(tmp_path / "landing", lookups=TABLES["lookups"])
+    for parts in [(0,), (1, 2)]:
+        for table in tables:
+            arrive(table, *parts)
+        result = job(spark, landing, batches=1, output_dir=f"{tmp_path}/out")
+    assert_same_result(result, run_sql(awkward_dir, plain_sql(job)))
+    assert len(list(tmp_path.glob("out/*/*.checkpoint/state/0/[0-9]*"))) == 8
+
+
+@pytest.mark.parametrize("replacement", ["file", "folder"])
+def test_a_bare_file_that_was_replaced_is_refused(spark, arrive, tmp_path, replacement):
+    rows = TABLES["bank_transactions"]
+    landing = write_tables(tmp_path / "landing", bank_transactions=rows[:1])
+    bank.stream_live_balances(spark, landing, output_dir=f"{tmp_path}/out")
+    if replacement == "file":
+        write_tables(landing, bank_transactions=rows)
+    else:
+        (tmp_path / "landing/bank_transactions.parquet").rename(tmp_path / "earlier.parquet")
+        arrive("bank_transactions", 0, 1)
+    with pytest.raises(ValueError, match="replaced or moved"):
+        bank.stream_live_balances(spark, landing, output_dir=f"{tmp_path}/out")
+
+
+def test_copies_on_both_sides_are_multiplied_out_by_many_tasks(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        pizza_orders=[{"order_id": 1, "order_time": "2021-01-01 12:00:00"}] * 3000,
+        delivery_runs=[{"order_id": 1, "pickup_time": "2021-01-01 12:10:00"}] * 1000,
+    )
+    matches = delivery.stream_order_pickups(spark, data_dir, batches=1).where("wait_seconds = 600")
+    per_file = [count for _, count in tuples(matches.select(F.input_file_name().alias("file")).groupBy("file").count())]
+    assert sum(per_file) == 3_000_000
+    assert max(per_file) <= 3_000_000 / 4
 
 
 def test_a_flood_of_copies_is_folded_before_any_shuffle(spark):
