@@ -13,11 +13,15 @@ from tallyloom.functions.dates import month_start, monthly_dates
 from tallyloom.operators.skew import join_dimension
 
 
-def join_periods(facts: DataFrame, periods: DataFrame, moment: str) -> DataFrame:
-    """Pair each fact with every period that contains its `moment`; facts in no period stay, with nulls."""
+def join_periods(facts: DataFrame, periods: DataFrame, moment: str, sample_from: DataFrame | None = None) -> DataFrame:
+    """Pair each fact with every period that contains its `moment`; facts in no period stay, with nulls.
+
+    `sample_from` names cheaper rows with the same moments, in which to look for crowded months.
+    """
     inside = F.expr(f"{moment} BETWEEN start_date AND end_date")
-    dated = facts.withColumn("_month", month_start(moment))
-    return join_dimension(dated, _by_month(periods), "_month", "left", inside).drop("_month", "start_date", "end_date")
+    dated, sampled = (rows.withColumn("_month", month_start(moment)) for rows in (facts, sample_from or facts))
+    matched = join_dimension(dated, _by_month(periods), "_month", "left", inside, sampled)
+    return matched.drop("_month", "start_date", "end_date")
 
 
 def with_period_flag(facts: DataFrame, periods: DataFrame, moment: str, flag: str) -> DataFrame:
@@ -36,19 +40,30 @@ def join_period_in_force(
 
     `days` holds one row per key and day. Of overlapping periods the one that started last wins, then
     the one with the highest attributes. Periods may be open-ended, as they are listed only under
-    months that occur in `days`.
+    months that occur in `days`. Those are read twice, so store them first if they are costly.
+
+    Periods are cut to each month, and of those that cover the same days of it only the winner is kept. However
+    many periods a key has, at most 496 of them thus meet the 31 days of a month.
     """
-    days = days.withColumn("_month", month_start(day))
-    months_in_use = days.agg(F.collect_set("_month")).scalar()
-    candidates = (
-        periods.groupBy(F.col(key).alias("_key"), "start_date", "end_date")
-        .agg(F.max(F.struct("start_date", *attributes)).alias("_period"))
-        .withColumn("_months", months_in_use)
-        .selectExpr("*", "explode(filter(_months, m -> m BETWEEN trunc(start_date, 'month') AND end_date)) AS _listed")
+    dated = days.select(key, month_start(day).alias("_month"), F.struct("*").alias("_day"))
+    first, last = "greatest(start_date, _month) AS first", "least(end_date, last_day(_month)) AS last"
+    stretches = (
+        periods.where("start_date <= end_date")
+        .withColumn("_months", dated.agg(F.collect_set("_month")).scalar())
+        .selectExpr("*", "explode(filter(_months, m -> m BETWEEN trunc(start_date, 'month') AND end_date)) AS _month")
+        .groupBy(key, "_month", F.expr(first), F.expr(last))
+        .agg(F.max(F.struct("start_date", *attributes)).alias("period"))
+        .select(key, "_month", F.struct("period", "first", "last").alias("_stretch"))
+    )
+    months = (
+        dated.unionByName(stretches, allowMissingColumns=True)
+        .groupBy(key, "_month")
+        .agg(F.collect_list("_day").alias("_days"), F.collect_list("_stretch").alias("_stretches"))
     )
-    covering = F.expr(f"{key} = _key AND _month = _listed AND {day} BETWEEN start_date AND end_date")
-    in_force = days.join(candidates, covering, "left").groupBy(days.columns).agg(F.max("_period").alias("_period"))
-    return in_force.select(*days.columns, *(f"_period.{name}" for name in attributes)).drop("_month")
+    winner = f"array_max(filter(_stretches, s -> d.{day} BETWEEN s.first AND s.last)).period"
+    fields = [*(f"d.{name} AS {name}" for name in days.columns), f"{winner} AS _period"]
+    placed = months.selectExpr(f"inline(transform(_days, d -> struct({', '.join(fields)})))")
+    return placed.select(*days.columns, *(f"_period.{name}" for name in attributes))
 
 
 def overlapping_periods(periods: DataFrame, id_column: str) -> DataFrame:

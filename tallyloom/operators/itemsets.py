@@ -4,35 +4,36 @@ import math
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.skew import join_dimension, shuffle_partitions
+from tallyloom.operators.skew import join_dimension
 from tallyloom.sources.scratch import materialize
 
-# FP-growth holds all baskets that contain an item as one tree in a task's memory.
-MAX_FP_GROWTH_BASKETS = 2_000_000
-
 
 def frequent_sets(lines: DataFrame, basket: str, item: str, min_share: float, min_baskets: int) -> DataFrame:
     """Every set of items found in enough baskets, as sorted `items` and exact `baskets` count.
 
     A line with a null item only makes its basket count towards the total of which `min_share` is
-    taken. More baskets than FP-growth can hold are mined size by size, with aggregations that spill.
+    taken. Each pass grows the frequent sets by one later item. It works on `tails`: a set, the `rest`
+    of the items that follow it in some baskets, and the number of those baskets.
     """
-    contents = lines.groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("items"))
-    baskets = materialize(contents.select("items"))
-    total = baskets.count()
+    contents = lines.groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("rest"))
+    tails = materialize(_count(contents.selectExpr("slice(rest, 1, 0) AS items", "rest", "1L AS baskets"), "items", "rest"))
+    total = tails.selectExpr("coalesce(sum(baskets), 0)").first()[0]
     needed = max(min_baskets, math.ceil(Decimal(str(min_share)) * total), 1)
-    if needed > total:
-        return baskets.limit(0).selectExpr("items", "0L AS baskets")
-    if total > MAX_FP_GROWTH_BASKETS:
-        return _frequent_sets_by_size(baskets, needed)
 
-    # FP-growth rounds share * total up, so half a basket less is immune to floating-point error.
-    miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(lines.sparkSession))
-    return miner.fit(baskets).freqItemsets.selectExpr("sort_array(items) AS items", "freq AS baskets")
+    found, grown = [], F.array_append("items", F.col("next")).alias("items")
+    while True:
+        counts = _count(tails.withColumn("next", F.explode("rest")), "items", "next")
+        frequent = materialize(counts.where(f"baskets >= {needed}"))
+        found.append(frequent.select(grown, "baskets"))
+        # A set grows by two items only if it is frequent with each, so all others leave its tails.
+        choices = frequent.groupBy("items").agg(F.collect_list("next").alias("choices")).where("size(choices) > 1")
+        if choices.isEmpty():
+            return reduce(DataFrame.union, found)
+        pruned = join_dimension(tails, choices, "items").withColumn("rest", F.array_intersect("rest", "choices"))
+        tails = materialize(_count(_extend(pruned, "next", still_needed=1).withColumn("items", grown), "items", "rest"))
 
 
 def most_frequent_triple(lines: DataFrame, basket: str, item: str) -> DataFrame:
@@ -62,26 +63,6 @@ def most_frequent_triple(lines: DataFrame, basket: str, item: str) -> DataFrame:
     return _count(triples, *members).orderBy(F.desc("baskets"), *members).limit(1)
 
 
-def _frequent_sets_by_size(baskets: DataFrame, needed: int) -> DataFrame:
-    """Grow each frequent set by one later item per pass, until no set is frequent any more."""
-    members = ["item_1"]
-    occurrences = baskets.selectExpr("explode(items) AS item_1", "1L AS baskets")
-    frequent = materialize(_count(occurrences, *members).where(f"baskets >= {needed}"))
-    # There are at most (mean basket size / minimum share) frequent items, however many baskets.
-    common = baskets.withColumn("common", frequent.agg(F.collect_list("item_1")).scalar())
-    candidates = _extend(common.selectExpr("array_intersect(items, common) AS rest", "1L AS baskets"), "item_1")
-
-    found = [frequent.select(F.array(*members).alias("items"), "baskets")]
-    while not frequent.isEmpty():
-        growing = join_dimension(candidates.where("size(rest) > 0"), frequent, members, "left_semi")
-        prefixes = materialize(_count(growing, *members, "rest"))
-        members = [*members, f"item_{len(members) + 1}"]
-        candidates = _extend(prefixes, members[-1])
-        frequent = materialize(_count(candidates, *members).where(f"baskets >= {needed}"))
-        found.append(frequent.select(F.array(*members).alias("items"), "baskets"))
-    return reduce(DataFrame.union, found)
-
-
 def _extend(prefixes: DataFrame, name: str, still_needed: int = 0) -> DataFrame:
     """Move each item of `rest` that has enough items after it into the column `name`, and keep those."""
     usable = f"slice(rest, 1, greatest(size(rest) - {still_needed}, 0))"

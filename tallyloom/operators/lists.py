@@ -17,9 +17,9 @@ POSITIONS_PER_BLOCK = 4096
 def with_named_codes(rows: DataFrame, arrays: Sequence[str], dictionary: DataFrame) -> DataFrame:
     """Replace each array of int codes by its (name, code) structs, sorted by name.
 
-    `dictionary` has two columns, a unique code and its name. Repeated codes stay and unknown ones are
-    dropped. With a short dictionary nothing is shuffled; with a long one, each distinct array is
-    resolved once by a join.
+    `dictionary` has two columns, a unique code and its name. Repeated codes stay, unknown and null ones
+    are dropped, and a null array stays null. With a short dictionary nothing is shuffled; with a long
+    one, each distinct array is resolved once by a join.
     """
     dictionary = dictionary.toDF("code", "name")
     entries = dictionary.orderBy("name", "code").take(MAX_INLINE_ENTRIES + 1)
@@ -33,7 +33,8 @@ def with_named_codes(rows: DataFrame, arrays: Sequence[str], dictionary: DataFra
     def named(array: str) -> Column:
         """Sorting places in the sorted dictionary is much cheaper than sorting names."""
         places = F.transform(array, lambda code: F.array_position(by_name["code"], code).cast("int"))
-        return F.transform(F.sort_array(F.array_remove(places, 0)), lambda place: F.element_at(by_name, place))
+        known = F.filter(places, lambda place: place > 0)
+        return F.transform(F.sort_array(known), lambda place: F.element_at(by_name, place))
 
     return rows.withColumns({array: named(array) for array in arrays})
 
@@ -46,7 +47,8 @@ def _named_by_join(rows: DataFrame, array: str, dictionary: DataFrame) -> DataFr
         .agg(F.sort_array(F.collect_list(F.struct("name", "code"))).alias("_named"))
     )
     joined = join_dimension(rows, resolved, array, "left")
-    return joined.withColumn(array, F.coalesce("_named", F.array())).select(rows.columns)
+    named = F.when(F.col(array).isNotNull(), F.coalesce("_named", F.array()))
+    return joined.withColumn(array, named).select(rows.columns)
 
 
 def ordered_text(rows: DataFrame, key: str, position: str, tie_break: str, text: str, separator: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyloom.operators.breakdowns import with_total
 from tallyloom.operators.intervals import join_period_in_force
 from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.bank.movements import SIGNED_AMOUNT, daily_movements, transactions
-from tallyloom.sources.scratch import scratch_dir
+from tallyloom.sources.scratch import materialize, scratch_dir
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Source, publish_view, read_lookup, read_table
 
@@ -125,7 +125,7 @@ def transactions_by_node_as_of(spark: SparkSession, source: Source) -> DataFrame
     Movements outside every period are reported under region and node -1.
     """
     node = ["region_id", "node_id"]
-    days = daily_movements(spark, source)
+    days = materialize(daily_movements(spark, source))
     return (
         join_period_in_force(days, node_periods(spark, source), "customer_id", "txn_date", node)
         .fillna(UNASSIGNED, subset=node)

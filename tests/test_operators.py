@@ -11,7 +11,7 @@ from tallyloom.operators.constraints import Check, ForeignKey, with_broken_rules
 from tallyloom.operators.hierarchy import with_ancestry
 from tallyloom.operators.intervals import join_period_in_force, join_periods, overlapping_periods, with_period_flag
 from tallyloom.operators.itemsets import frequent_sets, most_frequent_triple
-from tallyloom.operators.lists import ordered_text
+from tallyloom.operators.lists import ordered_text, with_named_codes
 from tests.support import frame, tuples
 
 PERIODS = "id int, owner int, start_date date, end_date date"
@@ -65,6 +65,24 @@ def test_the_latest_started_period_is_in_force(spark):
     assert tuples(result) == [(*row, in_force(*row)) for row in days]
 
 
+def test_a_key_with_thousands_of_overlapping_periods_gets_the_right_one(spark):
+    periods = [(start * 7 + length, 1, day(start), day(start + length)) for start in range(0, 150, 2) for length in range(60)]
+    days = [(1, day(n)) for n in range(-1, 210)]
+    result = join_period_in_force(
+        frame(spark, "owner int, moment date", days), frame(spark, PERIODS, periods), "owner", "moment", ["id"]
+    )
+    winners = [max(((s, n) for n, _, s, end in periods if s <= moment <= end), default=(0, None))[1] for _, moment in days]
+    assert [row[2] for row in tuples(result)] == winners
+
+
+@pytest.mark.parametrize("inline_entries", [0, 200])
+def test_codes_are_named_alike_at_any_size_of_dictionary(spark, monkeypatch, inline_entries):
+    monkeypatch.setattr("tallyloom.operators.lists.MAX_INLINE_ENTRIES", inline_entries)
+    rows = spark.sql("VALUES (1, NULL), (2, array()), (3, array(9)), (4, array(1, NULL, 2, 1)) AS t(id, codes)")
+    named = with_named_codes(rows, ["codes"], frame(spark, "code int, name string", [(1, "Leek"), (2, "Fig")]))
+    assert tuples(named.select("id", "codes.name")) == [(1, None), (2, []), (3, []), (4, ["Fig", "Leek", "Leek"])]
+
+
 def test_overlapping_periods_are_all_found(spark):
     periods = random_periods(random.Random(3), 25, 20)
     pairs = [(a[0], b[0]) for a, b in combinations(periods, 2) if max(a[2], b[2]) <= min(a[3], b[3])]
@@ -113,9 +131,7 @@ def test_wide_baskets_count_in_full(spark):
     assert tuples(most_frequent_triple(basket_frame(spark, baskets), "basket", "item")) == [(117, 118, 119, 31)]
 
 
-@pytest.mark.parametrize("fp_growth_limit", [1000, 0])
-def test_frequent_sets_equal_counting_all_subsets(spark, monkeypatch, fp_growth_limit):
-    monkeypatch.setattr("tallyloom.operators.itemsets.MAX_FP_GROWTH_BASKETS", fp_growth_limit)
+def test_frequent_sets_equal_counting_all_subsets(spark):
     baskets = random_baskets(random.Random(5), 90, 10)
     subsets = (s for basket in baskets for size in range(1, 9) for s in combinations(sorted(set(basket)), size))
     expected = sorted((list(items), count) for items, count in Counter(subsets).items() if count >= 7)
