@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.intervals import overlapping_periods
-from tallyloom.operators.skew import with_match_flag
+from tallyloom.operators.skew import fits_broadcast, with_match_flag
 
 
 @dataclass(frozen=True)
@@ -17,9 +17,6 @@ class Check:
 
     condition: str
 
-    def offenders(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT ({self.condition})").selectExpr("1L AS count")
-
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         return rows.selectExpr("*", f"NOT ({self.condition}) AS {flag}")
 
@@ -31,10 +28,6 @@ class ForeignKey:
     column: str
     parents: DataFrame
 
-    def offenders(self, rows: DataFrame) -> DataFrame:
-        values = rows.dropna(subset=self.column).groupBy(self.column).count()
-        return values.join(self.parents.toDF(self.column).distinct(), self.column, "left_anti")
-
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         matched = with_match_flag(rows, self.parents.toDF(self.column), self.column, flag)
         return matched.withColumn(flag, F.expr(f"{self.column} IS NOT NULL AND NOT {flag}"))
@@ -60,17 +53,35 @@ class Disjoint:
         return overlapping_periods(rows, self.id_column).selectExpr("1L AS count")
 
 
-def count_violations(rules: Mapping[str, tuple[DataFrame, Check | ForeignKey | Unique | Disjoint]]) -> DataFrame:
-    """`rule_name` and its number of offending rows, `violations`, for each named pair of table and rule."""
-    counts = [
-        rule.offenders(rows).agg(F.lit(name).alias("rule_name"), F.expr("coalesce(sum(count), 0) AS violations"))
-        for name, (rows, rule) in rules.items()
-    ]
+def count_violations(rows: DataFrame, rules: Mapping[str, Check | ForeignKey | Unique | Disjoint]) -> DataFrame:
+    """`rule_name` and its number of offending rows, `violations`, for each of a table's rules.
+
+    All checks and foreign keys share one scan. Rules that compare rows with each other take one each.
+    """
+    of_one_row = {name: rule for name, rule in rules.items() if isinstance(rule, Check | ForeignKey)}
+    counts = [_count_by_row(rows, of_one_row)] if of_one_row else []
+    for name in sorted(rules.keys() - of_one_row.keys()):
+        offenders = rules[name].offenders(rows)
+        counts.append(offenders.agg(F.lit(name).alias("rule_name"), F.expr("coalesce(sum(count), 0) AS violations")))
     return reduce(DataFrame.unionByName, counts)
 
 
 def with_broken_rules(rows: DataFrame, rules: Mapping[str, Check | ForeignKey]) -> DataFrame:
     """Add `broken_rules`, the names of the rules that the row breaks."""
-    marked = reduce(lambda result, name: rules[name].mark(result, f"_breaks_{name}"), rules, rows)
     broken = F.concat(*(F.expr(f"IF(_breaks_{name}, array('{name}'), array())") for name in rules))
-    return marked.select(*rows.columns, broken.alias("broken_rules"))
+    return _mark(rows, rules).select(*rows.columns, broken.alias("broken_rules"))
+
+
+def _mark(rows: DataFrame, rules: Mapping[str, Check | ForeignKey]) -> DataFrame:
+    return reduce(lambda result, name: rules[name].mark(result, f"_breaks_{name}"), rules, rows)
+
+
+def _count_by_row(rows: DataFrame, rules: Mapping[str, Check | ForeignKey]) -> DataFrame:
+    """Keys into large tables are looked up after the rows have been counted, so that only distinct ones are shuffled."""
+    keys = {name: rule for name, rule in rules.items() if isinstance(rule, ForeignKey)}
+    late = {name: rule for name, rule in keys.items() if not fits_broadcast(rule.parents)}
+    early = {name: rule for name, rule in rules.items() if name not in late}
+    kinds = _mark(rows, early).groupBy(*(f"_breaks_{name}" for name in early), *{rule.column for rule in late.values()})
+    totals = [F.expr(f"coalesce(sum(count) FILTER (WHERE _breaks_{name}), 0)") for name in rules]
+    by_name = _mark(kinds.count(), late).agg(F.map_from_arrays(F.lit(list(rules)), F.array(*totals)).alias("totals"))
+    return by_name.select(F.explode("totals").alias("rule_name", "violations"))

@@ -18,20 +18,25 @@ def constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
         for name in ("pizza_orders", "delivery_runs", "web_users", "web_events", "lookups")
     )
     filled = " AND ".join(f"{name} IS NOT NULL" for name in ("order_id", "customer_id", "pizza_id", "order_time"))
-    return count_violations(
-        {
-            "order_filled": (pizzas, Check(filled)),
-            "pizza_known": (pizzas, ForeignKey("pizza_id", lookups.where("kind = 'pizza'").select("id"))),
-            "run_unique": (runs, Unique(["order_id"])),
-            "run_order_known": (runs, ForeignKey("order_id", pizzas.select("order_id"))),
-            "rating_range": (runs, Check("rating BETWEEN 1 AND 5")),
-            "cookie_unique": (users, Unique(["cookie_id"])),
-            "cookie_known": (events, ForeignKey("cookie_id", users.select("cookie_id"))),
-            "sequence_unique": (events, Unique(["visit_id", "sequence_number"])),
-            "parent_known": (lookups, ForeignKey("parent_id", lookups.select("id"))),
-            "campaigns_apart": (lookups.where("kind = 'campaign'"), Disjoint("id")),
-        }
-    )
+    menu = lookups.where("kind = 'pizza'").select("id")
+    run_rules = {
+        "run_unique": Unique(["order_id"]),
+        "run_order_known": ForeignKey("order_id", pizzas.select("order_id")),
+        "rating_range": Check("rating BETWEEN 1 AND 5"),
+    }
+    event_rules = {
+        "cookie_known": ForeignKey("cookie_id", users.select("cookie_id")),
+        "sequence_unique": Unique(["visit_id", "sequence_number"]),
+    }
+    counts = [
+        count_violations(pizzas, {"order_filled": Check(filled), "pizza_known": ForeignKey("pizza_id", menu)}),
+        count_violations(runs, run_rules),
+        count_violations(users, {"cookie_unique": Unique(["cookie_id"])}),
+        count_violations(events, event_rules),
+        count_violations(lookups, {"parent_known": ForeignKey("parent_id", lookups.select("id"))}),
+        count_violations(lookups.where("kind = 'campaign'"), {"campaigns_apart": Disjoint("id")}),
+    ]
+    return reduce(DataFrame.union, counts)
 
 
 def source_rule_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,6 +46,5 @@ def source_rule_audit(spark: SparkSession, source: Source) -> DataFrame:
     counts = []
     for table, rows in tables.items():
         if rules := key_rules(table) | not_null_rules(table) | declared.get(table, {}):
-            violations = count_violations({name: (rows, rule) for name, rule in rules.items()})
-            counts.append(violations.select(F.lit(table).alias("table_name"), "*"))
+            counts.append(count_violations(rows, rules).select(F.lit(table).alias("table_name"), "*"))
     return reduce(DataFrame.union, counts)

@@ -1,5 +1,6 @@
 """Loading delimited exports into typed tables, with a quarantine for the rows that break a rule."""
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.operators.constraints import Check, with_broken_rules
 from tallyloom.plans.maintenance.parallel import for_each_table
 from tallyloom.plans.maintenance.rules import business_rules, not_null_rules
+from tallyloom.sources import filesystem
 from tallyloom.sources.delimited import UNREADABLE, read_delimited, write_delimited
 from tallyloom.sources.schemas import BUSINESS_TABLES
 from tallyloom.sources.scratch import materialize, scratch_dir
@@ -14,37 +16,49 @@ from tallyloom.sources.stored import StoredTable, quarantine
 from tallyloom.sources.tables import Source, read_table
 
 
-def export_source_files(spark: SparkSession, source: Source, files_dir: str) -> None:
-    """Write each business table as delimited files into the new folder `<files_dir>/<table>`."""
+def export_source_files(spark: SparkSession, source: Source, files_dir: str) -> tuple[str, ...]:
+    """Write each business table as delimited files into the new folder `<files_dir>/<table>`.
 
-    def export(name: str) -> None:
-        write_delimited(read_table(spark, source, name), f"{files_dir}/{name}")
+    Returns the names of the tables in which every record is a single line.
+    """
+
+    def export(name: str) -> str | None:
+        return None if write_delimited(read_table(spark, source, name), f"{files_dir}/{name}") else name
 
-    for_each_table(spark, export, list(BUSINESS_TABLES))
+    return tuple(filter(None, for_each_table(spark, export, list(BUSINESS_TABLES))))
 
 
-def load_source_files(spark: SparkSession, files_dir: str, *, output_dir: str) -> DataFrame:
+def load_source_files(
+    spark: SparkSession, files_dir: str, *, output_dir: str, single_line: tuple[str, ...] = ()
+) -> DataFrame:
     """Load the delimited files in `<files_dir>/<table>`, and return the row counts per table.
 
     Accepted rows replace the table in `<output_dir>/sources`, a folder that every report takes as its
     `source`. The others go to `<output_dir>/quarantine` with the names of the rules they break.
     Rows that share a key are all accepted, as none is known to be the wrong one; `source_rule_audit` counts them.
+    Name in `single_line` the tables whose values hold no line breaks, so that their files can be split.
     """
 
     def read(name: str) -> DataFrame:
-        return read_delimited(spark, f"{files_dir}/{name}", BUSINESS_TABLES[name])
+        return read_delimited(spark, f"{files_dir}/{name}", BUSINESS_TABLES[name], name not in single_line)
 
     # The two tables that others are checked against are parsed once instead of once per rule.
-    parents = for_each_table(spark, lambda name: materialize(read(name)), ["lookups", "restaurant_customers"])
-    rules = business_rules(*parents)
+    names = ["lookups", "restaurant_customers"]
+    parents = dict(zip(names, for_each_table(spark, lambda name: materialize(read(name)), names), strict=True))
+    rules = business_rules(*parents.values())
 
     def load(name: str) -> DataFrame:
         readable = {"readable": Check(f"{UNREADABLE} IS NULL")}
-        checked = with_broken_rules(read(name), readable | not_null_rules(name) | rules.get(name, {}))
-        # Parsing the files a second time for the quarantine costs less than caching them.
-        table = StoredTable(spark, f"{output_dir}/sources/{name}", BUSINESS_TABLES[name])
-        loaded = table.replace(checked.where("size(broken_rules) = 0"))
-        rejected = quarantine(checked.where("size(broken_rules) > 0"), f"{output_dir}/quarantine/{name}")
+        checked = with_broken_rules(parents.get(name) or read(name), readable | not_null_rules(name) | rules.get(name, {}))
+        # One write parts the rows by verdict, and the folder of the accepted ones becomes the table.
+        staged = f"{output_dir}/staging/{name}-{uuid.uuid4().hex}"
+        checked.selectExpr("*", "size(broken_rules) = 0 AS accepted").write.partitionBy("accepted").parquet(staged)
+        accepted, refused = (f"{staged}/accepted={verdict}" for verdict in ("true", "false"))
+        for folder in (accepted, refused):
+            filesystem.make_folder(spark, folder)
+
+        rejected = quarantine(spark.read.schema(checked.schema).parquet(refused), f"{output_dir}/quarantine/{name}")
+        loaded = StoredTable(spark, f"{output_dir}/sources/{name}", BUSINESS_TABLES[name]).adopt(accepted)
         verdicts = loaded.selectExpr("true AS loaded").union(rejected.selectExpr("false"))
         return verdicts.selectExpr(
             f"'{name}' AS table_name",
@@ -59,5 +73,6 @@ def load_source_files(spark: SparkSession, files_dir: str, *, output_dir: str) -
 def source_files_load(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
     """Export all business tables as delimited files, load and check those, and return the counts per table."""
     files_dir = scratch_dir(spark, "export")
-    export_source_files(spark, source, files_dir)
-    return load_source_files(spark, files_dir, output_dir=output_dir or scratch_dir(spark, "load"))
+    single_line = export_source_files(spark, source, files_dir)
+    output_dir = output_dir or scratch_dir(spark, "load")
+    return load_source_files(spark, files_dir, output_dir=output_dir, single_line=single_line)

@@ -6,7 +6,8 @@ it is null, and a pair of quotes is the empty text.
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 UNREADABLE = "unreadable_record"
 # A file that may hold quoted line breaks is read by one task, so files are kept short.
@@ -22,19 +23,24 @@ DIALECT = {
 }
 
 
-def write_delimited(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write the rows into a folder that does not exist yet."""
-    writer = rows.write.options(**DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+def write_delimited(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> bool:
+    """Write the rows into a folder that does not exist yet, and tell whether any value holds a line break."""
+    texts = F.concat_ws("", F.lit(""), *(name for name, kind in rows.dtypes if kind == "string"))
+    seen = Observation()
+    watched = rows.observe(seen, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("line_breaks"))
+    writer = watched.write.options(**DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
     writer.option("maxRecordsPerFile", rows_per_file).csv(folder)
+    return seen.get["line_breaks"] > 0
 
 
-def read_delimited(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_delimited(spark: SparkSession, folder: str, schema: str, line_breaks: bool = True) -> DataFrame:
     """Typed rows, with the text of any record that does not fit the schema in `unreadable_record`.
 
+    If no value holds `line_breaks`, every line is a record and a large file is split among many tasks.
     A file whose header names other columns than the schema, or in another order, fails the read.
     """
     # Spark takes its null word for null even in quotes. One that no file holds leaves only bare
     # empty fields to be read as null.
-    reader = spark.read.options(**DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**DIALECT, multiLine=line_breaks, nullValue=uuid.uuid4().hex)
     reader = reader.options(enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE)
     return reader.schema(f"{schema}, {UNREADABLE} string").csv(folder)

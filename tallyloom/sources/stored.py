@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,15 +53,23 @@ class StoredTable:
         """
         rows = self._conform(rows)
         path = f"{self.path}/v{self._next_number():06}-whole" + (f"-{label}" if label else "")
-        _write(rows, path, rows_per_file)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self._writer(rows, rows_per_file).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+    def adopt(self, folder: str) -> DataFrame:
+        """Like `replace`, for Parquet files that the job has just written to a folder on the same file system."""
+        path = f"{self.path}/v{self._next_number():06}-whole"
+        filesystem.move(self.spark, folder, path)
+        filesystem.make_empty_file(self.spark, f"{path}/_SUCCESS")
+        return self.read()
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update one row per key. Only these rows are written; repeating it changes nothing."""
         if not self.key:
             raise ValueError(f"Upserts into {self.path} need a key.")
         number = self._next_number()
-        _write(self._conform(rows).withColumn("_version", F.lit(number)), f"{self.path}/v{number:06}-changes")
+        changes = self._conform(rows).withColumn("_version", F.lit(number))
+        self._writer(changes).parquet(f"{self.path}/v{number:06}-changes")
         if number % UPSERTS_PER_REWRITE == 0:
             self.replace(self.read())
 
@@ -116,6 +124,10 @@ class StoredTable:
     def _next_number(self) -> int:
         return max((version.number for version in self._started()), default=0) + 1
 
+    def _writer(self, rows: DataFrame, rows_per_file: int | None = None) -> DataFrameWriter:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        return writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if not self.schema:
             return rows
@@ -131,10 +143,3 @@ class StoredTable:
 def quarantine(rejected: DataFrame, path: str) -> DataFrame:
     """Replace a table of rejected rows. They are gathered first, or each input split would leave a tiny file."""
     return StoredTable(rejected.sparkSession, path).replace(rejected.hint("rebalance"))
-
-
-def _write(rows: DataFrame, path: str, rows_per_file: int | None = None) -> None:
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(path)

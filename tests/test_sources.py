@@ -1,13 +1,17 @@
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyloom.plans.maintenance import constraint_audit
 from tallyloom.plans.restaurant import dishes_around_joining
 from tallyloom.plans.web import web_visit_summary_job
+from tallyloom.session import session_settings
 from tallyloom.sources.delimited import UNREADABLE, read_delimited, write_delimited
+from tallyloom.sources.monthly import MonthlyTable
 from tallyloom.sources.schemas import BUSINESS_TABLES
 from tallyloom.sources.scratch import materialize, scratch_dir
 from tallyloom.sources.stored import StoredTable
@@ -72,12 +76,46 @@ def test_many_upserts_are_folded_into_one_write(spark, table, monkeypatch):
 
 @given(st.lists(st.none() | st.text(' ",\\\r\n\t#N\x00é😀', max_size=6), min_size=30))
 @example([None, "", "null", "\\N", '""', " padded ", "a\r\nb", '"\x00'])
+@example([None, "", "null", "\\N", '""', " padded ", "a,b", '"\x00', "\x00", "#"])
 def test_any_text_survives_delimited_files(spark, tmp_path_factory, texts):
     schema = "head string, place int, tail string"
     rows = frame(spark, schema, [(text, place, text) for place, text in enumerate(texts)] + [(None, None, None)])
     folder = str(tmp_path_factory.mktemp("csv") / "texts")
-    write_delimited(rows, folder, rows_per_file=7)
-    assert tuples(read_delimited(spark, folder, schema).drop(UNREADABLE)) == tuples(rows)
+    line_breaks = write_delimited(rows, folder, rows_per_file=7)
+    assert tuples(read_delimited(spark, folder, schema, line_breaks).drop(UNREADABLE)) == tuples(rows)
+
+
+def test_a_large_file_without_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    rows = spark.range(50_000, numPartitions=1).selectExpr("id", "'a, \"b\" ' || id AS text")
+    assert not write_delimited(rows, f"{tmp_path}/one")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        read = read_delimited(spark, f"{tmp_path}/one", "id bigint, text string", line_breaks=False).drop(UNREADABLE)
+        assert read.select(F.spark_partition_id()).distinct().count() >= 4
+        assert tuples(read) == tuples(rows)
+
+
+def test_a_monthly_table_rewrites_and_opens_only_the_months_concerned(spark, tmp_path):
+    schema = "day date, a int, b int"
+    table = MonthlyTable(spark, str(tmp_path / "days"), schema, "day")
+    january = [("2020-01-31", 1, None), ("2020-01-31", 1, None)]
+    table.replace(frame(spark, schema, [*january, ("2020-02-01", 1, None), ("2020-03-01", 1, 1), ("2020-04-01", 1, 1)]))
+    final = frame(spark, schema, [*january, ("2020-02-01", None, 1), *[("2020-04-01", 1, 1)] * 3, ("2020-05-01", 1, 1)])
+    assert table.update(final) == [date(2020, month, 1) for month in (2, 3, 4, 5)]
+    assert table.update(final) == []
+
+    table.register("days_by_month")
+    assert tuples(spark.newSession().table("days_by_month").drop("month")) == tuples(table.read()) == tuples(final)
+    assert [path.parent.parent.name for path in tmp_path.glob("days/*/month=2020-01-01/*.parquet")] == ["v000001-whole"]
+    # Files that cannot be read show that they are not opened.
+    for path in tmp_path.glob("days/*/month=2020-0[345]-01/*.parquet"):
+        path.write_bytes(b"spoilt for the test")
+    assert tuples(spark.sql("SELECT a, b FROM days_by_month WHERE month = '2020-02-01'")) == [(None, 1)]
+    assert table.read((date(2020, 1, 31), date(2020, 2, 1))).count() == 3
+
+
+def test_a_monthly_table_may_be_empty(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path / "days"), "day date", "day")
+    assert tuples(table.replace(frame(spark, "day date", []))) == tuples(table.read()) == []
 
 
 def test_a_file_with_swapped_columns_is_refused(spark, tmp_path):
