@@ -17,21 +17,24 @@ DAYS_IN_YEAR = 365
 
 # Walks an account's `entries` in date order. The idle days before an entry compound in one step, as a
 # positive balance stays positive. An entry without an amount closes a month and files its statement.
+# Adding to an array copies it, so statements are `bundled` away once a few dozen have been `filed`.
 STATEMENTS = """
     aggregate(
         entries,
-        struct(0D AS balance, 0D AS interest, entries[0].day AS since,
-               CAST(array() AS array<struct<month: date, interest_earned: double, closing_balance: double>>) AS filed),
+        struct(0D AS balance, 0D AS interest, entries[0].day AS since, {none} AS filed, array({none}) AS bundled),
         (account, entry) -> struct(
             account.balance + {accrued} + coalesce(entry.amount, 0) AS balance,
             IF(entry.amount IS NULL, 0D, account.interest + {accrued}) AS interest,
             entry.day AS since,
             IF(entry.amount IS NULL,
-               concat(account.filed, array(struct(trunc(entry.day - 1, 'month') AS month,
-                                                  account.interest + {accrued} AS interest_earned,
-                                                  account.balance + {accrued} AS closing_balance))),
-               account.filed) AS filed),
-        account -> account.filed)"""
+               concat(IF({full}, {none}, account.filed),
+                      array(struct(trunc(entry.day - 1, 'month') AS month,
+                                   account.interest + {accrued} AS interest_earned,
+                                   account.balance + {accrued} AS closing_balance))),
+               account.filed) AS filed,
+            IF(entry.amount IS NULL AND {full}, array_append(account.bundled, account.filed), account.bundled) AS bundled),
+        account -> concat(flatten(account.bundled), account.filed))"""
+NO_STATEMENTS = "CAST(array() AS array<struct<month: date, interest_earned: double, closing_balance: double>>)"
 
 
 def monthly_interest(spark: SparkSession, source: Source, *, annual_rate: Decimal = ANNUAL_RATE) -> DataFrame:
@@ -75,7 +78,8 @@ def daily_compound_interest(spark: SparkSession, source: Source, *, annual_rate:
     # A month closes on the morning after it; the null amount sorts before that day's movements.
     closings = "transform(months, m -> struct(least(add_months(m, 1), last_day + 1) AS day, bigint(NULL) AS amount))"
     growth = f"expm1({_daily_log_growth(annual_rate)!r}D * datediff(entry.day, account.since))"
-    statements = STATEMENTS.format(accrued=f"greatest(account.balance, 0) * {growth}")
+    accrued = f"greatest(account.balance, 0) * {growth}"
+    statements = STATEMENTS.format(accrued=accrued, none=NO_STATEMENTS, full="size(account.filed) = 64")
     ledgers = accounts.selectExpr("customer_id", f"sort_array(concat(days, {closings})) AS entries")
     return ledgers.selectExpr("customer_id", f"inline({statements})")
 

@@ -25,12 +25,12 @@ def parse_pizzas(raw_pizzas: DataFrame) -> DataFrame:
 
 
 def parse_runs(raw_runs: DataFrame) -> DataFrame:
-    """Give the runs typed values. `distance_km` is for display; calculations use the unrounded `exact_km`."""
+    """Give the runs typed values. `distance_km` is for display; calculations use `exact_km`, with 18 places."""
     return raw_runs.withColumns(
         {
             "pickup_time": parse_timestamp("pickup_time"),
             "distance_km": parse_decimal("distance", "decimal(18,3)"),
-            "exact_km": parse_decimal("distance", "decimal(24,9)"),
+            "exact_km": parse_decimal("distance", "decimal(33,18)"),
             "duration_minutes": parse_int("duration"),
             "cancellation": null_if_blank("cancellation"),
         }
@@ -45,11 +45,10 @@ def runs(spark: SparkSession, source: Source) -> DataFrame:
     return parse_runs(read_table(spark, source, "delivery_runs"))
 
 
-def orders(spark: SparkSession, source: Source) -> DataFrame:
+def orders(pizza_rows: DataFrame) -> DataFrame:
     """One row per order, with its size. Where its pizzas disagree, the smallest customer and time stand."""
     return (
-        read_table(spark, source, "pizza_orders")
-        .where("order_id IS NOT NULL")
+        pizza_rows.where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
             F.min("customer_id").alias("customer_id"),
@@ -59,17 +58,21 @@ def orders(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def runs_with_orders(spark: SparkSession, source: Source) -> DataFrame:
+def with_orders(run_rows: DataFrame, pizza_rows: DataFrame) -> DataFrame:
     """Every run with its order, if known, and the `wait_seconds` from order to pickup.
 
     Runners sometimes type last year's number, so a pickup in the year before its order moves a year on.
     """
-    joined = join_dimension(runs(spark, source), orders(spark, source), "order_id", "left")
+    joined = join_dimension(run_rows, orders(pizza_rows), "order_id", "left")
     corrected = F.expr("IF(year(pickup_time) = year(order_time) - 1, pickup_time + INTERVAL 1 YEAR, pickup_time)")
     wait = seconds_between("order_time", "pickup_time")
     return joined.withColumn("pickup_time", corrected).withColumn("wait_seconds", wait)
 
 
+def runs_with_orders(spark: SparkSession, source: Source) -> DataFrame:
+    return with_orders(runs(spark, source), pizzas(spark, source))
+
+
 def deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The runs of known orders that were not cancelled."""
     return runs_with_orders(spark, source).where(DELIVERED_KNOWN_ORDER)
@@ -95,11 +98,16 @@ def pizza_orders_clean(spark: SparkSession, source: Source) -> DataFrame:
 
 def delivery_runs_clean(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the typed runs as the view `delivery_runs_clean`, and the uncancelled as `delivered_runs`."""
-    return publish_runs(runs_with_orders(spark, source))
-
-
-def publish_runs(clean_runs: DataFrame) -> DataFrame:
-    """Publish both views of the runs from the rows of `runs_with_orders`, and return the first."""
-    published = clean_runs.select(*PUBLISHED_RUN_COLUMNS)
+    published = runs_with_orders(spark, source).select(*PUBLISHED_RUN_COLUMNS)
     publish_view(published.where(DELIVERED), "delivered_runs")
     return publish_view(published, "delivery_runs_clean")
+
+
+def publish_clean_layer(spark: SparkSession, source: Source) -> None:
+    """Publish the views `pizza_orders_clean`, `run_details` and, of the uncancelled runs, `delivered_run_details`.
+
+    The details are the columns of `delivery_runs_clean`, the rating, the unrounded distance, the wait, and
+    what the clean pizzas say about the run's order.
+    """
+    publish_view(with_orders(runs(spark, source), pizza_orders_clean(spark, source)), "run_details")
+    publish_view(spark.table("run_details").where(DELIVERED), "delivered_run_details")

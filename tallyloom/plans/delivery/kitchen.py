@@ -81,18 +81,19 @@ def pizza_menu_append(
 ) -> DataFrame:
     """Store the menu, add a pizza with every topping to it, and list the stored recipes by topping name.
 
-    The new pizza gets the next free id of the lookups, so a rerun stores the same row again.
+    The new pizza gets the next id that neither the lookups nor the stored menu use. Pizzas that earlier
+    calls added stay, and adding one of them again only renews its recipe.
     """
     output_dir = output_dir or scratch_dir(spark, "menu")
     stored = StoredTable(spark, f"{output_dir}/delivery/menu", MENU_SCHEMA, key=["pizza_id"])
-    stored.replace(menu(spark, source))
-    stored.upsert(
-        read_table(spark, source, "lookups").agg(
-            F.expr("coalesce(max(id), 0) + 1 AS pizza_id"),
-            F.lit(new_pizza).alias("pizza_name"),
-            F.expr("array_join(sort_array(collect_list(item_no) FILTER (WHERE kind = 'topping')), ',') AS item_list"),
-        )
-    )
+    every_topping = "array_join(sort_array(collect_list(item_no) FILTER (WHERE kind = 'topping')), ',')"
+    last_id, recipe = read_table(spark, source, "lookups").selectExpr("coalesce(max(id), 0)", every_topping).first()
+
+    added = stored.read().where(F.col("pizza_id") > last_id)
+    stored.replace(menu(spark, source).drop("recipe").unionByName(added))
+    own_id = F.min(F.when(F.col("pizza_name") == new_pizza, F.col("pizza_id")))
+    pizza_id = F.coalesce(own_id, F.max("pizza_id") + 1, F.lit(last_id + 1))
+    stored.upsert(added.agg(pizza_id, F.lit(new_pizza), F.lit(recipe)).toDF(*added.columns))
     numbers = F.explode(F.array_distinct(parse_id_list("item_list"))).alias("topping_no")
     recipes = stored.read().select("pizza_id", "pizza_name", numbers)
     return recipes.join(toppings(spark, source), "topping_no").select(*recipes.columns, "topping_name")

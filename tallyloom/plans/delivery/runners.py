@@ -7,7 +7,7 @@ from tallyloom.functions.dates import week_start
 from tallyloom.functions.numbers import mean, percent, ratio, row_ratio
 from tallyloom.plans.delivery import clean
 from tallyloom.plans.delivery.clean import DELIVERED
-from tallyloom.sources.tables import Source, publish_view
+from tallyloom.sources.tables import Source
 
 DURATION_RANGE = "max(duration_minutes) - min(duration_minutes) AS duration_range_minutes"
 
@@ -15,13 +15,16 @@ DURATION_RANGE = "max(duration_minutes) - min(duration_minutes) AS duration_rang
 def delivery_report_job(spark: SparkSession, source: Source) -> DataFrame:
     """Each delivery with its wait, speed, size and valid rating.
 
-    The clean layer behind the report is published as the views `ordered_pizzas`, `delivery_runs_clean`
-    and `delivered_runs`.
+    The job publishes the clean layer as the views `pizza_orders_clean`, `run_details` and
+    `delivered_run_details`, and reports from the last of them alone.
     """
-    publish_view(clean.pizzas(spark, source), "ordered_pizzas")
-    runs = clean.runs_with_orders(spark, source)
-    clean.publish_runs(runs)
-    return runs.where(clean.DELIVERED_KNOWN_ORDER).select(
+    clean.publish_clean_layer(spark, source)
+    return delivery_report(spark.table("delivered_run_details"))
+
+
+def delivery_report(delivered_runs: DataFrame) -> DataFrame:
+    """The report on those delivered runs of the clean layer whose order is known."""
+    return delivered_runs.where("pizza_count IS NOT NULL").select(
         "customer_id",
         "order_id",
         "runner_id",
@@ -97,10 +100,13 @@ def customer_delivery_distance(spark: SparkSession, source: Source) -> DataFrame
 
 
 def runner_starts_by_week(spark: SparkSession, source: Source, *, first_weekday: str = "Friday") -> DataFrame:
-    """New runners per week. There is no register of runners, so each starts with their first pickup."""
+    """New runners per week. There is no register of runners, so each starts with their first pickup.
+
+    Only pickups with an order time count, as nothing else could show that their year was mistyped.
+    """
     starts = (
         clean.runs_with_orders(spark, source)
-        .dropna(subset=["runner_id", "pickup_time"])
+        .dropna(subset=["runner_id", "pickup_time", "order_time"])
         .groupBy("runner_id")
         .agg(F.min("pickup_time").alias("first_pickup"))
     )
@@ -109,7 +115,7 @@ def runner_starts_by_week(spark: SparkSession, source: Source, *, first_weekday:
 
 
 def _speed_kmh() -> Column:
-    return row_ratio("exact_km * 60", "duration_minutes", 1)
+    return ratio("exact_km * 60", "duration_minutes", 1)
 
 
 def _mean_wait_minutes() -> Column:

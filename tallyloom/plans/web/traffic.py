@@ -46,15 +46,19 @@ def web_event_detail_view(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def web_user_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """One row: registered users, those whose cookie is in the log, and the cookies in use per such user."""
-    cookies = users(spark, source).groupBy("cookie_id").count()
-    seen = events(spark, source).selectExpr("cookie_id", "true AS seen").distinct()
-    totals = cookies.join(seen, "cookie_id", "left").selectExpr(
-        "coalesce(sum(count), 0) AS total_users",
-        "coalesce(sum(count) FILTER (WHERE seen), 0) AS active_users",
-        "count_if(seen) AS active_cookies",
+    """One row: registered users, those whose cookie is in the log, and the cookies in use per such user.
+
+    A cookie that two users share is one active cookie, but counts for each of them.
+    """
+    seen = events(spark, source).select("cookie_id").distinct().withColumn("seen", F.lit(True))
+    per_user = join_dimension(users(spark, source), seen, "cookie_id", "left").groupBy("user_id")
+    in_use = per_user.agg(F.expr("collect_set(cookie_id) FILTER (WHERE seen) AS cookies"))
+    return in_use.selectExpr("posexplode_outer(cookies) AS (place, cookie_id)").agg(
+        F.expr("count_if(place IS NULL OR place = 0) AS total_users"),
+        F.expr("count_if(place = 0) AS active_users"),
+        F.expr("count(DISTINCT cookie_id) AS active_cookies"),
+        ratio("count(cookie_id)", "count_if(place = 0)").alias("cookies_per_active_user"),
     )
-    return totals.withColumn("cookies_per_active_user", ratio("active_cookies", "active_users"))
 
 
 def web_events_by_type(spark: SparkSession, source: Source) -> DataFrame:
