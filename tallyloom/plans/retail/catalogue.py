@@ -46,9 +46,13 @@ def product_details(tree: DataFrame) -> DataFrame:
     )
 
 
-def product_dimension(spark: SparkSession, source: Source) -> DataFrame:
-    """The product details, keyed as basket lines name them."""
-    return product_details(product_tree(spark, source)).withColumnRenamed("style_id", "prod_id")
+def product_dimension(spark: SparkSession, source: Source, layers_dir: str | None) -> DataFrame:
+    """The product details, keyed as basket lines name them: as stored in `layers_dir`, or else from the tree."""
+    if layers_dir:
+        details = product_details_table(spark, layers_dir).read()
+    else:
+        details = product_details(product_tree(spark, source))
+    return details.withColumnRenamed("style_id", "prod_id")
 
 
 def product_details_table(spark: SparkSession, output_dir: str) -> StoredTable:

@@ -9,7 +9,10 @@ DISCOUNT_CENTS = "gross_revenue * 100 - net_cents"
 
 
 def basket_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The lines with their amounts. Prices are whole and discounts percent, so the net is a whole number of cents."""
+    """The lines with their amounts. Prices are whole and discounts percent, so the net is a whole number of cents.
+
+    Cents are added up as 64-bit integers. An amount beyond 9 * 10 ** 16 stops a report instead of wrapping around.
+    """
     return read_table(spark, source, "basket_lines").selectExpr(
         "*",
         "qty AS total_qty",

@@ -1,4 +1,7 @@
-"""Clothing sales by product, along the tree, and for a period."""
+"""Clothing sales by product, along the tree, and for a period.
+
+With a `layers_dir`, the reports read the product details stored there instead of climbing the tree.
+"""
 
 import logging
 from datetime import date, timedelta
@@ -13,14 +16,16 @@ from tallyloom.operators.ranking import leaders, top_n
 from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.retail.catalogue import product_dimension, product_tree, products
 from tallyloom.plans.retail.lines import DISCOUNT_CENTS, amount_sums, basket_lines, customer_type
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import Source, publish_view
 
 log = logging.getLogger(__name__)
 
 
-def retail_sales_detail_view(spark: SparkSession, source: Source) -> DataFrame:
+def retail_sales_detail_view(spark: SparkSession, source: Source, *, layers_dir: str | None = None) -> DataFrame:
     """Publish the view `retail_sales_detail`: each line of a product with its place in the tree and its amounts."""
-    detail = join_dimension(basket_lines(spark, source), product_dimension(spark, source).drop("price"), "prod_id")
+    placed = product_dimension(spark, source, layers_dir).drop("price")
+    detail = join_dimension(basket_lines(spark, source), placed, "prod_id")
     view = detail.select(
         "txn_id",
         "start_txn_time",
@@ -40,7 +45,12 @@ def retail_sales_detail_view(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def retail_monthly_report_job(
-    spark: SparkSession, source: Source, *, start: date = date(2021, 1, 1), end: date = date(2021, 1, 31)
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: date = date(2021, 1, 1),
+    end: date = date(2021, 1, 31),
+    layers_dir: str | None = None,
 ) -> DataFrame:
     """The report on the whole days from `start` through `end`: totals, each product, and members against others."""
     if end < start:
@@ -60,7 +70,7 @@ def retail_monthly_report_job(
     by_product = (
         lines.groupBy("prod_id")
         .agg(*amount_sums(), F.expr("count(DISTINCT txn_id) AS transactions"))
-        .join(product_dimension(spark, source), "prod_id")
+        .join(product_dimension(spark, source, layers_dir), "prod_id")
         .selectExpr("*", "'Product' AS report_section", "string(prod_id) AS label")
     )
     return overall.unionByName(by_product, allowMissingColumns=True).select(
@@ -76,9 +86,9 @@ def retail_monthly_report_job(
     )
 
 
-def top_sellers(spark: SparkSession, source: Source, *, count: int = 3) -> DataFrame:
+def top_sellers(spark: SparkSession, source: Source, *, count: int = 3, layers_dir: str | None = None) -> DataFrame:
     """The products with the highest gross revenue, and each Segment's and Category's best sellers by quantity."""
-    sold = _product_totals(spark, source).join(product_dimension(spark, source), "prod_id")
+    sold = _product_totals(spark, source).join(product_dimension(spark, source, layers_dir), "prod_id")
     overall = top_n(sold, [F.desc("gross_revenue"), "prod_id"], count)
 
     scopes = {"segment": ["segment_id", "segment_name"], "category": ["category_id", "category_name"]}
@@ -94,7 +104,7 @@ def product_tree_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
     Top entries are measured against all lines, including those that match no product.
     """
-    totals = _product_totals(spark, source)
+    totals = materialize(_product_totals(spark, source))
     paths = products(product_tree(spark, source)).selectExpr("id AS prod_id", "path")
     entries = (
         totals.join(paths, "prod_id")

@@ -26,22 +26,26 @@ FEATURES = (
     "days_on_plan DIV 7",
     f"previous_plan <=> {CHURN}",
 )
-TRAINING_DAYS = 12
-DAYS_BETWEEN_TRAINING_DAYS = 30
 
 
-def paying_on(changes: DataFrame, days: list[date], horizon_days: int) -> DataFrame:
-    """One row per `day` and subscriber paying on it, with whether they `churned` within the horizon after it."""
+def paying_on(changes: DataFrame, last_day: date, horizon_days: int, every_days: int | None = None) -> DataFrame:
+    """One row per `day` and subscriber paying on it, with whether they `churned` within the horizon after it.
+
+    The days are `last_day` and, with `every_days`, all that lie a multiple of so many days before it.
+    """
+    step, last = every_days or 1, f"DATE '{last_day}'"
+    nearest = f"greatest(floor(datediff({last}, next_start) / {step}) + 1, 0)"
+    farthest = f"datediff({last}, start_date) div {step}" if every_days else "0"
     newest_first = Window.partitionBy("customer_id").orderBy(F.desc("start_date"), F.desc("plan_id"))
     next_churn = F.min(F.expr(f"IF(plan_id = {CHURN}, start_date, NULL)")).over(newest_first)
     return (
         with_history(changes)
         .withColumn("next_churn", next_churn)
         .where(F.col("plan_id").isin(BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL))
-        .withColumn("day", F.explode(F.lit([day.isoformat() for day in days]).cast("array<date>")))
-        .where("start_date <= day AND (next_start IS NULL OR next_start > day)")
+        .where(f"start_date <= {last} AND {nearest} <= {farthest}")
+        .selectExpr("*", f"explode(sequence({nearest}, {farthest})) AS steps_back")
         .selectExpr(
-            "day",
+            f"date_sub({last}, int(steps_back * {step})) AS day",
             "customer_id",
             "plan_id",
             "previous_plan",
@@ -52,20 +56,25 @@ def paying_on(changes: DataFrame, days: list[date], horizon_days: int) -> DataFr
 
 
 def subscriber_churn_risk(
-    spark: SparkSession, source: Source, *, cutoff: date = date(2020, 12, 31), horizon_days: int = 90
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: date = date(2020, 12, 31),
+    horizon_days: int = 90,
+    snapshot_days: int = 30,
 ) -> DataFrame:
     """For everyone paying on `cutoff`, the probability of churning within the horizon, and whether they did.
 
-    The model learns from the subscribers who were paying on a series of earlier days, the last of
-    them a full horizon before the cutoff, so nothing after the cutoff reaches it. How well it did on
-    what happened next is logged.
+    The model learns from the whole history: from the subscribers who were paying on days `snapshot_days`
+    apart, the last of them a full horizon before the cutoff, so nothing after the cutoff reaches it. How
+    well it did on what happened next is logged.
     """
     changes = plan_changes(spark, source)
-    training_days = [cutoff - timedelta(horizon_days + DAYS_BETWEEN_TRAINING_DAYS * n) for n in range(TRAINING_DAYS)]
-    history = paying_on(changes.where(F.col("start_date") <= cutoff), training_days, horizon_days)
+    past = changes.where(F.col("start_date") <= cutoff)
+    history = paying_on(past, cutoff - timedelta(horizon_days), horizon_days, snapshot_days)
     probability = fit_probability(history, FEATURES, "churned").alias("churn_probability")
 
-    at_risk = paying_on(changes, [cutoff], horizon_days)
+    at_risk = paying_on(changes, cutoff, horizon_days)
     scored = materialize(at_risk.select("customer_id", "plan_id", "days_on_plan", "churned", probability))
     log.info("Churn model after %s: %s", cutoff, prediction_quality(scored, "churn_probability", "churned").first())
     return scored

@@ -16,8 +16,8 @@ from tallyloom.plans.subscriptions.changes import (
     plan_name,
     with_history,
 )
+from tallyloom.sources.monthly import MonthlyTable
 from tallyloom.sources.scratch import scratch_dir
-from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Source
 
 # The price of each paid plan.
@@ -64,8 +64,8 @@ def payment_schedule(
     )
 
 
-def payments_table(spark: SparkSession, output_dir: str, cutoff: date = CUTOFF) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/subscriptions/payments_{cutoff.year}", PAYMENTS_SCHEMA)
+def payments_table(spark: SparkSession, output_dir: str, cutoff: date = CUTOFF) -> MonthlyTable:
+    return MonthlyTable(spark, f"{output_dir}/subscriptions/payments_{cutoff.year}", PAYMENTS_SCHEMA, "payment_date")
 
 
 def subscription_payments_job(

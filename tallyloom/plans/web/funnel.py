@@ -1,4 +1,7 @@
-"""The way from viewing a product to buying it. A purchase buys everything that its visit put in the cart."""
+"""The way from viewing a product to buying it. A purchase buys everything that its visit put in the cart.
+
+With a `layers_dir`, the reports read the product funnel stored there instead of the web log.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,11 +54,11 @@ def web_funnel_job(spark: SparkSession, source: Source, *, output_dir: str | Non
     return products
 
 
-def category_funnel_rates(spark: SparkSession, source: Source) -> DataFrame:
+def category_funnel_rates(spark: SparkSession, source: Source, *, layers_dir: str | None = None) -> DataFrame:
     """The funnel per category and for the whole shop, with conversion rates averaged over the products."""
     keys = ["scope", "product_category"]
     scopes = {"category": ["coalesce(product_category, 'unknown')"], "total": ["'all'"]}
-    products = stack_breakdowns(product_funnel(spark, source), keys, scopes, keep=STAGES)
+    products = stack_breakdowns(_funnel_layer(spark, source, layers_dir), keys, scopes, keep=STAGES)
     return (
         ensure_group(products, scope="total", product_category="all")
         .groupBy(keys)
@@ -67,7 +70,7 @@ def category_funnel_rates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def funnel_leaders(spark: SparkSession, source: Source) -> DataFrame:
+def funnel_leaders(spark: SparkSession, source: Source, *, layers_dir: str | None = None) -> DataFrame:
     """The product that leads in each funnel count and rate. Rates compete as shown; ties go to the smaller page id."""
     metrics = {
         "Most Views": ["views"],
@@ -76,7 +79,7 @@ def funnel_leaders(spark: SparkSession, source: Source) -> DataFrame:
         "Abandonment Rate": [percent("abandoned", "cart_adds")],
         "View To Purchase": [percent("purchases", "views")],
     }
-    products = product_funnel(spark, source)
+    products = _funnel_layer(spark, source, layers_dir)
     values = stack_breakdowns(products, ["metric", "value"], metrics, keep=["page_id", "product_name"])
     best = leaders(values.where("value IS NOT NULL"), ["metric"], [F.desc("value"), "page_id"])
     return best.selectExpr("metric", "page_id", "product_name", "CAST(value AS decimal(18,2)) AS metric_value")
@@ -90,6 +93,10 @@ def top_purchased_products(spark: SparkSession, source: Source, *, count: int =
     return top_n(named, [F.desc("purchase_count"), "page_id"], count, rank="purchase_rank")
 
 
+def _funnel_layer(spark: SparkSession, source: Source, layers_dir: str | None) -> DataFrame:
+    return product_funnel_table(spark, layers_dir).read() if layers_dir else product_funnel(spark, source)
+
+
 def _product_visits(spark: SparkSession, source: Source) -> DataFrame:
     """One row per visit and product page: `viewed`, `times_added`, and whether the visit `purchased`.
 

@@ -21,14 +21,18 @@ from tallyloom.plans.web.events import (
     product_pages,
     users,
 )
+from tallyloom.sources.monthly import MonthlyTable
 from tallyloom.sources.scratch import scratch_dir
-from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Source
 
 PURCHASED = "purchase_events > 0"
 HAS_CART = "cart_adds > 0"
 ABANDONED = f"{HAS_CART} AND NOT {PURCHASED}"
 
+SUMMARY_SCHEMA = """
+    user_id bigint, visit_id string, visit_start_time timestamp_ntz, page_views bigint, cart_adds bigint,
+    purchase int, campaign_name string, impression bigint, click bigint, cart_products string"""
+
 
 def visit_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One row per visit and campaign running when it began, with its counts and its cart in the order filled."""
@@ -37,9 +41,9 @@ def visit_summary(spark: SparkSession, source: Source) -> DataFrame:
     added = join_dimension(log.where(f"event_type = {CART_ADD}"), products, "page_id")
     carts = ordered_text(added, "visit_id", "sequence_number", "page_id", "product_name", ", ")
 
-    with_carts = join_dimension(_cookie_visits(log), carts, "visit_id", "left")
+    with_carts = join_dimension(_cookie_visits(log), carts, "visit_id", "left", sample_from=log)
     visits = join_dimension(with_carts, users(spark, source), "cookie_id", sample_from=log)
-    return join_periods(visits, campaigns(spark, source), "visit_start_time").selectExpr(
+    return _with_campaigns(visits, spark, source).selectExpr(
         "user_id",
         "visit_id",
         "visit_start_time",
@@ -53,8 +57,8 @@ def visit_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def visit_summary_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/web/visit_summary")
+def visit_summary_table(spark: SparkSession, output_dir: str) -> MonthlyTable:
+    return MonthlyTable(spark, f"{output_dir}/web/visit_summary", SUMMARY_SCHEMA, "visit_start_time")
 
 
 def web_visit_summary_job(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:
@@ -66,7 +70,7 @@ def web_visit_summary_job(spark: SparkSession, source: Source, *, output_dir: st
 def campaign_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Traffic, click-through, purchases and abandoned carts of the visits begun in each campaign, and in none."""
     totals = (
-        join_periods(_weighted_visits(spark, source), campaigns(spark, source), "visit_start_time")
+        _with_campaigns(_weighted_visits(spark, source), spark, source)
         .withColumn("campaign_name", F.expr("IF(campaign_id IS NULL, 'No Campaign', campaign_name)"))
         .fillna({"campaign_id": NO_CAMPAIGN_ID})
         .groupBy("campaign_id", "campaign_name")
@@ -141,6 +145,11 @@ def _cookie_visits(log: DataFrame) -> DataFrame:
     return log.groupBy("visit_id", "cookie_id").agg(F.expr("min(event_time) AS visit_start_time"), *event_counts())
 
 
+def _with_campaigns(visits: DataFrame, spark: SparkSession, source: Source) -> DataFrame:
+    moments = events(spark, source).selectExpr("event_time AS visit_start_time")
+    return join_periods(visits, campaigns(spark, source), "visit_start_time", sample_from=moments)
+
+
 def _weighted_visits(spark: SparkSession, source: Source) -> DataFrame:
     """The visits of registered cookies, each with the number of `users` that it stands for."""
     log = events(spark, source)

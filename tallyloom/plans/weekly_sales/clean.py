@@ -1,13 +1,16 @@
 """The typed, labelled layer over the weekly sales export. All sales reports read it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import parse_short_date, plain_week_number
 from tallyloom.functions.numbers import money, row_ratio
 from tallyloom.functions.text import decode
+from tallyloom.sources.monthly import MonthlyTable
 from tallyloom.sources.scratch import scratch_dir
-from tallyloom.sources.stored import StoredTable, quarantine
+from tallyloom.sources.stored import quarantine
 from tallyloom.sources.tables import Source, read_table
 
 UNKNOWN = "unknown"
@@ -15,49 +18,54 @@ UNKNOWN = "unknown"
 DEMOGRAPHICS = {"C": "Couples", "F": "Families"}
 AGE_BANDS = {"1": "Young Adults", "2": "Middle Aged", "3": "Retirees", "4": "Retirees"}
 
+CLEAN_SCHEMA = """
+    week_date date, week_number int, month_number int, calendar_year int, region string, platform string,
+    segment string, age_band string, demographic string, customer_type string, transactions int,
+    sales decimal(24,2), avg_transaction decimal(18,2)"""
+
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """The rows with a readable date, with calendar columns and segment labels. Text is taken as written."""
-    return _with_segment_labels(_with_calendar(raw)).select(
+    # Spark would copy a plain filter, and the parsing in it, down to the scan. It stops at a generator.
+    parsed = raw.withColumn("week_date", F.explode(F.array(parse_short_date("week_date"))))
+    return parsed.where("week_date IS NOT NULL").select(
         "week_date",
-        "week_number",
-        "month_number",
-        "calendar_year",
+        plain_week_number("week_date").alias("week_number"),
+        F.month("week_date").alias("month_number"),
+        F.year("week_date").alias("calendar_year"),
         "region",
         "platform",
-        "segment",
-        "age_band",
-        "demographic",
+        F.coalesce("segment", F.lit(UNKNOWN)).alias("segment"),
+        decode("right(segment, 1)", AGE_BANDS, UNKNOWN).alias("age_band"),
+        decode("left(segment, 1)", DEMOGRAPHICS, UNKNOWN).alias("demographic"),
         "customer_type",
         "transactions",
         money("sales").alias("sales"),
-        _avg_transaction().alias("avg_transaction"),
+        row_ratio("sales", "transactions").alias("avg_transaction"),
     )
 
 
-def clean_totals(spark: SparkSession, source: Source, *by: str) -> DataFrame:
-    """The clean rows added up by week and the raw columns `by`; 'segment' brings its labels along.
+def clean_layer(
+    spark: SparkSession, source: Source, layers_dir: str | None, days: tuple[date, date] | None = None
+) -> DataFrame:
+    """The clean rows, if need be only from the first through the last of `days`.
 
-    Adding up first means that a date is parsed once per group instead of once per outlet. A week that
-    is written in two ways stays in two rows. `row_averages` sums, and `averaged_rows` counts, the
-    single rows' average transactions.
+    With a `layers_dir` they are read as a job stored them there, and otherwise derived from the export.
     """
-    totals = (
-        read_table(spark, source, "weekly_sales")
-        .groupBy("week_date", *by)
-        .agg(
-            F.sum("transactions").alias("transactions"),
-            F.sum("sales").alias("sales"),
-            F.sum(_avg_transaction()).alias("row_averages"),
-            F.expr("count_if(transactions != 0) AS averaged_rows"),
-        )
-    )
-    dated = _with_calendar(totals)
-    return _with_segment_labels(dated) if "segment" in by else dated
+    if layers_dir:
+        return clean_sales_table(spark, layers_dir).read(days)
+    rows = clean_sales(read_table(spark, source, "weekly_sales"))
+    return rows.where(F.col("week_date").between(*days)) if days else rows
 
 
-def clean_sales_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/weekly_sales/clean_weekly_sales")
+def weekly_totals(clean: DataFrame, *by: str) -> DataFrame:
+    """The outlets added up by week and some more columns, so that reports can afford to repeat the rows."""
+    weeks = clean.groupBy("week_date", *by)
+    return weeks.agg(F.sum("transactions").alias("transactions"), money("sum(sales)").alias("sales"))
+
+
+def clean_sales_table(spark: SparkSession, output_dir: str) -> MonthlyTable:
+    return MonthlyTable(spark, f"{output_dir}/weekly_sales/clean_weekly_sales", CLEAN_SCHEMA, "week_date")
 
 
 def quarantine_undated(raw: DataFrame, output_dir: str) -> None:
@@ -72,28 +80,3 @@ def weekly_sales_clean_job(spark: SparkSession, source: Source, *, output_dir: s
     raw = read_table(spark, source, "weekly_sales")
     quarantine_undated(raw, output_dir)
     return clean_sales_table(spark, output_dir).replace(clean_sales(raw))
-
-
-def _with_calendar(rows: DataFrame) -> DataFrame:
-    # Spark would copy a plain filter, and the parsing in it, down to the scan. It stops at a generator.
-    parsed = rows.withColumn("week_date", F.explode(F.array(parse_short_date("week_date"))))
-    return parsed.where("week_date IS NOT NULL").withColumns(
-        {
-            "week_number": plain_week_number("week_date"),
-            "month_number": F.month("week_date"),
-            "calendar_year": F.year("week_date"),
-        }
-    )
-
-
-def _with_segment_labels(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {
-            "age_band": decode("right(segment, 1)", AGE_BANDS, UNKNOWN),
-            "demographic": decode("left(segment, 1)", DEMOGRAPHICS, UNKNOWN),
-        }
-    ).fillna({"segment": UNKNOWN})
-
-
-def _avg_transaction() -> Column:
-    return row_ratio("sales", "transactions")

@@ -1,6 +1,9 @@
-"""What a change in the business, by default the new packaging, did to sales."""
+"""What a change in the business, by default the new packaging, did to sales.
 
-from datetime import date
+With a `layers_dir`, each report reads the clean table stored there instead of the export.
+"""
+
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,19 +13,28 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import money, percent
 from tallyloom.operators.breakdowns import ensure_group, stack_breakdowns
 from tallyloom.operators.impact import around_event, before_and_after
-from tallyloom.plans.weekly_sales.clean import clean_totals
+from tallyloom.plans.weekly_sales.clean import clean_layer, weekly_totals
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import Source
 
 PACKAGING_CHANGE = date(2020, 6, 15)
 DIMENSIONS = ("region", "platform", "age_band", "demographic", "customer_type")
 DAYS_IN_YEAR = 365.25
+# How large a year's trend or a seasonal wave is expected to be before any evidence, as a share of sales.
+EXPECTED_SWING = 0.1
 
 
 def weekly_sales_impact_job(
-    spark: SparkSession, source: Source, *, event_date: date = PACKAGING_CHANGE, window_days: int = 84
+    spark: SparkSession,
+    source: Source,
+    *,
+    event_date: date = PACKAGING_CHANGE,
+    window_days: int = 84,
+    layers_dir: str | None = None,
 ) -> DataFrame:
     """Sales before and after the event, in total and for every value of five dimensions, from one scan."""
-    weeks = clean_totals(spark, source, "region", "platform", "segment", "customer_type")
+    days = (event_date - timedelta(window_days), event_date + timedelta(window_days))
+    weeks = weekly_totals(clean_layer(spark, source, layers_dir, days), *DIMENSIONS)
     cells = around_event(weeks, "week_date", F.lit(event_date), F.lit(window_days))
     keys = ["dimension", "dimension_value"]
     breakdowns = {dimension: [dimension] for dimension in DIMENSIONS} | {"total": ["'all'"]}
@@ -31,7 +43,12 @@ def weekly_sales_impact_job(
 
 
 def event_impact_by_year(
-    spark: SparkSession, source: Source, *, event_date: date = PACKAGING_CHANGE, windows: tuple[int, ...] = (28, 84)
+    spark: SparkSession,
+    source: Source,
+    *,
+    event_date: date = PACKAGING_CHANGE,
+    windows: tuple[int, ...] = (28, 84),
+    layers_dir: str | None = None,
 ) -> DataFrame:
     """The same comparison around the event's day in every year, to tell its effect from the season.
 
@@ -39,7 +56,7 @@ def event_impact_by_year(
     that year's weeks.
     """
     weeks = (
-        clean_totals(spark, source)
+        weekly_totals(clean_layer(spark, source, layers_dir))
         .withColumn("calendar_year", F.expr("explode(sequence(year(week_date) - 1, year(week_date) + 1))"))
         .withColumn("window_days", F.explode(F.lit(list(windows))))
     )
@@ -49,14 +66,20 @@ def event_impact_by_year(
 
 
 def sales_counterfactual_forecast(
-    spark: SparkSession, source: Source, *, event_date: date = PACKAGING_CHANGE, harmonics: int = 2
+    spark: SparkSession,
+    source: Source,
+    *,
+    event_date: date = PACKAGING_CHANGE,
+    harmonics: int = 2,
+    layers_dir: str | None = None,
 ) -> DataFrame:
     """Each region's weekly sales since the event, against what its earlier trend and season predict.
 
-    Per region, a line plus `harmonics` yearly waves is fitted to the weeks before the event. A region
-    with less than a year of such weeks cannot tell trend from season and is forecast by its mean; one
-    with none gets no forecast. `typical_error` is the fit's residual standard deviation: a gap much
-    larger than that is unlikely to be noise.
+    Per region, a line plus `harmonics` yearly waves is fitted to the weeks before the event. Trend and waves
+    are shrunk as far as the noise demands, so a short history gives little more than its mean. A region
+    without earlier weeks gets no forecast. Every region has a row for each Monday through the last week in
+    the data, with null sales and gap where it reported nothing. `typical_error` is the fit's residual
+    standard deviation: a gap much larger than that is unlikely to be noise.
     """
 
     def forecast(weeks: pd.DataFrame) -> pd.DataFrame:
@@ -65,21 +88,28 @@ def sales_counterfactual_forecast(
         if not past.any():
             return weeks.assign(forecast=np.nan, error=np.nan)
         angles = 2 * np.pi * np.outer(years, np.arange(1, harmonics + 1))
-        terms = np.column_stack([np.ones_like(years), years, np.sin(angles), np.cos(angles)])
-        if np.ptp(years[past]) < 1 or past.sum() < 3 * terms.shape[1]:
-            terms = terms[:, :1]
-        fitted = terms @ np.linalg.lstsq(terms[past], sales[past])[0]
-        spare_weeks = past.sum() - terms.shape[1]
-        error = np.sqrt(np.sum((sales - fitted)[past] ** 2) / spare_weeks) if spare_weeks else np.nan
-        return weeks.assign(forecast=fitted, error=error)[~past]
+        terms = np.column_stack([years, np.sin(angles), np.cos(angles)])
+        terms -= terms[past].mean(axis=0)
+        known, level = terms[past], sales[past].mean()
+        prior = EXPECTED_SWING**2 * np.mean(sales[past] ** 2) or 1
+
+        # Ridge regression, whose penalty is the noise over the prior. The noise is estimated from the fit in turn.
+        noise = sales[past].var()
+        for _ in range(30):
+            penalty = max(noise / prior, 1e-9) * np.eye(terms.shape[1])
+            solver = np.linalg.solve(known.T @ known + penalty, known.T)
+            fitted = level + terms @ solver @ (sales[past] - level)
+            noise = np.sum((sales - fitted)[past] ** 2) / max(past.sum() - 1 - np.trace(solver @ known), 1e-9)
+        return weeks.assign(forecast=fitted, error=np.sqrt(noise) if past.sum() > 1 else np.nan)[~past]
 
     # Spark adds the outlets up first, so a region's group holds one row per week.
-    series = (
-        clean_totals(spark, source, "region")
-        .groupBy("region", "week_date")
-        .agg(money("sum(sales)").alias("actual_sales"))
-        .withColumn("years", F.datediff("week_date", F.lit(event_date)) / DAYS_IN_YEAR)
-    )
+    totals = weekly_totals(clean_layer(spark, source, layers_dir), "region")
+    reported = materialize(totals.selectExpr("region", "week_date", "sales AS actual_sales"))
+    first_monday = F.lit(event_date + timedelta(-event_date.weekday() % 7))
+    mondays = F.when(first_monday <= F.col("last_week"), F.sequence(first_monday, "last_week", F.expr("INTERVAL 7 DAYS")))
+    regions = reported.select("region").distinct().withColumn("last_week", reported.agg(F.max("week_date")).scalar())
+    series = reported.join(regions.select("region", F.explode(mondays).alias("week_date")), ["region", "week_date"], "full")
+    series = series.withColumn("years", F.datediff("week_date", F.lit(event_date)) / DAYS_IN_YEAR)
     fitted = series.groupBy("region").applyInPandas(forecast, f"{series.schema.toDDL()}, forecast double, error double")
     gap = "actual_sales - forecast_sales"
     return fitted.withColumn("forecast_sales", money("forecast")).select(

@@ -1,27 +1,27 @@
-"""Totals and shares of weekly sales."""
+"""Totals and shares of weekly sales. With a `layers_dir`, each report reads the clean table stored there."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import weekday_name
-from tallyloom.functions.numbers import money, percent, ratio
+from tallyloom.functions.numbers import mean, money, percent, ratio
 from tallyloom.operators.breakdowns import share_within, stack_breakdowns
-from tallyloom.plans.weekly_sales.clean import UNKNOWN, clean_totals
+from tallyloom.plans.weekly_sales.clean import UNKNOWN, clean_layer, weekly_totals
 from tallyloom.sources.tables import Source
 
 WEEKS_IN_YEAR = 53
 
 
-def missing_week_numbers(spark: SparkSession, source: Source) -> DataFrame:
+def missing_week_numbers(spark: SparkSession, source: Source, *, layers_dir: str | None = None) -> DataFrame:
     """The weeks of the year for which no year has any sales."""
     all_weeks = spark.range(1, WEEKS_IN_YEAR + 1, numPartitions=1).selectExpr("int(id) AS week_number")
-    reported = clean_totals(spark, source).select("week_number")
+    reported = clean_layer(spark, source, layers_dir).select("week_number").distinct()
     return all_weeks.join(reported, "week_number", "left_anti")
 
 
-def weekly_sales_totals(spark: SparkSession, source: Source) -> DataFrame:
+def weekly_sales_totals(spark: SparkSession, source: Source, *, layers_dir: str | None = None) -> DataFrame:
     """Transactions and sales by year, weekday, platform, region and month, and known in-store customer group."""
-    cells = clean_totals(spark, source, "region", "platform", "segment")
+    cells = weekly_totals(clean_layer(spark, source, layers_dir), "region", "platform", "age_band", "demographic")
     known_retail = f"platform = 'Retail' AND '{UNKNOWN}' NOT IN (age_band, demographic)"
     breakdowns = {
         "year": ["string(year(week_date))", "'all'"],
@@ -40,34 +40,38 @@ def weekly_sales_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def platform_share_by_month(
-    spark: SparkSession, source: Source, *, platforms: tuple[str, ...] = ("Retail", "Online")
+    spark: SparkSession,
+    source: Source,
+    *,
+    platforms: tuple[str, ...] = ("Retail", "Online"),
+    layers_dir: str | None = None,
 ) -> DataFrame:
     """Each listed platform's percentage of the month's sales on all platforms, side by side."""
     shares = [
         percent(F.sum(F.when(F.col("platform") == platform, F.col("sales")).otherwise(0)), "sum(sales)", 1)
         for platform in platforms
     ]
-    months = clean_totals(spark, source, "platform").groupBy("calendar_year", "month_number")
+    months = clean_layer(spark, source, layers_dir).groupBy("calendar_year", "month_number")
     return months.agg(*(share.alias(f"{name.lower()}_pct") for name, share in zip(platforms, shares, strict=True)))
 
 
-def demographic_share_by_year(spark: SparkSession, source: Source) -> DataFrame:
+def demographic_share_by_year(spark: SparkSession, source: Source, *, layers_dir: str | None = None) -> DataFrame:
     """Each demographic's sales and its percentage of the year's."""
     return (
-        clean_totals(spark, source, "segment")
+        clean_layer(spark, source, layers_dir)
         .groupBy("calendar_year", "demographic")
         .agg(money("sum(sales)").alias("total_sales"))
         .withColumn("pct_of_sales", share_within("total_sales", ["calendar_year"], 1))
     )
 
 
-def average_transaction_size(spark: SparkSession, source: Source) -> DataFrame:
+def average_transaction_size(spark: SparkSession, source: Source, *, layers_dir: str | None = None) -> DataFrame:
     """Sales per transaction by year and platform, beside the mean of row averages that overweights small rows."""
     return (
-        clean_totals(spark, source, "platform")
+        clean_layer(spark, source, layers_dir)
         .groupBy("calendar_year", "platform")
         .agg(
-            ratio("sum(row_averages)", "sum(averaged_rows)").alias("naive_avg_of_avg_transaction"),
+            mean("avg_transaction").alias("naive_avg_of_avg_transaction"),
             ratio("sum(sales)", "sum(transactions)").alias("correct_weighted_avg"),
         )
     )

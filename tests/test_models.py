@@ -12,8 +12,10 @@ from tallyloom.operators.propensity import prediction_quality
 from tallyloom.plans.delivery import prep_time_model
 from tallyloom.plans.restaurant import customer_value_clusters
 from tallyloom.plans.subscriptions import subscriber_churn_risk
+from tallyloom.plans.subscriptions.churn import paying_on
 from tallyloom.plans.web import visit_purchase_propensity
 from tallyloom.plans.weekly_sales import sales_counterfactual_forecast
+from tallyloom.sources.schemas import SCHEMAS
 from tests.support import frame, run_sql, tuples, write_tables
 
 
@@ -63,6 +65,17 @@ def test_churn_risk_scores_those_paying_on_the_cutoff(spark, awkward_dir):
     assert all(0 < row[4] < 1 for row in rows)
 
 
+def test_churn_snapshots_reach_back_through_the_whole_history(spark):
+    changes = frame(spark, SCHEMAS["subscriptions"], [(1, 1, "2010-01-04"), (1, 4, "2010-01-25"), (2, 2, "2020-12-22")])
+    snapshots = paying_on(changes, date(2020, 12, 28), horizon_days=14, every_days=7)
+    assert tuples(snapshots.selectExpr("string(day)", "days_on_plan", "churned")) == [
+        ("2010-01-04", 0, 0),
+        ("2010-01-11", 7, 1),
+        ("2010-01-18", 14, 1),
+        ("2020-12-28", 6, 0),
+    ]
+
+
 def test_churn_risk_does_not_see_the_future(spark, sample_dir, tmp_path):
     past = run_sql(sample_dir, "FROM subscriptions WHERE start_date <= DATE '2020-12-31'")
     pq.write_table(past, tmp_path / "subscriptions.parquet")
@@ -132,11 +145,11 @@ def test_the_forecast_recovers_a_known_drop(spark, tmp_path):
     weeks += [week("New", 3, 5), week("Shut", -9, 5)]
     rows = pandas(sales_counterfactual_forecast(spark, write_tables(tmp_path, weekly_sales=weeks)))
 
-    assert set(rows.gap_pct["Long"]) == {-10} and len(rows.loc["Long"]) == 18
-    assert rows.cumulative_gap["Long"].min() == rows.gap["Long"].sum()
-    assert (rows.forecast_sales["Short"], rows.gap["Short"]) == (100, 50)
-    assert rows.forecast_sales["New"] is None
-    assert "Shut" not in rows.index
+    assert list(rows.loc["Long"].sort_values("week_date").gap_pct) == [-10 if n % 17 else None for n in range(20)]
+    assert rows.cumulative_gap["Long"].dropna().min() == rows.gap["Long"].dropna().sum()
+    assert all(abs(forecast - 100) < 5 for forecast in rows.forecast_sales["Short"])
+    assert list(rows.forecast_sales["New"]) == [None] * 20
+    assert list(zip(rows.forecast_sales["Shut"], rows.actual_sales["Shut"], strict=True)) == [(5, None)] * 20
 
 
 def test_the_forecast_finds_no_gap_where_nothing_happened(spark, large_dir):
