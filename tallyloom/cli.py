@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from tallyloom.catalog import QUERIES
+from tallyloom.plans.maintenance.layers import layer_reports
 from tallyloom.plans.maintenance.load import load_source_files
 from tallyloom.plans.maintenance.refresh import refresh_tables
 from tallyloom.session import submitted_session
 
-COMMANDS = QUERIES | {"load_source_files": load_source_files, "refresh_tables": refresh_tables}
+COMMANDS = QUERIES | {job.__name__: job for job in (load_source_files, refresh_tables, layer_reports)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -36,7 +36,7 @@ def parse_id_list(text: Expression) -> Column:
     return F.regexp_extract_all(entries, F.lit("(?<![^,])[0-9]{1,9}(?![^,])"), 0).cast("array<int>")
 
 
-def decode(code: Expression, names: Mapping, default: str | None = None) -> Column:
+def decode(code: Expression, names: Mapping, default: str | int | None = None) -> Column:
     """The name of a code according to a short fixed list, or `default`."""
     lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     return F.coalesce(F.try_element_at(lookup, as_column(code)), F.lit(default))

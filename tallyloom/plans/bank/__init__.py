@@ -11,6 +11,7 @@ from tallyloom.plans.bank.nodes import (
     node_reallocation_stats,
     transactions_by_node_as_of,
 )
+from tallyloom.plans.bank.storage import node_storage_job
 
 __all__ = [
     "balance_growth_share",
@@ -25,6 +26,7 @@ __all__ = [
     "node_history_merge",
     "node_period_audit",
     "node_reallocation_stats",
+    "node_storage_job",
     "running_balances",
     "trailing_30_day_allocation",
     "transactions_by_node_as_of",

@@ -1,7 +1,15 @@
 """Jobs across all businesses: loading the sources, auditing them, and refreshing the derived tables."""
 
 from tallyloom.plans.maintenance.audit import constraint_audit, source_rule_audit
+from tallyloom.plans.maintenance.layers import monthly_tables_job, stored_layer_reports_job
 from tallyloom.plans.maintenance.load import source_files_load
 from tallyloom.plans.maintenance.refresh import full_refresh_job
 
-__all__ = ["constraint_audit", "full_refresh_job", "source_files_load", "source_rule_audit"]
+__all__ = [
+    "constraint_audit",
+    "full_refresh_job",
+    "monthly_tables_job",
+    "source_files_load",
+    "source_rule_audit",
+    "stored_layer_reports_job",
+]

@@ -1,6 +1,7 @@
 """A subscription service: plan changes, payments and churn."""
 
 from tallyloom.plans.subscriptions.churn import subscriber_churn_risk
+from tallyloom.plans.subscriptions.growth import recurring_revenue_job, subscriber_survival
 from tallyloom.plans.subscriptions.movement import (
     days_to_annual_plan,
     plan_after_trial,
@@ -23,7 +24,9 @@ __all__ = [
     "plan_mix_on_date",
     "plan_starts_after_date",
     "plan_transitions",
+    "recurring_revenue_job",
     "subscriber_churn_risk",
+    "subscriber_survival",
     "subscription_churn_summary",
     "subscription_journeys",
     "subscription_payments_job",

@@ -1,6 +1,7 @@
 """A web shop: traffic, product funnel, visits and campaigns."""
 
 from tallyloom.plans.web.funnel import category_funnel_rates, funnel_leaders, top_purchased_products, web_funnel_job
+from tallyloom.plans.web.journeys import cart_retargeting_job, user_cookie_bridge_job, visit_funnel_dropoff
 from tallyloom.plans.web.propensity import visit_purchase_propensity
 from tallyloom.plans.web.traffic import (
     approx_unique_visitors,
@@ -23,12 +24,15 @@ __all__ = [
     "approx_unique_visitors",
     "campaign_cart_abandonment",
     "campaign_performance",
+    "cart_retargeting_job",
     "category_funnel_rates",
     "funnel_leaders",
     "page_activity",
     "top_engaged_users",
     "top_purchased_products",
+    "user_cookie_bridge_job",
     "visit_conversion_by_month",
+    "visit_funnel_dropoff",
     "visit_purchase_propensity",
     "web_event_detail_view",
     "web_events_by_type",

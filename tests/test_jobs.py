@@ -11,6 +11,7 @@ from tallyloom.plans import bank, delivery, restaurant, retail, subscriptions, w
 from tallyloom.plans.bank.nodes import merge_moves, node_history_table, node_periods
 from tallyloom.plans.delivery import clean
 from tallyloom.plans.delivery.ratings import merge_ratings, ratings_table
+from tallyloom.plans.delivery.runners import delivery_report
 from tallyloom.plans.subscriptions.payments import payment_schedule
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.stored import StoredTable
@@ -63,10 +64,25 @@ def test_views_replace_earlier_ones(spark, job, view, awkward_dir):
     assert tuples(job(spark, awkward_dir)) == tuples(spark.sql(f"SELECT * FROM {view}"))
 
 
-def test_the_delivery_report_publishes_the_clean_layer(spark, awkward_dir):
-    delivery.delivery_report_job(spark, awkward_dir)
-    expected = {"ordered_pizzas": 14, "delivery_runs_clean": 21, "delivered_runs": 17}
+def test_the_delivery_report_comes_from_the_published_clean_layer(spark, awkward_dir):
+    report = delivery.delivery_report_job(spark, awkward_dir)
+    expected = {"pizza_orders_clean": 14, "run_details": 21, "delivered_run_details": 17}
     assert {view: spark.table(view).count() for view in expected} == expected
+    assert tuples(report) == tuples(delivery_report(spark.sql("SELECT * FROM delivered_run_details")))
+    assert not any("pizza_orders.parquet" in file for file in report.inputFiles())
+
+
+def test_a_second_new_pizza_leaves_the_first_on_the_menu(spark, tmp_path):
+    data_dir = write_tables(tmp_path, lookups=[{"id": 7, "kind": "topping", "item_no": 1, "name": "Fig"}])
+    for name in ("Supreme", "Royal", "Supreme"):
+        recipes = delivery.pizza_menu_append(spark, data_dir, new_pizza=name, output_dir=str(tmp_path))
+    assert tuples(recipes) == [(8, "Supreme", 1, "Fig"), (9, "Royal", 1, "Fig")]
+
+
+def test_only_unrecovered_products_are_stored_for_retargeting(spark, sample_dir, tmp_path):
+    rows = web.cart_retargeting_job(spark, sample_dir, output_dir=str(tmp_path))
+    assert not rows.where("recovered_at IS NOT NULL").isEmpty()
+    assert tuples(stored(spark, tmp_path, "web/retargeting_list")) == tuples(rows.where("recovered_at IS NULL"))
 
 
 def test_each_allocation_policy_keeps_its_own_months(spark, tmp_path):

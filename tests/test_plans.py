@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tallyloom.plans import bank, delivery, restaurant, retail, subscriptions, web, weekly_sales, wholesale
+from tallyloom.operators import skew
+from tallyloom.plans import bank, delivery, maintenance, restaurant, retail, subscriptions, web, weekly_sales, wholesale
 from tallyloom.session import session_settings
 
 
@@ -66,3 +68,37 @@ def test_shuffles_are_kept_to_the_minimum(spark, tiny_dir, query, shuffles):
 def test_short_lists_cause_no_shuffle_where_automatic_broadcasts_are_off(spark, tiny_dir):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not re.search(r"\bExchange ", plan_of(spark, retail.retail_sales_detail_view, tiny_dir))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (maintenance.source_rule_audit, {"restaurant_lines": 2, "basket_lines": 1, "web_events": 1}),
+        (maintenance.constraint_audit, {"delivery_runs": 2, "web_events": 2}),
+        (retail.product_tree_rollup, {"basket_lines": 1}),
+        (bank.transactions_by_node_as_of, {"bank_transactions": 1}),
+    ],
+)
+def test_facts_are_scanned_once_and_once_more_per_unique_rule(spark, tiny_dir, monkeypatch, query, scans, broadcast_limit):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    monkeypatch.setattr(skew, "TINY_BYTES", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        plans.append(plan_of(spark, query, tiny_dir))
+    assert {table: len(scans_of("\n".join(plans), table)) for table in scans} == scans
+
+
+def test_hot_keys_of_the_visit_summary_are_sought_below_its_aggregates(spark, tiny_dir, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(skew, "split_factor", lambda rows, keys: sampled.append(rows))
+    monkeypatch.setattr(skew, "TINY_BYTES", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        web.visits.visit_summary(spark, tiny_dir)
+    assert len(sampled) == 4
+    assert not any("Aggregate" in rows._jdf.queryExecution().analyzed().toString() for rows in sampled)

@@ -5,8 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from tallyloom.plans import bank, delivery, restaurant, retail, subscriptions, web, weekly_sales
-from tests.support import tuples, write_tables
+from tallyloom.plans import bank, delivery, maintenance, restaurant, retail, subscriptions, web, weekly_sales
+from tests.support import tuples, write_all_tables, write_tables
 
 
 def test_the_welcome_week_ends_six_days_after_joining_and_bonuses_do_not_stack(spark, tmp_path):
@@ -120,3 +120,186 @@ def test_top_entries_are_measured_against_all_lines(spark, tmp_path):
     assert retail.product_details_job(spark, data_dir).first().product_name == "Rust Wool Coats - Outdoor"
     rollup = retail.product_tree_rollup(spark, data_dir).select("depth", "net_revenue", "pct_of_parent_revenue")
     assert tuples(rollup) == [(0, 75, 75), (1, 75, 100), (2, 75, 100)]
+
+
+def test_a_pickup_that_no_order_can_vouch_for_starts_no_runner(spark, tmp_path):
+    pickups = [(404, "2020-02-07 12:00:00"), (1, "2020-01-07 23:59:59"), (1, "2021-01-08 00:00:00")]
+    data_dir = write_tables(
+        tmp_path,
+        pizza_orders=[{"order_id": 1, "order_time": "2021-01-07 23:00:00"}],
+        delivery_runs=[{"order_id": order, "runner_id": 3, "pickup_time": time} for order, time in pickups],
+    )
+    assert tuples(delivery.runner_starts_by_week(spark, data_dir)) == [(date(2021, 1, 1), 1)]
+
+
+def test_a_speed_is_rounded_only_once(spark, tmp_path):
+    runs = [{"order_id": n, "distance": km, "duration": "60"} for n, km in enumerate(["0.0499999999", "0.05"])]
+    speeds = delivery.delivery_speeds(spark, write_tables(tmp_path, delivery_runs=runs))
+    assert tuples(speeds.selectExpr("order_id", "string(speed_kmh)")) == [(0, "0.0"), (1, "0.1")]
+
+
+def test_two_users_on_one_cookie_use_one_each(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        web_users=[(1, "shared", "2020-01-01"), (2, "shared", "2020-01-01"), (3, "idle", "2020-01-01")],
+        web_events=[("v", cookie, 1, 1, 1, "2020-01-01") for cookie in ("shared", "shared", "stranger")],
+    )
+    assert tuples(web.web_user_summary(spark, data_dir)) == [(3, 2, 1, Decimal("1.00"))]
+
+
+def test_the_joining_day_is_a_members_and_every_member_weighs_the_same(spark, tmp_path):
+    lines = [(1, 1, "2023-05-31", 1), (1, 2, "2023-06-01", 1), (1, 2, "2023-06-01", 1), (1, 3, "2023-06-02", 1)]
+    lines += [(2, 4, "2023-07-01", 10), (3, 5, "2023-07-01", 99)]
+    data_dir = write_tables(
+        tmp_path,
+        lookups=[{"id": 1, "kind": "dish", "price": "1.00"}],
+        restaurant_customers=[(n, "Ash", "2023-01-01", None, "2023-06-01" if n < 3 else None, None) for n in (1, 2, 3)],
+        restaurant_lines=[(n, order, who, 1, None, day, "", 1, count) for n, (who, order, day, count) in enumerate(lines)],
+    )
+    assert tuples(restaurant.loyalty_impact(spark, data_dir)) == [
+        ("post_membership", 2, Decimal("1.50"), Decimal("5.75")),
+        ("pre_membership", 1, 1, 1),
+    ]
+
+
+def test_cohorts_go_by_calendar_month_and_skip_months_without_orders(spark, tmp_path):
+    visits = [(1, "2023-12-31"), (1, "2024-01-01"), (1, "2024-01-02"), (2, "2023-12-01"), (2, "2024-03-31")]
+    visits += [(3, "2023-12-15"), (3, "2024-03-01"), (4, "2024-01-31")]
+    lines = [(n, n, who, 1, None, day, "", 404, 0) for n, (who, day) in enumerate(visits)]
+    assert tuples(restaurant.cohort_retention(spark, write_tables(tmp_path, restaurant_lines=lines))) == [
+        (date(2023, 12, 1), 0, 3, 3, 100),
+        (date(2023, 12, 1), 1, 1, 3, Decimal("33.3")),
+        (date(2023, 12, 1), 3, 2, 3, Decimal("66.7")),
+        (date(2024, 1, 1), 0, 1, 1, 100),
+    ]
+
+
+def test_a_visit_counts_for_every_campaign_running_at_its_first_instant(spark, tmp_path):
+    spans = [(1, "2020-01-01", "2020-01-10"), (2, "2020-01-10", "2020-01-12")]
+    actions = [("both", 2, "2020-01-10 00:00:00"), ("both", 3, "2020-01-13 00:00:00")]
+    actions += [("late", 2, "2020-01-12 00:00:01"), ("late", 4, "2020-01-12 00:00:02")]
+    data_dir = write_tables(
+        tmp_path,
+        lookups=[{"id": n, "kind": "campaign", "start_date": start, "end_date": end} for n, start, end in spans],
+        web_users=[(1, "a", "2020-01-01"), (2, "a", "2020-01-01")],
+        web_events=[(visit, "a", 1, kind, 1, time) for visit, kind, time in actions],
+    )
+    rates = ["click_through_rate_pct", "purchase_rate_pct", "abandonment_rate_pct"]
+    result = web.campaign_performance(spark, data_dir).select("campaign_id", "total_visits", *rates)
+    assert tuples(result) == [(-1, 2, 0, 0, 100), (1, 2, None, 100, 0), (2, 2, None, 100, 0)]
+
+
+def test_periods_that_touch_are_sound_but_a_shared_or_missing_day_is_not(spark, tmp_path):
+    ends = {1: "2020-01-09", 2: "2020-01-10", 3: "2020-01-08", 4: "2019-12-31"}
+    periods = [(who, 1, 1, "2020-01-01", end) for who, end in ends.items()]
+    periods += [(who, 1, 2, "2020-01-10", "9999-12-31") for who in (1, 2, 3, 4, 5, 5)]
+    audit = bank.node_period_audit(spark, write_tables(tmp_path, customer_nodes=periods))
+    assert tuples(audit) == [(2, 2, 1, 0, 1, 0), (3, 2, 1, 0, 0, 1), (4, 2, 1, 1, 0, 0), (5, 2, 2, 0, 1, 0)]
+
+
+def test_one_card_makes_a_members_basket_and_quartiles_interpolate(spark, tmp_path):
+    lines = [(1, 2, 10, 50, True, "a"), (1, 1, 10, 0, False, "a"), (1, 1, 10, 120, False, "b"), (2, 1, 40, 0, False, "c")]
+    data_dir = write_tables(tmp_path, basket_lines=[(*line, "2021-01-01") for line in lines])
+    assert tuples(retail.basket_statistics(spark, data_dir)) == [
+        ("All", 3, 100, 5, 80, 22, 1, Decimal("7.33"), Decimal("19.33"), 9, 20, 30),
+        ("Member", 1, Decimal("33.33"), 3, 30, 10, 1, 10, 20, 20, 20, 20),
+        ("Non-Member", 2, Decimal("66.67"), 2, 50, 12, 1, 6, 19, 8.5, 19, 29.5),
+    ]
+
+
+def test_best_sellers_tie_within_a_group_but_not_overall(spark, tmp_path):
+    styles = [{"id": n, "kind": "Style", "parent_id": 9, "price": "1.00"} for n in (1, 2, 3)]
+    data_dir = write_tables(
+        tmp_path,
+        lookups=[{"id": 9, "kind": "Category", "name": "Outdoor"}, *styles],
+        basket_lines=[(*sale, True, "t", "2021-01-01") for sale in [(1, 5, 1, 0), (2, 1, 50, 99), (3, 5, 10, 0)]],
+    )
+    result = retail.top_sellers(spark, data_dir, count=1).select("scope", "prod_id")
+    assert tuples(result) == [("category", 1), ("category", 3), ("overall", 2)]
+
+
+def test_nulls_break_no_rule_but_that_of_being_filled_and_all_repeats_offend(spark, tmp_path):
+    tables = {
+        "pizza_orders": [{"order_id": 1}, {"order_id": 1, "pizza_id": 404}],
+        "delivery_runs": [{"order_id": order, "rating": rating} for order, rating in [(1, 5), (1, 6), (2, 1), (None, None)]],
+        "web_events": [("v", "a", 1, 1, number, "2020-01-01") for number in (1, 1, 1, 2)],
+    }
+    audit = maintenance.constraint_audit(spark, write_all_tables(tmp_path, tables)).where("violations > 0")
+    assert dict(tuples(audit)) == {
+        "order_filled": 2,
+        "pizza_known": 1,
+        "run_unique": 2,
+        "run_order_known": 1,
+        "rating_range": 1,
+        "cookie_known": 4,
+        "sequence_unique": 3,
+    }
+
+
+def test_ten_years_of_statements_come_in_order(spark, tmp_path):
+    movements = [(1, "2011-01-01", "deposit", 1000), (1, "2020-12-31", "deposit", 0)]
+    months = tuples(bank.daily_compound_interest(spark, write_tables(tmp_path, bank_transactions=movements)))
+    assert [month for _, month, _, _ in months] == [date(2011 + n // 12, n % 12 + 1, 1) for n in range(120)]
+    assert months[-1][3] == pytest.approx(1000 * 1.06 ** (3653 / 365))
+
+
+def test_storage_moves_with_its_customer_and_debt_holds_none(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        customer_nodes=[(1, 7, 1, "2019-01-01", "2020-01-02"), (1, 7, 2, "2020-01-04", "9999-12-31")],
+        bank_transactions=[(1, "2020-01-01", "deposit", 5), (1, "2020-01-05", "purchase", 9)],
+    )
+    result = bank.node_storage_job(spark, data_dir).selectExpr("day(day)", "node_id", "storage_gb", "moved_in_gb")
+    assert tuples(result) == [(1, 1, 5, 0), (2, 1, 5, 0), (3, -1, 5, 5), (4, 2, 5, 5), (5, 2, 0, 0)]
+
+
+@pytest.fixture
+def subscribers(tmp_path):
+    changes = [(1, 0, "2020-01-01"), (1, 2, "2020-01-08"), (1, 3, "2020-03-01"), (2, 0, "2020-01-01")]
+    changes += [(3, 2, "2020-01-21"), (3, 4, "2020-01-31"), (4, 1, "2020-01-31"), (4, 4, "2020-03-01")]
+    return write_tables(tmp_path, subscriptions=changes)
+
+
+def test_revenue_is_taken_at_month_ends_and_the_annual_plan_is_a_contraction(spark, subscribers):
+    assert [row[1:] for row in tuples(subscriptions.recurring_revenue_job(spark, subscribers))] == [
+        (2, Decimal("357.60"), Decimal("357.60"), 0, 0, 0, None, 50),
+        (2, Decimal("357.60"), 0, 0, 0, 0, 0, None),
+        (1, 199, 0, 0, Decimal("-39.80"), Decimal("-118.80"), 50, None),
+    ]
+
+
+def test_a_spell_keeps_its_first_plan_and_stays_at_risk_while_it_runs(spark, subscribers):
+    curves = [(1, 30, 1, 1, 0, 0.0), (2, 10, 2, 1, 0, 0.5), (2, 53, 1, 0, 1, 0.5)]
+    assert tuples(subscriptions.subscriber_survival(spark, subscribers)) == curves
+
+
+def test_tied_or_misplaced_events_take_a_visit_no_further(spark, tmp_path):
+    view, add, checkout, buy = (1, 1), (1, 2), (2, 1), (404, 3)
+    visits = {
+        "whole": [(buy, 1), (view, 2), (add, 3), (checkout, 4), (buy, 5), (checkout, 6)],
+        "tied": [(view, 1), (add, 1), (checkout, 2), (buy, 3)],
+        "bought too early": [(view, 1), (checkout, 2), (add, 3), (buy, 4), (checkout, 5)],
+        "no view": [(add, 1)],
+    }
+    data_dir = write_tables(
+        tmp_path,
+        lookups=[{"id": 1, "kind": "page", "item_no": 5}, {"id": 2, "kind": "page", "name": "Checkout"}],
+        web_events=[(visit, "a", *event, place, "2020-01-01") for visit, log in visits.items() for event, place in log],
+    )
+    steps = tuples(web.visit_funnel_dropoff(spark, data_dir))
+    assert [row[2:] for row in steps] == [(4, None, None), (3, 1, 25), (2, 1, Decimal("33.33")), (2, 0, 0), (1, 1, 50)]
+
+
+def test_a_cookie_goes_to_the_nearest_user_and_then_to_the_smallest(spark, tmp_path):
+    visits = ["ab", "bc", "cd", "de", "cf", "fg", "gc", "xy"]
+    data_dir = write_tables(
+        tmp_path,
+        web_users=[(number, cookie, "2020-01-01") for number, cookie in [(9, "a"), (8, "a"), (1, "e"), (5, "z")]],
+        web_events=[(visit, cookie, 1, 1, 1, "2020-01-01") for visit in visits for cookie in visit],
+    )
+    bridge = {cookie: (user, hops) for cookie, user, hops, _ in tuples(web.user_cookie_bridge_job(spark, data_dir))}
+    assert [bridge[cookie] for cookie in "abcdefgxz"] == [
+        *[(8, 0), (8, 1), (1, 2), (1, 1), (1, 0), (1, 3), (1, 3)],
+        (None, None),
+        (5, 0),
+    ]
