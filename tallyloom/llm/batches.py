@@ -1,6 +1,6 @@
-"""Cutting the Arrow batches of a task into pieces of a size that suits numpy."""
+"""Array helpers for the code inside tasks, and ways to cut its Arrow batches to a size that suits numpy."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +20,16 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def fold_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """Combine each `width` consecutive values, in a number of passes logarithmic in the width."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = combine(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices that hold at most `size` bytes of one column, plus one row."""
     for batch in batches:

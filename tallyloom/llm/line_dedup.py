@@ -127,11 +127,9 @@ def _rewrite(docs: DataFrame, kept: DataFrame, count_as: str | None) -> DataFram
 
 
 def _pack_entries(similarity: LineSimilarity, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    multipliers = similarity.multipliers()
     for batch in filter(len, batches):
-        # Slices this small stay in the processor's cache through all the permutations.
-        slices = by_size([batch], "line", 64 << 10)
-        buckets = np.concatenate([similarity.buckets(rows["line"].to_pylist(), multipliers) for rows in slices]).ravel()
+        slices = by_size([batch], "line", 128 << 10)
+        buckets = np.concatenate([similarity.buckets(rows["line"].to_pylist()) for rows in slices]).ravel()
         nodes = np.repeat(batch["node"].to_numpy(), similarity.bands)
 
         # A bucket that fills up within one batch is known to be shared. Two of its entries tell its own part
@@ -163,10 +161,7 @@ def _unpack_shared(packs: pa.Table) -> pa.Table:
 
 
 def _link_blocks(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "block", 2000):
-        lines = table["line"].to_pylist()
-        bounds = run_bounds(table["block"].to_numpy())
-        pairs = [np.add(similarity.similar_pairs(lines[start:end]), start) for start, end in pairwise(bounds)]
-        sets = UnionFind(len(lines))
-        sets.unite(*np.hstack(pairs))
+    for table in whole_groups(batches, "block", 256):
+        sets = UnionFind(len(table))
+        sets.unite(*similarity.similar_pairs(table["line"].to_pylist(), run_bounds(table["block"].to_numpy())).T)
         yield sets.links(table["node"].to_numpy())

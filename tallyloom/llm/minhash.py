@@ -1,22 +1,27 @@
 """Jaccard similarity of lines over their character shingles: MinHash bands to suspect it, and the exact test."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import as_strided
 
-from tallyloom.llm.batches import spread
+from tallyloom.llm.batches import fold_windows
 
+# Up to this many lines, comparing pair by pair is done sooner than a matrix product can be set up.
+FEW_LINES = 6
 SHINGLES_PER_PRODUCT = 2048
+UNSET = np.uint32(0xFFFFFFFF)
+MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """Lines are similar if their sets of `shingle` consecutive characters have a Jaccard index of `threshold` or more.
 
-    A line shorter than a shingle is its own only shingle. Lines of index j share one of the `bands` with
-    probability 1 - (1 - j ** band_rows) ** bands: by default 0.998 at 0.8, and 0.9999 at 0.85.
+    A line shorter than a shingle is its own only shingle. Lines of index j share one of the `bands` with a
+    probability of about 1 - (1 - j ** band_rows) ** bands: by default 0.998 at 0.8, and 0.9999 at 0.85.
     """
 
     shingle: int = 8
@@ -24,56 +29,97 @@ class LineSimilarity:
     bands: int = 20
     band_rows: int = 6
 
-    def multipliers(self) -> np.ndarray:
-        """One odd number per value of the signature. Multiplying by it permutes the 32-bit hashes."""
-        return np.random.RandomState(0).randint(1 << 32, size=self.bands * self.band_rows, dtype=np.uint32) | 1
-
-    def buckets(self, lines: list[str], multipliers: np.ndarray) -> np.ndarray:
+    def buckets(self, lines: list[str]) -> np.ndarray:
         """For each line and band, a 64-bit hash of that band of the line's MinHash signature."""
-        codes, positions, counts = self._lay_out(lines)
-        hashes = np.zeros(len(codes) - self.shingle + 1, np.uint32)
-        for offset in range(self.shingle):
-            hashes += codes[offset : offset + len(hashes)]
-            hashes *= np.uint32(0x9E3779B1)
-            hashes ^= hashes >> 15
-        hashes, starts = hashes[positions], np.cumsum(counts) - counts
-
-        permuted, signatures = np.empty_like(hashes), np.empty((len(multipliers), len(lines)), np.uint32)
-        for multiplier, minima in zip(multipliers, signatures, strict=True):
-            np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), starts, out=minima)
-
-        buckets = np.arange(self.bands, dtype=np.uint64)[:, None] << 32
-        for values in signatures.reshape(self.band_rows, self.bands, -1):
-            buckets = (buckets ^ (buckets >> 29) ^ values) * np.uint64(0x9E3779B97F4A7C15)
+        signatures = _signatures(*self._shingles(lines, np.uint32), self.bands * self.band_rows)
+        buckets = np.arange(self.bands, dtype=np.uint64)[:, None].repeat(len(lines), axis=1)
+        for values in signatures.T.reshape(self.band_rows, self.bands, -1):
+            buckets = _mix(buckets, values)
         return buckets.view(np.int64).T
 
-    def similar_pairs(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the similar lines among those given. Shingles are compared as text, not by hash."""
-        codes, positions, counts = self._lay_out(lines)
-        windows = as_strided(codes, (len(codes) - self.shingle + 1, self.shingle), codes.strides * 2)
-        texts = [None, pa.py_buffer(windows.take(positions, axis=0))]
-        numbers = pa.Array.from_buffers(pa.binary(4 * self.shingle), len(positions), texts).dictionary_encode().indices
-        cells = np.sort(numbers.to_numpy() * np.int64(len(lines)) + np.repeat(np.arange(len(lines)), counts))
-        shingles, owners = np.divmod(cells[np.append(True, cells[1:] != cells[:-1])], len(lines))
-        sizes = np.bincount(owners)
-
-        # The table of who holds which shingle, times itself, counts what each pair shares.
-        held_twice = np.bincount(shingles) > 1
-        useful = held_twice[shingles]
-        columns, owners = np.cumsum(held_twice)[shingles[useful]] - 1, owners[useful]
-        shared, width = np.zeros((len(lines), len(lines)), np.float32), np.count_nonzero(held_twice)
-        for first in range(0, width, SHINGLES_PER_PRODUCT):
-            start, end = columns.searchsorted((first, first + SHINGLES_PER_PRODUCT))
-            holdings = np.zeros((len(lines), min(width - first, SHINGLES_PER_PRODUCT)), np.float32)
-            holdings[owners[start:end], columns[start:end] - first] = 1
-            shared += holdings @ holdings.T
-        left, right = np.nonzero(shared / (sizes[:, None] + sizes - shared) >= self.threshold)
-        return left[left < right], right[left < right]
-
-    def _lay_out(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The code points of all lines, the positions where shingles start, and their number per line."""
+    def similar_pairs(self, lines: list[str], bounds: Iterable[int]) -> np.ndarray:
+        """A row of two positions for each similar pair of lines that lie between the same two `bounds`.
+
+        The index is counted over the whole sets, with each shingle known by a 64-bit hash.
+        """
+        hashes, counts = self._shingles(lines, np.uint64)
+        sets, first = np.split(hashes, np.cumsum(counts)[:-1]), np.ones(len(hashes), bool)
+        for members in sets:
+            members.sort()
+        first[1:] = hashes[1:] != hashes[:-1]
+        first[np.cumsum(counts)[:-1]] = True
+        sets = [members[new] for members, new in zip(sets, np.split(first, np.cumsum(counts)[:-1]), strict=True)]
+
+        few, many = [], []
+        for start, end in pairwise(bounds):
+            if end - start > FEW_LINES:
+                many.append(np.argwhere(np.triu(_all_indexes(sets[start:end]) >= self.threshold, 1)) + start)
+            else:
+                few += [(a, b) for a, b in combinations(range(start, end), 2) if _index(sets[a], sets[b]) >= self.threshold]
+        return np.vstack([np.array(few, int).reshape(-1, 2), *many])
+
+    def _shingles(self, lines: list[str], hash_type: type) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the shingles of all lines, one line after the other, and their number per line."""
         padded = [line.ljust(self.shingle, "\n") for line in lines]
         lengths = np.array([len(line) for line in padded])
-        counts = lengths - (self.shingle - 1)
-        codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-        return codes, spread(np.cumsum(lengths) - lengths, counts), counts
+        codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(hash_type, copy=False)
+        hashes = fold_windows(codes, self.shingle, _mix)
+        across_lines = np.cumsum(lengths)[:-1, None] - np.arange(1, self.shingle)
+        return np.delete(hashes, across_lines.ravel()), lengths - (self.shingle - 1)
+
+
+def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    bits = 8 * left.itemsize
+    mixed = left * left.dtype.type(MULTIPLIER >> (64 - bits))
+    mixed ^= mixed >> (bits // 2)
+    mixed += right
+    return mixed
+
+
+def _signatures(hashes: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """The MinHash signature of each set of `counts` consecutive hashes, by fast similarity sketching.
+
+    Hashing every shingle anew for every place of the signature is mostly wasted, as only the lowest value
+    counts. Here each throw sends every shingle to one random place, with a value above those of all earlier
+    throws, so a line is finished once all its places are hit. The last throws aim at each place in turn.
+    Two lines still agree in a place with a probability of just their Jaccard index.
+    """
+    signatures = np.full((len(counts), length), UNSET)
+    unfinished, throw_bits = np.arange(len(counts)), (2 * length).bit_length()
+    all_throws = np.arange(2 * length, dtype=np.uint32)[:, None]
+    # Only short lines need many throws, so the later ones are made several at a time.
+    stops = [stop for stop in (1, 2, 3, 4, 6, 8, 12, 16, 24, 40, 64) if stop < length]
+    for throws in np.split(all_throws, [*stops, length]):
+        values = hashes * (_mix(throws + 1, throws) | 1)
+        places = (values >> 16) * length >> 16 if throws[0] < length else throws - length
+        values >>= throw_bits
+        values |= throws << (32 - throw_bits)
+        np.minimum.at(signatures.reshape(-1), (np.repeat(unfinished * length, counts) + places).ravel(), values.ravel())
+
+        wanting = signatures[unfinished].max(axis=1) == UNSET
+        hashes, unfinished, counts = hashes[np.repeat(wanting, counts)], unfinished[wanting], counts[wanting]
+    return signatures
+
+
+def _index(first: np.ndarray, second: np.ndarray) -> float:
+    both = np.concatenate((first, second))
+    both.sort(kind="stable")
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared / (len(both) - shared)
+
+
+def _all_indexes(sets: list[np.ndarray]) -> np.ndarray:
+    """The table of who holds which shingle, times itself, counts what each two different sets share."""
+    sizes = np.array([len(members) for members in sets])
+    shingles = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
+    held_twice = np.bincount(shingles) > 1
+    useful = held_twice[shingles]
+    columns, owners = np.cumsum(held_twice)[shingles[useful]] - 1, np.repeat(np.arange(len(sets)), sizes)[useful]
+
+    shared, width = np.zeros((len(sets), len(sets)), np.float32), np.count_nonzero(held_twice)
+    for first in range(0, width, SHINGLES_PER_PRODUCT):
+        inside = (first <= columns) & (columns < first + SHINGLES_PER_PRODUCT)
+        holdings = np.zeros((len(sets), min(width - first, SHINGLES_PER_PRODUCT)), np.float32)
+        holdings[owners[inside], columns[inside] - first] = 1
+        shared += holdings @ holdings.T
+    return shared / (sizes[:, None] + sizes - shared)
