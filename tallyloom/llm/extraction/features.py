@@ -27,8 +27,8 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 REMARK = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*|\S*-(?:open|closed|free|enabled)(?!\S)")
 NOTED_TAGS = frozenset("article aside blockquote dl figure footer form header main nav ol table ul".split())
 SMALL_PRINT = ("©", "cookie", "rights reserved", "advertisement", "sponsored", "subscribe", "privacy", "comments")
-# The ways from one block to the next: under the same parent, the same grandparent, further, or into another role.
-STEP_KINDS = 4
+# The ways from one block to the next.
+TO_TWIN, TO_SIBLING, TO_OR_FROM_BOX, TO_COUSIN, TO_STRANGER, TO_OTHER_ROLE = range(STEP_KINDS := 6)
 
 
 class Page(NamedTuple):
@@ -57,37 +57,72 @@ class _Ancestry(NamedTuple):
 
 def describe(html: str) -> Page:
     blocks, elements = leaf_blocks(html)
+    if not blocks:
+        return Page([], [], [])
     roles = [_role(element) for element in elements]
-    ancestries = _ancestries(elements, roles)
-    core = _core(blocks, ancestries) if blocks else elements[0]
+    core = _core(blocks, _ancestries(elements, roles))
+    ancestries = _ancestries(elements, _without_frames(roles, core, blocks))
+    unmarked = [block for block in blocks if ancestries[block.element.order].roles <= {CONTENT}]
+    page_traits = [f"core={ancestries[core.order].inner}", f"rivals={min(len(unmarked).bit_length(), 3)}"]
+
+    # Places are told from the core, and from what holds the headline, in case the comments outweigh the article.
+    headlines = [block.element.parent for block in unmarked if block.element.tag == "h1" and block.link_share < 1]
+    zones = _zones(elements, core)
+    from_headline = _zones(elements, headlines[-1]) if headlines else [""] * len(elements)
+    twins = Counter(map(_shape, elements))
+    paragraphs = Counter(_shape(block.element) for block in unmarked if len(block.text) > 40 and block.link_share < 0.5)
+    siblings = Counter(parent for parent, _, _ in paragraphs.elements())
+
+    features = []
+    for block in blocks:
+        element, parent = block.element, block.element.parent or block.element
+        above, zone, place = ancestries[element.order], zones[element.order], from_headline[element.order]
+        in_series = twins[_shape(parent)] > 1
+        alike, unlike = paragraphs[_shape(element)], siblings[element.parent] - paragraphs[_shape(element)]
+        features.append(
+            [
+                *_features(block, above, zone, page_traits),
+                f"from headline={place} role={above.inner}",
+                f"from headline={place} zone={zone}",
+                f"parent={parent.tag} named={bool(parent.names)} series={in_series} zone={zone}",
+                f"tag={element.tag} alike={min(alike, 3)} unlike={min(unlike, 2)} role={above.inner}",
+                f"alike={min(alike, 3)} zone={zone} role={above.inner}",
+                f"tag={element.tag} first={element.order == parent.order + 1} zone={zone}",
+            ]
+        )
+    holders = [elements[0], *(block.element for block in blocks)]
+    steps = [_step(before, after, ancestries) for before, after in pairwise(holders)]
+    return Page([block.text for block in blocks], features, steps)
+
+
+def _shape(element: Element) -> tuple:
+    return element.parent, element.tag, element.names
 
-    # What holds the core, and with it the marked content or the whole page, is only a frame whatever it is called.
-    framing, holds_content = _lineage(core), False
-    ends = [_lineage(block.element) for block in blocks[:1] + blocks[-1:]]
-    for holder in framing:
+
+def _without_frames(roles: list[str], core: Element, blocks: list[Block]) -> list[str]:
+    """What holds the core, and with it the marked content or the whole page, is only a frame whatever it is called."""
+    roles, holds_content = roles.copy(), False
+    first, last = _lineage(blocks[0].element), _lineage(blocks[-1].element)
+    for holder in _lineage(core):
         holds_content |= roles[holder.order] == CONTENT
-        if roles[holder.order] in FRAME_ROLES and (holds_content or all(holder in lineage for lineage in ends)):
+        if roles[holder.order] in FRAME_ROLES and (holds_content or holder in first and holder in last):
             roles[holder.order] = ""
-    ancestries = _ancestries(elements, roles)
-    unmarked = sum(ancestries[block.element.order].roles <= {CONTENT} for block in blocks)
-    page_traits = [f"core={ancestries[core.order].inner}", f"rivals={min(unmarked.bit_length(), 3)}"]
+    return roles
+
 
-    # A zone is the depth below the core, or else the side of it and whether the way there passes its parent.
-    zones = []
+def _zones(elements: list[Element], centre: Element) -> list[str]:
+    """For each element its depth below the centre, or else its side and whether it is in a sibling of the centre."""
+    zones, around = [], _lineage(centre)
     for element in elements:
         zone = zones[element.parent.order] if element.parent else ""
-        if element is core or zone.startswith("core"):
-            zone = "core" if element is core else (zone + "+")[:7]
-        elif element in framing:
-            zone = "frame"
-        elif element.parent in framing:
-            zone = ("before" if element.order < core.order else "after") + "-near" * (element.parent is core.parent)
+        if element is centre or zone.startswith("inside"):
+            zone = "inside" if element is centre else (zone + "+")[:9]
+        elif element in around:
+            zone = "around"
+        elif element.parent in around:
+            zone = ("before" if element.order < centre.order else "after") + "-near" * (element.parent is centre.parent)
         zones.append(zone)
-
-    features = [_features(b, ancestries[b.element.order], zones[b.element.order], page_traits) for b in blocks]
-    holders = [elements[0], *(block.element for block in blocks)]
-    steps = [_step(before, after, ancestries) for before, after in pairwise(holders)]
-    return Page([block.text for block in blocks], features, steps)
+    return zones
 
 
 def _role(element: Element) -> str:
@@ -121,7 +156,8 @@ def _core(blocks: list[Block], ancestries: list[_Ancestry]) -> Element:
         weight = (len(block.text) + 200 * (block.element.tag == "h1")) * (1.01 - block.link_share) * trust
         holder = block.element.parent or block.element
         weights[holder] += weight
-        weights[holder.parent or holder] += 0.6 * weight
+        # Sections of an article add up. Comments and teasers should not, and they mostly come in boxes with a class.
+        weights[holder.parent or holder] += (0.2 if holder.names else 0.6) * weight
     return max(weights, key=weights.get)
 
 
@@ -153,6 +189,10 @@ def _features(block: Block, above: _Ancestry, zone: str, page_traits: list[str])
 
 def _step(before: Element, after: Element, ancestries: list[_Ancestry]) -> int:
     if ancestries[before.order].inner != ancestries[after.order].inner:
-        return 3
+        return TO_OTHER_ROLE
+    if _shape(before) == _shape(after):
+        return TO_TWIN
     first, second = before.parent or before, after.parent or after
-    return 0 if first is second else 1 if {first, first.parent} & {second, second.parent} else 2
+    if first is second:
+        return TO_OR_FROM_BOX if "div" in (before.tag, after.tag) else TO_SIBLING
+    return TO_COUSIN if {first, first.parent} & {second, second.parent} else TO_STRANGER

@@ -17,7 +17,7 @@ FOOTER_OPENINGS = ["©", "All rights reserved."]
 SYLLABLES = ["ba", "dor", "e", "fin", "ka", "lu", "mer", "no", "pi", "ra", "sto", "ti", "un", "vel"]
 
 
-def starter_pages(spark: SparkSession, count: int = 1000, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
     """So many pages, each with its `html` and its main `text`."""
     return spark.range(seed, seed + count).mapInArrow(_compose_batches, "html string, text string")
 
@@ -36,8 +36,10 @@ class _Composer(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
         self.main_text = []
-        self.tag_rate, self.name_rate = self.choice([(1, 1), (1, 1), (0, 1), (0.5, 0.8), (0, 0)])
-        self.longest = self.choice([4, 15, 60, 60, 120] if self.name_rate == 1 else [40, 60, 120])
+        self.tag_rate, self.name_rate = self.choice([(1, 1), (1, 1), (0, 1), (0.5, 0.8), (0, 0), (0, 0)])
+        self.longest = self.choice([4, 15, 60, 60, 120] if self.name_rate == 1 else [25, 40, 60, 120])
+        self.opaque_names, self.paragraph_tag = self.random() < 0.6, self.choice(["p"] * 5 + ["div"])
+        self.text_class = self.choice(["", "", ' class="t"'])
         self.stop = self.choice([".", ".", ".", "", " |"])
 
     def page(self) -> str:
@@ -51,13 +53,13 @@ class _Composer(random.Random):
         if self.name_rate == 0 and self.random() < 0.25:
             last_row = f"{self.choice(FOOTER_OPENINGS)} {self.words(8)}"
             body = f"<table><tr><td>{top}<td>{middle}<tr><td>{last_row}</table>"
-        frame = self.choice(["{}", "{}", "{}", "<div>{}</div>", "<form>{}</form>", '<div class="sidebar-left">{}</div>'])
+        frame = self.choice(["{}"] * 3 + ["<div>{}</div>", "<form>{}</form>", '<div class="sidebar-left">{}</div>'])
         return f"<html><body>{frame.format(body)}</body></html>"
 
     def article(self) -> str:
         if self.name_rate == 1 and self.random() < 0.08:
             return ""
-        title = self.main("h1", self.words(10)) if self.random() < 0.85 else ""
+        title = self.main(self.choice(["h1"] * 8 + ["h2", "div"]), self.words(10)) if self.random() < 0.85 else ""
         title = self.choice([title, title, self.region("header", title)])
         sections = [self.section() for _ in range(self.choice([0, 1, 1, 1, 2, 4]))] or [self.paragraph()]
         wrapper = self.choice(["{}", "{}", "{}", "<section>{}</section>", "<div>{}</div>"])
@@ -74,7 +76,7 @@ class _Composer(random.Random):
     def section(self) -> str:
         parts = [self.main(self.choice(["h2", "h3", "h4"]), self.words(8))] if self.random() < 0.4 else []
         for _ in range(self.randint(1, 6)):
-            kind = self.choices(["p", "div", "pre", "blockquote", "ul", "ol", "dl", "table", "figure"], [24, *[1] * 8])[0]
+            kind = self.choice([self.paragraph_tag] * 25 + ["pre", "blockquote", "ul", "ol", "dl", "table", "figure"])
             if inner := {"blockquote": "p", "ul": "li", "ol": "li", "dl": "dd", "figure": "figcaption"}.get(kind):
                 parts.append(f"<{kind}>{self.several(3, lambda tag=inner: self.main(tag, self.words(14)))}</{kind}>")
             elif kind == "table":
@@ -82,14 +84,14 @@ class _Composer(random.Random):
             else:
                 topic = self.choice(SMALL_PRINT) + " " if self.random() < 0.06 else ""
                 parts.append(self.main(kind, topic + self.words(self.longest) + self.stop))
-            rate = 0.05 * (self.name_rate == 1)
-            parts.append(self.some(self.advert, self.sidebar, self.form, self.notice, self.menu, rate=rate))
+            if self.name_rate == 1 or self.opaque_names:
+                parts.append(self.some(self.advert, self.sidebar, self.form, self.notice, self.menu, rate=0.04))
         return "".join(parts)
 
     def main(self, tag: str, text: str) -> str:
         self.main_text.append(text)
         linked = self.choices([0, len(text) // 5, len(text)], [30, 6, 1])[0]
-        return f'<{tag}><a href="/">{text[:linked]}</a>{text[linked:]}</{tag}>'
+        return f'<{tag}{self.text_class}><a href="/">{text[:linked]}</a>{text[linked:]}</{tag}>'
 
     def header(self) -> str:
         name = self.choice(["<h1>{}</h1>", '<a href="/">{}</a>', "<div>{}</div>"]).format(self.words(3))
@@ -115,16 +117,20 @@ class _Composer(random.Random):
         return f"<form>{self.prose(20, 'Subscribe:')}<label>{self.words(2)}<input></label></form>"
 
     def comments(self) -> str:
-        frame = self.choice(["<div>{}</div>", "<ol><li>{}</li></ol>", self.region("comments", "{}", "article")])
+        box = '<div class="item">{}</div>' if self.opaque_names else "<div>{}</div>"
+        frame = self.choice([box, "<ol><li>{}</li></ol>", self.region("comments", "{}", "article")])
         frame = self.choice([frame, frame, "<article>{}</article>"]) if self.tag_rate == 1 else frame
         author = self.choice(["", '<div><a href="/">{}</a></div>', "<h4>{}</h4>", "<b>{}</b>"])
-        posts = self.several(5, lambda: frame.format(author.format(self.words(2)) + self.prose(50)))
+        most = self.choice([3, 5, 12])
+        posts = self.several(most, lambda: frame.format(author.format(self.words(2)) + self.prose(70)))
         return self.region("comments", self.choice(["", "<h2>Comments</h2>", f"<h3>{self.words(2)}</h3>"]) + posts)
 
     def region(self, role: str, inner: str, tag: str | None = None) -> str:
         tag = (tag or ROLE_TAGS.get(role, "div")) if self.random() < self.tag_rate else "div"
         named = self.random() < self.name_rate * (1 if tag == "div" or role == "comments" else 0.3)
         attribute = f' class="{self.choice(ROLE_WORDS[role].split())}"' if named else ""
+        if self.opaque_names and tag == "div" and not named:
+            attribute = f' class="x{list(ROLE_WORDS).index(role)}"'
         return f"<{tag}{attribute}>{inner}</{tag}>"
 
     def links(self, longest: int) -> str:
@@ -133,7 +139,7 @@ class _Composer(random.Random):
 
     def prose(self, longest: int, *openings: str) -> str:
         text = f"{self.choice(['', '', *openings])} {self.words(longest)}{self.choice(['.', '.', ''])}"
-        return self.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}"]).format(text)
+        return self.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}", "{}"]).format(text)
 
     def words(self, most: int) -> str:
         return " ".join("".join(self.choices(SYLLABLES, k=self.randint(1, 4))) for _ in range(self.randint(2, most)))

@@ -38,6 +38,14 @@ LAYOUTS = {
         <div><div>{LINKS}</div></div><div><div class="x1"><h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>
         </div><div class="x2"><h3>More</h3>{LINKS}</div><div class="x3"><h3>Comments</h3>
         {f'<div><a href="/u">reader</a><p>{OTHER}</p></div>' * 2}</div></div><div><p>© The Daily Tide</p></div>""",
+    "opaque": f"""
+        <div class="k1">{LINKS}</div><div class="k2">{OTHER}</div><div class="k3"><div class="k4"><h1>{TITLE}</h1>
+        <p>{FIRST}</p><div class="k5">{OTHER}</div><p>{SECOND}</p><p>{THIRD}</p></div>
+        <div class="k6">{f'<div class="k7"><span>reader</span><p>{OTHER} {OTHER}</p></div>' * 12}</div></div>
+        <div class="k8"><p>{OTHER}</p>{LINKS}</div><div class="k9">{OTHER}</div>""",
+    "divs": f"""
+        <div>{LINKS}</div><div id="a1"><div class="t">{TITLE}</div><div class="b">{FIRST}</div>
+        <div class="b">{SECOND}</div><div class="b">{THIRD}</div></div><div id="a2">© The Daily Tide {LINKS}</div>""",
     "table": f"""
         <table><tr><td>{LINKS}<td><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}<p>{THIRD}
         <tr><td colspan=2>All rights reserved. <a href="/">Contact</a></table>""",
