@@ -16,24 +16,25 @@ PRIOR_WEIGHTS = (2, 10_000)
 DOMAIN = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:(?:www\d*|m)\.(?=[^/?#:]*\.))?([^/?#:]*)"
 
 
-def judge_quality(docs: DataFrame, host: str = "source", max_failure_rate: float = 0.5) -> DataFrame:
+def judge_quality(docs: DataFrame, host: str = "source", min_pass_ratio: float = 0.5) -> DataFrame:
     """Per row: `doc_id`, the counts behind the rules, `failed_rules`, the verdict on its domain, and `kept`.
 
     The column `host` holds a URL or a site's name. Each domain's share of documents that fail any rule
     is shrunk towards that of the whole corpus, by a beta prior fitted to all domains. A small site is
-    thus not condemned for a few bad pages. A domain whose shrunk `host_failure_rate` is above
-    `max_failure_rate` is rejected with all its documents; exactly at it, it stays.
+    thus not condemned for a few bad pages. A domain is rejected, with all its documents, if by this
+    `host_failure_rate` they pass less than `min_pass_ratio` times as often as those of the corpus. So
+    where all domains are alike none is rejected, however many documents fail.
 
     A null or empty text has no words and is too short. A row with a null or empty host has no domain and
     answers to the base rules alone. Repeated rows each count and are each returned. Other columns are
     ignored, and no rows give no rows. Time is n log n in the length of a text.
     """
-    return _verdicts(docs, host, max_failure_rate).drop("key")
+    return _verdicts(docs, host, min_pass_ratio).drop("key")
 
 
-def keep_good(docs: DataFrame, host: str = "source", max_failure_rate: float = 0.5) -> DataFrame:
+def keep_good(docs: DataFrame, host: str = "source", min_pass_ratio: float = 0.5) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
-    return without(docs, _verdicts(docs, host, max_failure_rate).where("NOT kept"))
+    return without(docs, _verdicts(docs, host, min_pass_ratio).where("NOT kept"))
 
 
 def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
@@ -57,17 +58,17 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * weight, (1 - mean) * weight
 
 
-def _verdicts(docs: DataFrame, host: str, max_failure_rate: float) -> DataFrame:
+def _verdicts(docs: DataFrame, host: str, min_pass_ratio: float) -> DataFrame:
     failures = [F.when(F.expr(rule), name) for name, rule in (BASE_RULES | HOST_RULES).items()]
     checked = store(_measure(docs, host)).withColumns(
         {"failed_rules": F.array_compact(F.array(*failures)), "base_failed": F.expr(" OR ".join(BASE_RULES.values()))}
     )
-    by_domain = checked.where("domain IS NOT NULL").groupBy("domain")
-    hosts = store(by_domain.agg(F.expr("count(*) AS documents"), F.expr("count_if(size(failed_rules) > 0) AS failures")))
+    tallies = [F.expr("count(*) AS documents"), F.expr("count_if(size(failed_rules) > 0) AS failures")]
+    hosts = store(checked.where("domain IS NOT NULL").groupBy("domain").agg(*tallies))
     alpha, beta = fit_beta_prior(hosts)
     rate = (F.col("failures") + alpha) / (F.col("documents") + alpha + beta)
     judged = join_dimension(checked, hosts.select("domain", rate.alias("host_failure_rate")), "domain", "left")
-    rejected = F.coalesce(F.col("host_failure_rate") > max_failure_rate, F.lit(False))
+    rejected = F.coalesce(1 - F.col("host_failure_rate") < min_pass_ratio * beta / (alpha + beta), F.lit(False))
     kept = ~F.col("base_failed") & ~rejected
     return judged.select(*checked.columns, "host_failure_rate", rejected.alias("host_rejected"), kept.alias("kept"))
 

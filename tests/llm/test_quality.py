@@ -66,6 +66,11 @@ def test_a_large_failing_domain_loses_its_clean_documents_but_a_small_one_does_n
     assert_columns_untouched(kept, docs)
 
 
+def test_clean_documents_stay_where_all_domains_fail_equally_often(spark):
+    rows = [(n, prose(n, 60 if n % 5 == 0 else 5), f"site{n % 3}") for n in range(100)]
+    assert tuples(keep_good(documents(spark, rows, SCHEMA)).select("doc_id")) == [(n,) for n in range(0, 100, 5)]
+
+
 @pytest.mark.parametrize(("alpha", "beta"), [(2, 8), (30, 70)])
 def test_the_prior_is_recovered_from_hosts_of_all_sizes(spark, alpha, beta):
     chance = np.random.default_rng(1)
