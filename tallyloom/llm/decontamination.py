@@ -143,8 +143,8 @@ def _matched_offsets(rule: OverlapRule) -> Column:
     agreeing = F.filter(places, lambda place: F.col("context")[place] == F.col("item_context")[place])
 
     def in_overlaps(equal: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.lit(rule.lead))
-        windows = F.transform(starts, lambda start: F.filter(equal, lambda at: at.between(start, start + rule.window - 1)))
+        starts, reach = F.sequence(F.lit(0), F.lit(rule.lead)), rule.window - 1
+        windows = F.transform(starts, lambda start: F.filter(equal, lambda at: at.between(start, start + reach)))
         return F.array_distinct(F.flatten(F.filter(windows, lambda window: F.size(window) >= F.col("needed"))))
 
     return once(agreeing, in_overlaps)

@@ -42,20 +42,14 @@ class LineSimilarity:
 
         The index is counted over the whole sets, with each shingle known by a 64-bit hash.
         """
-        hashes, counts = self._shingles(lines, np.uint64)
-        sets, first = np.split(hashes, np.cumsum(counts)[:-1]), np.ones(len(hashes), bool)
-        for members in sets:
-            members.sort()
-        first[1:] = hashes[1:] != hashes[:-1]
-        first[np.cumsum(counts)[:-1]] = True
-        sets = [members[new] for members, new in zip(sets, np.split(first, np.cumsum(counts)[:-1]), strict=True)]
-
+        sets = _sorted_sets(*self._shingles(lines, np.uint64))
         few, many = [], []
         for start, end in pairwise(bounds):
             if end - start > FEW_LINES:
                 many.append(np.argwhere(np.triu(_all_indexes(sets[start:end]) >= self.threshold, 1)) + start)
             else:
-                few += [(a, b) for a, b in combinations(range(start, end), 2) if _index(sets[a], sets[b]) >= self.threshold]
+                pairs = combinations(range(start, end), 2)
+                few += [(a, b) for a, b in pairs if _index(sets[a], sets[b]) >= self.threshold]
         return np.vstack([np.array(few, int).reshape(-1, 2), *many])
 
     def _shingles(self, lines: list[str], hash_type: type) -> tuple[np.ndarray, np.ndarray]:
@@ -101,6 +95,16 @@ def _signatures(hashes: np.ndarray, counts: np.ndarray, length: int) -> np.ndarr
     return signatures
 
 
+def _sorted_sets(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    starts = np.cumsum(counts) - counts
+    stretches = [slice(start, end) for start, end in pairwise([*starts.tolist(), len(hashes)])]
+    for stretch in stretches:
+        hashes[stretch].sort()
+    is_new = hashes != np.roll(hashes, 1)
+    is_new[starts] = True
+    return [hashes[stretch][is_new[stretch]] for stretch in stretches]
+
+
 def _index(first: np.ndarray, second: np.ndarray) -> float:
     both = np.concatenate((first, second))
     both.sort(kind="stable")

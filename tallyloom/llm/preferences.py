@@ -80,7 +80,9 @@ def format_preferences(
         )
     )
     both_reply = " AND ".join(f"max(last_{side}) >= min(first_difference)" for side in SIDES)
-    pairs = parts.groupBy("conv_id").agg(F.expr("min(first_difference) AS fork"), F.expr(f"({both_reply}) IS TRUE AS usable"))
+    pairs = parts.groupBy("conv_id").agg(
+        F.expr("min(first_difference) AS fork"), F.expr(f"({both_reply}) IS TRUE AS usable")
+    )
 
     prompt = F.expr("filter(turns, t -> fork IS NULL OR t.turn < fork).chosen AS prompt")
     completions = [F.expr(f"array_compact(filter(turns, t -> t.turn >= fork).{side}) AS {side}") for side in SIDES]

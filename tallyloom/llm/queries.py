@@ -1,4 +1,4 @@
-"""Each operator applied to a whole text table, with its output reduced to figures and digests that are easy to compare."""
+"""Each operator applied to a whole text table, with bulky output reduced to figures and digests."""
 
 import os
 

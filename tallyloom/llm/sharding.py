@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -45,7 +45,7 @@ def write_shards(
 
     repeated = store(census.where("copies > 1").select("digest", "copies"))
     scattered = _number_copies(described.drop("size"), repeated).select("*", bucket).repartitionById(buckets, "bucket")
-    indexed = scattered.withColumn("index", F.row_number().over(Window.partitionBy("bucket").orderBy("digest", "copy")) - 1)
+    indexed = scattered.selectExpr("*", "row_number() OVER (PARTITION BY bucket ORDER BY digest, copy) - 1 AS index")
 
     counts = _number_copies(census.select("digest"), repeated).groupBy(bucket).count()
     extents = _with_offsets(store(counts)).repartitionById(buckets, "bucket")
@@ -129,7 +129,7 @@ def _number_copies(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     folded = join_dimension(rows, repeated, "digest").dropDuplicates(["digest"])
     blocks = folded.withColumn("first", F.expr(f"explode(sequence(0, copies - 1, {COPIES_PER_BLOCK}))"))
     dealt = blocks.repartition(shuffle_partitions(rows.sparkSession), "digest", "first")
-    copies = dealt.withColumn("copy", F.expr(f"explode(sequence(first, least(first + {COPIES_PER_BLOCK}, copies) - 1))"))
+    copies = dealt.selectExpr("*", f"explode(sequence(first, least(first + {COPIES_PER_BLOCK}, copies) - 1)) AS copy")
     return singles.unionByName(copies.select(singles.columns))
 
 

@@ -53,9 +53,10 @@ class AttentiveGru:
             read, state, update, reset, recalled, proposal = tape[step]
             by_state = by_state + np.stack([by_states[step, : self.hidden], by_states[-1 - step, self.hidden :]])
             by_proposal = by_state * update * (1 - proposal**2)
-            by_gates = [by_state * (proposal - state) * update * (1 - update), by_proposal * recalled * reset * (1 - reset)]
-            by_fresh = np.concatenate([*by_gates, by_proposal], axis=1)
-            by_carried = np.concatenate([*by_gates, by_proposal * reset], axis=1)
+            by_update = by_state * (proposal - state) * update * (1 - update)
+            by_reset = by_proposal * recalled * reset * (1 - reset)
+            by_fresh = np.concatenate([by_update, by_reset, by_proposal], axis=1)
+            by_carried = np.concatenate([by_update, by_reset, by_proposal * reset], axis=1)
             found["input"] += by_fresh @ read
             found["recurrent"] += by_carried @ state.mT
             found["gate_bias"] += by_fresh.sum(axis=2, keepdims=True)

@@ -120,7 +120,9 @@ def _train(model: ToxicityModel, sample: _Examples, random: np.random.Generator)
     examples = np.zeros((0, len(labels)), int)
     for done in range(PASSES):
         inputs = np.vstack([model.inputs(seen, rows, slots, reading.lengths) for seen in evidence])
-        suspicion = model.logits(inputs, stacked) if done else (inputs[:, EVIDENCE] ** 4).sum(axis=1)[stacked].sum(axis=1)
+        # Until the network has learnt something, the strongest evidence shows the worst window.
+        strength = (inputs[:, EVIDENCE] ** 4).sum(axis=1)
+        suspicion = model.logits(inputs, stacked) if done else strength[stacked].sum(axis=1)
         worst = [start + suspicion[start:end].argmax() for start, end in pairwise(window_bounds)]
         # Every window of a clean text is clean, so its earlier suspects remain good examples.
         examples = np.vstack([np.where(labels == 1, worst, examples), worst])

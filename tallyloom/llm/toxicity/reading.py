@@ -11,7 +11,7 @@ WINDOW, STRIDE = 64, 52
 GRAM_SIZES = (4, 5, 6, 7)
 # Puts A-Z in lower case, and turns all other ASCII characters but letters and digits into spaces.
 FOLD_ASCII = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
-OTHER_PUNCTUATION = "¡¿«»‹›„“”‚‘’–—…·• "
+OTHER_PUNCTUATION = "¡¿«»‹›„“”‚‘’–—…·•\xa0"
 
 
 class Reading:
@@ -35,7 +35,8 @@ class Reading:
         owners = np.repeat(np.arange(len(texts)), counts)
         starts = self.bounds[owners] + np.minimum(spread(np.zeros_like(counts), counts) * STRIDE, spare[owners])
         positions = starts.astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
-        self.windows = np.where(positions < self.bounds[owners + 1, None], self.sequence.take(positions, mode="clip"), -1)
+        inside = positions < self.bounds[owners + 1, None]
+        self.windows = np.where(inside, self.sequence.take(positions, mode="clip"), -1)
 
         # The words are spelt one after the other, each between two spaces.
         self.spelling = pc.binary_join_element_wise(" ", self.words, " ", "")

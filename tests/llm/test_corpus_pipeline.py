@@ -33,8 +33,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, fold
         (6, f"{prose(6, 80)} {LEAK}"),
     ]
     expected = [(1, rows[0][1]), (3, prose(3, 80)), (4, prose(4, 80))]
-    result = run_on(spark, folder, rows).where("n_tokens = size(ids) AND n_tokens > 80").select("doc_id", "decoded_sha256")
-    assert tuples(result) == [(number, hashlib.sha256(text.encode()).hexdigest()) for number, text in expected]
+    result = run_on(spark, folder, rows).where("n_tokens = size(ids) AND n_tokens > 80")
+    digests = [(number, hashlib.sha256(text.encode()).hexdigest()) for number, text in expected]
+    assert tuples(result.select("doc_id", "decoded_sha256")) == digests
 
 
 @pytest.mark.parametrize(

@@ -35,7 +35,8 @@ def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark,
     # The passages start all around the 256th token, where a text is cut into stretches.
     rows = [(n, f"{prose(n, 230 + n % 40)} {passage('item', 9, 13, case)} end") for n, case in enumerate(cases)]
     result = find_contamination(documents(spark, rows), documents(spark, [(7, prose("item", 30))], ITEMS))
-    assert tuples(result) == [(n, True, [7], 11) if len(case) == 2 else (n, False, [], 0) for n, case in enumerate(cases)]
+    expected = [(n, True, [7], 11) if len(case) == 2 else (n, False, [], 0) for n, case in enumerate(cases)]
+    assert tuples(result) == expected
     assert_no_python([*stored_plans, result._jdf.queryExecution().executedPlan().toString()])
 
 

@@ -21,6 +21,7 @@ from tests.support import frame, run_sql, tuples
 TITLE, FIRST, SECOND, THIRD = "Kelp returns to the bay", *(prose(n, 45) + "." for n in range(3))
 OTHER = prose("other", 30) + "."
 LINKS = "<ul>" + '<li><a href="/">Home</a><li><a href="/news">World news</a>' * 2 + "</ul>"
+FRAGMENTS = [*"<>/!-[&#;\"= x\x00", "<p>", "</p>", "<li hidden>", "<td>", "<svg>", "<![", "<script>"]
 LAYOUTS = {
     "semantic": f"""
         <header><h1>The Daily Tide</h1><nav>{LINKS}</nav></header><div role="dialog"><p>We use cookies. {OTHER}</div>
@@ -71,7 +72,7 @@ def test_blocks_hold_the_visible_text(page, blocks):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"<>/!-[&#;\"= x\x00", "<p>", "</p>", "<li hidden>", "<td>", "<svg>", "<![", "<script>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(model, pieces):
     assert "\n\n" not in main_text("".join(pieces), model)
 
@@ -124,7 +125,8 @@ def test_odd_pages_and_extra_columns(spark, model):
 def test_the_query_returns_the_article_of_every_sample_page(spark, sample_dir):
     def article(page):
         blocks = re.split(r"</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        worded = filter(None, (html.unescape(re.sub("<.*?>", "", block)).split() for block in blocks))
+        return "\n".join(map(" ".join, worded))
 
-    pages = tuples(run_sql(sample_dir, "FROM pages"))
-    assert tuples(page_texts(spark, sample_dir)) == [(n, url, article(page), len(article(page))) for n, url, page in pages]
+    articles = [(n, url, article(page)) for n, url, page in tuples(run_sql(sample_dir, "FROM pages"))]
+    assert tuples(page_texts(spark, sample_dir)) == [(*row, len(row[2])) for row in articles]

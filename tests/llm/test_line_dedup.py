@@ -24,7 +24,7 @@ def plain_dedup(rows):
     sets = {(row, at): shingles(line) for row, at, line in lines if line.strip()}
     firsts = smallest_reachable([(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8])
     staying = [(row, line) for row, at, line in lines if firsts.get((row, at), (row, at)) == (row, at)]
-    return [(number, "\n".join(line for owner, line in staying if owner == row)) for row, (number, _) in enumerate(rows)]
+    return [(row[0], "\n".join(line for owner, line in staying if owner == n)) for n, row in enumerate(rows)]
 
 
 @pytest.mark.parametrize("few_lines", [0, 100])
@@ -73,10 +73,12 @@ def test_the_first_line_of_each_family_stays(spark, block_size):
 
 def test_odd_rows_and_extra_columns(spark):
     long_line, many_lines = prose("long", 40_000), "\n".join(f"{n * n:x}" for n in range(20_000))
-    rows = [(1, long_line), (2, f"{edited(long_line, 1, 50)}\nend\nend"), (None, "end"), (3, f"{many_lines}\n{many_lines}")]
+    rows = [(1, long_line), (2, f"{edited(long_line, 1, 50)}\nend\nend"), (None, "end")]
+    rows += [(3, f"{many_lines}\n{many_lines}")]
     docs = documents(spark, [(*row, -1) for row in ODD_ROWS + rows], "doc_id long, text string, n_chars long")
     result = drop_repeated_lines(docs, count_as="removed")
-    expected = [(*row, 0) for row in ODD_ROWS] + [(1, long_line, 0), (2, "end", 2), (None, "", 1), (3, many_lines, 20_000)]
+    expected = [(*row, 0) for row in ODD_ROWS]
+    expected += [(1, long_line, 0), (2, "end", 2), (None, "", 1), (3, many_lines, 20_000)]
     assert tuples(result.select("doc_id", "text", "removed")) == in_order(expected)
     assert result.where("NOT n_chars <=> length(text)").isEmpty()
     assert_columns_untouched(result.drop("removed"), docs)
@@ -84,7 +86,8 @@ def test_odd_rows_and_extra_columns(spark):
 
 def test_a_bucket_that_all_lines_share_is_spread_over_the_parts_and_loses_no_member():
     similarity = LineSimilarity(bands=1)
-    batches = [pa.record_batch({"node": range(n, n + 50), "line": ["same"] * 49 + [f"own {n}"]}) for n in range(0, 3000, 50)]
+    lines = [f"own {n}" if n % 50 == 49 else "same" for n in range(3000)]
+    batches = pa.table({"node": range(3000), "line": lines}).to_batches(50)
     packs = pa.Table.from_batches(_pack_entries(similarity, 16, batches))
     shared = [_unpack_shared(packs.filter(packs["part"].to_numpy() == part))["node"].to_pylist() for part in range(16)]
     assert sorted(sum(shared, [])) == [node for node in range(3000) if node % 50 != 49]

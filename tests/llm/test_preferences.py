@@ -40,7 +40,7 @@ def test_the_prompt_ends_at_the_first_difference(spark):
         (["U:a"], ["U:a", "A:b"]),
         (["U:a", "A:b"], []),
     ]
-    chosen, rejected = ([row for n, pair in enumerate(pairs) for row in conversation(n, *pair[side])] for side in (0, 1))
+    chosen, rejected = (sum((conversation(n, *pair[side]) for n, pair in enumerate(pairs)), []) for side in (0, 1))
     rows = formatted(spark, chosen, rejected, template=PLAIN)
     assert [(row.prompt, row.chosen, row.rejected, row.usable) for row in rows] == [
         ("U:a. A:b. U:😀. ", "A:yes. U:😀. A:same. ", "A:no. U:😀. A:same. ", True),

@@ -73,8 +73,8 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_the_query_writes_fingerprints_in_hex(spark, tiny_dir):
-    expected = plain_groups(tuples(run_sql(tiny_dir, "SELECT doc_id, text FROM documents")))
-    assert tuples(near_duplicate_groups(spark, tiny_dir)) == [(n, f"{value:016x}", *rest) for n, value, *rest in expected]
+    groups = plain_groups(tuples(run_sql(tiny_dir, "SELECT doc_id, text FROM documents")))
+    assert tuples(near_duplicate_groups(spark, tiny_dir)) == [(n, f"{bits:016x}", *rest) for n, bits, *rest in groups]
 
 
 def test_no_documents_give_no_groups(spark):

@@ -1,11 +1,10 @@
-import hashlib
 import os
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
-import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
@@ -79,7 +78,7 @@ def test_short_windows_over_two_letters_match_across_shards(spark):
 
 def test_the_query_reports_counts_and_a_digest(spark, tiny_dir):
     removals = plain_removal(tuples(run_sql(tiny_dir, "SELECT doc_id, text FROM documents")), 400)
-    expected = [(n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for n, size, spans, kept in removals]
+    expected = [(n, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for n, size, spans, kept in removals]
     assert tuples(repeated_substrings(spark, tiny_dir)) == expected
 
 
