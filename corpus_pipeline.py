@@ -17,7 +17,7 @@ from tallyloom.llm.tables import read_text_table, store
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, null and empty ones among them, and all from sources that mostly fail.
+    """Drop short and repetitive documents, null and empty ones among them, and all from far worse sources.
 
     A document without a source is judged by itself. Repeated rows stay or go together.
     """
