@@ -77,7 +77,7 @@ def _mark(rows: DataFrame, rules: Mapping[str, Check | ForeignKey]) -> DataFrame
 
 
 def _count_by_row(rows: DataFrame, rules: Mapping[str, Check | ForeignKey]) -> DataFrame:
-    """Keys into large tables are looked up after the rows have been counted, so that only distinct ones are shuffled."""
+    """Keys into large tables are looked up after the rows are counted, so only distinct ones are shuffled."""
     keys = {name: rule for name, rule in rules.items() if isinstance(rule, ForeignKey)}
     late = {name: rule for name, rule in keys.items() if not fits_broadcast(rule.parents)}
     early = {name: rule for name, rule in rules.items() if name not in late}

@@ -19,7 +19,8 @@ def frequent_sets(lines: DataFrame, basket: str, item: str, min_share: float, mi
     of the items that follow it in some baskets, and the number of those baskets.
     """
     contents = lines.groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("rest"))
-    tails = materialize(_count(contents.selectExpr("slice(rest, 1, 0) AS items", "rest", "1L AS baskets"), "items", "rest"))
+    whole_baskets = contents.selectExpr("slice(rest, 1, 0) AS items", "rest", "1L AS baskets")
+    tails = materialize(_count(whole_baskets, "items", "rest"))
     total = tails.selectExpr("coalesce(sum(baskets), 0)").first()[0]
     needed = max(min_baskets, math.ceil(Decimal(str(min_share)) * total), 1)
 

@@ -32,7 +32,8 @@ STATEMENTS = """
                                    account.interest + {accrued} AS interest_earned,
                                    account.balance + {accrued} AS closing_balance))),
                account.filed) AS filed,
-            IF(entry.amount IS NULL AND {full}, array_append(account.bundled, account.filed), account.bundled) AS bundled),
+            IF(entry.amount IS NULL AND {full},
+               array_append(account.bundled, account.filed), account.bundled) AS bundled),
         account -> concat(flatten(account.bundled), account.filed))"""
 NO_STATEMENTS = "CAST(array() AS array<struct<month: date, interest_earned: double, closing_balance: double>>)"
 

@@ -49,7 +49,8 @@ def load_source_files(
 
     def load(name: str) -> DataFrame:
         readable = {"readable": Check(f"{UNREADABLE} IS NULL")}
-        checked = with_broken_rules(parents.get(name) or read(name), readable | not_null_rules(name) | rules.get(name, {}))
+        parsed = parents[name] if name in parents else read(name)
+        checked = with_broken_rules(parsed, readable | not_null_rules(name) | rules.get(name, {}))
         # One write parts the rows by verdict, and the folder of the accepted ones becomes the table.
         staged = f"{output_dir}/staging/{name}-{uuid.uuid4().hex}"
         checked.selectExpr("*", "size(broken_rules) = 0 AS accepted").write.partitionBy("accepted").parquet(staged)

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(start_date)), max(start_date), INTERVAL 1 MONTH))::DATE AS month
+    SELECT unnest(generate_series(date_trunc('month', min(start_date)), max(start_date), INTERVAL 1 MONTH))::DATE
+               AS month
     FROM changes
 ), rates AS (
     SELECT month,

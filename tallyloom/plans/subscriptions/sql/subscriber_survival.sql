@@ -6,7 +6,8 @@ WITH starts AS (
                AS ended
     FROM starts AS s
 ), spells AS (
-    SELECT plan_id, ended, (coalesce(ended, (SELECT max(start_date) FROM changes)) - start_date)::INT AS days FROM endings
+    SELECT plan_id, ended, (coalesce(ended, (SELECT max(start_date) FROM changes)) - start_date)::INT AS days
+    FROM endings
 ), lengths AS (
     SELECT plan_id, days, (SELECT count(*) FROM spells WHERE plan_id = s.plan_id AND days >= s.days) AS at_risk,
            count(ended) AS churned, count(*) - count(ended) AS still_running

@@ -31,8 +31,8 @@ def visit_funnel_dropoff(spark: SparkSession, source: Source, *, checkout_page:
     # The checkout page may be a product page as well, so one event can serve for either step.
     checkout = (kind == PAGE_VIEW) & (F.col("page_name") == checkout_page)
     log = events(spark, source)
-    marked = join_dimension(log, pages(spark, source), "page_id", "left").select(
-        "visit_id", F.struct("sequence_number", "event_time").alias("at"), step.alias("step"), checkout.alias("checkout")
+    marked = join_dimension(log, pages(spark, source), "page_id", "left").withColumns(
+        {"at": F.struct("sequence_number", "event_time"), "step": step, "checkout": checkout}
     )
     ends = materialize(
         marked.groupBy("visit_id").agg(
@@ -52,8 +52,8 @@ def visit_funnel_dropoff(spark: SparkSession, source: Source, *, checkout_page:
     )
     reached = """array(count(visit_id), count(first_view), count(first_add),
                        count_if(first_add < last_checkout), count_if(first_add < paid_checkout)) AS reached"""
-    steps = ends.unionByName(middles, allowMissingColumns=True).selectExpr(reached).selectExpr("*", "posexplode(reached)")
-    return steps.select(
+    totals = ends.unionByName(middles, allowMissingColumns=True).selectExpr(reached)
+    return totals.selectExpr("*", "posexplode(reached)").select(
         F.expr("pos + 1 AS step_number"),
         F.get(F.lit(STEP_NAMES), "pos").alias("step_name"),
         F.expr("col AS visits"),
@@ -116,4 +116,5 @@ def _spread_owners(frontier: DataFrame, uses: DataFrame) -> DataFrame:
         claimed = offered.where("user_id IS NOT NULL")
         if claimed.isEmpty():
             return reduce(DataFrame.union, found)
-        frontier, uses = claimed.groupBy("cookie_id").agg(nearest_user), offered.where("user_id IS NULL").drop("user_id")
+        frontier = claimed.groupBy("cookie_id").agg(nearest_user)
+        uses = offered.where("user_id IS NULL").drop("user_id")

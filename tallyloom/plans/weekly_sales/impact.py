@@ -105,10 +105,10 @@ def sales_counterfactual_forecast(
     # Spark adds the outlets up first, so a region's group holds one row per week.
     totals = weekly_totals(clean_layer(spark, source, layers_dir), "region")
     reported = materialize(totals.selectExpr("region", "week_date", "sales AS actual_sales"))
-    first_monday = F.lit(event_date + timedelta(-event_date.weekday() % 7))
-    mondays = F.when(first_monday <= F.col("last_week"), F.sequence(first_monday, "last_week", F.expr("INTERVAL 7 DAYS")))
+    first, last = F.lit(event_date + timedelta(-event_date.weekday() % 7)), F.col("last_week")
+    mondays = F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 7 DAYS")))).alias("week_date")
     regions = reported.select("region").distinct().withColumn("last_week", reported.agg(F.max("week_date")).scalar())
-    series = reported.join(regions.select("region", F.explode(mondays).alias("week_date")), ["region", "week_date"], "full")
+    series = reported.join(regions.select("region", mondays), ["region", "week_date"], "full")
     series = series.withColumn("years", F.datediff("week_date", F.lit(event_date)) / DAYS_IN_YEAR)
     fitted = series.groupBy("region").applyInPandas(forecast, f"{series.schema.toDDL()}, forecast double, error double")
     gap = "actual_sales - forecast_sales"

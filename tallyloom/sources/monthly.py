@@ -69,9 +69,9 @@ class MonthlyTable(StoredTable):
         for version in self._current():
             path = filesystem.qualified(self.spark, version.path)
             folders = {name for name in filesystem.list_names(self.spark, path) if name.startswith("month=")}
-            filled = [name for name in sorted(folders - superseded) if filesystem.list_names(self.spark, f"{path}/{name}")]
+            filled = [name for name in folders - superseded if filesystem.list_names(self.spark, f"{path}/{name}")]
             superseded |= folders
-            if months := ", ".join(f"DATE '{name.removeprefix('month=')}'" for name in filled):
+            if months := ", ".join(f"DATE '{name.removeprefix('month=')}'" for name in sorted(filled)):
                 yield f"SELECT {columns} FROM parquet.`{path}` WHERE month IN ({months})"
 
     def _writer(self, rows: DataFrame, rows_per_file: int | None = None) -> DataFrameWriter:

@@ -112,7 +112,7 @@ def _replay(spark: SparkSession, data_dir: str, table: str, batches: int, output
 
 
 def _require_same_origin(spark: SparkSession, record: str, path: str, stamp: str | None) -> None:
-    """A checkpoint knows files by their paths. In another folder or a rewritten file it cannot tell old rows from new."""
+    """A checkpoint knows files by path. In another folder or a rewritten file it cannot tell old rows from new."""
     origin = hashlib.sha256(f"{filesystem.qualified(spark, path)} {stamp}".encode()).hexdigest()
     if filesystem.list_names(spark, record) not in ([], [origin]):
         raise ValueError(f"{path} was replaced or moved since this job began. Run it anew with another output_dir.")

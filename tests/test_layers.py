@@ -59,12 +59,14 @@ def test_the_headline_reports_sum_the_layers_and_run_again_without_the_sources(s
     def rows(name):
         return run_sql(tiny_dir, plain_sql(LAYERS[name])).to_pylist()
 
-    parts = [("cart_abandonment", r["product_category"], r["abandoned"], r["cart_adds"]) for r in rows("product_funnel")]
-    parts += [("campaign_purchases", r["campaign_name"] or "No Campaign", r["purchase"], 1) for r in rows("visit_summary")]
+    funnel, visits = rows("product_funnel"), rows("visit_summary")
+    parts = [("cart_abandonment", r["product_category"], r["abandoned"], r["cart_adds"]) for r in funnel]
+    parts += [("campaign_purchases", r["campaign_name"] or "No Campaign", r["purchase"], 1) for r in visits]
     for row in rows("clean_weekly_sales"):
         if -84 <= (days := (row["week_date"] - date(2020, 6, 15)).days) < 84:
             parts.append(("sales_impact", row["region"], row["sales"] * (days >= 0), row["sales"] * (days < 0)))
-    net = dict(tuples(run_sql(tiny_dir, "SELECT prod_id, sum(qty * price * (1 - discount * 0.01)) FROM basket_lines GROUP BY 1")))
+    revenue_sql = "SELECT prod_id, sum(qty * price * (1 - discount * 0.01)) FROM basket_lines GROUP BY prod_id"
+    net = dict(tuples(run_sql(tiny_dir, revenue_sql)))
     sold = [(r["category_name"], net[r["style_id"]]) for r in rows("product_details") if r["style_id"] in net]
     parts += [("category_revenue", category, revenue, 0) for category, revenue in sold]
     parts += [("category_revenue", category, 0, sum(net.values())) for category in dict(sold)]
@@ -74,7 +76,8 @@ def test_the_headline_reports_sum_the_layers_and_run_again_without_the_sources(s
         so_far = expected.get(key := (report, label or "unknown"), (0, 0))
         expected[key] = (so_far[0] + amount, so_far[1] + base)
     assert {row[:2]: row[2:4] for row in tuples(reports)} == expected
-    assert all(abs(pct - 100 * amount / base) <= 0.005 if base else pct is None for *_, amount, base, pct in tuples(reports))
+    for *_, amount, base, pct in tuples(reports):
+        assert abs(pct - 100 * amount / base) <= 0.005 if base else pct is None
 
 
 @pytest.mark.parametrize("tables", ["tiny_dir", "empty_dir"])
@@ -88,7 +91,8 @@ def test_monthly_tables_end_as_a_full_build_and_keep_unchanged_months(spark, tab
         "lookups": "DATE '2000-01-01'",
     }
     for name, moment in arrived.items():
-        pq.write_table(run_sql(data_dir, f"FROM {name} WHERE {moment} < DATE '2020-04-15'"), tmp_path / f"{name}.parquet")
+        early = run_sql(data_dir, f"FROM {name} WHERE {moment} < DATE '2020-04-15'")
+        pq.write_table(early, tmp_path / f"{name}.parquet")
 
     def months(folder, name):
         found = {}

@@ -66,12 +66,12 @@ def test_the_latest_started_period_is_in_force(spark):
 
 
 def test_a_key_with_thousands_of_overlapping_periods_gets_the_right_one(spark):
-    periods = [(start * 7 + length, 1, day(start), day(start + length)) for start in range(0, 150, 2) for length in range(60)]
+    periods = [(n * 7 + length, 1, day(n), day(n + length)) for n in range(0, 150, 2) for length in range(60)]
     days = [(1, day(n)) for n in range(-1, 210)]
     result = join_period_in_force(
         frame(spark, "owner int, moment date", days), frame(spark, PERIODS, periods), "owner", "moment", ["id"]
     )
-    winners = [max(((s, n) for n, _, s, end in periods if s <= moment <= end), default=(0, None))[1] for _, moment in days]
+    winners = [max(((s, n) for n, _, s, end in periods if s <= d <= end), default=(0, None))[1] for _, d in days]
     assert [row[2] for row in tuples(result)] == winners
 
 

@@ -70,7 +70,7 @@ def test_short_lists_cause_no_shuffle_where_automatic_broadcasts_are_off(spark,
         assert not re.search(r"\bExchange ", plan_of(spark, retail.retail_sales_detail_view, tiny_dir))
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("limit", ["10m", "-1"])
 @pytest.mark.parametrize(
     ("query", "scans"),
     [
@@ -80,7 +80,7 @@ def test_short_lists_cause_no_shuffle_where_automatic_broadcasts_are_off(spark,
         (bank.transactions_by_node_as_of, {"bank_transactions": 1}),
     ],
 )
-def test_facts_are_scanned_once_and_once_more_per_unique_rule(spark, tiny_dir, monkeypatch, query, scans, broadcast_limit):
+def test_facts_are_scanned_once_and_once_more_per_unique_rule(spark, tiny_dir, monkeypatch, query, scans, limit):
     plans, write = [], DataFrameWriter.parquet
 
     def record(writer, path):
@@ -89,7 +89,7 @@ def test_facts_are_scanned_once_and_once_more_per_unique_rule(spark, tiny_dir, m
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
     monkeypatch.setattr(skew, "TINY_BYTES", -1)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         plans.append(plan_of(spark, query, tiny_dir))
     assert {table: len(scans_of("\n".join(plans), table)) for table in scans} == scans
 

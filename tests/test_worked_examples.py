@@ -154,7 +154,7 @@ def test_the_joining_day_is_a_members_and_every_member_weighs_the_same(spark, tm
         tmp_path,
         lookups=[{"id": 1, "kind": "dish", "price": "1.00"}],
         restaurant_customers=[(n, "Ash", "2023-01-01", None, "2023-06-01" if n < 3 else None, None) for n in (1, 2, 3)],
-        restaurant_lines=[(n, order, who, 1, None, day, "", 1, count) for n, (who, order, day, count) in enumerate(lines)],
+        restaurant_lines=[(n, order, who, 1, None, day, "", 1, qty) for n, (who, order, day, qty) in enumerate(lines)],
     )
     assert tuples(restaurant.loyalty_impact(spark, data_dir)) == [
         ("post_membership", 2, Decimal("1.50"), Decimal("5.75")),
@@ -198,7 +198,8 @@ def test_periods_that_touch_are_sound_but_a_shared_or_missing_day_is_not(spark,
 
 
 def test_one_card_makes_a_members_basket_and_quartiles_interpolate(spark, tmp_path):
-    lines = [(1, 2, 10, 50, True, "a"), (1, 1, 10, 0, False, "a"), (1, 1, 10, 120, False, "b"), (2, 1, 40, 0, False, "c")]
+    lines = [(1, 2, 10, 50, True, "a"), (1, 1, 10, 0, False, "a")]
+    lines += [(1, 1, 10, 120, False, "b"), (2, 1, 40, 0, False, "c")]
     data_dir = write_tables(tmp_path, basket_lines=[(*line, "2021-01-01") for line in lines])
     assert tuples(retail.basket_statistics(spark, data_dir)) == [
         ("All", 3, 100, 5, 80, 22, 1, Decimal("7.33"), Decimal("19.33"), 9, 20, 30),
@@ -221,7 +222,7 @@ def test_best_sellers_tie_within_a_group_but_not_overall(spark, tmp_path):
 def test_nulls_break_no_rule_but_that_of_being_filled_and_all_repeats_offend(spark, tmp_path):
     tables = {
         "pizza_orders": [{"order_id": 1}, {"order_id": 1, "pizza_id": 404}],
-        "delivery_runs": [{"order_id": order, "rating": rating} for order, rating in [(1, 5), (1, 6), (2, 1), (None, None)]],
+        "delivery_runs": [{"order_id": n, "rating": stars} for n, stars in [(1, 5), (1, 6), (2, 1), (None, None)]],
         "web_events": [("v", "a", 1, 1, number, "2020-01-01") for number in (1, 1, 1, 2)],
     }
     audit = maintenance.constraint_audit(spark, write_all_tables(tmp_path, tables)).where("violations > 0")
