@@ -10,10 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.skew import join_dimension
+from tallyloom.operators.skew import join_salted
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+KEY_TYPE = "struct<id: long, digest: long>"
 LAST_ID = 2**63 - 1
 
 
@@ -25,13 +26,15 @@ def whole_text() -> Column:
 def document_key() -> Column:
     """The key of a row. Keys sort by `doc_id`, with missing ids last."""
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-    return F.struct(number.alias("id"), F.xxhash64("doc_id", "text").alias("digest")).alias("key")
+    # With the very type that a stored key has, a join needs no cast, which would cost a second shuffle.
+    return F.struct(number, F.xxhash64("doc_id", "text")).cast(KEY_TYPE).alias("key")
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Each document as the struct `row`, beside its `key` and the findings that have this key."""
     packed = docs.select(document_key(), F.struct("*").alias("row"))
-    return join_dimension(packed, findings, "key", how, sample_on="key.id")
+    # Findings grow with the corpus, and their compressed size says little about their size in memory.
+    return join_salted(packed, findings.hint("merge"), "key", how, sample_on="key.id")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ in it with the lowest hash, and consecutive windows with one anchor form a segme
 anchors, so they meet in the shard of that anchor, where a suffix array finds them byte for byte.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +15,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import by_size, whole_groups
-from tallyloom.llm.documents import document_key, join_findings, once, whole_text
+from tallyloom.llm.batches import by_size, fold_windows, whole_groups
+from tallyloom.llm.documents import KEY_TYPE, document_key, join_findings, once, whole_text
 from tallyloom.llm.suffix_array import permuted_lcp, suffix_array
 from tallyloom.llm.tables import store
-from tallyloom.operators.skew import join_dimension
+from tallyloom.operators.skew import join_dimension, join_salted
 
 # `shard` is the hash of a segment's anchor and `digest` that of its bytes. Together they identify its content.
 CONTENT = ["shard", "digest"]
-SEGMENTS = "key struct<id: long, digest: long>, start int, length int, anchor int, shard long, digest long"
+SEGMENTS = f"key {KEY_TYPE}, start int, length int, anchor int, shard long, digest long"
 REPEATS = "shard long, digest long, first int, last int"
 SEPARATOR = 1
 MULTIPLIER = np.uint32(0x9E3779B1)
@@ -49,11 +49,11 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 2
 
     # A segment alone in its shard has nothing to match, so its bytes are never moved.
     shared = segments.groupBy("shard").count().where("count > 1")
-    suspects = store(join_dimension(segments, shared, "shard", "left_semi"))
-    repeats = store(_repeated_windows(store(_fetch(suspects, texts)), window, shard_bytes, max(window // 6, 1)))
+    suspects = store(join_salted(segments, shared.hint("merge"), "shard", "left_semi"))
+    repeats = _repeated_windows(store(_fetch(suspects, texts)), window, shard_bytes)
 
     span = F.expr(f"struct(start + first AS start, start + last + {window} AS end)")
-    by_document = join_dimension(suspects, repeats, CONTENT).groupBy("key")
+    by_document = join_salted(suspects, repeats.hint("merge"), CONTENT).groupBy("key")
     spans = store(by_document.agg(once(F.sort_array(F.collect_set(span)), _merge).alias("spans")))
 
     cut = join_findings(docs, spans, "left").select("row.*", F.coalesce("spans", F.array()).alias("spans"))
@@ -73,23 +73,27 @@ def _fetch(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     return filled.selectExpr(*CONTENT, "copies", "anchor", "substring(bytes, start + 1, length) AS bytes")
 
 
-def _repeated_windows(pieces: DataFrame, window: int, shard_bytes: int, stride: int) -> DataFrame:
+def _repeated_windows(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """For each piece, the runs of windows that repeat, from the start of the `first` to that of the `last`."""
-
-    def search(rows: DataFrame) -> DataFrame:
-        ordered = rows.select(*CONTENT, "copies", "bytes").repartition("shard").sortWithinPartitions("shard")
-        return ordered.mapInArrow(partial(_search_shards, window, shard_bytes), REPEATS)
-
-    sizes = pieces.groupBy("shard").agg(F.sum(F.length("bytes")).alias("size"), F.count("*").alias("pieces"))
-    crowded = store(sizes.where(f"size > {shard_bytes} AND pieces > 1"))
-    if crowded.isEmpty():
-        return search(pieces)
-
-    parts = store(_divide(join_dimension(pieces, crowded, "shard", "left_semi"), window, stride))
-    distinct = parts.groupBy(*CONTENT, "anchor", "bytes").agg(F.sum("copies").alias("copies"))
-    found = store(_repeated_windows(store(distinct), window, shard_bytes, max(stride // 8, 1)))
-    restored = join_dimension(parts, found, CONTENT).selectExpr("whole.*", "first + shift first", "last + shift last")
-    return search(join_dimension(pieces, crowded, "shard", "left_anti")).unionByName(restored)
+    rows, levels, stride = pieces.selectExpr("*", "struct(shard, digest) AS whole", "0 AS shift"), [], window
+    while stride > 1:
+        sizes = rows.selectExpr(*CONTENT, "length(bytes) AS size")
+        # Pieces all differ, but the parts of different pieces may be equal.
+        totals = (sizes.distinct() if levels else sizes).groupBy("shard").agg(F.sum("size").alias("size"))
+        crowded = store(totals.where(F.col("size") > shard_bytes))
+        if crowded.isEmpty():
+            break
+        levels.append(join_dimension(rows, crowded, "shard", "left_anti"))
+        stride = max(stride // 8, 1)
+        rows = store(_divide(join_dimension(rows, crowded, "shard", "left_semi"), window, stride))
+
+    undivided, *divided = *levels, rows
+    parts = reduce(DataFrame.unionByName, divided, rows.limit(0))
+    distinct = parts.groupBy(*CONTENT, "bytes").agg(F.sum("copies").alias("copies"))
+    ordered = distinct.union(undivided.select(distinct.columns)).repartition("shard").sortWithinPartitions("shard")
+    found = store(ordered.mapInArrow(partial(_search_shards, window, shard_bytes), REPEATS))
+    restored = join_salted(parts, found.hint("merge"), CONTENT)
+    return found.union(restored.selectExpr("whole.*", "first + shift", "last + shift"))
 
 
 def _divide(pieces: DataFrame, window: int, stride: int) -> DataFrame:
@@ -97,21 +101,21 @@ def _divide(pieces: DataFrame, window: int, stride: int) -> DataFrame:
 
     Equal windows hold their anchor at the same distance. The windows of `stride` consecutive distances have
     all but `stride - 1` bytes in common, and that core names their new shard. At a stride of 1 the core
-    is the window, so no shard can be crowded any more.
+    is the window, so no shard can be crowded any more. A part remembers its `shift` within its `whole` piece.
     """
     nearest, farthest = f"(anchor - length(bytes) + {window}) div {stride}", f"anchor div {stride}"
     return (
         pieces.withColumn("band", F.expr(f"explode(sequence({nearest}, {farthest}))"))
         .withColumn("core", F.expr(f"int(anchor - band * {stride})"))
-        .withColumn("shift", F.expr(f"greatest(core - {stride - 1}, 0)"))
-        .withColumn("part", F.expr(f"substring(bytes, shift + 1, core - shift + {window})"))
+        .withColumn("skipped", F.expr(f"greatest(core - {stride - 1}, 0)"))
+        .withColumn("part", F.expr(f"substring(bytes, skipped + 1, core - skipped + {window})"))
         .selectExpr(
-            "struct(shard, digest) AS whole",
             f"xxhash64(band, substring(bytes, core + 1, {window - stride + 1})) AS shard",
             "xxhash64(part) AS digest",
-            "anchor - shift AS anchor",
+            "anchor - skipped AS anchor",
             "part AS bytes",
-            "shift",
+            "shift + skipped AS shift",
+            "whole",
             "copies",
         )
     )
@@ -119,8 +123,9 @@ def _divide(pieces: DataFrame, window: int, stride: int) -> DataFrame:
 
 def _merge(spans: Column) -> Column:
     """Join the spans that overlap or touch. They are sorted, by their ends as well as by their starts."""
+    last = F.size(spans) - 1
     opening = F.filter(spans, lambda span, at: (at == 0) | (span["start"] > F.get(spans, at - 1)["end"]))
-    closing = F.filter(spans, lambda span, at: (at == F.size(spans) - 1) | (span["end"] < F.get(spans, at + 1)["start"]))
+    closing = F.filter(spans, lambda span, at: (at == last) | (span["end"] < F.get(spans, at + 1)["start"]))
     return F.zip_with(opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
 
 
@@ -131,16 +136,6 @@ def _outside(whole: Column, spans: Column) -> Column:
     return F.concat_ws("", gaps).cast("binary")
 
 
-def _fold_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine each `width` consecutive values, in a number of passes logarithmic in the width."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = combine(values[:-step], values[step:])
-        covered += step
-    return values
-
-
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return ((left ^ (left >> 15)) * MULTIPLIER + right) * MULTIPLIER
 
@@ -152,10 +147,10 @@ def _cut_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         joined, sizes = b"".join(texts), np.array([len(text) for text in texts])
         if sizes.max() < window:
             continue
-        hashes = _fold_windows(np.frombuffer(joined, np.uint8).astype(np.uint32), anchor_size, _mix)
+        hashes = fold_windows(np.frombuffer(joined, np.uint8).astype(np.uint32), anchor_size, _mix)
         # With the position in the low bits, the minimum tells where the anchor is, and the leftmost wins a tie.
         ranked = (hashes.astype(np.int64) << 32) | np.arange(len(hashes))
-        anchors = _fold_windows(ranked, window - anchor_size + 1, np.minimum).astype(np.uint32)
+        anchors = fold_windows(ranked, window - anchor_size + 1, np.minimum).astype(np.uint32)
 
         ends = np.cumsum(sizes)
         begins, limits = ends - sizes, ends - window + 1
