@@ -39,12 +39,13 @@ def drop_repeated_lines(
     """
     similarity = similarity or LineSimilarity()
     numbered = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    distinct = numbered.where(F.col("line").rlike(WORD)).groupBy("line").agg(F.expr("min(struct(key, number)) AS first"))
+    worded = numbered.where(F.col("line").rlike(WORD))
+    distinct = worded.groupBy("line").agg(F.expr("min(struct(key, number)) AS first"))
     lines = store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     memberships = _shared_buckets(lines, similarity).groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
-    suspects = store(lines.join(memberships.hint("merge"), "node"))
-    families = _families(suspects, similarity, block_size)
+    suspects = store(lines.join(store(memberships).hint("merge"), "node"))
+    families = _families(suspects, similarity, block_size).hint("merge")
 
     leaders = suspects.join(families, "node").groupBy("component").agg(F.min("first").alias("first"))
     staying = lines.join(families, "node", "left_anti").select("first.*").union(leaders.select("first.*"))
@@ -96,7 +97,8 @@ def _families(suspects: DataFrame, similarity: LineSimilarity, block_size: int)
         .agg(nodes.alias("outsiders"))
         .selectExpr("bucket", "outsiders", "explode(sequence(0, blocks - 1)) AS block")
     )
-    meetings = crowd.groupBy("bucket", "block").agg(nodes.alias("nodes")).join(outsiders.hint("merge"), ["bucket", "block"])
+    crowd_blocks = crowd.groupBy("bucket", "block").agg(nodes.alias("nodes"))
+    meetings = crowd_blocks.join(outsiders.hint("merge"), ["bucket", "block"])
     late_links = _verify(meetings.withColumn("nodes", F.array_union("nodes", "outsiders")), suspects, similarity)
     return connected_components(late_links.union(families))
 
@@ -126,7 +128,9 @@ def _rewrite(docs: DataFrame, kept: DataFrame, count_as: str | None) -> DataFram
     return rows.select(row.alias("row")).select("row.*")
 
 
-def _pack_entries(similarity: LineSimilarity, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_entries(
+    similarity: LineSimilarity, parts: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         slices = by_size([batch], "line", 128 << 10)
         buckets = np.concatenate([similarity.buckets(rows["line"].to_pylist()) for rows in slices]).ravel()
