@@ -38,7 +38,9 @@ def drop_repeated_lines(
     their names, no rows give no rows, and lines of any length are compared whole.
     """
     similarity = similarity or LineSimilarity()
-    numbered = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    # In one step with the split, the text would be hashed again for each of its lines.
+    keyed = docs.select(document_key(), "text")
+    numbered = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     worded = numbered.where(F.col("line").rlike(WORD))
     distinct = worded.groupBy("line").agg(F.expr("min(struct(key, number)) AS first"))
     lines = store(distinct.withColumn("node", F.monotonically_increasing_id()))
