@@ -100,7 +100,7 @@ def join_salted(
     # The input partition, unlike a random number, is the same when a lost task runs again, and unlike
     # a hash of the row it also separates identical rows.
     salted = facts.withColumn("_salt", F.spark_partition_id() % parts)
-    same_types = dimension.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
+    same_types = dimension.withColumns({key: F.col(key).try_cast(kind) for key, kind in facts.select(keys).dtypes})
     repeated = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return _join(salted, repeated, [*keys, "_salt"], how, condition).drop("_salt")
 

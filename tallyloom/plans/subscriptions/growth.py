@@ -25,9 +25,11 @@ MOVES = {
 def monthly_growth(changes: DataFrame) -> DataFrame:
     """Only the months in which a customer changes plan are looked at; the levels are running sums of those."""
     timeline, rate = customer_timeline(), decode("plan_id", YEARLY_RATES, 0)
-    trial = (F.row_number().over(timeline) == 1) & (F.col("plan_id") == TRIAL)
+    step = F.row_number().over(timeline)
+    trial = (step == 1) & (F.col("plan_id") == TRIAL)
     steps = changes.withColumns(
         {
+            "step": step,
             "rate": rate,
             "rate_before": F.lag(rate, default=0).over(timeline),
             "trial": trial,
@@ -37,8 +39,8 @@ def monthly_growth(changes: DataFrame) -> DataFrame:
     months = (
         steps.groupBy("customer_id", month_start("start_date").alias("month"))
         .agg(
-            F.expr("min_by(rate_before, struct(start_date, plan_id)) AS opening"),
-            F.expr("max_by(rate, struct(start_date, plan_id)) AS closing"),
+            F.expr("min_by(rate_before, step) AS opening"),
+            F.expr("max_by(rate, step) AS closing"),
             F.expr("bool_or(trial) AS trial"),
             F.expr("bool_or(converted) AS converted"),
         )

@@ -269,6 +269,12 @@ def test_revenue_is_taken_at_month_ends_and_the_annual_plan_is_a_contraction(spa
     ]
 
 
+def test_a_change_that_is_logged_twice_moves_revenue_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, subscriptions=[(1, 3, "2020-01-01")] * 2)
+    growth = subscriptions.recurring_revenue_job(spark, data_dir)
+    assert tuples(growth.select("paying_customers", "recurring_revenue", "new_revenue")) == [(1, 199, 199)]
+
+
 def test_a_spell_keeps_its_first_plan_and_stays_at_risk_while_it_runs(spark, subscribers):
     curves = [(1, 30, 1, 1, 0, 0.0), (2, 10, 2, 1, 0, 0.5), (2, 53, 1, 0, 1, 0.5)]
     assert tuples(subscriptions.subscriber_survival(spark, subscribers)) == curves
