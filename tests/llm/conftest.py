@@ -1,16 +1,15 @@
 import pytest
-
-from tallyloom.llm import tables
+from pyspark.sql import DataFrameWriter
 
 
 @pytest.fixture
 def stored_plans(monkeypatch):
-    """The physical plan of every step that an operator stores during the test."""
-    plans, materialize = [], tables.materialize
+    """The physical plan of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
 
-    def record(rows):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return materialize(rows)
+    def record(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
 
-    monkeypatch.setattr(tables, "materialize", record)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
     return plans

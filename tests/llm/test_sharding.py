@@ -81,3 +81,5 @@ def test_the_query_lists_every_document_without_any_python(spark, tiny_dir, stor
     assert [row[:4] for row in result] == [(n, len(text) + 1, zlib.crc32(text), "rows") for n, text in texts]
     assert_even_and_gapless([row[4:6] for row in result], 8)
     assert_no_python(stored_plans)
+    assert stored_plans[-1].count("Exchange shufflepartitionidpassthrough") == 2
+    assert "Exchange hashpartitioning(bucket" not in stored_plans[-1]
