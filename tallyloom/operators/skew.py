@@ -97,12 +97,16 @@ def join_salted(
     parts = None if facts.isStreaming else split_factor(sample_from or facts, [sample_on] if sample_on else keys)
     if parts is None:
         return _join(facts, dimension, keys, how, condition)
-    # The input partition, unlike a random number, is the same when a lost task runs again, and unlike
-    # a hash of the row it also separates identical rows.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % parts)
-    same_types = dimension.withColumns({key: F.col(key).try_cast(kind) for key, kind in facts.select(keys).dtypes})
-    repeated = same_types.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return _join(salted, repeated, [*keys, "_salt"], how, condition).drop("_salt")
+    return _join(*_salt(facts, dimension, keys, parts, "_salt"), [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def join_many_to_many(facts: DataFrame, others: DataFrame, on: str, sample_from: DataFrame | None = None) -> DataFrame:
+    """An inner `join_dimension` for a key that may be hot among the `others` too. Each side then gets its own salt."""
+    parts = None if fits_broadcast(others) else split_factor(others, [on])
+    if parts is None:
+        return join_dimension(facts, others, on, sample_from=sample_from)
+    others, repeated = _salt(others, facts, [on], parts, "_share")
+    return join_salted(repeated, others, [on, "_share"], sample_from=sample_from or facts, sample_on=on).drop("_share")
 
 
 def with_match_flag(rows: DataFrame, known: DataFrame, on: str, flag: str) -> DataFrame:
@@ -111,6 +115,14 @@ def with_match_flag(rows: DataFrame, known: DataFrame, on: str, flag: str) -> Da
     return join_dimension(rows, marked, on, "left").fillna({flag: False})
 
 
+def _salt(hot: DataFrame, other: DataFrame, keys: list[str], parts: Column, name: str) -> tuple[DataFrame, DataFrame]:
+    # The input partition, unlike a random number, is the same when a lost task runs again, and unlike
+    # a hash of the row it also separates identical rows.
+    salted = hot.withColumn(name, F.spark_partition_id() % parts)
+    same_types = other.withColumns({key: F.col(key).try_cast(kind) for key, kind in hot.select(keys).dtypes})
+    return salted, same_types.withColumn(name, F.explode(F.sequence(F.lit(0), parts - 1)))
+
+
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
     if condition is None:
         return left.join(right, keys, how)

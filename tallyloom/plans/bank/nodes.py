@@ -9,7 +9,7 @@ from tallyloom.functions.dates import month_start
 from tallyloom.functions.numbers import ratio
 from tallyloom.operators.breakdowns import with_total
 from tallyloom.operators.intervals import join_period_in_force
-from tallyloom.operators.skew import join_dimension
+from tallyloom.operators.skew import join_dimension, join_many_to_many
 from tallyloom.plans.bank.movements import SIGNED_AMOUNT, daily_movements, transactions
 from tallyloom.sources.scratch import materialize, scratch_dir
 from tallyloom.sources.stored import StoredTable
@@ -39,7 +39,7 @@ def bank_customer_summary_view(spark: SparkSession, source: Source) -> DataFrame
     A customer with no current period in a known region is absent; one with several appears with each.
     """
     current = node_periods(spark, source).where(f"end_date = {OPEN_END}")
-    placed = join_dimension(transactions(spark, source), current, "customer_id")
+    placed = join_many_to_many(transactions(spark, source), current, "customer_id")
     summary = join_dimension(placed, regions(spark, source), "region_id").selectExpr(
         "customer_id",
         "region_name",

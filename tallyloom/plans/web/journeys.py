@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import percent
-from tallyloom.operators.skew import join_dimension, with_match_flag
+from tallyloom.operators.skew import join_dimension, join_many_to_many, with_match_flag
 from tallyloom.plans.web.events import CART_ADD, PAGE_VIEW, PURCHASE, events, pages, product_pages, users
 from tallyloom.sources.scratch import materialize, scratch_dir
 from tallyloom.sources.stored import StoredTable
@@ -80,7 +80,8 @@ def cart_retargeting_job(spark: SparkSession, source: Source, *, output_dir: str
     )
     later = join_dimension(adds.where("bought"), abandoned, item).where("event_time > last_abandoned_at")
     outcomes = abandoned.join(later.groupBy(item).agg(F.expr("min(event_time) AS recovered_at")), item, "left")
-    of_users = join_dimension(users(spark, source), join_dimension(outcomes, products, "page_id"), "cookie_id")
+    named = join_dimension(outcomes, products, "page_id", sample_from=abandoned)
+    of_users = join_many_to_many(named, users(spark, source), "cookie_id", sample_from=abandoned)
     rows = materialize(of_users.select("user_id", "page_id", "product_name", *outcomes.columns[len(item) :]))
 
     table = StoredTable(spark, f"{output_dir or scratch_dir(spark, 'retargeting')}/web/retargeting_list")

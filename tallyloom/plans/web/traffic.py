@@ -8,7 +8,7 @@ from tallyloom.functions.numbers import percent, ratio
 from tallyloom.functions.text import decode
 from tallyloom.operators.breakdowns import with_total
 from tallyloom.operators.intervals import join_periods
-from tallyloom.operators.skew import join_dimension
+from tallyloom.operators.skew import join_dimension, join_many_to_many
 from tallyloom.plans.web.events import (
     EVENT_NAMES,
     PAGE_VIEW,
@@ -29,7 +29,7 @@ def web_event_detail_view(spark: SparkSession, source: Source) -> DataFrame:
     """
     known = events(spark, source).where(F.col("event_type").isin(*EVENT_NAMES))
     on_pages = join_dimension(known, pages(spark, source), "page_id")
-    of_users = join_dimension(on_pages, users(spark, source), "cookie_id")
+    of_users = join_many_to_many(on_pages, users(spark, source), "cookie_id")
     detail = join_periods(of_users, campaigns(spark, source), "event_time").select(
         "visit_id",
         "user_id",

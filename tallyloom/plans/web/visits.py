@@ -11,7 +11,7 @@ from tallyloom.functions.numbers import percent, ratio
 from tallyloom.operators.intervals import join_periods, with_period_flag
 from tallyloom.operators.lists import ordered_text
 from tallyloom.operators.ranking import top_n
-from tallyloom.operators.skew import join_dimension
+from tallyloom.operators.skew import join_dimension, join_many_to_many
 from tallyloom.plans.web.events import (
     CART_ADD,
     NO_CAMPAIGN_ID,
@@ -42,7 +42,7 @@ def visit_summary(spark: SparkSession, source: Source) -> DataFrame:
     carts = ordered_text(added, "visit_id", "sequence_number", "page_id", "product_name", ", ")
 
     with_carts = join_dimension(_cookie_visits(log), carts, "visit_id", "left", sample_from=log)
-    visits = join_dimension(with_carts, users(spark, source), "cookie_id", sample_from=log)
+    visits = join_many_to_many(with_carts, users(spark, source), "cookie_id", sample_from=log)
     return _with_campaigns(visits, spark, source).selectExpr(
         "user_id",
         "visit_id",

@@ -100,5 +100,5 @@ def test_hot_keys_of_the_visit_summary_are_sought_below_its_aggregates(spark, ti
     monkeypatch.setattr(skew, "TINY_BYTES", -1)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         web.visits.visit_summary(spark, tiny_dir)
-    assert len(sampled) == 4
+    assert len(sampled) == 5
     assert not any("Aggregate" in rows._jdf.queryExecution().analyzed().toString() for rows in sampled)
