@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables.
 Its result is written as Parquet below `spark.checkpoint.dir` and read back, so a lost executor costs
 a part of one stage at most.
+
+Every stage takes texts of any length, null and repeated ids, and an empty table, which stays empty. All but
+the last return the columns that they were given, whatever those are called.
 """
 
 from pyspark.sql import DataFrame, SparkSession
