@@ -1,6 +1,5 @@
 """Extracting the main text of web pages with a conditional random field over their blocks of text."""
 
 from tallyloom.llm.extraction.jobs import extract_main_text, train_extractor
-from tallyloom.llm.extraction.starter import starter_pages
 
-__all__ = ["extract_main_text", "starter_pages", "train_extractor"]
+__all__ = ["extract_main_text", "train_extractor"]

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole text table, with bulky output reduced to figures and digests."""
+"""The document operators applied to the tables of a folder, with bulky output reduced to figures and digests."""
 
 import os
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyloom.llm.bpe import encode_documents
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.documents import whole_text
-from tallyloom.llm.extraction import extract_main_text, starter_pages, train_extractor
 from tallyloom.llm.line_dedup import drop_repeated_lines
 from tallyloom.llm.quality import judge_quality
 from tallyloom.llm.sharding import write_shards
@@ -70,12 +69,6 @@ def token_round_trips(spark: SparkSession, folder: str, *, tokenizer_dir: str |
     )
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of each web page, by a model trained on the starter pages."""
-    texts = extract_main_text(read_text_table(spark, folder, "pages"), train_extractor(starter_pages(spark)))
-    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
-
-
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document shares 13 tokens, two substitutions allowed, with an item of the benchmark."""
     return find_contamination(read_text_table(spark, folder, "documents"), read_text_table(spark, folder, "benchmark"))

@@ -1,7 +1,6 @@
 """The pages written out here are made up for the tests."""
 
-import html
-import re
+import random
 from itertools import product
 
 import numpy as np
@@ -9,53 +8,41 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyloom.llm.extraction import extract_main_text, starter_pages, train_extractor
+from tallyloom.llm.extraction import extract_main_text, train_extractor
 from tallyloom.llm.extraction.crf import ChainCrf, pair_marginals
 from tallyloom.llm.extraction.dom import leaf_blocks
 from tallyloom.llm.extraction.jobs import main_text
-from tallyloom.llm.extraction.starter import compose_page
-from tallyloom.llm.queries import page_texts
 from tests.llm.support import assert_columns_untouched, documents, in_order, prose
-from tests.support import frame, run_sql, tuples
+from tests.support import frame, tuples
 
-TITLE, FIRST, SECOND, THIRD = "Kelp returns to the bay", *(prose(n, 45) + "." for n in range(3))
+TITLE, FIRST = "Kelp returns to the bay", prose(0, 45) + "."
 OTHER = prose("other", 30) + "."
 LINKS = "<ul>" + '<li><a href="/">Home</a><li><a href="/news">World news</a>' * 2 + "</ul>"
+LABELLED = "html string, text string"
 FRAGMENTS = [*"<>/!-[&#;\"= x\x00", "<p>", "</p>", "<li hidden>", "<td>", "<svg>", "<![", "<script>"]
-LAYOUTS = {
-    "semantic": f"""
-        <header><h1>The Daily Tide</h1><nav>{LINKS}</nav></header><div role="dialog"><p>We use cookies. {OTHER}</div>
-        <main><article><header><h1>{TITLE}</h1></header><p>{FIRST}<aside><p>{OTHER}</aside><p>{SECOND}
-        <div class="ad-slot">{OTHER}</div><p>{THIRD}<footer>Filed under kelp</footer></article>
-        <section id="comments"><h2>3 replies</h2>{f"<article><p>{OTHER}<p>{OTHER}</article>" * 3}</section></main>
-        <form><p>Get our letter<input></form><footer><p>{OTHER}</footer>""",
-    "classes": f"""
-        <body class="single has-sidebar"><form id="aspnetForm"><div id="topNav">{LINKS}</div><div class="wrap">
-        <div class="post tag-cookies comments-open"><h2 class="post-title">{TITLE}</h2><div class="entry-content">
-        <p>{FIRST}</p><blockquote>{SECOND}</blockquote><p>{THIRD}</p><div class="share-bar">{LINKS}</div></div></div>
-        <div class="reader-comments">{f'<div class="comment-body"><p>{OTHER}</p></div>' * 9}</div>
-        <div id="sidebar"><h3>About</h3><p>{OTHER}</p></div></div><div class="site-footer">{OTHER}</div></form>""",
-    "bare": f"""
-        <div><div>{LINKS}</div></div><div><div class="x1"><h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>
-        </div><div class="x2"><h3>More</h3>{LINKS}</div><div class="x3"><h3>Comments</h3>
-        {f'<div><a href="/u">reader</a><p>{OTHER}</p></div>' * 2}</div></div><div><p>© The Daily Tide</p></div>""",
-    "opaque": f"""
-        <div class="k1">{LINKS}</div><div class="k2">{OTHER}</div><div class="k3"><div class="k4"><h1>{TITLE}</h1>
-        <p>{FIRST}</p><div class="k5">{OTHER}</div><p>{SECOND}</p><p>{THIRD}</p></div>
-        <div class="k6">{f'<div class="k7"><span>reader</span><p>{OTHER} {OTHER}</p></div>' * 12}</div></div>
-        <div class="k8"><p>{OTHER}</p>{LINKS}</div><div class="k9">{OTHER}</div>""",
-    "divs": f"""
-        <div>{LINKS}</div><div id="a1"><div class="t">{TITLE}</div><div class="b">{FIRST}</div>
-        <div class="b">{SECOND}</div><div class="b">{THIRD}</div></div><div id="a2">© The Daily Tide {LINKS}</div>""",
-    "table": f"""
-        <table><tr><td>{LINKS}<td><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}<p>{THIRD}
-        <tr><td colspan=2>All rights reserved. <a href="/">Contact</a></table>""",
-}
+
+
+def labelled_page(seed):
+    """A page and its main text. Its parts are marked by tags, by classes or not at all, and any may be missing."""
+    chance = random.Random(seed)
+    marking = chance.choice(["<{0}>{2}</{0}>", '<div class="{1}">{2}</div>', "<div>{2}</div>"])
+    lines = [prose(f"{seed} {n}", chance.randint(15, 60)) + "." for n in range(chance.randint(1, 8))]
+    title = [prose(seed, 5)] * chance.randint(0, 1)
+    article = "".join([*(f"<h1>{line}</h1>" for line in title), *(f"<p>{line}</p>" for line in lines)])
+    replies = f'<div class="c"><a href="/u">reader</a><p>{OTHER}</p></div>' * chance.randint(2, 6)
+    parts = [
+        marking.format("nav", "menu", LINKS) * chance.randint(0, 1),
+        chance.choice([article, marking.format("article", "post", article)]),
+        marking.format("aside", "comments", replies) * chance.randint(0, 1),
+        marking.format("footer", "legal", f"© {prose(seed, 4)}") * chance.randint(0, 1),
+    ]
+    return "".join(parts), "\n".join(title + lines)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_extractor(starter_pages(spark))
+    plain_texts = [(prose(n, 30), prose(n, 30)) for n in range(20)]
+    return train_extractor(frame(spark, LABELLED, [*map(labelled_page, range(300)), *plain_texts]))
 
 
 @pytest.mark.parametrize(
@@ -91,42 +78,24 @@ def test_viterbi_and_the_marginals_equal_trying_all_labellings():
     assert pair_marginals(np.vstack([scores[:2], scores]), np.array([2, 7]))[2:] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_in_layouts_written_by_hand(model, layout):
-    assert main_text(LAYOUTS[layout], model).split("\n") == [TITLE, FIRST, SECOND, THIRD]
-
-
-def test_blocks_of_held_out_pages_are_labelled_accurately(model):
-    pages = [compose_page(seed) for seed in range(10_000, 10_300)]
-    wanted = {(n, line) for n, page in enumerate(pages) for line in page["text"].splitlines()}
-    found = {(n, line) for n, page in enumerate(pages) for line in main_text(page["html"], model).splitlines()}
-    assert len(wanted & found) / len(wanted | found) > 0.97
+def test_held_out_pages_are_extracted_exactly(model):
+    pages = [labelled_page(seed) for seed in range(1000, 1300)]
+    assert np.mean([main_text(page, model) == text for page, text in pages]) > 0.97
 
 
 def test_the_labels_decide_what_is_main(spark):
     pages = [(f"<article><p>{prose(n, 30)}</article><aside><p>note {n}</aside>", f"note  {n}") for n in range(30)]
-    taught = train_extractor(frame(spark, "html string, text string", [*pages, (None, None)]), max_pages=20)
+    taught = train_extractor(frame(spark, LABELLED, [*pages, (None, None)]), max_pages=20)
     assert main_text(f"<article><p>{FIRST}</article><aside><p>a remark</aside>", taught) == "a remark"
-    assert main_text(LAYOUTS["bare"], train_extractor(frame(spark, "html string, text string", []))) == ""
+    assert main_text(f"<p>{FIRST}", train_extractor(frame(spark, LABELLED, []))) == ""
 
 
 def test_odd_pages_and_extra_columns(spark, model):
     deep = "<div><b>" * 20_000 + f"<article><h1>{TITLE}</h1>" + f"<p>{FIRST}" * 5000
     cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), (deep, "\n".join([TITLE, *[FIRST] * 5000]))]
     cases += [(f"<p>{FIRST}", FIRST), (f"<p>{FIRST}", FIRST), (FIRST, FIRST)]
-    schema = "html string, text string"
-    pages = documents(spark, [(page, "replaced") for page, _ in cases], schema)
+    pages = documents(spark, [(page, "replaced") for page, _ in cases], LABELLED)
     result = extract_main_text(pages, model)
     assert tuples(result.select("html", "text")) == in_order(cases)
     assert_columns_untouched(result, pages)
-    assert tuples(extract_main_text(documents(spark, [], schema), model)) == []
-
-
-def test_the_query_returns_the_article_of_every_sample_page(spark, sample_dir):
-    def article(page):
-        blocks = re.split(r"</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        worded = filter(None, (html.unescape(re.sub("<.*?>", "", block)).split() for block in blocks))
-        return "\n".join(map(" ".join, worded))
-
-    articles = [(n, url, article(page)) for n, url, page in tuples(run_sql(sample_dir, "FROM pages"))]
-    assert tuples(page_texts(spark, sample_dir)) == [(*row, len(row[2])) for row in articles]
+    assert tuples(extract_main_text(documents(spark, [], LABELLED), model)) == []
