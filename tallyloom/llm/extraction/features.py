@@ -69,32 +69,48 @@ def describe(html: str) -> Page:
     headlines = [block.element.parent for block in unmarked if block.element.tag == "h1" and block.link_share < 1]
     zones = _zones(elements, core)
     from_headline = _zones(elements, headlines[-1]) if headlines else [""] * len(elements)
-    twins = Counter(map(_shape, elements))
-    paragraphs = Counter(_shape(block.element) for block in unmarked if len(block.text) > 40 and block.link_share < 0.5)
-    siblings = Counter(parent for parent, _, _ in paragraphs.elements())
-
-    features = []
+    company, features = _Company(elements, unmarked), []
     for block in blocks:
-        element, parent = block.element, block.element.parent or block.element
-        above, zone, place = ancestries[element.order], zones[element.order], from_headline[element.order]
-        in_series = twins[_shape(parent)] > 1
-        alike, unlike = paragraphs[_shape(element)], siblings[element.parent] - paragraphs[_shape(element)]
-        features.append(
-            [
-                *_features(block, above, zone, page_traits),
-                f"from headline={place} role={above.inner}",
-                f"from headline={place} zone={zone}",
-                f"parent={parent.tag} named={bool(parent.names)} series={in_series} zone={zone}",
-                f"tag={element.tag} alike={min(alike, 3)} unlike={min(unlike, 2)} role={above.inner}",
-                f"alike={min(alike, 3)} zone={zone} role={above.inner}",
-                f"tag={element.tag} first={element.order == parent.order + 1} zone={zone}",
-            ]
-        )
+        above, zone, place = (listed[block.element.order] for listed in (ancestries, zones, from_headline))
+        placed = [f"from headline={place} role={above.inner}", f"from headline={place} zone={zone}"]
+        own = _features(block, above, zone, page_traits)
+        features.append(own + placed + company.features(block.element, above.inner, zone))
     holders = [elements[0], *(block.element for block in blocks)]
     steps = [_step(before, after, ancestries) for before, after in pairwise(holders)]
     return Page([block.text for block in blocks], features, steps)
 
 
+class _Company:
+    """How an element compares with those beside it. Paragraphs are alike, and an advert among them is not."""
+
+    def __init__(self, elements: list[Element], blocks: list[Block]):
+        plain = [block for block in blocks if block.link_share < 0.5]
+        self.twins = Counter(map(_shape, elements))
+        self.paragraphs = Counter(_shape(block.element) for block in plain if len(block.text) > 40)
+        self.siblings = Counter(parent for parent, _, _ in self.paragraphs.elements())
+        self.with_p = {block.element.parent for block in plain if block.element.tag == "p"}
+        self.text_below = Counter()
+        for block in plain:
+            self.text_below[block.element.parent] += len(block.text)
+        self.most_text = max(self.text_below.values(), default=1)
+
+    def features(self, element: Element, role: str, zone: str) -> list[str]:
+        tag, parent, alike = element.tag, element.parent or element, self.paragraphs[_shape(element)]
+        likeness = f"alike={min(alike, 3)} unlike={min(self.siblings[element.parent] - alike, 2)}"
+        bulk = f"bulk={4 * self.text_below[element.parent] // self.most_text}"
+        return [
+            f"parent={parent.tag} named={bool(parent.names)} series={self.twins[_shape(parent)] > 1} zone={zone}",
+            f"tag={tag} first={element.order == parent.order + 1} zone={zone}",
+            f"tag={tag} beside p={parent in self.with_p} zone={zone}",
+            f"tag={tag} beside p={parent in self.with_p} named={bool(element.names)} {bulk}",
+            f"tag={tag} only links={parent not in self.text_below}",
+            f"tag={tag} any p={bool(self.with_p)} {bulk}",
+            f"tag={tag} {likeness} role={role}",
+            f"alike={min(alike, 3)} zone={zone} role={role}",
+            f"{bulk} role={role}",
+        ]
+
+
 def _shape(element: Element) -> tuple:
     return element.parent, element.tag, element.names
 
@@ -178,7 +194,7 @@ def _features(block: Block, above: _Ancestry, zone: str, page_traits: list[str])
         f"zone={zone}",
         f"zone={zone} role={role}",
         *(f"side={side} role={role} {trait}" for trait in page_traits),
-        f"links={links}",
+        f"links={links} side={side}",
         f"links={links} tag={tag} role={role}",
         f"size={size} role={role} side={side}",
         f"sentence={text[-1] in '.!?。'} role={role}",
