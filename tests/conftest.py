@@ -2,6 +2,7 @@ import os
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import DataFrameWriter
 
 from tallyloom.session import local_session
 from tests.awkward_rows import TABLES, recombined
@@ -49,3 +50,16 @@ def recombined_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_all_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plan of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

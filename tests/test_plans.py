@@ -3,11 +3,11 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tallyloom.operators import skew
 from tallyloom.plans import bank, delivery, maintenance, restaurant, retail, subscriptions, web, weekly_sales, wholesale
 from tallyloom.session import session_settings
+from tallyloom.sources.schemas import BUSINESS_TABLES
 
 
 def plan_of(spark, query, data_dir):
@@ -80,18 +80,16 @@ def test_short_lists_cause_no_shuffle_where_automatic_broadcasts_are_off(spark,
         (bank.transactions_by_node_as_of, {"bank_transactions": 1}),
     ],
 )
-def test_facts_are_scanned_once_and_once_more_per_unique_rule(spark, tiny_dir, monkeypatch, query, scans, limit):
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer, path):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+def test_facts_are_scanned_once_plus_once_per_key(spark, tiny_dir, monkeypatch, stored_plans, query, scans, limit):
     monkeypatch.setattr(skew, "TINY_BYTES", -1)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        plans.append(plan_of(spark, query, tiny_dir))
-    assert {table: len(scans_of("\n".join(plans), table)) for table in scans} == scans
+        final = plan_of(spark, query, tiny_dir)
+    assert {table: len(scans_of("\n".join([*stored_plans, final]), table)) for table in scans} == scans
+
+
+def test_a_load_parses_each_delimited_file_once(spark, tiny_dir, stored_plans):
+    final = plan_of(spark, maintenance.source_files_load, tiny_dir)
+    assert "".join([*stored_plans, final]).count("FileScan csv") == len(BUSINESS_TABLES)
 
 
 def test_hot_keys_of_the_visit_summary_are_sought_below_its_aggregates(spark, tiny_dir, monkeypatch):
