@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from tallyloom.llm.documents import whole_text
 from tallyloom.llm.extraction.crf import ChainCrf, fit_crf
 from tallyloom.llm.extraction.features import STEP_KINDS, describe
+from tallyloom.llm.tables import take_sample
 
-EXAMPLES = "lot long, features array<array<string>>, steps array<long>, labels array<boolean>"
+EXAMPLES = "lot long, size long, features array<array<string>>, steps array<long>, labels array<boolean>"
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 2000) -> ChainCrf:
-    """Fit the model to at most `max_pages` pages, drawn by hash, that have their main `text` beside their `html`.
+def train_extractor(labelled: DataFrame, max_pages: int = 2000, max_blocks: int = 100_000) -> ChainCrf:
+    """Fit the model to a random sample of pages that have their main `text` beside their `html`.
 
-    The main text holds one block per line. A null text marks nothing as main, and a page without blocks is
-    no example. Without any example the model extracts nothing.
+    The sample has at most `max_pages` whole pages and `max_blocks` blocks in all. The main text holds one
+    block per line. A null text marks nothing as main, and a page without blocks is no example. Without any
+    example the model extracts nothing.
     """
     pages = labelled.select(F.xxhash64("html", "text").alias("lot"), _html().alias("html"), whole_text().alias("text"))
-    examples = pages.mapInArrow(_label_blocks, EXAMPLES).orderBy("lot").limit(max_pages).toArrow().to_pydict()
+    examples = take_sample(pages.mapInArrow(_label_blocks, EXAMPLES), max_pages, max_blocks).to_pydict()
     return fit_crf(examples["features"], examples["steps"], examples["labels"], STEP_KINDS)
 
 
@@ -65,6 +67,7 @@ def _label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for start, _, count in SequenceMatcher(None, page.texts, lines, autojunk=False).get_matching_blocks():
                 labels[start : start + count] = [True] * count
             if labels:
-                examples.append({"lot": row["lot"], "features": page.features, "steps": page.steps, "labels": labels})
+                drawn = {"lot": row["lot"], "size": len(labels)}
+                examples.append(drawn | {"features": page.features, "steps": page.steps, "labels": labels})
         if examples:
             yield pa.RecordBatch.from_pylist(examples)

@@ -1,5 +1,8 @@
 """The text tables, and the intermediate tables that operators leave in shared storage."""
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.session import session_settings
@@ -34,3 +37,10 @@ def store(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table below `spark.checkpoint.dir` that outlives any executor."""
     with session_settings(rows.sparkSession, STORE_SETTINGS):
         return materialize(rows)
+
+
+def take_sample(examples: DataFrame, max_rows: int, max_size: int) -> pa.Table:
+    """The examples with the lowest `lot`, as many as keep within a number of rows and a total of their `size`."""
+    examples = store(examples)
+    sizes = [row["size"] for row in examples.select("lot", "size").orderBy("lot").take(max_rows)]
+    return examples.orderBy("lot").limit(sum(total <= max_size for total in accumulate(sizes))).toArrow()

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import by_size
 from tallyloom.llm.documents import whole_text
-from tallyloom.llm.tables import store
+from tallyloom.llm.tables import take_sample
 from tallyloom.llm.toxicity.model import ToxicityModel, fit
 
 
@@ -33,10 +32,8 @@ def train_toxicity(
 
     texts = _as_bytes(docs.where("text IS NOT NULL")).where(F.length("text") <= max_bytes // 8)
     labelled = texts.join(F.broadcast(toxic.union(clean)), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    sample = store(labelled.select("*", F.xxhash64(F.lit(seed), "text").alias("lot"), F.length("text").alias("size")))
-    sizes = [row["size"] for row in sample.select("lot", "size").orderBy("lot").take(max_examples)]
-    affordable = sum(total <= max_bytes for total in accumulate(sizes))
-    examples = sample.orderBy("lot").limit(affordable).toArrow()
+    drawn = labelled.withColumns({"lot": F.xxhash64(F.lit(seed), "text"), "size": F.length("text")})
+    examples = take_sample(drawn, max_examples, max_bytes)
     return fit(examples["text"].to_pylist(), examples["toxic"].to_numpy(), seed)
 
 
