@@ -7,10 +7,10 @@ replay the merges of a text: it is enough to search for the one such sequence, t
 
 import base64
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
-from functools import lru_cache, partial
-from itertools import pairwise
+from functools import partial
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -28,9 +28,10 @@ from tallyloom.llm.documents import whole_text
 # Cuts a text into contractions, words, numbers, punctuation and white space. No merge crosses a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 64 << 20
-REMEMBERED_PIECES = 1 << 18
-REMEMBERED_PAIRS = 1 << 18
+MEMO_ENTRIES = 600_000
 NO_MERGE = 1 << 31
+# Parts two tokens in a string. It is the first character that no byte maps to.
+BETWEEN = chr(256)
 
 
 def encode_documents(
@@ -70,6 +71,19 @@ def read_ranks(ranks_file: str) -> dict[bytes, int]:
     return ranks
 
 
+class _Memo(dict):
+    """The results of a function by argument. When full it starts afresh, which is cheaper than tracking their use."""
+
+    def __init__(self, compute: Callable):
+        self.compute = compute
+
+    def __missing__(self, argument):
+        if len(self) >= MEMO_ENTRIES:
+            self.clear()
+        result = self[argument] = self.compute(argument)
+        return result
+
+
 class Encoder:
     """Encodes texts. Bytes are held as Latin-1 strings, one character each, for the automaton to read."""
 
@@ -79,53 +93,47 @@ class Encoder:
             raise ValueError("The split pattern must have no capturing groups.")
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self.automaton = ahocorasick.Automaton()
-        self.next_shorter = {}
+        # For every beginning of a token, the longest token that it starts with.
+        self.token_within = {"": ""}
         for token in self.ranks:
-            self.automaton.add_word(token, (len(token) - 1, token))
-            prefix = token[:-1]
-            while prefix and prefix not in self.ranks:
-                prefix = prefix[:-1]
-            self.next_shorter[token] = prefix
+            self.automaton.add_word(token, token)
+            for prefix in accumulate(token):
+                self.token_within.setdefault(prefix, prefix if prefix in self.ranks else self.token_within[prefix[:-1]])
         self.automaton.make_automaton()
-        self.compatible = lru_cache(REMEMBERED_PAIRS)(self._compatible)
-        self.encode_piece = lru_cache(REMEMBERED_PIECES)(self._encode_piece)
+        self.reach = max(map(len, self.ranks))
+        self.compatible, self.encoded = _Memo(self._compatible), _Memo(self._encode_piece)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.encode_piece, self.pieces.findall(text))), np.int32)
+        pieces = self.pieces.findall(text, concurrent=False)
+        return np.frombuffer(b"".join(map(self.encoded.__getitem__, pieces)), np.int32)
 
     def close(self) -> None:
-        """Free what was remembered. The caches point back to the encoder, so they would outlive the task."""
-        del self.compatible, self.encode_piece
+        """Free what was remembered. The memos point back to the encoder, so they would outlive the task."""
+        del self.compatible, self.encoded
 
     def _encode_piece(self, text: str) -> bytes:
-        piece = text.encode().decode("latin-1")
-        tokens = [piece] if piece in self.ranks else self._search(piece) if piece else []
-        return array("i", map(self.ranks.get, tokens)).tobytes()
+        piece = text if text.isascii() else text.encode().decode("latin-1")
+        return array("i", map(self.ranks.get, [piece] if piece in self.ranks else self._search(piece))).tobytes()
 
     def _search(self, piece: str) -> list[str]:
-        compatible, next_shorter, size = self.compatible, self.next_shorter, len(piece)
-        longest = [""] * (size + 1)
-        for last, (reach, token) in self.automaton.iter(piece):
-            longest[last - reach] = token
-
+        match_length, token_within, compatible = self.automaton.longest_prefix, self.token_within, self.compatible
         # Only one compatible sequence leads to any position, so a position that led nowhere is never
         # entered again. That makes the search linear.
-        dead_ends = bytearray(size + 1)
-        tokens, position, token = [""], 0, longest[0]
-        while position < size:
-            if not token:
-                dead_ends[position] = True
-                token = tokens.pop()
-                position -= len(token)
-            elif not dead_ends[end := position + len(token)] and compatible(tokens[-1], token):
-                tokens.append(token)
-                position, token = end, longest[end]
-                continue
-            token = next_shorter[token]
+        tokens, position, dead_ends = [""], 0, set()
+        while ahead := piece[position : position + self.reach]:
+            token = token_within[ahead[: match_length(ahead)]]
+            while position + len(token) in dead_ends or not compatible[f"{tokens[-1]}{BETWEEN}{token}"]:
+                while not (token := token_within[token[:-1]]):
+                    dead_ends.add(position)
+                    token = tokens.pop()
+                    position -= len(token)
+            tokens.append(token)
+            position += len(token)
         return tokens[1:]
 
-    def _compatible(self, left: str, right: str) -> bool:
-        """Whether the merges of these bytes end in just these tokens. At the start of a piece `left` is empty."""
+    def _compatible(self, pair: str) -> bool:
+        """Whether the merges of two tokens' bytes end in just those. At the start of a piece the first is empty."""
+        left, right = pair.split(BETWEEN)
         parts, rank_of = list(left + right), self.ranks.get
         while ranks := [rank_of(first + second, NO_MERGE) for first, second in pairwise(parts)]:
             if (best := min(ranks)) == NO_MERGE:
@@ -139,11 +147,12 @@ class Decoder:
     """Turns lists of ids back into bytes."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.tokens = pa.array(list(ranks), pa.binary())
-        self.ids = pa.array(list(ranks.values()), pa.int64())
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        tokens = self.tokens.take(pc.index_in(lists.flatten().cast(pa.int64()), self.ids))
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        tokens = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
         offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()])
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 

@@ -3,6 +3,7 @@ import os
 import random
 import sys
 import unicodedata
+from unittest.mock import MagicMock
 
 import pytest
 import tiktoken
@@ -48,12 +49,20 @@ def test_ranks_need_not_follow_any_order_of_merges(seed):
     assert Encoder(ranks).encode(text).tolist() == merging_encoder(ranks)(text)
 
 
-def test_one_very_long_word_takes_a_linear_number_of_steps(encoders):
+def test_one_very_long_word_takes_a_linear_number_of_steps(encoders, monkeypatch):
     encoder, merge = encoders
     word = "a" * 5001 + prose(1, 3000).replace(" ", "")
-    before = sum(encoder.compatible.cache_info()[:2])
+    watched = MagicMock(**{"__getitem__.side_effect": encoder.compatible.__getitem__})
+    monkeypatch.setattr(encoder, "compatible", watched)
     assert encoder.encode(word).tolist() == merge(word)
-    assert sum(encoder.compatible.cache_info()[:2]) - before < 3 * len(word)
+    assert 0 < watched.__getitem__.call_count < 3 * len(word)
+
+
+def test_a_full_memo_starts_afresh(encoders, monkeypatch):
+    encoder, merge = encoders
+    monkeypatch.setattr("tallyloom.llm.bpe.MEMO_ENTRIES", 10)
+    assert encoder.encode(prose("memo", 500)).tolist() == merge(prose("memo", 500))
+    assert len(encoder.encoded) <= 10
 
 
 def test_odd_rows_survive_encoding_and_decoding(spark):
