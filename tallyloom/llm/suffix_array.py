@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tallyloom.llm.batches import spread
+from tallyloom.llm.batches import run_bounds, spread
 
 UNFILLED = -1
 
@@ -17,12 +17,10 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     """
     if len(text) == 1:
         return np.zeros(1, np.intp)
-    # Numpy sorts 16-bit keys by radix.
-    text = text.astype(np.uint16 if text.max() < 1 << 16 else np.uint32)
-    smaller = _classify(text)
-    is_leftmost = smaller & ~np.roll(smaller, 1)
+    buckets = _Buckets(text)
+    text = buckets.text
+    is_leftmost = buckets.smaller & ~np.roll(buckets.smaller, 1)
     leftmost = np.flatnonzero(is_leftmost)
-    buckets = _Buckets(text, smaller)
 
     rough = buckets.induce(leftmost[np.argsort(text[leftmost], kind="stable")])
     order = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[rough[is_leftmost[rough]]]
@@ -54,13 +52,6 @@ def permuted_lcp(text: np.ndarray, suffixes: np.ndarray, separator: int) -> tupl
     return previous, np.maximum.accumulate(match_ends) - np.arange(len(text))
 
 
-def _classify(text: np.ndarray) -> np.ndarray:
-    """Whether each suffix is of the smaller type. A run of equal symbols has the type of its last one."""
-    run_ends = np.flatnonzero(np.append(text[:-1] != text[1:], True))
-    rising = np.append(text[:-1] < text[1:], True)
-    return np.repeat(rising[run_ends], np.diff(run_ends, prepend=-1))
-
-
 def _rank_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Number the substrings from each leftmost-smaller position to the next in sorted `order`, equal ones alike."""
     starts, lengths = leftmost[order], (np.diff(leftmost, append=leftmost[-1]) + 1)[order]
@@ -77,17 +68,37 @@ def _rank_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
 
 
 class _Buckets:
-    """The slots of the suffixes by their first symbol. In a bucket the larger type comes before the smaller."""
-
-    def __init__(self, text: np.ndarray, smaller: np.ndarray):
-        self.text = text
-        counts = np.bincount(2 * text.astype(np.intp) + smaller, minlength=2 * int(text.max()) + 2)
-        self.smaller_slots = np.repeat(np.arange(len(counts)) % 2 == 1, counts)
-        self.ends = np.cumsum(counts)[1::2]
-        self.starts = np.append(0, self.ends[:-1])
-        # The bucket of the suffix before each position, or zero if it is of the other type or there is none.
-        self.larger_before = np.roll(text * ~smaller, 1)
-        self.smaller_before = np.roll(text * smaller, 1)
+    """The type of each suffix, and the slots of the suffixes by how they begin.
+
+    A run of equal symbols has one type. The suffixes that begin with a symbol sort by type, the larger first,
+    and then by how much of their run is left: rising for the larger type, falling for the smaller. Each such
+    class is a bucket of its own, so that a whole run can be induced at once. `text` holds their numbers.
+    """
+
+    def __init__(self, text: np.ndarray):
+        bounds = run_bounds(text)
+        symbols, lengths = text[bounds[:-1]].astype(np.intp), np.diff(bounds)
+        rising = np.append(symbols[:-1] < symbols[1:], True)
+        self.smaller = np.repeat(rising, lengths)
+
+        kinds = 2 * symbols + rising
+        longest = np.zeros(kinds.max() + 1, np.intp)
+        np.maximum.at(longest, kinds, lengths)
+        last_buckets = np.cumsum(longest) - 1
+        at_run_ends = np.where(np.arange(len(longest)) % 2, last_buckets, last_buckets - longest + 1)[kinds]
+        following = np.repeat(bounds[1:] - 1, lengths) - np.arange(len(text))
+        numbers = np.repeat(at_run_ends, lengths) + np.where(self.smaller, -following, following)
+        # Numpy sorts keys of up to 16 bits by radix.
+        self.text = numbers.astype(np.min_scalar_type(last_buckets[-1]))
+
+        counts = np.bincount(numbers)
+        self.ends = np.cumsum(counts)
+        self.starts = self.ends - counts
+        self.smaller_slots = np.repeat(np.repeat(np.arange(len(longest)) % 2 == 1, longest), counts)
+        # For either type: the length of the run of that type which ends just before each position, if any.
+        self.larger_before, self.smaller_before = np.zeros((2, len(text)), np.min_scalar_type(lengths.max()))
+        self.larger_before[bounds[1:-1]] = (lengths * ~rising)[:-1]
+        self.smaller_before[bounds[1:-1]] = (lengths * rising)[:-1]
 
     def induce(self, seeds: np.ndarray) -> np.ndarray:
         """All suffixes in the order that follows from the given order of the leftmost-smaller ones."""
@@ -95,15 +106,15 @@ class _Buckets:
         symbols = self.text[seeds]
         seeds_so_far = np.cumsum(np.bincount(symbols, minlength=len(self.ends)))
         suffixes[(self.ends - seeds_so_far)[symbols] + np.arange(len(seeds))] = seeds
-        _scan(suffixes, self.larger_before, self.starts.copy())
+        _scan(suffixes, self.text, self.larger_before, self.starts.copy())
         suffixes[self.smaller_slots] = UNFILLED
         suffixes[0] = len(suffixes) - 1
-        _scan(suffixes[::-1], self.smaller_before, len(suffixes) - self.ends)
+        _scan(suffixes[::-1], self.text, self.smaller_before, len(suffixes) - self.ends)
         return suffixes
 
 
-def _scan(suffixes: np.ndarray, bucket_before: np.ndarray, free_slots: np.ndarray) -> None:
-    """Pass over the slots, and put the suffix before each one into the next free slot of its bucket.
+def _scan(suffixes: np.ndarray, text: np.ndarray, run_before: np.ndarray, free_slots: np.ndarray) -> None:
+    """Pass over the slots, and put the suffixes of the run before each one into the next free slots of their buckets.
 
     Nothing can change up to the first slot that is still unfilled, so that whole stretch is taken in one step.
     """
@@ -115,11 +126,13 @@ def _scan(suffixes: np.ndarray, bucket_before: np.ndarray, free_slots: np.ndarra
             stretch = stretch[:gap]
         position, reach = position + len(stretch), 2 * len(stretch) + 1024
 
-        symbols = bucket_before[stretch]
-        inducing = symbols.nonzero()[0]
-        inducing = inducing[symbols[inducing].argsort(kind="stable")]
-        symbols, numbers = symbols[inducing].astype(np.intp), np.arange(len(inducing))
-        first_of_bucket = numbers.copy()
-        first_of_bucket[1:] *= symbols[1:] != symbols[:-1]
-        suffixes[free_slots[symbols] + numbers - np.maximum.accumulate(first_of_bucket)] = stretch[inducing] - 1
-        np.add.at(free_slots, symbols, 1)
+        lengths = run_before[stretch].astype(np.intp)
+        induced = (stretch - lengths.cumsum()).repeat(lengths)
+        numbers = np.arange(len(induced))
+        induced += numbers
+        buckets = text[induced]
+        order = buckets.argsort(kind="stable")
+        buckets, first_of_bucket = buckets[order].astype(np.intp), numbers.copy()
+        first_of_bucket[1:] *= buckets[1:] != buckets[:-1]
+        suffixes[free_slots[buckets] + numbers - np.maximum.accumulate(first_of_bucket)] = induced[order]
+        np.add.at(free_slots, buckets, 1)
