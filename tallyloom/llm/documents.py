@@ -31,10 +31,14 @@ def document_key() -> Column:
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Each document as the struct `row`, beside its `key` and the findings that have this key."""
+    """Each document as the struct `row`, beside its `key` and the findings that have this key.
+
+    Hot keys are sought among the ids alone, so that the texts need not be read for it.
+    """
     packed = docs.select(document_key(), F.struct("*").alias("row"))
+    ids = docs.select("doc_id", F.lit("").alias("text")).select(document_key())
     # Findings grow with the corpus, and their compressed size says little about their size in memory.
-    return join_salted(packed, findings.hint("merge"), "key", how, sample_on="key.id")
+    return join_salted(packed, findings.hint("merge"), "key", how, sample_from=ids, sample_on="key.id")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
