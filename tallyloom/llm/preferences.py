@@ -9,6 +9,7 @@ from tallyloom.llm.tables import store
 from tallyloom.operators.skew import join_dimension
 
 SIDES = ("chosen", "rejected")
+PLACE = ["conv_id", "side", "turn"]
 UNKNOWN_ROLE = "unknown"
 
 
@@ -48,45 +49,33 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate | None = None, turns_per_part: int = 1024
+    messages: DataFrame, template: ChatTemplate | None = None, turns_per_part: int = 1024
 ) -> DataFrame:
     """Per `conv_id`: the `prompt` that both conversations begin with, and how each of them goes on.
 
-    Both inputs have a row per message, with `conv_id`, `turn`, `role` and `text`. The prompt is every turn
-    before the first in which the two differ in role or text, or which only one of them has. `chosen` and
-    `rejected` are the remaining turns, and `chosen_mask` and `rejected_mask` their stretches to learn from.
-    The three `n_..._turns` count the messages. A pair is `usable` if both sides have something to learn from.
+    A message has a `conv_id`, a `side` ('chosen' or 'rejected'), a `turn`, a `role` and a `text`. The prompt is
+    every turn before the first in which the sides differ in role or text, or which only one of them has.
+    `chosen` and `rejected` are the remaining turns, and `chosen_mask` and `rejected_mask` their stretches to
+    learn from. The three `n_..._turns` count the messages. A pair is `usable` if both masks hold something.
 
     No task gathers a conversation without limit. One that runs past `turns_per_part` turns goes on in
     further rows, whose texts are to be appended in the order of `part`; masks count from their own row.
 
     A null role is 'unknown' and a null text empty. Texts of any length are written whole and as they are.
-    A message without a conversation or a turn has no place and is ignored. Of several messages in one turn
+    A message without a conversation, side or turn has no place and is ignored. Of several messages in one turn
     of a side, the greatest by text and then role stands. Equal conversations are all prompt, and one without
     a partner all completion. Other columns are ignored, and no rows give no rows.
     """
     template = template or ChatTemplate()
-    inputs = zip(SIDES, (chosen, rejected), strict=True)
-    left, right = (rows.select("conv_id", "turn", F.struct("text", "role").alias(side)) for side, rows in inputs)
-    messages = left.unionByName(right, allowMissingColumns=True).dropna(subset=["conv_id", "turn"])
-    turns = messages.groupBy("conv_id", "turn").agg(*(_complete(F.max(side)).alias(side) for side in SIDES))
-
-    last_replies = {side: F.when(F.col(side)["role"] == template.learnt_role, F.col("turn")) for side in SIDES}
-    parts = store(
-        turns.groupBy("conv_id", F.expr(f"turn div {turns_per_part} AS part")).agg(
-            F.sort_array(F.collect_list(F.struct("turn", *SIDES))).alias("turns"),
-            F.expr("min(turn) FILTER (WHERE NOT chosen <=> rejected) AS first_difference"),
-            *(F.max(turn).alias(f"last_{side}") for side, turn in last_replies.items()),
-        )
+    standing = _one_per_turn(messages).withColumn("part", F.expr(f"turn div {turns_per_part}"))
+    # The forks are found on hashes, so that the texts cross only this one shuffle.
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "side", "role", "text"))).alias("messages")
+    parts = standing.groupBy("conv_id", "part").agg(in_order)
+    divided = parts.join(_forks(standing, template).hint("merge"), ["conv_id", "part"]).selectExpr(
+        "*",
+        "filter(messages, m -> m.side = 'chosen' AND (fork IS NULL OR m.turn < fork)) AS prompt",
+        *(f"filter(messages, m -> m.side = '{side}' AND m.turn >= fork) AS {side}" for side in SIDES),
     )
-    both_reply = " AND ".join(f"max(last_{side}) >= min(first_difference)" for side in SIDES)
-    pairs = parts.groupBy("conv_id").agg(
-        F.expr("min(first_difference) AS fork"), F.expr(f"({both_reply}) IS TRUE AS usable")
-    )
-
-    prompt = F.expr("filter(turns, t -> fork IS NULL OR t.turn < fork).chosen AS prompt")
-    completions = [F.expr(f"array_compact(filter(turns, t -> t.turn >= fork).{side}) AS {side}") for side in SIDES]
-    divided = join_dimension(parts, pairs, "conv_id").select("conv_id", "part", "usable", prompt, *completions)
     return divided.select(
         "conv_id",
         "part",
@@ -97,6 +86,26 @@ def format_preferences(
     )
 
 
-def _complete(message: Column) -> Column:
-    role, text = F.coalesce(message["role"], F.lit(UNKNOWN_ROLE)), F.coalesce(message["text"], F.lit(""))
-    return F.when(message.isNotNull(), F.struct(role.alias("role"), text.alias("text")))
+def _one_per_turn(messages: DataFrame) -> DataFrame:
+    """The messages that have a place, one in each and without nulls. Only those that share a place are shuffled."""
+    placed = messages.select(*PLACE, "text", "role").dropna(subset=PLACE).where(F.col("side").isin(*SIDES))
+    contested = store(placed.groupBy(PLACE).count().where("count > 1"))
+    rivals = join_dimension(placed, contested, PLACE, "left_semi").groupBy(PLACE)
+    winners = rivals.agg(F.max(F.struct("text", "role")).alias("winner")).select(*PLACE, "winner.*")
+    standing = join_dimension(placed, contested, PLACE, "left_anti").unionByName(winners)
+    return standing.fillna({"role": UNKNOWN_ROLE, "text": ""})
+
+
+def _forks(messages: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each part of a conversation: the `fork`, the first turn in which the sides differ, and `usable`."""
+    digest = F.xxhash64("role", "text")
+    replies = {side: (F.col("side") == side) & (F.col("role") == template.learnt_role) for side in SIDES}
+    turns = messages.groupBy("conv_id", "part", "turn").agg(
+        ((F.count("*") < len(SIDES)) | (F.min(digest) != F.max(digest))).alias("differs"),
+        *(F.bool_or(is_reply).alias(side) for side, is_reply in replies.items()),
+    )
+    last_replies = [F.expr(f"max(turn) FILTER (WHERE {side}) AS last_{side}") for side in SIDES]
+    parts = store(turns.groupBy("conv_id", "part").agg(F.expr("min(turn) FILTER (WHERE differs) AS at"), *last_replies))
+    both_reply = " AND ".join(f"max(last_{side}) >= min(at)" for side in SIDES)
+    pairs = parts.groupBy("conv_id").agg(F.expr("min(at) AS fork"), F.expr(f"({both_reply}) IS TRUE AS usable"))
+    return join_dimension(parts.select("conv_id", "part"), pairs, "conv_id")

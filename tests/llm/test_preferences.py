@@ -3,10 +3,10 @@
 import pytest
 
 from tallyloom.llm.preferences import ChatTemplate, format_preferences
+from tallyloom.llm.tables import store
 from tests.llm.support import assert_no_python, documents
-from tests.support import tuples
 
-SCHEMA = "conv_id long, turn long, role string, text string"
+SCHEMA = "conv_id long, turn long, role string, text string, side string"
 PLAIN = ChatTemplate(header="%s:", ending=".", gap=" ", learnt_role="A")
 
 
@@ -15,8 +15,9 @@ def conversation(number, *messages):
 
 
 def formatted(spark, chosen, rejected, **options):
-    result = format_preferences(documents(spark, chosen, SCHEMA), documents(spark, rejected, SCHEMA), **options)
-    return sorted(result.collect())
+    sides = {"chosen": chosen, "rejected": rejected, "neither": chosen[:1], None: rejected[:1]}
+    messages = documents(spark, [(*row, side) for side, rows in sides.items() for row in rows], SCHEMA)
+    return sorted(store(format_preferences(messages, **options)).collect())
 
 
 def learnt(row, side):
@@ -73,5 +74,4 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, fork):
 
 
 def test_no_messages_give_no_rows(spark):
-    nothing = documents(spark, [], SCHEMA)
-    assert tuples(format_preferences(nothing, nothing)) == []
+    assert formatted(spark, [], []) == []
