@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.bpe import encode_documents
@@ -10,6 +10,7 @@ from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.documents import whole_text
 from tallyloom.llm.line_dedup import drop_repeated_lines
 from tallyloom.llm.quality import judge_quality
+from tallyloom.llm.secret_scan import EXAMPLE, LIVE, scan_secrets, span_list
 from tallyloom.llm.sharding import write_shards
 from tallyloom.llm.simhash import simhash_groups
 from tallyloom.llm.substring_dedup import remove_repeats
@@ -91,3 +92,23 @@ def shuffled_shards(spark: SparkSession, folder: str, *, output_dir: str | None
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's credentials, where its source counts as its owner and the document itself as a repository.
+
+    `base_sha256` is the digest of the spans that the patterns give, and `spans` has the live ones as well.
+    """
+    scanned = scan_secrets(read_text_table(spark, folder, "documents"), owner="source", repository="doc_id")
+
+    def count(field: str, value: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span[field] == value)).cast("long").alias(f"n_{value}")
+
+    return scanned.select(
+        "doc_id",
+        *(count("kind", kind) for kind in ("assign", "access", "hex")),
+        F.sha2(span_list(F.filter("spans", lambda span: span["kind"] != LIVE)), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+        count("kind", LIVE),
+        count("verdict", EXAMPLE),
+    )
