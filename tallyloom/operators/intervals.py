@@ -1,36 +1,62 @@
 """Matching moments with periods. A period is a row with inclusive `start_date` and `end_date`.
 
-A join on a range alone compares every moment with every period. Listing each period under the
-calendar months it touches turns that into an equi-join on the month.
+A join on a range alone compares every moment with every period. So time is cut into blocks of 2 ** level seconds, for
+every even level. A period is listed at the lowest level whose blocks are longer than it is, under the one or two that
+it touches, even if it never ends. A moment looks into its own block at each level in use, which makes an equi-join.
+
+The functions that return SQL serve views too, where the same join has to be stated as text.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import month_start, monthly_dates
+from tallyloom.functions.dates import month_start
+from tallyloom.operators.running import with_running_totals
 from tallyloom.operators.skew import join_dimension
+from tallyloom.sources.scratch import materialize
+
+TICK = "INTERVAL 1 MICROSECOND"
+# One block of this level holds all of time, with the year 1970 in its middle.
+TOP_LEVEL = 46
+
+
+def second_sql(moment: str, if_null: int = 0) -> str:
+    """The whole seconds from the start of time to a date or zoneless timestamp."""
+    since_1970 = f"CAST(CAST({moment} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01' AS bigint)"
+    return f"coalesce({since_1970} + {1 << (TOP_LEVEL - 1)}L, {if_null}L)"
+
+
+def block_sql(second: str, level: str | int) -> str:
+    """The number of the block that holds a second. No two levels share a number."""
+    return f"shiftright({second}, {level}) * 64 + {level}"
+
+
+def containment_sql(moment: str) -> str:
+    """Whether a period holds the moment. A null bound is open, and a null moment lies at the start of time."""
+    return f"(start_date IS NULL OR {moment} >= start_date) AND ({moment} > end_date) IS NOT TRUE"
+
+
+FIRST_SECOND, LAST_SECOND = second_sql("start_date"), second_sql("end_date", (1 << TOP_LEVEL) - 1)
+LEVEL_SQL = f"int((length(bin({LAST_SECOND} - {FIRST_SECOND})) + 1) div 2 * 2)"
+BLOCKS_SQL = f"array_distinct(array({block_sql(FIRST_SECOND, '_level')}, {block_sql(LAST_SECOND, '_level')}))"
 
 
 def join_periods(facts: DataFrame, periods: DataFrame, moment: str, sample_from: DataFrame | None = None) -> DataFrame:
     """Pair each fact with every period that contains its `moment`; facts in no period stay, with nulls.
 
-    `sample_from` names cheaper rows with the same moments, in which to look for crowded months.
+    The gaps between the periods are listed as periods of nulls. Every fact thus finds a partner, and its looks into
+    several blocks need not be gathered again. The facts may be a stream. `sample_from` names cheaper rows with the same
+    moments, in which to look for crowded blocks.
     """
-    inside = F.expr(f"{moment} BETWEEN start_date AND end_date")
-    dated, sampled = (rows.withColumn("_month", month_start(moment)) for rows in (facts, sample_from or facts))
-    matched = join_dimension(dated, _by_month(periods), "_month", "left", inside, sampled)
-    return matched.drop("_month", "start_date", "end_date")
+    gaps = _stretches(periods).where("depth = 0").drop("depth")
+    return _join_blocks(facts, _valid(periods).unionByName(gaps, allowMissingColumns=True), moment, sample_from)
 
 
 def with_period_flag(facts: DataFrame, periods: DataFrame, moment: str, flag: str) -> DataFrame:
     """Add a boolean column: whether any period contains the fact's `moment`. No fact is dropped or repeated."""
-    first_to_contain = F.expr(f"{moment} BETWEEN start_date AND end_date AND ({moment} <= _earlier_end) IS NOT TRUE")
-    listed = _with_neighbours(periods.select("start_date", "end_date"))
-    dated = facts.withColumn("_month", month_start(moment))
-    matched = join_dimension(dated, listed, "_month", "left", first_to_contain)
-    return matched.select(*facts.columns, F.col("start_date").isNotNull().alias(flag))
+    return _join_blocks(facts, _stretches(periods).withColumn(flag, F.col("depth") > 0).drop("depth"), moment)
 
 
 def join_period_in_force(
@@ -68,18 +94,46 @@ def join_period_in_force(
 
 def overlapping_periods(periods: DataFrame, id_column: str) -> DataFrame:
     """The ids of the periods that share a moment with another one."""
-    touching = _with_neighbours(periods).where("_earlier_end >= start_date OR _next_start <= end_date")
-    return touching.select(id_column).distinct()
-
-
-def _with_neighbours(periods: DataFrame) -> DataFrame:
-    """Each month's periods in order of start, with the latest end before and the next start after each."""
-    by_start = Window.partitionBy("_month").orderBy("start_date", "end_date")
-    earlier_end = F.max("end_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    next_start = F.lead("start_date").over(by_start)
-    return _by_month(periods).withColumns({"_earlier_end": earlier_end, "_next_start": next_start})
-
-
-def _by_month(periods: DataFrame) -> DataFrame:
-    months = monthly_dates(month_start("start_date"), "end_date")
-    return periods.where("start_date <= end_date").withColumn("_month", F.explode(months))
+    period = [id_column, "start_date", "end_date"]
+    bounds = _valid(periods).selectExpr(*period, "0 AS _all", "stack(2, start_date, 0, end_date, 1) AS (_at, _ends)")
+    counters = {"_started": 1 - F.col("_ends"), "_ended": F.col("_ends")}
+    counted = with_running_totals(bounds, ["_all"], ["_at", "_ends"], counters)
+    # A period meets all that start by its end, itself included, except those that ended before its start.
+    met = counted.groupBy(period).agg(F.expr("max(_started) - min(_ended) AS _met"))
+    return met.where("_met > 1").select(id_column).distinct()
+
+
+def by_block(periods: DataFrame) -> DataFrame:
+    """Each period once or twice, with its `_level` and a `_block` that it touches."""
+    return periods.withColumn("_level", F.expr(LEVEL_SQL)).withColumn("_block", F.explode(F.expr(BLOCKS_SQL)))
+
+
+def _valid(periods: DataFrame) -> DataFrame:
+    bounds = {name: F.col(name).cast("timestamp_ntz") for name in ("start_date", "end_date")}
+    return periods.where("start_date <= end_date").withColumns(bounds)
+
+
+def _stretches(periods: DataFrame) -> DataFrame:
+    """All of time, cut wherever a period starts or ends, with the `depth` of periods over each piece."""
+    steps = _valid(periods).selectExpr(f"stack(2, start_date, 1, end_date + {TICK}, -1) AS (at, step)")
+    start_of_time = periods.sparkSession.range(0, 1, 1, 1).selectExpr("NULL", "0")
+    cuts = steps.union(start_of_time).withColumn("timeline", F.lit(0))
+    counted = with_running_totals(cuts, ["timeline"], ["at"], {"depth": F.col("step"), "number": F.lit(1)})
+    # Each cut starts one piece and ends the one before it.
+    sides = f"stack(2, number, at, NULL, depth, number - 1, NULL, at - {TICK}, NULL)"
+    pieces = counted.selectExpr("timeline", f"{sides} AS (piece, start_date, end_date, depth)").where("piece > 0")
+    columns = ["start_date", "end_date", "depth"]
+    whole = pieces.groupBy("timeline", "piece").agg(*(F.max(name).alias(name) for name in columns))
+    return whole.where("(start_date > end_date) IS NOT TRUE").select(columns)
+
+
+def _join_blocks(facts: DataFrame, periods: DataFrame, moment: str, sample_from: DataFrame | None = None) -> DataFrame:
+    listed = materialize(by_block(periods))
+    levels = listed.agg(F.collect_set("_level")).first()[0]
+    blocks = F.explode(F.array(*(F.expr(block_sql("_second", level)) for level in levels)))
+    probing, sampled = (
+        rows.withColumn("_second", F.expr(second_sql(moment))).withColumn("_block", blocks)
+        for rows in (facts, sample_from or facts)
+    )
+    matched = join_dimension(probing, listed, "_block", "inner", F.expr(containment_sql(moment)), sampled)
+    return matched.drop("_second", "_block", "_level", "start_date", "end_date")
