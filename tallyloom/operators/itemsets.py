@@ -2,39 +2,49 @@
 
 import math
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.skew import join_dimension
+from tallyloom.operators.bitsets import count_sets, mine_sets
+from tallyloom.operators.skew import join_dimension, shuffle_partitions
 from tallyloom.sources.scratch import materialize
 
+BASKETS_PER_TASK = 1 << 17
+# With fewer baskets needed in a share, chance would make many sets frequent there.
+MIN_BASKETS_NEEDED_PER_SHARE = 32
+ITEMS_PER_BROADCAST = 1 << 22
+
 
 def frequent_sets(lines: DataFrame, basket: str, item: str, min_share: float, min_baskets: int) -> DataFrame:
     """Every set of items found in enough baskets, as sorted `items` and exact `baskets` count.
 
-    A line with a null item only makes its basket count towards the total of which `min_share` is
-    taken. Each pass grows the frequent sets by one later item. It works on `tails`: a set, the `rest`
-    of the items that follow it in some baskets, and the number of those baskets.
+    A line with a null item only makes its basket count towards the total of which `min_share` is taken.
+
+    The baskets are read twice, however large the sets. First they are dealt into shares, and each share is mined for
+    the sets that have their part of the needed baskets there. A frequent set must do so in some share. Then these
+    candidates are counted in all baskets. A share has at most `BASKETS_PER_TASK` or 32 / `min_share` baskets.
     """
-    contents = lines.groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("rest"))
-    whole_baskets = contents.selectExpr("slice(rest, 1, 0) AS items", "rest", "1L AS baskets")
-    tails = materialize(_count(whole_baskets, "items", "rest"))
-    total = tails.selectExpr("coalesce(sum(baskets), 0)").first()[0]
+    gathered = lines.groupBy(basket).agg(F.collect_set(item).alias("items"))
+    baskets = materialize(gathered.select(F.xxhash64(basket).alias("lot"), "items"))
+    total, sets = baskets.count(), baskets.select("items").schema.toDDL()
     needed = max(min_baskets, math.ceil(Decimal(str(min_share)) * total), 1)
-
-    found, grown = [], F.array_append("items", F.col("next")).alias("items")
-    while True:
-        counts = _count(tails.withColumn("next", F.explode("rest")), "items", "next")
-        frequent = materialize(counts.where(f"baskets >= {needed}"))
-        found.append(frequent.select(grown, "baskets"))
-        # A set grows by two items only if it is frequent with each, so all others leave its tails.
-        choices = frequent.groupBy("items").agg(F.collect_list("next").alias("choices")).where("size(choices) > 1")
-        if choices.isEmpty():
-            return reduce(DataFrame.union, found)
-        pruned = join_dimension(tails, choices, "items").withColumn("rest", F.array_intersect("rest", "choices"))
-        tails = materialize(_count(_extend(pruned, "next", still_needed=1).withColumn("items", grown), "items", "rest"))
+    wanted_shares = max(shuffle_partitions(lines.sparkSession), math.ceil(total / BASKETS_PER_TASK))
+    shares = max(min(wanted_shares, needed // MIN_BASKETS_NEEDED_PER_SHARE), 1)
+
+    dealt = baskets.select(F.pmod("lot", F.lit(shares)).alias("share"), "items").groupBy("share")
+    mined = dealt.applyInArrow(lambda share: mine_sets(-(-needed // shares), share), sets)
+    candidates = materialize(mined.select(F.sort_array("items").alias("items")).distinct())
+
+    # Candidates beyond the size of one broadcast are counted in several lots.
+    lots = candidates.selectExpr("coalesce(sum(size(items)), 0)").first()[0] // ITEMS_PER_BROADCAST + 1
+    counts = []
+    for lot in range(lots):
+        chosen = candidates.where(F.pmod(F.xxhash64("items"), F.lit(lots)) == lot).toArrow()["items"].combine_chunks()
+        count = partial(count_sets, lines.sparkSession.sparkContext.broadcast(chosen))
+        counts.append(baskets.select("items").mapInArrow(count, f"{sets}, baskets bigint"))
+    return _count(reduce(DataFrame.union, counts), "items").where(f"baskets >= {needed}")
 
 
 def most_frequent_triple(lines: DataFrame, basket: str, item: str) -> DataFrame:

@@ -2,14 +2,21 @@
 
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import pytest
 
+from tallyloom.operators import itemsets
 from tallyloom.operators.constraints import Check, ForeignKey, with_broken_rules
 from tallyloom.operators.hierarchy import with_ancestry
-from tallyloom.operators.intervals import join_period_in_force, join_periods, overlapping_periods, with_period_flag
+from tallyloom.operators.intervals import (
+    by_block,
+    join_period_in_force,
+    join_periods,
+    overlapping_periods,
+    with_period_flag,
+)
 from tallyloom.operators.itemsets import frequent_sets, most_frequent_triple
 from tallyloom.operators.lists import ordered_text, with_named_codes
 from tests.support import frame, tuples
@@ -44,6 +51,25 @@ def test_moments_meet_every_period_that_contains_them(spark):
     assert tuples(result.select("moment", "id")) == expected
 
 
+def test_periods_from_an_instant_to_all_of_time_equal_a_nested_loop(spark):
+    chance, tick = random.Random(7), timedelta(microseconds=1)
+    starts = [datetime(1970, 1, 1) + tick * int((-1) ** n * 10 ** chance.uniform(4, 15)) for n in range(60)]
+    spans = [(start, start + tick * int(10 ** chance.uniform(-1, 12))) for start in starts]
+    spans += [(datetime(2020, 5, 5), datetime(9999, 12, 31)), (datetime(1, 1, 2), datetime(1900, 1, 1))]
+    spans += [(spans[0][1] + tick, spans[0][1] + 2 * tick)]
+    moments = [bound + shift * tick for span in spans for bound in span for shift in (-1, 0, 1)]
+    rows = [(n, *span) for n, span in enumerate([*spans, (None, datetime(2020, 1, 1)), (datetime(2010, 1, 1), None)])]
+    periods = frame(spark, "id int, start_date timestamp_ntz, end_date timestamp_ntz", rows)
+    facts = frame(spark, "moment timestamp_ntz", zip([None, *moments]))
+
+    holding = {m: [n for n, (start, end) in enumerate(spans) if start <= m <= end] for m in moments} | {None: []}
+    expected = Counter((m, n) for m in [None, *moments] for n in holding[m] or [None])
+    assert Counter(tuples(join_periods(facts, periods, "moment"))) == expected
+    flags = Counter((m, bool(holding[m])) for m in [None, *moments])
+    assert Counter(tuples(with_period_flag(facts, periods, "moment", "on"))) == flags
+    assert {count for _, count in tuples(by_block(periods).groupBy("id").count())} == {1, 2}
+
+
 def test_the_period_flag_counts_each_moment_once(spark):
     periods = random_periods(random.Random(6), 10, 70) * 2
     moments = [day(n) for n in range(-5, 480)]
@@ -140,6 +166,23 @@ def test_frequent_sets_equal_counting_all_subsets(spark):
     assert tuples(result) == expected
 
 
+@pytest.mark.parametrize("items_per_broadcast", [1 << 22, 500])
+def test_frequent_sets_are_exact_when_mined_in_many_shares(spark, monkeypatch, items_per_broadcast):
+    monkeypatch.setattr(itemsets, "MIN_BASKETS_NEEDED_PER_SHARE", 2)
+    monkeypatch.setattr(itemsets, "ITEMS_PER_BROADCAST", items_per_broadcast)
+    baskets = random_baskets(random.Random(8), 1500, 25)
+    subsets = (s for basket in baskets for size in range(1, 9) for s in combinations(sorted(set(basket)), size))
+    expected = sorted((list(items), count) for items, count in Counter(subsets).items() if count >= 19)
+    assert tuples(frequent_sets(basket_frame(spark, baskets), "basket", "item", 0, 19)) == expected
+
+
+def test_the_passes_over_the_baskets_do_not_grow_with_the_sets(spark, stored_plans):
+    lines = basket_frame(spark, [list(range(12))] * 3 + [[0, 99]]).selectExpr("basket", "string(item) AS item")
+    sizes = frequent_sets(lines, "basket", "item", 0, 3).selectExpr("size(items) AS size").groupBy("size").count()
+    assert tuples(sizes) == [(size, len(list(combinations(range(12), size)))) for size in range(1, 13)]
+    assert len(stored_plans) == 2
+
+
 def test_rows_are_marked_with_every_rule_they_break(spark):
     rows = frame(spark, "size int, owner int", [(1, 1), (0, 1), (0, 2), (None, None)])
     rules = {"positive": Check("size > 0"), "known": ForeignKey("owner", frame(spark, "id int", [(1,), (1,), (None,)]))}
