@@ -21,7 +21,7 @@ MIN_BYTES_PER_SLICE = 128 << 10
 
 def with_row_numbers(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 without gaps. Rows that tie take consecutive numbers."""
-    in_order = _range_slices(rows, order, _slice_count(rows)).sortWithinPartitions(*order)
+    in_order = range_slices(rows, order, _slice_count(rows)).sortWithinPartitions(*order)
     placed = materialize(in_order.withColumn("_position", F.monotonically_increasing_id()))
 
     # One row per slice: small enough for one window and a broadcast.
@@ -54,7 +54,7 @@ def _window_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts:
 def _sliced_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
     piece = F.struct(*keys, "_slice").alias("_piece")
     slices = _slice_count(rows)
-    sliced = materialize(_range_slices(rows, [*keys, *order], slices))
+    sliced = materialize(range_slices(rows, [*keys, *order], slices))
 
     # At most one row per hot key plus one per slice, and both are bounded by the shuffle partitions.
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -74,7 +74,7 @@ def _slice_count(rows: DataFrame) -> int:
     return min(shuffle_partitions(rows.sparkSession), estimated_bytes(rows) // MIN_BYTES_PER_SLICE + 2)
 
 
-def _range_slices(rows: DataFrame, order: Order, slices: int) -> DataFrame:
+def range_slices(rows: DataFrame, order: Order, slices: int) -> DataFrame:
     """Add `_slice`, which rises with the order. Its bounds are sampled, so store it before using it twice.
 
     The input partition is the last range key, so that even identical rows spread over slices.

@@ -7,8 +7,8 @@ from tallyloom.operators.intervals import join_period_in_force
 from tallyloom.plans.bank.movements import movements
 from tallyloom.plans.bank.nodes import UNASSIGNED, node_periods
 from tallyloom.sources.scratch import materialize, scratch_dir
-from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Source
+from tallyloom.sources.warehouse import CatalogTable
 
 NODE = ["region_id", "node_id"]
 
@@ -60,5 +60,5 @@ def node_storage_job(spark: SparkSession, source: Source, *, output_dir: str | N
     A customer counts from their first movement through the last day in the data, with a gigabyte per unit of
     positive balance. On days that none of their periods covers they lie under region and node -1.
     """
-    table = StoredTable(spark, f"{output_dir or scratch_dir(spark, 'node-storage')}/bank/node_storage")
+    table = CatalogTable(spark, f"{output_dir or scratch_dir(spark, 'node-storage')}/bank/node_storage")
     return table.replace(node_storage(movements(spark, source), node_periods(spark, source)))

@@ -1,5 +1,6 @@
 """Working with the stored layers: reporting from them, and keeping the large ones month by month."""
 
+import logging
 from datetime import date
 from functools import reduce
 
@@ -10,6 +11,8 @@ from tallyloom.functions.dates import midnight, parse_short_date
 from tallyloom.functions.numbers import from_cents, money, percent
 from tallyloom.plans.maintenance.parallel import for_each_table
 from tallyloom.plans.maintenance.refresh import targets
+from tallyloom.plans.maintenance.reporting import CONTROL_TOTALS
+from tallyloom.plans.maintenance.upkeep import UPKEEP
 from tallyloom.plans.retail.catalogue import product_dimension
 from tallyloom.plans.retail.lines import basket_lines
 from tallyloom.plans.web.funnel import product_funnel_table
@@ -17,10 +20,11 @@ from tallyloom.plans.web.visits import visit_summary_table
 from tallyloom.plans.weekly_sales.impact import weekly_sales_impact_job
 from tallyloom.sources.scratch import materialize, scratch_dir
 from tallyloom.sources.tables import Source, read_table
+from tallyloom.sources.warehouse import namespace
+
+log = logging.getLogger(__name__)
 
 REPORT_LAYERS = ["clean_weekly_sales", "product_funnel", "visit_summary", "product_details"]
-# The tables that are kept by month, and the column whose total shows that a month is complete.
-CONTROL_TOTALS = {"clean_weekly_sales": "sales", "payments_2020": "amount", "visit_summary": "page_views"}
 
 
 def layer_reports(spark: SparkSession, source: Source, *, layers_dir: str) -> DataFrame:
@@ -57,30 +61,26 @@ def stored_layer_reports_job(spark: SparkSession, source: Source, *, output_dir:
 
 
 def monthly_tables_job(
-    spark: SparkSession,
-    source: Source,
-    *,
-    split_date: date = date(2020, 4, 15),
-    database: str = "default",
-    output_dir: str | None = None,
+    spark: SparkSession, source: Source, *, split_date: date = date(2020, 4, 15), output_dir: str | None = None
 ) -> DataFrame:
-    """Build the monthly tables from the rows before `split_date`, then rewrite the months that later rows change.
+    """Build the monthly tables from the rows before `split_date`, then update them from the later rows.
 
-    Each table gets a view of its name in `database`. The result has a row per table and month, with its rows
-    before and after, its final sales, payments or page views, and whether it had to be rewritten.
+    SQL finds them in the namespaces of their businesses, such as `web.visit_summary`. The result has a row per table
+    and month, with its rows before and after, its final sales, payments or page views, and whether it was overwritten.
     """
     output_dir = output_dir or scratch_dir(spark, "monthly-tables")
-    first, final = (targets(spark, rows, output_dir) for rows in (_rows_before(spark, source, split_date), source))
+    early, late = _split(spark, source, split_date)
+    plan = targets(spark, early, output_dir)
 
     def maintain(name: str) -> DataFrame:
-        table, view = final[name].table, f"{database}.{name}"
-        table.replace(first[name].build())
-        table.register(view)
-        before = materialize(spark.table(view).groupBy("month").agg(F.expr("count(*) AS rows_before")))
-
-        changed = table.update(final[name].build())
-        table.register(view)
-        months = spark.table(view).groupBy("month")
+        table = plan[name].table
+        namespace(spark, table.path.rpartition("/")[0], public=True)
+        table.replace(plan[name].build())
+        log.info("%s is stored by month", table.name)
+        before = materialize(spark.table(table.name).groupBy("month").agg(F.expr("count(*) AS rows_before")))
+
+        changed = UPKEEP[name](spark, source, late, output_dir)
+        months = spark.table(table.name).groupBy("month")
         after = months.agg(F.expr("count(*) AS rows_after"), F.sum(CONTROL_TOTALS[name]).alias("total"))
         return before.join(after, "month", "full").select(
             F.lit(name).alias("table_name"),
@@ -91,7 +91,7 @@ def monthly_tables_job(
             F.col("month").isin(changed).alias("changed"),
         )
 
-    return reduce(DataFrame.union, for_each_table(spark, maintain, list(CONTROL_TOTALS)))
+    return reduce(DataFrame.union, for_each_table(spark, maintain, list(UPKEEP)))
 
 
 def _report(name: str, rows: DataFrame, label: str, amount: str, base: str) -> DataFrame:
@@ -99,12 +99,13 @@ def _report(name: str, rows: DataFrame, label: str, amount: str, base: str) -> D
     return rows.groupBy(F.lit(name), F.expr(label)).agg(*sums).toDF("report", "label", "amount", "base")
 
 
-def _rows_before(spark: SparkSession, source: Source, day: date) -> dict[str, DataFrame]:
-    arrived = {
-        "weekly_sales": parse_short_date("week_date") < day,
+def _split(spark: SparkSession, source: Source, day: date) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The rows that are there before the day, and those that come later."""
+    is_early = {
+        "weekly_sales": F.coalesce(parse_short_date("week_date") < day, F.lit(False)),
         "subscriptions": F.col("start_date") < day,
         "web_events": F.col("event_time") < midnight(day),
-        "web_users": F.lit(True),
-        "lookups": F.lit(True),
     }
-    return {name: read_table(spark, source, name).where(condition) for name, condition in arrived.items()}
+    tables = {name: read_table(spark, source, name) for name in (*is_early, "web_users", "lookups")}
+    early = tables | {name: tables[name].where(condition) for name, condition in is_early.items()}
+    return early, {name: tables[name].where(~condition) for name, condition in is_early.items()}

@@ -17,6 +17,7 @@ from tallyloom.plans.weekly_sales import clean
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Source, read_table
+from tallyloom.sources.warehouse import CatalogTable
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +25,7 @@ SUMMARY_SCHEMA = "table_name string, status string, row_count bigint"
 
 
 class Target(NamedTuple):
-    table: StoredTable
+    table: CatalogTable
     build: Callable[[], DataFrame]
     needs: tuple[str, ...] = ()
 
@@ -61,13 +62,15 @@ def targets(spark: SparkSession, source: Source, output_dir: str) -> dict[str, T
     }
 
 
-def refresh_tables(spark: SparkSession, source: Source, *, output_dir: str, stop_after: int | None = None) -> DataFrame:
+def refresh_tables(
+    spark: SparkSession, source: Source, *, output_dir: str, stop_after: int | None = None, afresh: bool = False
+) -> DataFrame:
     """Rebuild the derived tables, each after those it reads, and return every table's status and row count.
 
     A table is 'done', 'failed', or 'pending' if the refresh stopped after `stop_after` tables. A
     failure affects only the tables that read the failed one. Each write is labelled with the number
     of its refresh, which ends by storing its summary; until then, another call resumes that refresh
-    and keeps the tables it has finished.
+    and keeps the tables it has finished, unless it is told to start `afresh`.
     """
     plan = targets(spark, source, output_dir)
     summaries = StoredTable(spark, f"{output_dir}/maintenance/last_refresh", SUMMARY_SCHEMA)
@@ -81,7 +84,7 @@ def refresh_tables(spark: SparkSession, source: Source, *, output_dir: str, stop
             log.error("%s is not rebuilt, because a table that it reads failed", name)
             return {"status": "failed"}
         try:
-            stored = table.latest()
+            stored = None if afresh else table.latest()
             rows = table.read() if stored and stored.label == label else table.replace(build(), label)
             return {"status": "done", "row_count": rows.count()}
         except Exception:

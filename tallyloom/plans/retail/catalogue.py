@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.hierarchy import with_ancestry
 from tallyloom.sources.scratch import scratch_dir
-from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Source, read_lookup, read_table
+from tallyloom.sources.warehouse import CatalogTable
 
 log = logging.getLogger(__name__)
 
@@ -55,15 +55,15 @@ def product_dimension(spark: SparkSession, source: Source, layers_dir: str | Non
     return details.withColumnRenamed("style_id", "prod_id")
 
 
-def product_details_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/retail/product_details")
+def product_details_table(spark: SparkSession, output_dir: str) -> CatalogTable:
+    return CatalogTable(spark, f"{output_dir}/retail/product_details", order=["style_id"])
 
 
 def report_detached_entries(tree: DataFrame, output_dir: str) -> None:
     """Store the entries below a missing parent or a cycle, for someone to repair, and log their number."""
     detached = tree.where("ending != 'top'").selectExpr("id", "parent_id", "kind", "name", "ending AS reason")
-    table = StoredTable(tree.sparkSession, f"{output_dir}/retail/detached_entries")
-    log.info("%d tree entries reach no top; they are listed in %s", table.replace(detached).count(), table.path)
+    table = CatalogTable(tree.sparkSession, f"{output_dir}/retail/detached_entries")
+    log.info("%d tree entries reach no top; they are listed in %s", table.replace(detached).count(), table.name)
 
 
 def product_details_job(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:

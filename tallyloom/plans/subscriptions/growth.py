@@ -9,8 +9,8 @@ from tallyloom.functions.text import decode
 from tallyloom.plans.subscriptions.changes import CHURN, PRO_ANNUAL, TRIAL, customer_timeline, plan_changes
 from tallyloom.plans.subscriptions.payments import PRICES
 from tallyloom.sources.scratch import scratch_dir
-from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Source
+from tallyloom.sources.warehouse import CatalogTable
 
 YEARLY_RATES = {plan: price * (1 if plan == PRO_ANNUAL else 12) for plan, price in PRICES.items()}
 # The kinds of change in a customer's rate from one month's end to the next.
@@ -73,7 +73,7 @@ def recurring_revenue_job(spark: SparkSession, source: Source, *, output_dir: st
     Revenue is taken at each month's end, so a plan that is begun and left within a month moves nothing. A trial
     counts in the month in which it began, and as converted if the very next plan, however late, is a paid one.
     """
-    table = StoredTable(spark, f"{output_dir or scratch_dir(spark, 'growth')}/subscriptions/monthly_growth")
+    table = CatalogTable(spark, f"{output_dir or scratch_dir(spark, 'growth')}/subscriptions/monthly_growth")
     return table.replace(monthly_growth(plan_changes(spark, source)))
 
 

@@ -3,10 +3,10 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import monthly_dates
+from tallyloom.functions.dates import months_apart
 from tallyloom.functions.text import decode
 from tallyloom.plans.subscriptions.changes import (
     BASIC_MONTHLY,
@@ -41,11 +41,29 @@ def payment_schedule(
     billing day that a short month has pulled forward stays there, as in systems that add a month to
     the previous payment's date.
     """
+    number = F.row_number().over(Window.partitionBy("customer_id").orderBy("payment_date"))
+    return payments_due(changes, cutoff, credit_monthly_upgrade, drift).withColumn("payment_order", number)
+
+
+def payments_due(
+    changes: DataFrame,
+    cutoff: date,
+    credit_monthly_upgrade: bool = False,
+    drift: bool = False,
+    after: Column | None = None,
+) -> DataFrame:
+    """The payments of `payment_schedule`, without their numbers.
+
+    Where the date `after` is not null, only later payments are returned, and earlier months are not even listed.
+    """
+    after = F.lit(None).cast("date") if after is None else after
     paid_plans = with_history(changes.where(F.col("start_date") <= cutoff)).where(F.col("plan_id").isin(*PRICES))
     last_billable_day = F.expr(f"IF(plan_id = {PRO_ANNUAL}, start_date, coalesce(next_start - 1, DATE '{cutoff}'))")
-    # The last month is listed whole, because drift may yet pull its payment into the billable days.
-    due_dates = monthly_dates("start_date", F.last_day(last_billable_day))
-    payments = paid_plans.withColumn("payment_date", F.explode(due_dates))
+    # Drift depends on all earlier months, and may yet pull the last month's payment into the billable days.
+    first = F.lit(0) if drift else F.greatest(months_apart("start_date", after), F.lit(0))
+    last = months_apart("start_date", last_billable_day)
+    payments = paid_plans.withColumn("months", F.explode(F.when(first <= last, F.sequence(first, last))))
+    payments = payments.withColumn("payment_date", F.add_months("start_date", "months"))
     if drift:
         so_far = Window.partitionBy("customer_id", "step").orderBy("payment_date")
         days_lost = F.day("payment_date") - F.min(F.day("payment_date")).over(so_far)
@@ -54,18 +72,19 @@ def payment_schedule(
     credited_plans = [PRO_ANNUAL, PRO_MONTHLY] if credit_monthly_upgrade else [PRO_ANNUAL]
     upgrade = F.expr(f"previous_plan = {BASIC_MONTHLY} AND payment_date = start_date")
     credit = F.when(upgrade & F.col("plan_id").isin(credited_plans), PRICES[BASIC_MONTHLY]).otherwise(0)
-    return payments.where(F.col("payment_date") <= last_billable_day).select(
+    due = (F.col("payment_date") <= last_billable_day) & (after.isNull() | (F.col("payment_date") > after))
+    return payments.where(due).select(
         "customer_id",
         "plan_id",
         plan_name().alias("plan_name"),
         "payment_date",
         (decode("plan_id", PRICES) - credit).alias("amount"),
-        F.row_number().over(Window.partitionBy("customer_id").orderBy("payment_date")).alias("payment_order"),
     )
 
 
 def payments_table(spark: SparkSession, output_dir: str, cutoff: date = CUTOFF) -> MonthlyTable:
-    return MonthlyTable(spark, f"{output_dir}/subscriptions/payments_{cutoff.year}", PAYMENTS_SCHEMA, "payment_date")
+    path = f"{output_dir}/subscriptions/payments_{cutoff.year}"
+    return MonthlyTable(spark, path, PAYMENTS_SCHEMA, "payment_date", order=["customer_id", "payment_date"])
 
 
 def subscription_payments_job(

@@ -12,8 +12,8 @@ from tallyloom.operators.ranking import leaders, top_n
 from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.web.events import CART_ADD, PAGE_VIEW, PURCHASE, events, product_pages
 from tallyloom.sources.scratch import scratch_dir
-from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Source
+from tallyloom.sources.warehouse import CatalogTable
 
 STAGES = ("views", "cart_adds", "abandoned", "purchases")
 
@@ -38,12 +38,12 @@ def category_funnel(products: DataFrame) -> DataFrame:
     return products.groupBy("product_category").agg(*(F.sum(stage).alias(stage) for stage in STAGES))
 
 
-def product_funnel_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/web/product_funnel")
+def product_funnel_table(spark: SparkSession, output_dir: str) -> CatalogTable:
+    return CatalogTable(spark, f"{output_dir}/web/product_funnel", order=["page_id"])
 
 
-def category_funnel_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/web/category_funnel")
+def category_funnel_table(spark: SparkSession, output_dir: str) -> CatalogTable:
+    return CatalogTable(spark, f"{output_dir}/web/category_funnel", order=["product_category"])
 
 
 def web_funnel_job(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:

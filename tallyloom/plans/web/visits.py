@@ -58,7 +58,8 @@ def visit_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def visit_summary_table(spark: SparkSession, output_dir: str) -> MonthlyTable:
-    return MonthlyTable(spark, f"{output_dir}/web/visit_summary", SUMMARY_SCHEMA, "visit_start_time")
+    path = f"{output_dir}/web/visit_summary"
+    return MonthlyTable(spark, path, SUMMARY_SCHEMA, "visit_start_time", order=["user_id", "visit_start_time"])
 
 
 def web_visit_summary_job(spark: SparkSession, source: Source, *, output_dir: str | None = None) -> DataFrame:

@@ -65,7 +65,8 @@ def weekly_totals(clean: DataFrame, *by: str) -> DataFrame:
 
 
 def clean_sales_table(spark: SparkSession, output_dir: str) -> MonthlyTable:
-    return MonthlyTable(spark, f"{output_dir}/weekly_sales/clean_weekly_sales", CLEAN_SCHEMA, "week_date")
+    path = f"{output_dir}/weekly_sales/clean_weekly_sales"
+    return MonthlyTable(spark, path, CLEAN_SCHEMA, "week_date", order=["week_date"])
 
 
 def quarantine_undated(raw: DataFrame, output_dir: str) -> None:

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system, so that they work wherever Spark can read."""
 
+import fnmatch
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
 
 
+def list_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder, relative to it, that fit a pattern such as `load=*/month=*`."""
+    first, _, rest = pattern.partition("/")
+    names = fnmatch.filter(list_names(spark, folder), first)
+    if not rest:
+        return names
+    return [f"{name}/{below}" for name in names for below in list_matching(spark, f"{folder}/{name}", rest)]
+
+
 def file_stamp(spark: SparkSession, path: str) -> str | None:
     """The size and time of last change of a file; None for a folder."""
     filesystem, location = _resolve(spark, path)

@@ -1,80 +1,69 @@
-"""Stored tables with a folder per month, for those too large to read or rewrite whole."""
+"""Catalog tables with a partition per month, for those too large to read or rewrite whole."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_start
+from tallyloom.operators.skew import join_dimension
 from tallyloom.sources import filesystem
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.warehouse import PartitionedTable
 
 
-class MonthlyTable(StoredTable):
-    """A stored table that is partitioned by the `month` of its column `dated_by`, which must not be null.
+class MonthlyTable(PartitionedTable):
+    """A table that is partitioned by the `month` of its column `dated_by`, which must not be null."""
 
-    Each month is read from the last finished write that has a folder for it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str, order: Sequence[str] = ()):
+        super().__init__(spark, path, schema, {"month": "date"}, order)
         self.dated_by = dated_by
 
     def read(self, days: tuple[date, date] | None = None) -> DataFrame:
         """All rows, or those from the first through the last of `days`. No file of another month is opened then."""
-        rows = self.spark.sql(self._query())
-        if days:
-            first, last = days
-            in_months = F.col("month").between(first.replace(day=1), last)
-            rows = rows.where(in_months & F.to_date(self.dated_by).between(first, last))
-        return rows.drop("month")
+        rows = super().read()
+        if not days:
+            return rows
+        first, last = days
+        in_months = self.spark.table(self.name).where(F.col("month").between(first.replace(day=1), last))
+        return in_months.where(F.to_date(self.dated_by).between(first, last)).drop("month")
+
+    def update(self, rows: DataFrame, keys: DataFrame | None = None, since: date | None = None) -> list[date]:
+        """Put `rows` in the place of the stored ones, overwriting only the months that differ. Returns those.
 
-    def register(self, name: str) -> None:
-        """Offer the present rows, with their `month`, as a view in the catalog. Call it again after a write."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._query()}")
+        `keys` has some of the table's columns, without nulls. With it, only the stored rows of these keys give way,
+        and `rows` must be all that these keys now have. `since` promises that no row before that day changes, which
+        spares reading earlier months. Repeating an update finds no difference and writes nothing.
+        """
+        stored, rows, month = self.read(since and (since, date.max)), self._conform(rows), month_start(self.dated_by)
+        rows = materialize(rows.where(month >= since.replace(day=1)) if since else rows)
+        new = rows.where(F.to_date(self.dated_by) >= since) if since else rows
+        old = join_dimension(stored, keys, keys.columns, "left_semi") if keys else stored
 
-    def update(self, rows: DataFrame) -> list[date]:
-        """Make `rows` the whole content, like `replace`, but write only the months that differ. Returns those."""
-        rows = materialize(self._conform(rows))
-        changed = self._changed_months(rows)
+        signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+        differing = signed.groupBy(rows.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+        changed = sorted(day for (day,) in differing.select(month).distinct().collect())
         if changed:
-            path = f"{self.path}/v{self._next_number():06}-changes"
-            # A month that has lost all its rows needs its empty folder too.
-            for month in changed:
-                filesystem.make_folder(self.spark, f"{path}/month={month}")
-            self._writer(rows.where(month_start(self.dated_by).isin(changed))).mode("append").parquet(path)
+            content = rows.where(month.isin(changed))
+            if keys:
+                neighbours = self.spark.table(self.name).where(F.col("month").isin(changed)).drop("month")
+                content = content.unionByName(join_dimension(neighbours, keys, keys.columns, "left_anti"))
+            self._overwrite(content, changed)
         return changed
 
-    def _changed_months(self, rows: DataFrame) -> list[date]:
-        """Months are compared by the sum of their rows' hashes, so that no row is shuffled."""
-        values = [part for name in rows.columns for part in (F.col(name).isNull(), F.col(name))]
-        month, checksum = month_start(self.dated_by).alias("month"), F.xxhash64(*values).cast("decimal(20,0)")
-        sums = rows.select(month, checksum.alias("checksum"))
-        if self.latest():
-            sums = sums.union(self.read().select(month, -checksum))
-        differing = sums.groupBy("month").agg(F.sum("checksum").alias("difference")).where("difference != 0")
-        return sorted(row["month"] for row in differing.collect())
-
-    def _query(self) -> str:
-        if not self.latest():
-            raise FileNotFoundError(f"No finished table at {self.path}.")
-        types = {field.name: field.dataType.simpleString() for field in self.schema} | {"month": "date"}
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
-        return " UNION ALL ".join(self._selections(", ".join(types))) or f"SELECT {nulls} WHERE false"
+    def _overwrite(self, rows: DataFrame, months: list[date]) -> None:
+        path = self._next_path("changes")
+        # A month that has lost all its rows needs its empty folder too.
+        for month in months:
+            filesystem.make_folder(self.spark, f"{path}/month={month}")
+        self._writer(rows).mode("append").parquet(path)
+        self.publish()
 
-    def _selections(self, columns: str) -> Iterator[str]:
-        superseded = set()
-        for version in self._current():
-            path = filesystem.qualified(self.spark, version.path)
-            folders = {name for name in filesystem.list_names(self.spark, path) if name.startswith("month=")}
-            filled = [name for name in folders - superseded if filesystem.list_names(self.spark, f"{path}/{name}")]
-            superseded |= folders
-            if months := ", ".join(f"DATE '{name.removeprefix('month=')}'" for name in sorted(filled)):
-                yield f"SELECT {columns} FROM parquet.`{path}` WHERE month IN ({months})"
+    def _rows(self) -> DataFrame:
+        return super()._rows().drop("month")
 
     def _writer(self, rows: DataFrame, rows_per_file: int | None = None) -> DataFrameWriter:
         # Rebalancing keeps each task to few months and still splits a large month.
         by_month = rows.withColumn("month", month_start(self.dated_by)).hint("rebalance", "month")
-        return super()._writer(by_month, rows_per_file).partitionBy("month")
+        return super()._writer(by_month, rows_per_file)

@@ -17,10 +17,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application(spark: SparkSession) -> str:
+    return f"tallyloom-{spark.sparkContext.applicationId}"
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """An unused path below `spark.checkpoint.dir`, grouped with the others of this application."""
-    application = f"tallyloom-{spark.sparkContext.applicationId}"
-    return f"{_shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark).rstrip('/')}/{_application(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether the path lies in the scratch space of this application."""
+    return _application(spark) in path.split("/")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -52,13 +52,13 @@ class StoredTable:
         The `label` stays with this write, so that a job which is resumed can recognise its own work.
         """
         rows = self._conform(rows)
-        path = f"{self.path}/v{self._next_number():06}-whole" + (f"-{label}" if label else "")
+        path = self._next_path("whole", label)
         self._writer(rows, rows_per_file).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
     def adopt(self, folder: str) -> DataFrame:
         """Like `replace`, for Parquet files that the job has just written to a folder on the same file system."""
-        path = f"{self.path}/v{self._next_number():06}-whole"
+        path = self._next_path("whole")
         filesystem.move(self.spark, folder, path)
         filesystem.make_empty_file(self.spark, f"{path}/_SUCCESS")
         return self.read()
@@ -124,6 +124,9 @@ class StoredTable:
     def _next_number(self) -> int:
         return max((version.number for version in self._started()), default=0) + 1
 
+    def _next_path(self, kind: str, label: str | None = None) -> str:
+        return f"{self.path}/v{self._next_number():06}-{kind}" + (f"-{label}" if label else "")
+
     def _writer(self, rows: DataFrame, rows_per_file: int | None = None) -> DataFrameWriter:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         return writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer

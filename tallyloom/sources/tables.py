@@ -25,6 +25,12 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     return loaded.path
 
 
+def has_table(spark: SparkSession, source: Source, name: str) -> bool:
+    if isinstance(source, Mapping):
+        return name in source
+    return filesystem.exists(spark, f"{source}/{name}.parquet") or bool(StoredTable(spark, f"{source}/{name}").latest())
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A source table with exactly its declared columns and types."""
     if isinstance(source, Mapping):

@@ -8,6 +8,7 @@ import pytest
 from tallyloom.catalog import plain_sql
 from tallyloom.plans import retail, subscriptions, web, weekly_sales
 from tallyloom.plans.maintenance.layers import layer_reports, monthly_tables_job, stored_layer_reports_job
+from tallyloom.plans.maintenance.refresh import targets
 from tallyloom.session import session_settings
 from tallyloom.sources.tables import read_table
 from tests.support import assert_same_result, run_sql, tuples
@@ -112,7 +113,8 @@ def test_monthly_tables_end_as_a_full_build_and_keep_unchanged_months(spark, tab
     rewritten = sorted((path.parents[1].name, path.name) for path in tmp_path.glob("out/*/*/v*-changes/month=*"))
     assert rewritten == [(name, f"month={month}") for name, month, *_, changed in expected if changed]
     for name in MONTHLY:
-        assert_same_result(spark.table(name).drop("month"), run_sql(data_dir, plain_sql(LAYERS[name])))
+        by_name = spark.table(targets(spark, {}, f"{tmp_path}/out")[name].table.name)
+        assert_same_result(by_name.drop("month"), run_sql(data_dir, plain_sql(LAYERS[name])))
 
 
 def test_the_impact_report_opens_only_the_months_around_the_event(spark, layers):

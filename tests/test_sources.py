@@ -103,13 +103,12 @@ def test_a_monthly_table_rewrites_and_opens_only_the_months_concerned(spark, tmp
     assert table.update(final) == [date(2020, month, 1) for month in (2, 3, 4, 5)]
     assert table.update(final) == []
 
-    table.register("days_by_month")
-    assert tuples(spark.newSession().table("days_by_month").drop("month")) == tuples(table.read()) == tuples(final)
+    assert tuples(spark.newSession().table(table.name).drop("month")) == tuples(table.read()) == tuples(final)
     assert [path.parent.parent.name for path in tmp_path.glob("days/*/month=2020-01-01/*.parquet")] == ["v000001-whole"]
     # Files that cannot be read show that they are not opened.
     for path in tmp_path.glob("days/*/month=2020-0[345]-01/*.parquet"):
         path.write_bytes(b"spoilt for the test")
-    assert tuples(spark.sql("SELECT a, b FROM days_by_month WHERE month = '2020-02-01'")) == [(None, 1)]
+    assert tuples(spark.sql(f"SELECT a, b FROM {table.name} WHERE month = '2020-02-01'")) == [(None, 1)]
     assert table.read((date(2020, 1, 31), date(2020, 2, 1))).count() == 3
 
 
