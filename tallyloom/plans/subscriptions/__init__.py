@@ -2,6 +2,7 @@
 
 from tallyloom.plans.subscriptions.churn import subscriber_churn_risk
 from tallyloom.plans.subscriptions.growth import recurring_revenue_job, subscriber_survival
+from tallyloom.plans.subscriptions.ledger import billing_ledger_job
 from tallyloom.plans.subscriptions.movement import (
     days_to_annual_plan,
     plan_after_trial,
@@ -17,6 +18,7 @@ from tallyloom.plans.subscriptions.movement import (
 from tallyloom.plans.subscriptions.payments import subscription_payments_job
 
 __all__ = [
+    "billing_ledger_job",
     "days_to_annual_plan",
     "plan_after_trial",
     "plan_downgrades",
