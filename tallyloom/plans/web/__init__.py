@@ -1,5 +1,7 @@
 """A web shop: traffic, product funnel, visits and campaigns."""
 
+from tallyloom.plans.web.attribution import campaign_attribution_job
+from tallyloom.plans.web.flow import page_flow_job
 from tallyloom.plans.web.funnel import category_funnel_rates, funnel_leaders, top_purchased_products, web_funnel_job
 from tallyloom.plans.web.journeys import cart_retargeting_job, user_cookie_bridge_job, visit_funnel_dropoff
 from tallyloom.plans.web.propensity import visit_purchase_propensity
@@ -22,12 +24,14 @@ from tallyloom.plans.web.visits import (
 __all__ = [
     "ad_exposure_conversion",
     "approx_unique_visitors",
+    "campaign_attribution_job",
     "campaign_cart_abandonment",
     "campaign_performance",
     "cart_retargeting_job",
     "category_funnel_rates",
     "funnel_leaders",
     "page_activity",
+    "page_flow_job",
     "top_engaged_users",
     "top_purchased_products",
     "user_cookie_bridge_job",

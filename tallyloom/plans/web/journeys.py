@@ -1,58 +1,35 @@
 """Following shoppers: through the steps of a visit, from an abandoned cart to its purchase, and across cookies."""
 
-from functools import reduce
-from itertools import count
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import percent
+from tallyloom.operators.nearest import nearest_sources
 from tallyloom.operators.skew import join_dimension, join_many_to_many, with_match_flag
 from tallyloom.plans.web.events import CART_ADD, PAGE_VIEW, PURCHASE, events, pages, product_pages, users
+from tallyloom.plans.web.visit_log import per_visit
 from tallyloom.sources.scratch import materialize, scratch_dir
-from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Source
+from tallyloom.sources.warehouse import CatalogTable
 
 STEP_NAMES = ["Visit", "Product View", "Cart Add", "Checkout", "Purchase"]
 
 
-def visit_funnel_dropoff(spark: SparkSession, source: Source, *, checkout_page: str = "Checkout") -> DataFrame:
+def visit_funnel_dropoff(
+    spark: SparkSession, source: Source, *, checkout_page: str = "Checkout", layers_dir: str | None = None
+) -> DataFrame:
     """How many visits view a product, add one, check out and buy in that order, and how many each step loses.
 
-    Events follow each other by sequence number and then time; tied ones do not. No visit is sorted or gathered:
-    it gets as far as its earliest view and add, and its latest checkout and purchase, allow.
+    Events follow each other by sequence number and then time; tied ones do not. A visit gets as far as its earliest
+    view and add, and its latest checkout and purchase, allow. With a `layers_dir` it reads the log that is stored there
+    by visit, and shuffles only the five counts.
     """
-    on_product, kind = F.col("product_id").isNotNull(), F.col("event_type")
-    step = (
-        F.when(on_product & (kind == PAGE_VIEW), "view")
-        .when(on_product & (kind == CART_ADD), "add")
-        .when(kind == PURCHASE, "purchase")
-    )
-    # The checkout page may be a product page as well, so one event can serve for either step.
-    checkout = (kind == PAGE_VIEW) & (F.col("page_name") == checkout_page)
-    log = events(spark, source)
-    marked = join_dimension(log, pages(spark, source), "page_id", "left").withColumns(
-        {"at": F.struct("sequence_number", "event_time"), "step": step, "checkout": checkout}
-    )
-    ends = materialize(
-        marked.groupBy("visit_id").agg(
-            F.expr("min(at) FILTER (WHERE step = 'view') AS first_view"),
-            F.expr("max(at) FILTER (WHERE step = 'purchase') AS last_purchase"),
-        )
-    )
-    middles = (
-        join_dimension(marked.where("step = 'add' OR checkout"), ends, "visit_id", sample_from=log)
-        .groupBy("visit_id")
-        .agg(
-            F.expr("min(at) FILTER (WHERE step = 'add' AND at > first_view) AS first_add"),
-            F.expr("max(at) FILTER (WHERE checkout) AS last_checkout"),
-            F.expr("max(at) FILTER (WHERE checkout AND at < last_purchase) AS paid_checkout"),
-        )
-        .drop("visit_id")
-    )
+    steps = per_visit(spark, source, layers_dir, partial(_visit_steps, pages(spark, source), checkout_page))
     reached = """array(count(visit_id), count(first_view), count(first_add),
                        count_if(first_add < last_checkout), count_if(first_add < paid_checkout)) AS reached"""
-    totals = ends.unionByName(middles, allowMissingColumns=True).selectExpr(reached)
+    totals = steps.selectExpr(reached)
     return totals.selectExpr("*", "posexplode(reached)").select(
         F.expr("pos + 1 AS step_number"),
         F.get(F.lit(STEP_NAMES), "pos").alias("step_name"),
@@ -84,7 +61,7 @@ def cart_retargeting_job(spark: SparkSession, source: Source, *, output_dir: str
     of_users = join_many_to_many(named, users(spark, source), "cookie_id", sample_from=abandoned)
     rows = materialize(of_users.select("user_id", "page_id", "product_name", *outcomes.columns[len(item) :]))
 
-    table = StoredTable(spark, f"{output_dir or scratch_dir(spark, 'retargeting')}/web/retargeting_list")
+    table = CatalogTable(spark, f"{output_dir or scratch_dir(spark, 'retargeting')}/web/retargeting_list")
     table.replace(rows.where("recovered_at IS NULL"))
     return rows
 
@@ -96,26 +73,44 @@ def user_cookie_bridge_job(spark: SparkSession, source: Source, *, output_dir: s
     id among equally near ones. Both are null if no chain of visits leads to a registered cookie.
     """
     uses = materialize(events(spark, source).select("visit_id", "cookie_id").distinct())
-    registered = users(spark, source).groupBy("cookie_id").agg(F.min("user_id").alias("user_id"))
     shared = join_dimension(uses, uses.groupBy("visit_id").count().where("count > 1"), "visit_id", "left_semi")
+    # Visits are nodes too, so that the cookies of one are never listed in pairs. A hop is then two links.
+    links = shared.selectExpr("'c' || cookie_id AS a", "'v' || visit_id AS b")
+    nearest = nearest_sources(links, users(spark, source).selectExpr("'c' || cookie_id AS node", "user_id AS label"))
+    owners = nearest.where("node LIKE 'c%'").selectExpr(
+        "substring(node, 2) AS cookie_id", "label AS user_id", "int(distance div 2) AS hops"
+    )
     visits = uses.groupBy("cookie_id").agg(F.expr("count(*) AS visits"))
-    bridge = _spread_owners(registered, materialize(shared)).join(visits, "cookie_id", "full").fillna({"visits": 0})
-    return StoredTable(spark, f"{output_dir or scratch_dir(spark, 'bridge')}/web/user_cookie_bridge").replace(bridge)
-
+    bridge = owners.join(visits, "cookie_id", "full").fillna({"visits": 0})
+    return CatalogTable(spark, f"{output_dir or scratch_dir(spark, 'bridge')}/web/user_cookie_bridge").replace(bridge)
 
-def _spread_owners(frontier: DataFrame, uses: DataFrame) -> DataFrame:
-    """Search breadth first, from cookies to their visits and on to other cookies, so that no pairs are listed.
 
-    Each pass uses up the visits that it reaches, which makes cycles harmless and later passes ever cheaper.
-    """
-    found, nearest_user = [], F.min("user_id").alias("user_id")
-    for hops in count():
-        found.append(frontier.withColumn("hops", F.lit(hops)))
-        reached = join_dimension(uses, frontier, "cookie_id").groupBy("visit_id").agg(nearest_user)
-        others = join_dimension(uses, frontier, "cookie_id", "left_anti")
-        offered = materialize(join_dimension(others, reached, "visit_id", "left", sample_from=uses))
-        claimed = offered.where("user_id IS NOT NULL")
-        if claimed.isEmpty():
-            return reduce(DataFrame.union, found)
-        frontier = claimed.groupBy("cookie_id").agg(nearest_user)
-        uses = offered.where("user_id IS NULL").drop("user_id")
+def _visit_steps(site: DataFrame, checkout_page: str, log: DataFrame, in_one_task: bool) -> DataFrame:
+    """A row per visit with its first view and last purchase, and a nameless one with the steps between those."""
+    on_product, kind = F.col("product_id").isNotNull(), F.col("event_type")
+    step = (
+        F.when(on_product & (kind == PAGE_VIEW), "view")
+        .when(on_product & (kind == CART_ADD), "add")
+        .when(kind == PURCHASE, "purchase")
+    )
+    # The checkout page may be a product page as well, so one event can serve for either step.
+    checkout = (kind == PAGE_VIEW) & (F.col("page_name") == checkout_page)
+    marked = join_dimension(log, site, "page_id", "left").withColumns(
+        {"at": F.struct("sequence_number", "event_time"), "step": step, "checkout": checkout}
+    )
+    ends = marked.groupBy("visit_id").agg(
+        F.expr("min(at) FILTER (WHERE step = 'view') AS first_view"),
+        F.expr("max(at) FILTER (WHERE step = 'purchase') AS last_purchase"),
+    )
+    between = marked.where("step = 'add' OR checkout")
+    if in_one_task:
+        between = between.join(ends.hint("merge"), "visit_id")
+    else:
+        ends = materialize(ends)
+        between = join_dimension(between, ends, "visit_id", sample_from=log)
+    middles = between.groupBy("visit_id").agg(
+        F.expr("min(at) FILTER (WHERE step = 'add' AND at > first_view) AS first_add"),
+        F.expr("max(at) FILTER (WHERE checkout) AS last_checkout"),
+        F.expr("max(at) FILTER (WHERE checkout AND at < last_purchase) AS paid_checkout"),
+    )
+    return ends.unionByName(middles.drop("visit_id"), allowMissingColumns=True)

@@ -19,6 +19,7 @@ from tallyloom.plans.web.events import (
     pages,
     users,
 )
+from tallyloom.plans.web.visit_log import per_visit
 from tallyloom.sources.tables import Source, publish_view
 
 
@@ -86,18 +87,27 @@ def page_activity(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def visit_conversion_by_month(spark: SparkSession, source: Source, *, checkout_page: str = "Checkout") -> DataFrame:
-    """Visits by the month they began in and overall, with the shares that bought and that left at checkout."""
+def visit_conversion_by_month(
+    spark: SparkSession, source: Source, *, checkout_page: str = "Checkout", layers_dir: str | None = None
+) -> DataFrame:
+    """Visits by the month they began in and overall, with the shares that bought and that left at checkout.
+
+    With a `layers_dir` it reads the log that is stored there by visit, and shuffles only monthly counts.
+    """
     checkouts = pages(spark, source).where(F.col("page_name") == checkout_page).select("page_id", "page_name")
-    visits = (
-        join_dimension(events(spark, source), checkouts, "page_id", "left")
-        .groupBy("visit_id")
-        .agg(
-            month_label("min(event_time)").alias("period"),
-            F.expr(f"bool_or(event_type = {PURCHASE}) AS purchased"),
-            F.expr(f"bool_or(event_type = {PAGE_VIEW} AND page_name IS NOT NULL) AS saw_checkout"),
+
+    def outcomes(log: DataFrame, _in_one_task: bool) -> DataFrame:
+        return (
+            join_dimension(log, checkouts, "page_id", "left")
+            .groupBy("visit_id")
+            .agg(
+                month_label("min(event_time)").alias("period"),
+                F.expr(f"bool_or(event_type = {PURCHASE}) AS purchased"),
+                F.expr(f"bool_or(event_type = {PAGE_VIEW} AND page_name IS NOT NULL) AS saw_checkout"),
+            )
         )
-    )
+
+    visits = per_visit(spark, source, layers_dir, outcomes)
     counts = (
         with_total(visits, "period", "all")
         .groupBy("period")
