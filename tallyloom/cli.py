@@ -11,9 +11,24 @@ from tallyloom.catalog import QUERIES
 from tallyloom.plans.maintenance.layers import layer_reports
 from tallyloom.plans.maintenance.load import load_source_files
 from tallyloom.plans.maintenance.refresh import refresh_tables
+from tallyloom.plans.maintenance.reporting import ingest_new_rows, publish_catalog
+from tallyloom.plans.subscriptions.ledger import run_billing
+from tallyloom.plans.web.flow import page_flow
+from tallyloom.plans.web.visit_log import store_visit_log
 from tallyloom.session import submitted_session
 
-COMMANDS = QUERIES | {job.__name__: job for job in (load_source_files, refresh_tables, layer_reports)}
+# The steps of the larger jobs, for a scheduler to run one at a time.
+STEPS = (
+    load_source_files,
+    refresh_tables,
+    layer_reports,
+    publish_catalog,
+    ingest_new_rows,
+    run_billing,
+    store_visit_log,
+    page_flow,
+)
+COMMANDS = QUERIES | {step.__name__: step for step in STEPS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
