@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.documents import document_key, join_findings, once, whole_text, without
 from tallyloom.llm.tables import store
-from tallyloom.operators.skew import join_dimension
+from tallyloom.operators.skew import join_dimension, join_many_to_many
 
-TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# The Unicode blocks of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}"
+LETTER = r"\p{L}\p{M}\p{N}"
+TOKEN = f"[a-z0-9[{LETTER}&&[^{UNSPACED}]]]+|[{LETTER}]"
 TOKENS_PER_STRETCH = 256
 # The sieve has at most 2 ** 21 rows of two longs, whatever the size of the benchmark.
 SIEVE_BITS = 21
@@ -21,15 +24,13 @@ class OverlapRule:
     """An overlap is `window` aligned tokens of which at most `substitutions` differ.
 
     A seed is the hash of the tokens under the ones of a mask. The masks must leave one seed intact
-    wherever the substitutions fall, which is checked, so that no overlap can be missed. An item too
-    short for such a window must occur whole, and one under `min_item_tokens` would match by chance
-    and is not looked for.
+    wherever the substitutions fall, which is checked, so that no overlap can be missed. An item that is
+    shorter than the window must occur whole and unchanged, however short it is.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "111010011")
-    min_item_tokens: int = 8
 
     def __post_init__(self):
         placements = [
@@ -40,28 +41,32 @@ class OverlapRule:
         for replaced in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"The masks miss an overlap with substitutions at {replaced}.")
-        if self.min_item_tokens < min(map(len, self.masks)) or self.window < max(map(len, self.masks)):
-            raise ValueError("Every mask must fit the window, and one must fit the shortest item.")
+        if self.window < max(map(len, self.masks)):
+            raise ValueError("Every mask must fit the window.")
+
+    @property
+    def shortest_mask(self) -> int:
+        return min(map(len, self.masks))
 
     @property
     def lead(self) -> int:
         """How many tokens before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest_mask
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule | None = None) -> DataFrame:
     """Per row: `doc_id`, whether it is `contaminated`, the `item_ids` it overlaps and its `n_matched_tokens`.
 
     `benchmark` has `item_id` and `text`. Tokens are runs of letters and digits in lower case, so
-    punctuation, case and line breaks hide nothing. Where several items overlap a document at the same
-    seed, the smallest id is named.
+    punctuation, case and line breaks hide nothing. In scripts without spaces each character is a token.
+    Every item counts, so remove from the benchmark any that are common phrases and prove no leak.
 
     Null and empty texts match nothing, on either side. An item with a null id contaminates without being
-    named. Repeated items count once; repeated documents and those with a null id are each returned. Other
-    columns are ignored, an empty benchmark leaves all clean, and no documents give no rows. Time is linear
+    named. Items with equal texts are all named; repeated documents and those with a null id are each returned.
+    Other columns are ignored, an empty benchmark leaves all clean, and no documents give no rows. Time is linear
     in the length of a text.
     """
-    overlaps = _overlaps(docs, benchmark, rule or OverlapRule())
+    overlaps = store(_overlaps(*_search(docs, benchmark, rule or OverlapRule())))
     return join_findings(docs.select("doc_id", "text"), overlaps, "left").select(
         "row.doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
@@ -72,55 +77,88 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule | None = None) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with all their columns."""
-    return without(docs, _overlaps(docs, benchmark, rule or OverlapRule()))
+    confirmed, _ = _search(docs, benchmark, rule or OverlapRule())
+    return without(docs, store(confirmed.select("key").distinct()))
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    # The two sides are padded differently, so that padding matches nothing.
-    item_seeds = _seeds(benchmark.select("item_id", "text"), rule, padding="-")
-    item_seeds = item_seeds.where(F.col("n_tokens") >= rule.min_item_tokens)
-    needed = F.least("n_tokens", F.lit(rule.window - rule.substitutions))
-    by_context = item_seeds.groupBy("seed", _context(rule).alias("item_context"), needed.alias("needed"))
-    index = store(by_context.agg(F.min("item_id").alias("item_id")))
+def _search(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
+    """The seed hits that prove to lie in an overlap, and the `item_id` of every member of a `circle`.
 
-    document_seeds = _sift(_seeds(docs.select(document_key(), "text"), rule, padding="+"), index)
+    A circle is all the items that have one passage. A hit has the `key` of its document, its `position`, the
+    `offsets` of the tokens that match around it, and the `circles` that they match.
+    """
+    items = benchmark.select("item_id", "text")
+    # An item that no mask fits is hashed whole, under a mask without gaps for each such length.
+    lengths = items.select(F.size(_tokens()).alias("n")).where(F.col("n").between(1, rule.shortest_mask - 1))
+    masks = [*rule.masks, *sorted("1" * length for (length,) in lengths.distinct().collect())]
+    index, members = _index(items, rule, masks)
+
+    document_seeds = _sift(_seeds(docs.select(document_key(), "text"), rule, masks, padding="+"), index)
     hits = store(document_seeds.select("key", "position", "seed", _context(rule).alias("context")))
 
-    # A passage that many documents share is verified once.
-    candidates = join_dimension(hits.select("seed", "context").distinct(), index, "seed", sample_from=hits)
-    matches = candidates.select("seed", "context", "item_id", F.explode(_matched_offsets(rule)).alias("offset"))
+    # A passage is verified once, however many documents and items share it.
+    candidates = join_many_to_many(hits.select("seed", "context").distinct(), index, "seed", sample_from=hits)
+    matches = candidates.select("seed", "context", "circle", F.explode(_matched_offsets(rule)).alias("offset"))
     verified = matches.groupBy("seed", "context").agg(
-        F.min("item_id").alias("item_id"), F.collect_set("offset").alias("offsets")
+        F.collect_set("circle").alias("circles"), F.collect_set("offset").alias("offsets")
     )
-    tokens = join_dimension(hits, store(verified), ["seed", "context"]).withColumn("offset", F.explode("offsets"))
-    return store(
-        tokens.groupBy("key").agg(
+    return join_dimension(hits, store(verified), ["seed", "context"]).drop("seed", "context"), members
+
+
+def _index(items: DataFrame, rule: OverlapRule, masks: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Each distinct seed in its context with the `circle` of items that have it, and the members of the circles."""
+    # The two sides are padded differently, so that padding matches nothing.
+    seeds, length = _seeds(items, rule, masks, padding="-"), F.col("n_tokens")
+    is_short, span = length < rule.window, F.get(F.lit([len(mask) for mask in masks]), "mask")
+    # One seed finds an item that has to occur whole.
+    first_only = (F.col("position") == 0) & (span == F.least(length, F.lit(rule.shortest_mask)))
+    useful = seeds.where(F.when(is_short, first_only).otherwise(span >= rule.shortest_mask))
+    needed = F.when(is_short, length).otherwise(rule.window - rule.substitutions)
+
+    passage = ["seed", "item_context", "needed"]
+    held = store(useful.select("seed", _context(rule), needed, "item_id").toDF(*passage, "item_id").distinct())
+    index = store(held.groupBy(passage).agg(F.expr("bit_xor(xxhash64(item_id)) AS circle")))
+    return index, join_dimension(held, index, passage).select("circle", "item_id").distinct()
+
+
+def _overlaps(confirmed: DataFrame, members: DataFrame) -> DataFrame:
+    confirmed = store(confirmed)
+    tokens = confirmed.selectExpr("key", "explode(transform(offsets, offset -> position + offset)) AS token")
+    circles = confirmed.select("key", F.explode("circles").alias("circle"))
+    items = join_many_to_many(circles.distinct(), store(members), "circle", sample_from=circles)
+    return (
+        tokens.unionByName(items.drop("circle"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.size(F.collect_set(F.col("position") + F.col("offset"))).alias("n_matched_tokens"),
+            F.size(F.collect_set("token")).alias("n_matched_tokens"),
         )
     )
 
 
+def _tokens() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(TOKEN), 0)
+
+
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, padding: str) -> DataFrame:
-    """One row per token `position` and mask. Each carries only a short `stretch` of its text, never all of it."""
+def _seeds(texts: DataFrame, rule: OverlapRule, masks: list[str], padding: str) -> DataFrame:
+    """One row per token `position` and `mask`. Each carries only a short `stretch` of its text, never all of it."""
     margin = rule.lead + rule.window
-    tokens = F.regexp_extract_all(F.lower(whole_text()), F.lit(TOKEN), 0)
-    padded = F.concat(F.array_repeat(F.lit(padding), rule.lead), tokens, F.array_repeat(F.lit(padding), rule.window))
+    before, after = (F.array_repeat(F.lit(padding), count) for count in (rule.lead, rule.window))
     hashes = [
         F.xxhash64(*(F.col("stretch")[F.col("at") + (rule.lead + offset)] for offset in _offsets(mask)), F.lit(number))
-        for number, mask in enumerate(rule.masks)
+        for number, mask in enumerate(masks)
     ]
     return (
-        texts.withColumn("padded", padded)
+        texts.withColumn("padded", F.concat(before, _tokens(), after))
         .withColumn("n_tokens", F.size("padded") - margin)
         .withColumn("first", F.explode(F.sequence(F.lit(0), "n_tokens", F.lit(TOKENS_PER_STRETCH))))
         .withColumn("stretch", F.slice("padded", F.col("first") + 1, TOKENS_PER_STRETCH + margin - 1))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("stretch") - margin)))
-        .withColumn("seed", F.explode(F.array(*hashes)))
+        .select("*", F.posexplode(F.array(*hashes)).alias("mask", "seed"))
         .withColumn("position", F.col("first") + F.col("at"))
     )
 

@@ -1,3 +1,4 @@
+import random
 from itertools import combinations
 
 import pytest
@@ -5,7 +6,16 @@ import regex
 
 from tallyloom.llm.decontamination import OverlapRule, drop_contaminated, find_contamination
 from tallyloom.llm.queries import benchmark_overlaps
-from tests.llm.support import ODD_ROWS, assert_columns_untouched, assert_no_python, documents, in_order, prose, words
+from tests.llm.support import (
+    ODD_ROWS,
+    assert_columns_untouched,
+    assert_no_python,
+    documents,
+    edited,
+    in_order,
+    prose,
+    words,
+)
 from tests.support import run_sql, tuples
 
 ITEMS = "item_id long, text string"
@@ -15,19 +25,28 @@ def passage(item, start, count, replaced=()):
     return " ".join("other" if n in replaced else word for n, word in enumerate(words(item, 30)[start : start + count]))
 
 
-def plain_contaminated(rows, items):
-    """The ids of the rows that agree with an item in 11 of 13 aligned tokens, found without seeds."""
-    places = {}
+def tokens(text):
+    return regex.findall(r"[\p{L}\p{N}]+", text.lower())
+
+
+def plain_overlaps(rows, items):
+    """The result for each row, without seeds: 11 of 13 aligned tokens agree with an item, or all of a shorter one."""
+    places, lengths = {}, {item: len(tokens(text)) for item, text in items}
     for item, text in items:
-        for at, token in enumerate(regex.findall(r"[\p{L}\p{N}]+", text.lower())):
+        for at, token in enumerate(tokens(text)):
             places.setdefault(token, []).append((item, at))
     for number, text in rows:
-        diagonals = {}
-        for at, token in enumerate(regex.findall(r"[\p{L}\p{N}]+", text.lower())):
+        diagonals, found, matched = {}, set(), set()
+        for at, token in enumerate(tokens(text)):
             for item, there in places.get(token, ()):
                 diagonals.setdefault((item, at - there), []).append(at)
-        if any(last - first < 13 for hits in diagonals.values() for first, last in zip(hits, hits[10:], strict=False)):
-            yield (number,)
+        for (item, _), hits in diagonals.items():
+            needed = lengths[item] if lengths[item] < 13 else 11
+            for start in range(len(hits) - needed + 1):
+                if hits[start + needed - 1] - hits[start] < 13:
+                    found.add(item)
+                    matched.update(hits[start : start + needed])
+        yield number, bool(found), sorted(found), len(matched)
 
 
 def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark, stored_plans):
@@ -43,13 +62,14 @@ def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark,
 def test_odd_documents_and_odd_items(spark):
     items = [(2, prose("a", 30)), (1, prose("a", 30)), (None, prose("b", 30)), (3, prose("c", 8)), (4, prose("d", 7))]
     leaks = [
-        (1, prose("a", 30).replace(" ", ",\n").replace("o", "O"), [1], 30),
+        (1, prose("a", 30).replace(" ", ",\n").replace("o", "O"), [1, 2], 30),
         (2, f"{prose(1, 100_000)} {prose('b', 30)} {prose('c', 8)}", [3], 38),
-        (None, passage("a", 19, 11), [1], 11),
+        (None, passage("a", 19, 11), [1, 2], 11),
+        (4, prose("d", 7), [4], 7),
         (3, passage("b", 0, 12, replaced=[4]), [], 11),
         (3, passage("b", 0, 12, replaced=[4]), [], 11),
     ]
-    clean = [*ODD_ROWS, (3, "one id, another text"), (4, prose("d", 7)), (5, passage("c", 0, 8, replaced=[2]))]
+    clean = [*ODD_ROWS, (3, "one id, another text"), (6, prose("d", 6)), (5, passage("c", 0, 8, replaced=[2]))]
     docs = documents(spark, [row[:2] for row in leaks] + clean)
     benchmark = documents(spark, [*items, (5, None), (6, "")], ITEMS)
 
@@ -60,12 +80,35 @@ def test_odd_documents_and_odd_items(spark):
     assert_columns_untouched(kept, docs)
 
 
+def test_items_of_every_length_that_share_passages_are_all_named(spark):
+    chance, pool = random.Random(1), words("pool", 150)
+
+    def excerpt(length):
+        start = chance.randrange(len(pool) - length)
+        return " ".join(pool[start : start + length])
+
+    items = [(n, excerpt(n % 30 + 1)) for n in range(90)]
+    rows = [(n, f"{prose(n, 9)} {edited(excerpt(chance.randint(4, 40)), n, n % 4)} {excerpt(3)}") for n in range(150)]
+    result = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    assert tuples(result) == list(plain_overlaps(rows, items))
+
+
+def test_short_questions_and_scripts_without_spaces(spark):
+    # Questions made up for the test.
+    question = "小明有五个苹果，他吃了两个以后又买了三个，现在有几个苹果？"
+    items = [(1, "What is the capital of Burkina Faso"), (2, question)]
+    rows = [(1, "Quiz: what is the capital of Burkina Faso?"), (2, "What is the capital of Burkina")]
+    rows += [(3, f"题目abc{question.replace('五', '六')}答案"), (4, "小明有五个苹果")]
+    result = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    assert tuples(result) == [(1, True, [1], 7), (2, False, [], 0), (3, True, [2], 25), (4, False, [], 0)]
+
+
 def test_a_full_sieve_changes_no_result(spark, sample_dir, monkeypatch):
     tables = (tuples(run_sql(sample_dir, f"SELECT #1, text FROM {name}")) for name in ("documents", "benchmark"))
-    expected = list(plain_contaminated(*tables))
+    expected = list(plain_overlaps(*tables))
     monkeypatch.setattr("tallyloom.llm.decontamination.SIEVE_BITS", 8)
-    assert expected
-    assert tuples(benchmark_overlaps(spark, sample_dir).where("contaminated").select("doc_id")) == expected
+    assert any(contaminated for _, contaminated, *_ in expected)
+    assert tuples(benchmark_overlaps(spark, sample_dir)) == expected
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
