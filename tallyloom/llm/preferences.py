@@ -2,14 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.tables import store
+from tallyloom.operators.running import with_row_numbers
 from tallyloom.operators.skew import join_dimension
 
 SIDES = ("chosen", "rejected")
-PLACE = ["conv_id", "side", "turn"]
+TEXTS = ("prompt", *SIDES)
+# The order of the messages that share a turn. Other roles follow by name.
+ROLE_ORDER = ["system", "user", "assistant"]
 UNKNOWN_ROLE = "unknown"
 
 
@@ -49,63 +52,107 @@ class ChatTemplate:
 
 
 def format_preferences(
-    messages: DataFrame, template: ChatTemplate | None = None, turns_per_part: int = 1024
+    messages: DataFrame, template: ChatTemplate | None = None, messages_per_part: int = 1024
 ) -> DataFrame:
     """Per `conv_id`: the `prompt` that both conversations begin with, and how each of them goes on.
 
-    A message has a `conv_id`, a `side` ('chosen' or 'rejected'), a `turn`, a `role` and a `text`. The prompt is
-    every turn before the first in which the sides differ in role or text, or which only one of them has.
-    `chosen` and `rejected` are the remaining turns, and `chosen_mask` and `rejected_mask` their stretches to
-    learn from. The three `n_..._turns` count the messages. A pair is `usable` if both masks hold something.
+    A message has a `conv_id`, a `side` ('chosen' or 'rejected'), a `turn`, a `role` and a `text`. Turns only order
+    the messages of a side. The prompt is all messages before the first in which the sides differ in role or text,
+    or which only one of them has. `chosen` and `rejected` are the remaining ones, and `chosen_mask` and
+    `rejected_mask` their stretches to learn from. The three `n_..._turns` count the messages. A row is `usable` if
+    it is a whole pair and both masks hold something.
 
-    No task gathers a conversation without limit. One that runs past `turns_per_part` turns goes on in
-    further rows, whose texts are to be appended in the order of `part`; masks count from their own row.
+    No task gathers a conversation without limit. A pair with more than `messages_per_part` messages on a side comes
+    in `n_parts` rows, numbered by `part` from 0, and `join_parts` puts it together. All other pairs are one row.
 
-    A null role is 'unknown' and a null text empty. Texts of any length are written whole and as they are.
-    A message without a conversation, side or turn has no place and is ignored. Of several messages in one turn
-    of a side, the greatest by text and then role stands. Equal conversations are all prompt, and one without
-    a partner all completion. Other columns are ignored, and no rows give no rows.
+    A null role is 'unknown', a null text is empty, and a null turn comes last. Different messages in one turn all
+    stay, ordered by role (system, user, assistant, others by name) and then by the MD5 of their text. A repeated row
+    counts once. A message without a conversation or side belongs to no pair and is ignored. Texts of any length are
+    written whole and as they are. Equal conversations are all prompt, and one without a partner all completion.
+    Other columns are ignored, and no rows give no rows.
     """
-    template = template or ChatTemplate()
-    standing = _one_per_turn(messages).withColumn("part", F.expr(f"turn div {turns_per_part}"))
-    # The forks are found on hashes, so that the texts cross only this one shuffle.
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "side", "role", "text"))).alias("messages")
-    parts = standing.groupBy("conv_id", "part").agg(in_order)
-    divided = parts.join(_forks(standing, template).hint("merge"), ["conv_id", "part"]).selectExpr(
-        "*",
-        "filter(messages, m -> m.side = 'chosen' AND (fork IS NULL OR m.turn < fork)) AS prompt",
-        *(f"filter(messages, m -> m.side = '{side}' AND m.turn >= fork) AS {side}" for side in SIDES),
+    template, placed = template or ChatTemplate(), _placed(messages)
+    long = store(placed.groupBy("conv_id").count().where(F.col("count") > messages_per_part).select("conv_id"))
+    whole = ["0L AS part", "1L AS n_parts", "false AS forked"]
+    rows = join_dimension(placed, long, "conv_id", "left_anti").selectExpr("*", *whole)
+    if not long.isEmpty():
+        rows = rows.unionByName(_in_parts(join_dimension(placed, long, "conv_id", "left_semi"), messages_per_part))
+
+    message = F.struct("place", "role", "text")
+    in_order = [F.sort_array(F.collect_set(F.when(F.col("side") == side, message))).alias(side) for side in SIDES]
+    agreeing = "zip_with(chosen, rejected, (a, b) -> (NOT forked AND a.role = b.role AND a.text = b.text) IS TRUE)"
+    divided = (
+        rows.groupBy("conv_id", "part", "n_parts", "forked")
+        .agg(*in_order)
+        .withColumn("shared", F.expr(f"int(array_position(array_append({agreeing}, false), false)) - 1"))
+        .withColumn("prompt", F.expr("slice(chosen, 1, shared)"))
+        .withColumns({side: F.expr(f"slice({side}, shared + 1, size({side}))") for side in SIDES})
     )
-    return divided.select(
-        "conv_id",
-        "part",
-        *(template.render(F.col(name)).alias(name) for name in ("prompt", *SIDES)),
-        *(template.mask(F.col(side)).alias(f"{side}_mask") for side in SIDES),
-        *(F.size(name).alias(f"n_{name}_turns") for name in ("prompt", *SIDES)),
-        "usable",
+    return _with_usable(
+        divided.select(
+            "conv_id",
+            "part",
+            "n_parts",
+            *(template.render(F.col(name)).alias(name) for name in TEXTS),
+            *(template.mask(F.col(side)).alias(f"{side}_mask") for side in SIDES),
+            *(F.size(name).alias(f"n_{name}_turns") for name in TEXTS),
+        )
     )
 
 
-def _one_per_turn(messages: DataFrame) -> DataFrame:
-    """The messages that have a place, one in each and without nulls. Only those that share a place are shuffled."""
-    placed = messages.select(*PLACE, "text", "role").dropna(subset=PLACE).where(F.col("side").isin(*SIDES))
-    contested = store(placed.groupBy(PLACE).count().where("count > 1"))
-    rivals = join_dimension(placed, contested, PLACE, "left_semi").groupBy(PLACE)
-    winners = rivals.agg(F.max(F.struct("text", "role")).alias("winner")).select(*PLACE, "winner.*")
-    standing = join_dimension(placed, contested, PLACE, "left_anti").unionByName(winners)
-    return standing.fillna({"role": UNKNOWN_ROLE, "text": ""})
+def join_parts(formatted: DataFrame) -> DataFrame:
+    """The rows of `format_preferences` with every pair in one row, which must then fit a task. Whole pairs pass."""
+
+    def in_order(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct("part", name)))[name]
+
+    def moved(side: str) -> Column:
+        bounds = (f"span.{bound} + {side}_before AS {bound}" for bound in ("start", "end"))
+        return F.expr(f"transform({side}_mask, span -> struct({', '.join(bounds)}))")
+
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"{side}_before": F.coalesce(F.sum(F.length(side)).over(earlier), F.lit(0)).cast("int") for side in SIDES}
+    joined = (
+        formatted.where("n_parts > 1")
+        .withColumns(before)
+        .withColumns({f"{side}_mask": moved(side) for side in SIDES})
+        .groupBy("conv_id")
+        .agg(
+            *(F.array_join(in_order(name), "").alias(name) for name in TEXTS),
+            *(F.flatten(in_order(f"{side}_mask")).alias(f"{side}_mask") for side in SIDES),
+            *(F.sum(f"n_{name}_turns").cast("int").alias(f"n_{name}_turns") for name in TEXTS),
+        )
+        .selectExpr("*", "0L AS part", "1L AS n_parts")
+    )
+    return formatted.where("n_parts = 1").unionByName(_with_usable(joined))
+
+
+def _placed(messages: DataFrame) -> DataFrame:
+    """The messages that belong to a pair, without nulls, and with the `place` that orders them."""
+    known = messages.select("conv_id", "side", "turn", "role", "text").where(F.col("side").isin(*SIDES))
+    precedence = F.array_position(F.array_append(F.lit(ROLE_ORDER), F.col("role")), F.col("role"))
+    place = F.struct(F.col("turn").isNull(), "turn", precedence, "role", F.md5("text").alias("digest"))
+    filled = known.where("conv_id IS NOT NULL").fillna({"role": UNKNOWN_ROLE, "text": ""})
+    return filled.select("conv_id", "side", place.alias("place"), "role", "text")
+
+
+def _in_parts(placed: DataFrame, size: int) -> DataFrame:
+    """Add each message's `part`, the `n_parts` of its pair, and whether the pair has `forked` before that part."""
+    numbered = with_row_numbers(store(placed.distinct()), ["conv_id", "side", "place"], "number")
+    firsts = store(numbered.groupBy("conv_id", "side").agg(F.min("number").alias("first")))
+    ranked = join_dimension(numbered, firsts, ["conv_id", "side"]).withColumn("rank", F.expr("number - first"))
+
+    content = F.xxhash64("role", "place.digest")
+    differs = (F.count("*") < len(SIDES)) | (F.min(content) != F.max(content))
+    ranks = ranked.groupBy("conv_id", "rank").agg(differs.alias("differs")).groupBy("conv_id")
+    pairs = store(ranks.agg(F.expr("min(rank) FILTER (WHERE differs) AS fork"), F.expr("max(rank) AS last")))
+    return join_dimension(ranked, pairs, "conv_id", sample_from=numbered).selectExpr(
+        *placed.columns,
+        f"rank div {size} AS part",
+        f"last div {size} + 1 AS n_parts",
+        f"(fork div {size} < rank div {size}) IS TRUE AS forked",
+    )
 
 
-def _forks(messages: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part of a conversation: the `fork`, the first turn in which the sides differ, and `usable`."""
-    digest = F.xxhash64("role", "text")
-    replies = {side: (F.col("side") == side) & (F.col("role") == template.learnt_role) for side in SIDES}
-    turns = messages.groupBy("conv_id", "part", "turn").agg(
-        ((F.count("*") < len(SIDES)) | (F.min(digest) != F.max(digest))).alias("differs"),
-        *(F.bool_or(is_reply).alias(side) for side, is_reply in replies.items()),
-    )
-    last_replies = [F.expr(f"max(turn) FILTER (WHERE {side}) AS last_{side}") for side in SIDES]
-    parts = store(turns.groupBy("conv_id", "part").agg(F.expr("min(turn) FILTER (WHERE differs) AS at"), *last_replies))
-    both_reply = " AND ".join(f"max(last_{side}) >= min(at)" for side in SIDES)
-    pairs = parts.groupBy("conv_id").agg(F.expr("min(at) AS fork"), F.expr(f"({both_reply}) IS TRUE AS usable"))
-    return join_dimension(parts.select("conv_id", "part"), pairs, "conv_id")
+def _with_usable(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("usable", F.expr("n_parts = 1 AND size(chosen_mask) > 0 AND size(rejected_mask) > 0"))

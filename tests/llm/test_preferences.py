@@ -1,8 +1,11 @@
 """All chat turns here are made up for the tests."""
 
+import random
+from hashlib import md5
+
 import pytest
 
-from tallyloom.llm.preferences import ChatTemplate, format_preferences
+from tallyloom.llm.preferences import SIDES, ChatTemplate, format_preferences, join_parts
 from tallyloom.llm.tables import store
 from tests.llm.support import assert_no_python, documents
 
@@ -56,10 +59,53 @@ def test_the_prompt_ends_at_the_first_difference(spark):
 
 def test_nulls_repeats_and_very_long_texts(spark):
     long_text = "x" * 1_000_000
-    chosen = [(1, 0, None, None), (1, 1, "A", "b"), (1, 1, "A", long_text), (1, 1, "A", None), (1, None, "A", "lost")]
-    rejected = [(1, 0, "unknown", ""), (1, 1, "A", ""), (1, 1, "A", ""), (None, 0, "A", "lost")]
+    chosen = [(1, 0, None, None), (1, 1, "A", long_text), (1, 1, "A", long_text), (1, None, "A", "last")]
+    rejected = [(1, 0, "unknown", ""), (1, 1, "A", ""), (1, 1, "A", None), (None, 0, "A", "of no pair")]
+    (row,) = formatted(spark, chosen, rejected, template=PLAIN)
+    assert (row.prompt, learnt(row, "rejected")) == ("unknown:. ", ["."])
+    assert learnt(row, "chosen") == [long_text + ".", "last."]
+
+
+def test_turn_numbers_only_order_the_messages(spark):
+    chosen = [(1, 1023, "user", "q"), (1, 1023, "system", "s"), (1, 1024, "A", "yes")]
+    rejected = [(1, -5, "system", "s"), (1, 7, "user", "q"), (1, 10**12, "A", "no")]
     (row,) = formatted(spark, chosen, rejected, template=PLAIN)
-    assert (row.prompt, learnt(row, "chosen"), learnt(row, "rejected")) == ("unknown:. ", [long_text + "."], ["."])
+    assert (row.prompt, row.chosen, row.rejected, row.usable) == ("system:s. user:q. ", "A:yes. ", "A:no. ", True)
+
+
+def plain_format(number, sides):
+    def place(message):
+        turn, role, text = message
+        return turn is None, turn, ["system", "user", "assistant", role].index(role), role, md5(text.encode()).digest()
+
+    def render(messages):
+        return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in messages)
+
+    def mask(messages):
+        ends = [(len(render(messages[: n + 1])) - 1, *message) for n, message in enumerate(messages)]
+        return [(end - len(f"{text}<|im_end|>"), end) for end, role, text in ends if role == "assistant"]
+
+    prompt, (chosen, rejected) = [], ([message[1:] for message in sorted(set(side), key=place)] for side in sides)
+    while chosen and rejected and chosen[0] == rejected[0]:
+        prompt, chosen, rejected = [*prompt, chosen[0]], chosen[1:], rejected[1:]
+    pieces, masks = (prompt, chosen, rejected), (mask(chosen), mask(rejected))
+    return number, 0, 1, *map(render, pieces), *masks, *map(len, pieces), all(masks)
+
+
+@pytest.mark.parametrize("messages_per_part", [1024, 3])
+def test_random_pairs_equal_a_plain_formatter_also_when_cut_and_joined(spark, messages_per_part):
+    chance, roles = random.Random(1), ["system", "user", "assistant", "assistant", "tool", "critic"]
+
+    def some(turns):
+        return [tuple(map(chance.choice, (turns, roles, ["", "a", "😀b"]))) for _ in range(chance.randrange(9))]
+
+    openings = [[(0, "user", "hello"), *some(range(5))] for _ in range(150)]
+    pairs = [[opening + some([4, 5, 6, 2000, None]) for _ in range(2)] for opening in openings]
+    sides = [(n, name, side) for n, pair in enumerate(pairs) for name, side in zip(SIDES, pair, strict=True)]
+    messages = documents(spark, [(n, *message, name) for n, name, side in sides for message in side], SCHEMA)
+    parts = store(format_preferences(messages, messages_per_part=messages_per_part))
+    assert sorted(map(tuple, join_parts(parts).collect())) == [plain_format(*pair) for pair in enumerate(pairs)]
+    assert parts.where(f"usable AND n_parts > 1 OR n_prompt_turns + n_chosen_turns > {messages_per_part}").isEmpty()
 
 
 @pytest.mark.parametrize("fork", [20, 25])
@@ -67,8 +113,8 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, fork):
     chosen = conversation(1, *(f"{'UA'[n % 2]}:{n}" for n in range(50)))
     rejected = [(1, turn, role, "other" if turn == fork else text) for _, turn, role, text in chosen]
     (whole,) = formatted(spark, chosen, rejected, template=PLAIN)
-    parts = formatted(spark, chosen, rejected, template=PLAIN, turns_per_part=10)
-    assert len(parts) == 5 and all(part.usable for part in parts)
+    parts = formatted(spark, chosen, rejected, template=PLAIN, messages_per_part=10)
+    assert whole.usable and [(part.n_parts, part.usable) for part in parts] == [(5, False)] * 5
     assert all("".join(part[name] for part in parts) == whole[name] for name in ("prompt", "chosen", "rejected"))
     assert sum((learnt(part, "chosen") for part in parts), []) == learnt(whole, "chosen")
 
