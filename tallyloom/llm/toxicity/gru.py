@@ -1,91 +1,77 @@
-"""A bidirectional gated recurrent network with attention pooling, and its gradients."""
+"""The layers of the toxicity network. Each pass forwards also returns the function that takes gradients back."""
+
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
+Weights = dict[str, np.ndarray]
+GRU_PARTS = ("input", "recurrent", "bias")
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
-class AttentiveGru:
-    """Gives one logit per sequence. Inputs are indexed by step, sequence and feature.
+def gru_shapes(name: str, features: int, hidden: int) -> dict[str, tuple[int, ...]]:
+    """The weights of a bidirectional GRU, by direction and then by update gate, reset gate and proposal."""
+    widths = dict(zip(GRU_PARTS, (features, hidden, 1), strict=True))
+    return {f"{name} {part}": (2, 3 * hidden, width) for part, width in widths.items()}
+
+
+def run_gru(weights: Weights, name: str, steps: Iterable[np.ndarray]) -> tuple[list[np.ndarray], Callable]:
+    """Run both directions together. Each step's inputs are by direction, sequence and feature.
 
-    Both directions run together: the first axis of the recurrent weights and states is the direction.
+    Sequences may differ in length, longest first, so that later steps have fewer. The states of each step are by
+    direction, unit and sequence. The function returned turns gradients by those into gradients by weights and inputs.
     """
+    incoming, recurrent, bias = (weights[f"{name} {part}"] for part in GRU_PARTS)
+    size, states, tape = recurrent.shape[2], [], []
+    for read in steps:
+        state = states[-1][..., : read.shape[1]] if states else np.zeros((2, size, read.shape[1]), read.dtype)
+        fresh, carried = incoming @ read.mT + bias, recurrent @ state
+        gates = sigmoid(fresh[:, : 2 * size] + carried[:, : 2 * size])
+        update, reset, recalled = gates[:, :size], gates[:, size:], carried[:, 2 * size :]
+        proposal = np.tanh(fresh[:, 2 * size :] + reset * recalled)
+        tape.append((read, state, update, reset, recalled, proposal))
+        states.append(state + update * (proposal - state))
 
-    def __init__(self, features: int, hidden: int, random: np.random.Generator):
-        def drawn(*shape: int) -> np.ndarray:
-            return random.normal(0, 0.5 / np.sqrt(shape[-1]), shape).astype(np.float32)
-
-        self.hidden = hidden
-        self.weights = {
-            "input": drawn(2, 3 * hidden, features),
-            "recurrent": drawn(2, 3 * hidden, hidden),
-            "gate_bias": np.zeros((2, 3 * hidden, 1), np.float32),
-            "attention": drawn(2 * hidden),
-            "output": drawn(2 * hidden),
-            "bias": np.zeros(1, np.float32),
-        }
+    def back(by_states: list[np.ndarray]) -> tuple[Weights, list[np.ndarray]]:
+        found = [np.zeros_like(part) for part in (incoming, recurrent, bias)]
+        by_inputs, by_next = [], states[0][..., :0]
+        for by_own, (read, state, update, reset, recalled, proposal) in zip(by_states[::-1], tape[::-1], strict=True):
+            by_state = by_own.copy()
+            by_state[..., : by_next.shape[2]] += by_next
+            by_proposal = by_state * update * (1 - proposal**2)
+            by_update = by_state * (proposal - state) * update * (1 - update)
+            by_reset = by_proposal * recalled * reset * (1 - reset)
+            by_fresh = np.concatenate([by_update, by_reset, by_proposal], axis=1)
+            by_carried = np.concatenate([by_update, by_reset, by_proposal * reset], axis=1)
+            found[0] += by_fresh @ read
+            found[1] += by_carried @ state.mT
+            found[2] += by_fresh.sum(axis=2, keepdims=True)
+            by_next = by_state * (1 - update) + recurrent.mT @ by_carried
+            by_inputs.append(by_fresh.mT @ incoming)
+        return {f"{name} {part}": value for part, value in zip(GRU_PARTS, found, strict=True)}, by_inputs[::-1]
 
-    def logits(self, inputs: np.ndarray) -> np.ndarray:
-        attention, outputs = self._attend(self._read(inputs))
-        return (attention * outputs).sum(axis=0) + self.weights["bias"]
+    return states, back
 
-    def gradients(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """The gradients of the mean log loss, by each weight and by the inputs."""
-        weights, tape = self.weights, []
-        states = self._read(inputs, tape)
-        attention, outputs = self._attend(states)
-        pooled = (attention * outputs).sum(axis=0)
 
-        errors = (sigmoid(pooled + weights["bias"]) - labels) / len(labels)
-        by_output = attention * errors
+def attend(weights: Weights, states: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """One logit per sequence, from its states pooled by attention. States are by step, unit and sequence."""
+    scores, outputs = weights["attention"] @ states, weights["output"] @ states
+    shares = np.exp(scores - scores.max(axis=0))
+    shares /= shares.sum(axis=0)
+    pooled = (shares * outputs).sum(axis=0)
+
+    def back(by_logits: np.ndarray) -> tuple[Weights, np.ndarray]:
+        by_output = shares * by_logits
         by_score = by_output * (outputs - pooled)
-        found = {name: np.zeros_like(weights[name]) for name in ("input", "recurrent", "gate_bias")} | {
+        found = {
             "attention": np.einsum("thb,tb->h", states, by_score),
             "output": np.einsum("thb,tb->h", states, by_output),
-            "bias": errors.sum(keepdims=True),
+            "bias": by_logits.sum(keepdims=True),
         }
         by_states = weights["output"][:, None] * by_output[:, None] + weights["attention"][:, None] * by_score[:, None]
+        return found, by_states
 
-        by_inputs, by_state = np.zeros_like(inputs), 0
-        for step in reversed(range(len(inputs))):
-            read, state, update, reset, recalled, proposal = tape[step]
-            by_state = by_state + np.stack([by_states[step, : self.hidden], by_states[-1 - step, self.hidden :]])
-            by_proposal = by_state * update * (1 - proposal**2)
-            by_update = by_state * (proposal - state) * update * (1 - update)
-            by_reset = by_proposal * recalled * reset * (1 - reset)
-            by_fresh = np.concatenate([by_update, by_reset, by_proposal], axis=1)
-            by_carried = np.concatenate([by_update, by_reset, by_proposal * reset], axis=1)
-            found["input"] += by_fresh @ read
-            found["recurrent"] += by_carried @ state.mT
-            found["gate_bias"] += by_fresh.sum(axis=2, keepdims=True)
-            by_state = by_state * (1 - update) + weights["recurrent"].mT @ by_carried
-            forward, backward = by_fresh.mT @ weights["input"]
-            by_inputs[step] += forward
-            by_inputs[-1 - step] += backward
-        return found, by_inputs
-
-    def _read(self, inputs: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """The states of both directions at each step, by step, unit and sequence."""
-        (steps, sequences, _), size = inputs.shape, self.hidden
-        state = np.zeros((2, size, sequences), inputs.dtype)
-        states = np.empty((steps, 2 * size, sequences), inputs.dtype)
-        for step in range(steps):
-            read = inputs[[step, -1 - step]]
-            fresh = self.weights["input"] @ read.mT + self.weights["gate_bias"]
-            carried = self.weights["recurrent"] @ state
-            gates = sigmoid(fresh[:, : 2 * size] + carried[:, : 2 * size])
-            update, reset, recalled = gates[:, :size], gates[:, size:], carried[:, 2 * size :]
-            proposal = np.tanh(fresh[:, 2 * size :] + reset * recalled)
-            if tape is not None:
-                tape.append((read, state, update, reset, recalled, proposal))
-            state = state + update * (proposal - state)
-            states[step, :size], states[-1 - step, size:] = state
-        return states
-
-    def _attend(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each step's share of the attention, and the logit that it would give by itself."""
-        scores = self.weights["attention"] @ states
-        shares = np.exp(scores - scores.max(axis=0))
-        return shares / shares.sum(axis=0), self.weights["output"] @ states
+    return pooled + weights["bias"], back

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyloom.llm.batches import by_size
 from tallyloom.llm.documents import whole_text
 from tallyloom.llm.tables import take_sample
-from tallyloom.llm.toxicity.model import ToxicityModel, fit
+from tallyloom.llm.toxicity.model import ToxicityModel
+from tallyloom.llm.toxicity.training import fit
 
 
 def train_toxicity(

@@ -1,184 +1,102 @@
-"""The toxicity model and how it is fitted.
+"""The toxicity network.
 
-The network sees a word through the word itself and through its character n-grams. Each of the two brings a
-learnt embedding and its evidence: how much more often than others the labelled texts that hold it are toxic.
-The evidence lets a few dozen toxic examples suffice, and the n-grams carry it over to unseen word forms.
-
-Labels are per text, and a text is as toxic as its worst window. Fitting therefore takes turns between
-finding the worst window of each text and training on those windows.
+A small bidirectional GRU, the speller, reads the UTF-8 characters of each word. Its two last states and the word's
+own embedding are the input of a second one, the reader, which goes through a window of words. Attention pools the
+reader's states into the window's logit, and a text is as toxic as its worst window.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyloom.llm.adam import Adam
-from tallyloom.llm.batches import spread
-from tallyloom.llm.toxicity.gru import AttentiveGru, sigmoid
+from tallyloom.llm.toxicity.gru import Weights, attend, gru_shapes, run_gru, sigmoid
 from tallyloom.llm.toxicity.reading import Reading
 
-HIDDEN, EMBEDDING, GRAM_SLOTS, FOLDS = 8, 3, 16381, 8
-# The input features: the evidence of word and n-grams, the word's embedding, and the mean of its n-grams'.
-EVIDENCE, WORD_PART, GRAM_PART = slice(0, 2), slice(2, 2 + EMBEDDING), slice(2 + EMBEDDING, 2 + 2 * EMBEDDING)
-# Evidence is shrunk as if the word were also in this many ordinary texts.
-PRIOR_TEXTS = 16
-# A smaller lead over the usual share of toxic texts is put down to chance.
-CHANCE_LIFT = 0.15
-PASSES, STEPS_PER_PASS, WINDOWS_PER_STEP, WINDOWS_AT_ONCE = 3, 80, 64, 512
-NETWORK_RATE, EMBEDDING_RATE, WEIGHT_PENALTY = 0.03, 0.05, 0.001
+CHARACTER_SIZE, SPELLER_SIZE, WORD_SIZE, READER_SIZE = 8, 8, 16, 8
+WORDS_AT_ONCE, WINDOWS_AT_ONCE = 2048, 512
 
 
 @dataclass
 class ToxicityModel:
-    """The known words and telling n-grams, and the weights. The last row of a table serves for the unknown."""
+    """The `words` that have an embedding, and all weights. The last embedding is that of any other word, and zero."""
 
     words: pa.Array
-    grams: pa.Array
-    word_evidence: np.ndarray
-    gram_evidence: np.ndarray
-    word_embeddings: np.ndarray
-    gram_embeddings: np.ndarray
-    network: AttentiveGru
+    weights: Weights
+
+    @classmethod
+    def untrained(cls, words: pa.Array, random: np.random.Generator) -> "ToxicityModel":
+        drawn = {"output": (2 * READER_SIZE,)} | gru_shapes("speller", CHARACTER_SIZE, SPELLER_SIZE)
+        drawn |= gru_shapes("reader", WORD_SIZE + 2 * SPELLER_SIZE, READER_SIZE)
+        weights = {name: random.normal(0, ("bias" not in name) / size[-1] ** 0.5, size) for name, size in drawn.items()}
+        weights |= {"attention": np.zeros(2 * READER_SIZE), "bias": np.zeros(1)}
+        # What the labelled texts never show keeps an embedding of zero, and so says nothing.
+        weights |= {"characters": np.zeros((256, CHARACTER_SIZE)), "words": np.zeros((len(words) + 1, WORD_SIZE))}
+        return cls(words, {name: values.astype(np.float32) for name, values in weights.items()})
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """For each UTF-8 text, the probability that its worst window gives. Without a word it is 0."""
         reading = Reading(texts)
-        grams, rows = reading.grams(), _find(reading.words, self.words)
-        evidence = _evidence_of(reading, self.word_evidence[rows], self.gram_evidence[_find(grams.ravel(), self.grams)])
-        logits = self.logits(self.inputs(evidence, rows, grams[0] % GRAM_SLOTS, reading.lengths), reading.windows)
+        spelt = np.empty((len(reading.words), 2 * SPELLER_SIZE), np.float32)
+        for words in _chunks(reading.lengths.argsort(), WORDS_AT_ONCE):
+            spelt[words] = self.spell(reading, words)[0]
+        inputs = self.inputs(self.rows(reading), spelt)
+        logits = np.concatenate([self.read(inputs, some)[0] for some in _chunks(reading.windows, WINDOWS_AT_ONCE)])
         return sigmoid(np.maximum.reduceat(logits, reading.first_windows).astype(float)) * reading.has_words
 
-    def inputs(self, evidence: np.ndarray, rows: np.ndarray, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The features of some words, and a last row of zeros for filling up short texts.
-
-        A word has one of the `rows` of the word table, and as many `slots` of the n-gram table as its length says.
-        """
-        starts = np.cumsum(lengths) - lengths
-        spelt = np.array([np.add.reduceat(column.take(slots), starts) for column in self.gram_embeddings.T])
-        features = np.zeros((len(rows) + 1, GRAM_PART.stop), np.float32)
-        features[:-1] = np.hstack([evidence, self.word_embeddings[rows], (spelt / lengths).T])
-        return features
-
-    def logits(self, inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        chunks = np.split(windows, range(WINDOWS_AT_ONCE, len(windows), WINDOWS_AT_ONCE))
-        return np.concatenate([self.network.logits(inputs.take(chunk.T, axis=0)) for chunk in chunks])
-
-
-def fit(texts: list[bytes], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Fit a model to UTF-8 texts labelled 0 or 1. Unless there are both, it gives all texts one score."""
-    random = np.random.default_rng(seed)
-    reading = Reading(texts or [b""])
-    slots, distinct_grams, gram_numbers = _number_grams(reading)
-    word_counts, gram_counts = _count(reading, labels, np.arange(len(labels)), gram_numbers)
-    share = (word_counts[1].sum() + 0.5) / (word_counts.sum() + 2)
-
-    known, telling = word_counts.sum(axis=0) > 1, _evidence(gram_counts, share) > 0
-    model = ToxicityModel(
-        words=reading.words.filter(known),
-        grams=distinct_grams.filter(telling),
-        word_evidence=np.append(_evidence(word_counts, share)[known], np.float32(0)),
-        gram_evidence=np.append(_evidence(gram_counts, share)[telling], np.float32(0)),
-        word_embeddings=np.zeros((known.sum() + 1, EMBEDDING), np.float32),
-        gram_embeddings=np.zeros((GRAM_SLOTS, EMBEDDING), np.float32),
-        network=AttentiveGru(GRAM_PART.stop, HIDDEN, random),
-    )
-    model.network.weights["bias"][:] = np.log(share / (1 - share))
-    if len(np.unique(labels)) < 2:
-        model.network.weights["output"][:] = 0
-        return model
-
-    # A text must not vouch for itself, or the network would trust evidence that new texts will not have.
-    folds, evidence = labels.argsort(kind="stable").argsort() % FOLDS, []
-    for fold in range(FOLDS):
-        own_words, own_grams = _count(reading, labels, np.flatnonzero(folds == fold), gram_numbers)
-        by_word, by_gram = _evidence(word_counts - own_words, share), _evidence(gram_counts - own_grams, share)
-        evidence.append(_evidence_of(reading, by_word, by_gram.take(gram_numbers)))
-    _train(model, _Examples(reading, labels, folds, np.array(evidence), slots), random)
-    return model
-
-
-class _Examples(NamedTuple):
-    """The labelled texts, each in one of the `folds`. `evidence` is indexed by fold and comes from the other folds."""
-
-    reading: Reading
-    labels: np.ndarray
-    folds: np.ndarray
-    evidence: np.ndarray
-    slots: np.ndarray
-
-
-def _train(model: ToxicityModel, sample: _Examples, random: np.random.Generator) -> None:
-    reading, labels, folds, evidence, slots = sample
-    rows, optimiser = _find(reading.words, model.words), Adam(model.network.weights)
-    window_bounds = np.append(reading.first_windows, len(reading.windows))
-    # The inputs of all folds are stacked in one table.
-    stacked = reading.windows + (np.repeat(folds, np.diff(window_bounds)) * (len(rows) + 1)).astype(np.int32)[:, None]
-    examples = np.zeros((0, len(labels)), int)
-    for done in range(PASSES):
-        inputs = np.vstack([model.inputs(seen, rows, slots, reading.lengths) for seen in evidence])
-        # Until the network has learnt something, the strongest evidence shows the worst window.
-        strength = (inputs[:, EVIDENCE] ** 4).sum(axis=1)
-        suspicion = model.logits(inputs, stacked) if done else strength[stacked].sum(axis=1)
-        worst = [start + suspicion[start:end].argmax() for start, end in pairwise(window_bounds)]
-        # Every window of a clean text is clean, so its earlier suspects remain good examples.
-        examples = np.vstack([np.where(labels == 1, worst, examples), worst])
-
-        for step in range(done * STEPS_PER_PASS, (done + 1) * STEPS_PER_PASS):
-            texts = random.integers(len(labels), size=WINDOWS_PER_STEP)
-            chosen = examples[random.integers(len(examples), size=WINDOWS_PER_STEP), texts]
-            windows = reading.windows[chosen].T
-            filled = windows >= 0
-            words, fold = windows[filled], np.broadcast_to(folds[texts], windows.shape)[filled]
-            lengths = reading.lengths[words]
-            spelt = slots[spread(reading.starts[words], lengths)]
-            batch = np.zeros((*windows.shape, GRAM_PART.stop), np.float32)
-            batch[filled] = model.inputs(evidence[fold, words], rows[words], spelt, lengths)[:-1]
-
-            gradients, by_inputs = model.network.gradients(batch, labels[texts].astype(np.float32))
-            remaining = 1 - step / (PASSES * STEPS_PER_PASS)
-            for name in ("input", "recurrent"):
-                gradients[name] += WEIGHT_PENALTY * model.network.weights[name]
-            optimiser.step(gradients, NETWORK_RATE * remaining)
-            changes = -EMBEDDING_RATE * remaining * by_inputs[filled]
-            np.add.at(model.word_embeddings, rows[words], changes[:, WORD_PART])
-            for column, change in zip(model.gram_embeddings.T, changes[:, GRAM_PART].T / lengths, strict=True):
-                column += np.bincount(spelt, np.repeat(change, lengths), GRAM_SLOTS)
-
-
-def _find(values: pa.Array | np.ndarray, known: pa.Array) -> np.ndarray:
-    return pc.index_in(values, known).fill_null(-1).to_numpy()
-
-
-def _number_grams(reading: Reading) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    grams = reading.grams()
-    encoded = pa.array(grams.ravel()).dictionary_encode()
-    return grams[0] % GRAM_SLOTS, encoded.dictionary, encoded.indices.to_numpy().reshape(grams.shape)
-
-
-def _count(reading: Reading, labels: np.ndarray, texts: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By label: how many of the `texts` hold each word, and how many of their distinct words each numbered n-gram."""
-    word_counts, gram_counts = np.zeros((2, len(reading.words)), np.int32), np.zeros((2, grams.max() + 1), np.int32)
-    for text in texts:
-        word_counts[labels[text]][reading.sequence[reading.bounds[text] : reading.bounds[text + 1]]] += 1
-    for by_word, by_gram in zip(word_counts, gram_counts, strict=True):
-        words = np.flatnonzero(by_word)
-        positions = spread(reading.starts[words], reading.lengths[words])
-        for of_one_size in grams:
-            np.add.at(by_gram, of_one_size[positions], np.repeat(by_word[words], reading.lengths[words]))
-    return word_counts, gram_counts
-
-
-def _evidence(counts: np.ndarray, share: float) -> np.ndarray:
-    """From 0, for about the usual `share` of toxic texts or less, to over 4 for many texts that are all toxic."""
-    rate = (counts[1] + PRIOR_TEXTS * share) / (counts.sum(axis=0) + PRIOR_TEXTS)
-    return (5 * np.maximum((rate - share) / (1 - share) - CHANCE_LIFT, 0)).astype(np.float32)
-
-
-def _evidence_of(reading: Reading, by_word: np.ndarray, by_gram: np.ndarray) -> np.ndarray:
-    """For each distinct word, its own evidence and that of its most telling n-gram."""
-    by_position = by_gram.reshape(-1, reading.lengths.sum()).max(axis=0)
-    return np.column_stack([by_word, np.maximum.reduceat(by_position, reading.starts)])
+    def rows(self, reading: Reading) -> np.ndarray:
+        """The row of each of the reading's words among the embeddings."""
+        return pc.index_in(reading.words, self.words).fill_null(-1).to_numpy()
+
+    def inputs(self, rows: np.ndarray, spelt: np.ndarray) -> np.ndarray:
+        """The reader's input for each of some words, and a last row of zeros for filling up short texts."""
+        return np.pad(np.hstack([self.weights["words"][rows], spelt]), ((0, 1), (0, 0)))
+
+    def spell(self, reading: Reading, words: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
+        """The speller's last states for some of the reading's words, and the way back to its gradients."""
+        order, table = (-reading.lengths[words]).argsort(), self.weights["characters"]
+        starts, lengths = reading.starts[words[order]], reading.lengths[words[order]]
+        longer = np.searchsorted(-lengths, -np.arange(lengths[0] + 1))
+        codes = [
+            reading.characters[np.stack([starts[:count] + step, starts[:count] + lengths[:count] - 1 - step])]
+            for step, count in enumerate(longer[:-1])
+        ]
+        states, back_in_time = run_gru(self.weights, "speller", (table.take(both, axis=0) for both in codes))
+        last = np.concatenate([state[..., count:] for state, count in zip(states, longer[1:], strict=True)][::-1], 2)
+
+        def back(by_spelt: np.ndarray) -> Weights:
+            by_last = np.ascontiguousarray(by_spelt[order].T).reshape(last.shape)
+            found, by_inputs = back_in_time(
+                [by_last[..., :count] * (lengths[:count] == step + 1) for step, count in enumerate(longer[:-1])]
+            )
+            return found | {"characters": sum_by_row(np.hstack(codes), np.hstack(by_inputs), len(table))}
+
+        return last.reshape(-1, len(words)).T[order.argsort()], back
+
+    def read(self, inputs: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, Callable]:
+        """The logit of each window of rows of `inputs`, and the way back to gradients by weights and by each place."""
+        both_ways = np.stack([windows.T, windows.T[::-1]], axis=1)
+        states, back_in_time = run_gru(self.weights, "reader", (inputs.take(both, axis=0) for both in both_ways))
+        states = np.stack(states)
+        logits, back_to_states = attend(self.weights, np.concatenate([states[:, 0], states[::-1, 1]], axis=1))
+
+        def back(by_logits: np.ndarray) -> tuple[Weights, np.ndarray]:
+            pooling, by_states = back_to_states(by_logits)
+            forwards, backwards = np.split(by_states, 2, axis=1)
+            found, by_inputs = back_in_time(list(np.stack([forwards, backwards[::-1]], axis=1)))
+            by_inputs = np.stack(by_inputs)
+            return found | pooling, (by_inputs[:, 0] + by_inputs[::-1, 1]).swapaxes(0, 1)
+
+        return logits, back
+
+
+def sum_by_row(rows: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """A table of `count` rows, each the sum of the vectors that `rows` assigns to it."""
+    columns = [np.bincount(rows.ravel(), column.ravel(), count) for column in np.moveaxis(vectors, -1, 0)]
+    return np.stack(columns, axis=1).astype(vectors.dtype)
+
+
+def _chunks(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(values, range(size, len(values), size))

@@ -1,4 +1,4 @@
-"""A batch of texts as the network reads it: distinct words, their character n-grams, and windows of words."""
+"""A batch of texts as the network reads it: distinct words, their characters, and windows of words."""
 
 import numpy as np
 import pyarrow as pa
@@ -7,8 +7,8 @@ import pyarrow.compute as pc
 from tallyloom.llm.batches import spread
 
 WINDOW, STRIDE = 64, 52
-# Lengths of the character n-grams in UTF-8 bytes, so that each fits into a long as it is.
-GRAM_SIZES = (4, 5, 6, 7)
+# A longer run of characters, as in scripts without spaces, is read as several words.
+LONGEST_WORD = 32
 # Puts A-Z in lower case, and turns all other ASCII characters but letters and digits into spaces.
 FOLD_ASCII = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 OTHER_PUNCTUATION = "¡¿«»‹›„“”‚‘’–—…·•\xa0"
@@ -25,31 +25,31 @@ class Reading:
         folded = pa.array([text.translate(FOLD_ASCII).strip() for text in texts], pa.binary())
         self.has_words = pc.binary_length(folded).to_numpy() > 0
         split = pc.ascii_split_whitespace(folded.view(pa.string()))
+        if pc.max(pc.binary_length(split.flatten())).as_py() > LONGEST_WORD:
+            spaced = pc.replace_substring_regex(folded.view(pa.string()), f"[^ ]{{{LONGEST_WORD}}}", r"\0 ")
+            split = pc.ascii_split_whitespace(pc.ascii_rtrim_whitespace(spaced))
         encoded = split.flatten().dictionary_encode()
         self.words = pc.utf8_trim(pc.utf8_lower(encoded.dictionary), OTHER_PUNCTUATION)
         self.sequence, self.bounds = encoded.indices.to_numpy(), split.offsets.to_numpy()
 
         spare = np.maximum(np.diff(self.bounds) - WINDOW, 0)
         counts = -(-spare // STRIDE) + 1
-        self.first_windows = np.cumsum(counts) - counts
+        self.window_counts, self.first_windows = counts, np.cumsum(counts) - counts
         owners = np.repeat(np.arange(len(texts)), counts)
         starts = self.bounds[owners] + np.minimum(spread(np.zeros_like(counts), counts) * STRIDE, spare[owners])
         positions = starts.astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
         inside = positions < self.bounds[owners + 1, None]
         self.windows = np.where(inside, self.sequence.take(positions, mode="clip"), -1)
 
-        # The words are spelt one after the other, each between two spaces.
-        self.spelling = pc.binary_join_element_wise(" ", self.words, " ", "")
-        self.lengths = pc.binary_length(self.spelling).to_numpy()
+        # The words are spelt one after the other in UTF-8, each followed by a space.
+        spelling = pc.binary_join_element_wise(self.words, " ", "")
+        self.lengths = pc.binary_length(spelling).to_numpy()
         self.starts = np.cumsum(self.lengths) - self.lengths
-
-    def grams(self) -> np.ndarray:
-        """By size and position in the spelling: the n-gram that starts there, or 0 if it would leave its word."""
-        total = self.lengths.sum()
-        padded = self.spelling.buffers()[2].to_pybytes()[:total] + bytes(8)
-        eights = np.ndarray(total, "<i8", padded, strides=1).copy()
-        room = np.repeat(self.starts + self.lengths, self.lengths) - np.arange(total)
-        grams = np.zeros((len(GRAM_SIZES), total), np.int64)
-        for size, row in zip(GRAM_SIZES, grams, strict=True):
-            np.bitwise_and(eights, (1 << 8 * size) - 1, out=row, where=room >= size)
-        return grams
+        self.characters = np.frombuffer(spelling.buffers()[2], np.uint8)
+
+    def text_counts(self) -> np.ndarray:
+        """In how many of the texts each word occurs."""
+        counts = np.zeros(len(self.words), int)
+        for words in np.split(self.sequence, self.bounds[1:-1]):
+            counts[words] += 1
+        return counts
