@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
 
 # Groups of HTML elements.
 BLOCKS = frozenset(
@@ -23,42 +25,63 @@ ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
+# The attributes that name an element, and the mark that their names get.
+NAME_MARKS = {"role": "@", "class": "", "itemprop": "", "id": "#"}
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. `names` holds its classes, id and ARIA role, and `order` rises through the page."""
+    """An element with its marked `names`. `order` rises through the page, and `block_tag` is that of its block."""
 
     tag: str
     names: str
     parent: "Element | None"
     order: int
+    block_tag: str
+
+    @property
+    def is_inline(self) -> bool:
+        return self.tag != self.block_tag
 
 
 @dataclass(slots=True)
 class Block:
-    """A run of text with single spaces, the share of it that is links, and the element that holds it."""
+    """A run of text with single spaces, the share of it that is links, and the element that holds it.
+
+    Blocks that only inline elements divide have the same `line`, and `raw` keeps the white space between them.
+    """
 
     text: str
     link_share: float
     element: Element
+    line: int
+    raw: str
+
 
+def leaf_blocks(html: str, stands_out: Callable[[str, str], bool] | None = None) -> tuple[list[Block], list[Element]]:
+    """The blocks and the block elements of a page, both in page order. Broken markup is read as far as it goes.
 
-def leaf_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """The blocks and the block elements of a page, both in page order. Broken markup is read as far as it goes."""
-    reader = _Reader()
+    An inline or custom element counts too, and has blocks of its own, if it `stands_out` by its tag and names.
+    """
+    reader = _Reader(stands_out or (lambda tag, names: False))
     reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     reader.end_block()
     return reader.blocks, reader.elements
 
 
+def joined_lines(blocks: Iterable[Block]) -> list[str]:
+    """The text of each line that some of the blocks lie in."""
+    return [" ".join("".join(block.raw for block in line).split()) for _, line in groupby(blocks, lambda b: b.line)]
+
+
 class _Reader(HTMLParser):
-    def __init__(self):
+    def __init__(self, stands_out: Callable[[str, str], bool]):
         super().__init__()
-        self.blocks, self.elements = [], [Element("", "", None, 0)]
-        # For each open tag: the block element in force, and whether text there is unseen or part of a link.
+        self.stands_out, self.line = stands_out, 0
+        self.blocks, self.elements = [], [Element("", "", None, 0, "")]
+        # For each open tag: the element in force, and whether text there is unseen or part of a link.
         self.open = [("", self.elements[0], False, False)]
         self.open_tags = Counter()
         self.pieces, self.link_size = [], 0
@@ -67,8 +90,8 @@ class _Reader(HTMLParser):
         _, element, unseen, linked = self.open[-1]
         if tag in BLOCKS and not unseen:
             self.end_block()
-        while tag in ENDED_BY.get(element.tag, ()) and (not unseen or self.open[-1][0] == element.tag):
-            self.handle_endtag(element.tag)
+        while tag in ENDED_BY.get(element.block_tag, ()) and (not unseen or self.open[-1][0] == element.block_tag):
+            self.handle_endtag(element.block_tag)
             _, element, unseen, linked = self.open[-1]
         if tag in EMPTY:
             self.handle_data(" " if tag == "br" else "")
@@ -76,18 +99,21 @@ class _Reader(HTMLParser):
 
         attributes = {name: value or "" for name, value in attrs}
         unseen = unseen or tag in UNSEEN or "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", ""))
+        names = " ".join([mark + attributes[name] for name, mark in NAME_MARKS.items() if name in attributes])
         if tag in BLOCKS:
-            names = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
-            self.elements.append(element := Element(tag, names, element, len(self.elements)))
+            self.elements.append(element := Element(tag, names, element, len(self.elements), tag))
+        elif (names or "-" in tag) and not unseen and self.stands_out(tag, names):
+            self.end_block(ends_line=False)
+            self.elements.append(element := Element(tag, names, element, len(self.elements), element.block_tag))
         self.open.append((tag, element, unseen, linked or tag == "a" and "href" in attributes))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag):
         closed = None
         while closed != tag and self.open_tags[tag]:
-            closed, _, unseen, _ = self.open[-1]
-            if closed in BLOCKS and not unseen:
-                self.end_block()
+            closed, element, unseen, _ = self.open[-1]
+            if element is not self.open[-2][1] and not unseen:
+                self.end_block(ends_line=closed in BLOCKS)
             self.open.pop()
             self.open_tags[closed] -= 1
 
@@ -101,7 +127,9 @@ class _Reader(HTMLParser):
         """Browsers read `<![` as the start of a comment, where the base class fails on an unknown keyword."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
-        if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            self.blocks.append(Block(text, min(self.link_size / len(text), 1), self.open[-1][1]))
-        self.pieces, self.link_size = [], 0
+    def end_block(self, ends_line: bool = True) -> None:
+        raw = "".join(self.pieces)
+        if text := " ".join(raw.split()):
+            self.blocks.append(Block(text, min(self.link_size / len(text), 1), self.open[-1][1], self.line, raw))
+        if text or ends_line:
+            self.pieces, self.link_size, self.line = [], 0, self.line + ends_line

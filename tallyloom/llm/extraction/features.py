@@ -1,40 +1,23 @@
 """What the model knows about a block: the tags and names of its ancestors, its place in the page, and its text."""
 
-import re
 from collections import Counter
 from itertools import pairwise
 from typing import NamedTuple
 
 from tallyloom.llm.extraction.dom import Block, Element, leaf_blocks
+from tallyloom.llm.extraction.names import COMMENTS, CONTENT, DOUBTFUL, Naming, doubts, read_names, stands_out
 
-CONTENT, COMMENTS = "content", "comments"
-# The words by which tags, classes and ids commonly name the parts of a page.
-ROLE_WORDS = {
-    COMMENTS: "comment comments commentlist discussion disqus replies reply respond responses",
-    "advert": "ad ads adsbygoogle advert advertisement advertising adverts promo promoted sponsor sponsored",
-    "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice paywall popup",
-    "form": "form login newsletter search signup subscribe",
-    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination share sharing social tags toc",
-    "footer": "byline colophon contentinfo copyright foot footer legal meta",
-    "header": "banner head header masthead topbar",
-    CONTENT: "article content entry main post story",
-}
-ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
-FRAME_ROLES = ("advert", "form", "header", "sidebar")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as 'has-sidebar' or 'tag-cookies' say something about an element, but not what it is.
-REMARK = re.compile(r"(?<!\S)(?:has|is|no|with|tag|category)[-_]\S*|\S*-(?:open|closed|free|enabled)(?!\S)")
+FRAME_ROLES = ("advert", "form", "header", "notice", "sidebar")
 NOTED_TAGS = frozenset("article aside blockquote dl figure footer form header main nav ol table ul".split())
 SMALL_PRINT = ("©", "cookie", "rights reserved", "advertisement", "sponsored", "subscribe", "privacy", "comments")
 # The ways from one block to the next.
-TO_TWIN, TO_SIBLING, TO_OR_FROM_BOX, TO_COUSIN, TO_STRANGER, TO_OTHER_ROLE = range(STEP_KINDS := 6)
+TO_TWIN, TO_SIBLING, TO_OR_FROM_BOX, TO_COUSIN, TO_STRANGER, TO_OTHER_ROLE, TO_OR_FROM_DOUBT = range(STEP_KINDS := 7)
 
 
 class Page(NamedTuple):
-    """Per block: its text, the names of its features, and the kind of step that leads to it."""
+    """The blocks, and for each the names of its features and the kind of step that leads to it."""
 
-    texts: list[str]
+    blocks: list[Block]
     features: list[list[str]]
     steps: list[int]
 
@@ -56,28 +39,36 @@ class _Ancestry(NamedTuple):
 
 
 def describe(html: str) -> Page:
-    blocks, elements = leaf_blocks(html)
+    blocks, elements = leaf_blocks(html, stands_out)
     if not blocks:
         return Page([], [], [])
-    roles = [_role(element) for element in elements]
+    namings = [read_names(element.tag, element.names) for element in elements]
+    roles, builds = [naming.role for naming in namings], doubts(elements, blocks, namings)
     core = _core(blocks, _ancestries(elements, roles))
-    ancestries = _ancestries(elements, _without_frames(roles, core, blocks))
-    unmarked = [block for block in blocks if ancestries[block.element.order].roles <= {CONTENT}]
+    roles = _without_frames(roles, core, blocks)
+    builds = {element: build for element, build in builds.items() if roles[element.order]}
+    ancestries = _ancestries(elements, [DOUBTFUL if e in builds else roles[e.order] for e in elements])
+    unmarked = [block for block in blocks if ancestries[block.element.order].roles <= {CONTENT, DOUBTFUL}]
     page_traits = [f"core={ancestries[core.order].inner}", f"rivals={min(len(unmarked).bit_length(), 3)}"]
 
     # Places are told from the core, and from what holds the headline, in case the comments outweigh the article.
-    headlines = [block.element.parent for block in unmarked if block.element.tag == "h1" and block.link_share < 1]
+    titles = [block.element for block in unmarked if block.element.tag == "h1" and block.link_share < 1]
+    headlines = [title.parent for title in titles if DOUBTFUL not in ancestries[title.order].roles]
     zones = _zones(elements, core)
     from_headline = _zones(elements, headlines[-1]) if headlines else [""] * len(elements)
     company, features = _Company(elements, unmarked), []
-    for block in blocks:
+    doubted = _doubt_features(elements, builds, namings, ancestries, zones)
+    looks = ["edge", *map(_look, blocks), "edge"]
+    for block, before, look, after in zip(blocks, looks, looks[1:], looks[2:], strict=False):
         above, zone, place = (listed[block.element.order] for listed in (ancestries, zones, from_headline))
         placed = [f"from headline={place} role={above.inner}", f"from headline={place} zone={zone}"]
-        own = _features(block, above, zone, page_traits)
+        own = _features(block, above, zone, page_traits) + doubted[block.element.order]
+        if above.roles <= {CONTENT, DOUBTFUL}:
+            own += [f"{before} then {look} zone={zone}", f"{look} before {after} zone={zone}"]
         features.append(own + placed + company.features(block.element, above.inner, zone))
     holders = [elements[0], *(block.element for block in blocks)]
     steps = [_step(before, after, ancestries) for before, after in pairwise(holders)]
-    return Page([block.text for block in blocks], features, steps)
+    return Page(blocks, features, steps)
 
 
 class _Company:
@@ -111,8 +102,16 @@ class _Company:
         ]
 
 
+def _look(block: Block) -> str:
+    if block.element.tag == "h1":
+        return "headline"
+    return "links" if block.link_share > 0.5 else "prose" if len(block.text) > 80 else "phrase"
+
+
 def _shape(element: Element) -> tuple:
-    return element.parent, element.tag, element.names
+    """What twins have in common. An id counts only where it is all that tells a box from others."""
+    classes = element.names.partition("#")[0].rstrip()
+    return element.parent, element.tag, classes if classes or element.tag != "div" else element.names
 
 
 def _without_frames(roles: list[str], core: Element, blocks: list[Block]) -> list[str]:
@@ -141,11 +140,22 @@ def _zones(elements: list[Element], centre: Element) -> list[str]:
     return zones
 
 
-def _role(element: Element) -> str:
-    if not element.names or element.tag in ("html", "body"):
-        return ROLES.get(element.tag, "")
-    named = {ROLES.get(word.lower()) for word in [element.tag, *NAME_WORD.findall(REMARK.sub("", element.names))]}
-    return next((role for role in ROLE_WORDS if role in named), "")
+def _doubt_features(
+    elements: list[Element], builds: dict[Element, str], namings: list[Naming], above: list[_Ancestry], zones: list[str]
+) -> list[list[str]]:
+    """For each element, how the nearest doubtful one at or above it is named, built and placed."""
+    features = [[]]
+    for element in elements[1:]:
+        if build := builds.get(element):
+            (role, word, source), outer = namings[element.order], above[element.parent.order]
+            placed = f"zone={zones[element.order].rstrip('+')} in={outer.inner} article={'article' in outer.tags}"
+            named = [source, f"{source} role={role}", f"{source} word={word}", f"role={role}", f"word={word}"]
+            kind = "inline" if build == "inline" else "block"
+            own = [f"{kind} {trait}" for trait in (*named, f"{source.split()[0]} {placed}")]
+            features.append([*own, f"{build} {source}", f"{build} role={role}", f"{build} of {element.block_tag}"])
+        else:
+            features.append(features[element.parent.order] if above[element.order].inner in (DOUBTFUL, CONTENT) else [])
+    return features
 
 
 def _lineage(element: Element | None) -> dict[Element, None]:
@@ -173,7 +183,7 @@ def _core(blocks: list[Block], ancestries: list[_Ancestry]) -> Element:
         holder = block.element.parent or block.element
         weights[holder] += weight
         # Sections of an article add up. Comments and teasers should not, and they mostly come in boxes with a class.
-        weights[holder.parent or holder] += (0.2 if holder.names else 0.6) * weight
+        weights[holder.parent or holder] += (0.2 if holder.names and holder.tag != "section" else 0.6) * weight
     return max(weights, key=weights.get)
 
 
@@ -204,8 +214,8 @@ def _features(block: Block, above: _Ancestry, zone: str, page_traits: list[str])
 
 
 def _step(before: Element, after: Element, ancestries: list[_Ancestry]) -> int:
-    if ancestries[before.order].inner != ancestries[after.order].inner:
-        return TO_OTHER_ROLE
+    if len(roles := {ancestries[before.order].inner, ancestries[after.order].inner}) > 1:
+        return TO_OR_FROM_DOUBT if DOUBTFUL in roles else TO_OTHER_ROLE
     if _shape(before) == _shape(after):
         return TO_TWIN
     first, second = before.parent or before, after.parent or after

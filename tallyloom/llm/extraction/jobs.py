@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import compress, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.documents import whole_text
 from tallyloom.llm.extraction.crf import ChainCrf, fit_crf
+from tallyloom.llm.extraction.dom import Block, joined_lines
 from tallyloom.llm.extraction.features import STEP_KINDS, describe
 from tallyloom.llm.tables import take_sample
 
@@ -48,8 +50,23 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
 def main_text(html: str, model: ChainCrf) -> str:
     """The main text of one page."""
     page = describe(html)
-    labels = model.viterbi(page.features, page.steps)
-    return "\n".join(text for text, is_main in zip(page.texts, labels, strict=True) if is_main)
+    return "\n".join(joined_lines(compress(page.blocks, model.viterbi(page.features, page.steps))))
+
+
+def block_labels(blocks: list[Block], text: str) -> list[bool]:
+    """Which blocks make up a main text. Order tells a headline from its copy in a menu.
+
+    A line of the page counts whole, or else without the inline elements that stand out in it.
+    """
+    wanted, offered = [" ".join(line.split()) for line in text.split("\n")], []
+    known = set(wanted)
+    for _, line in groupby(blocks, lambda block: block.line):
+        whole = list(line)
+        offered.append(whole if joined_lines(whole)[0] in known else [b for b in whole if not b.element.is_inline])
+    texts = ["".join(joined_lines(line)) for line in offered]
+    matches = SequenceMatcher(None, texts, wanted, autojunk=False).get_matching_blocks()
+    main = {id(block) for start, _, count in matches for line in offered[start : start + count] for block in line}
+    return [id(block) in main for block in blocks]
 
 
 def _html() -> Column:
@@ -57,16 +74,11 @@ def _html() -> Column:
 
 
 def _label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block is main if it lines up with a line of the main text. Order tells a headline from its copy in a menu."""
     for batch in batches:
         examples = []
         for row in batch.to_pylist():
             page = describe(row["html"])
-            labels = [False] * len(page.texts)
-            lines = [" ".join(line.split()) for line in row["text"].split("\n")]
-            for start, _, count in SequenceMatcher(None, page.texts, lines, autojunk=False).get_matching_blocks():
-                labels[start : start + count] = [True] * count
-            if labels:
+            if labels := block_labels(page.blocks, row["text"]):
                 drawn = {"lot": row["lot"], "size": len(labels)}
                 examples.append(drawn | {"features": page.features, "steps": page.steps, "labels": labels})
         if examples:

@@ -1,7 +1,7 @@
 """The pages written out here are made up for the tests."""
 
 import random
-from itertools import product
+from itertools import compress, product
 
 import numpy as np
 import pytest
@@ -10,8 +10,10 @@ from hypothesis import strategies as st
 
 from tallyloom.llm.extraction import extract_main_text, train_extractor
 from tallyloom.llm.extraction.crf import ChainCrf, pair_marginals
-from tallyloom.llm.extraction.dom import leaf_blocks
-from tallyloom.llm.extraction.jobs import main_text
+from tallyloom.llm.extraction.dom import joined_lines, leaf_blocks
+from tallyloom.llm.extraction.features import describe
+from tallyloom.llm.extraction.jobs import block_labels, main_text
+from tallyloom.llm.extraction.names import stands_out
 from tests.llm.support import assert_columns_untouched, documents, in_order, prose
 from tests.support import frame, tuples
 
@@ -20,6 +22,7 @@ OTHER = prose("other", 30) + "."
 LINKS = "<ul>" + '<li><a href="/">Home</a><li><a href="/news">World news</a>' * 2 + "</ul>"
 LABELLED = "html string, text string"
 FRAGMENTS = [*"<>/!-[&#;\"= x\x00", "<p>", "</p>", "<li hidden>", "<td>", "<svg>", "<![", "<script>"]
+FRAGMENTS += ["<b class=ad>", "</b>", "<my-menu>", "</my-menu>", "<div id=side-a>", "<h2>"]
 
 
 def labelled_page(seed):
@@ -64,6 +67,30 @@ def test_no_markup_is_too_broken(model, pieces):
     assert "\n\n" not in main_text("".join(pieces), model)
 
 
+@settings(max_examples=500)
+@given(st.lists(st.sampled_from(FRAGMENTS)))
+def test_inline_elements_that_stand_out_divide_no_line(pieces):
+    page = "".join(pieces)
+    assert joined_lines(leaf_blocks(page, stands_out)[0]) == [block.text for block in leaf_blocks(page)[0]]
+
+
+def test_a_line_is_labelled_whole_or_without_what_stands_out():
+    blocks, _ = leaf_blocks("<p>a <b class=ad>b</b> c<p>d<b class=ad>e</b><my-menu><p>f</my-menu>", stands_out)
+    assert block_labels(blocks, "a c\nde") == [True, False, True, True, True, False]
+
+
+def test_the_text_is_that_of_the_best_of_all_labellings(model):
+    def score(page, labels):
+        moves = zip(page.steps, (0, *labels), labels, strict=False)
+        weights = (model.weights.get(name, 0) for names in compress(page.features, labels) for name in names)
+        return sum(model.transitions[step][before][label] for step, before, label in moves) + sum(weights)
+
+    pages = [(html, describe(html)) for html, _ in map(labelled_page, range(500, 560))]
+    for html, page in [(html, page) for html, page in pages if len(page.blocks) <= 10]:
+        _, best = max((score(page, labels), labels) for labels in product((0, 1), repeat=len(page.blocks)))
+        assert main_text(html, model) == "\n".join(block.text for block in compress(page.blocks, best))
+
+
 def test_viterbi_and_the_marginals_equal_trying_all_labellings():
     chance = np.random.default_rng(1)
     emissions, transitions, steps = chance.normal(size=7), chance.normal(size=(2, 2, 2)), chance.integers(2, size=7)
