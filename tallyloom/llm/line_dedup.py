@@ -1,7 +1,7 @@
 """Keeping one line of each family of equal or similar lines in a corpus."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -14,16 +14,22 @@ from tallyloom.llm.batches import by_size, run_bounds, spread, whole_groups
 from tallyloom.llm.components import LINKS, UnionFind, connected_components
 from tallyloom.llm.documents import WORD, document_key, join_findings, once
 from tallyloom.llm.minhash import LineSimilarity
+from tallyloom.llm.prefix_filter import rare_shingle_groups
 from tallyloom.llm.tables import store
 from tallyloom.operators.skew import join_dimension, shuffle_partitions
 
-ENTRIES_PER_PART = 1 << 19
+ENTRIES_PER_PART, ENTRIES_PER_BATCH, PACKS_PER_BATCH = 1 << 19, 1 << 18, 1 << 10
+PACKS = "part long, buckets binary, nodes binary"
 # Counted on top of a line's characters, so that a block of tiny lines is not too many to compare.
-LINE_OVERHEAD = 512
+LINE_OVERHEAD = 2048
 
 
 def drop_repeated_lines(
-    docs: DataFrame, similarity: LineSimilarity | None = None, block_size: int = 1 << 19, count_as: str | None = None
+    docs: DataFrame,
+    similarity: LineSimilarity | None = None,
+    block_size: int = 1 << 19,
+    count_as: str | None = None,
+    keep_if: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """The documents with all their columns, and only the first line of each family left in `text`.
 
@@ -33,9 +39,11 @@ def drop_repeated_lines(
     without a word always stay. `block_size` only limits the characters that a task compares at once.
 
     An `n_chars` column is brought up to date, and `count_as` names a column to receive the number of lines
-    removed. A null text stays null, and a document that loses every line stays as an empty text. Rows with
-    the same id and text are one document, and get the same text. Other columns pass through whatever
-    their names, no rows give no rows, and lines of any length are compared whole.
+    removed. With `keep_if`, a document that has lost lines stays only if what is left of its text passes that test.
+
+    A null text stays null, and a document that loses every line is left with an empty text. Rows with the same
+    id and text are one document, and get the same text. Other columns pass through whatever their names, no rows
+    give no rows, and lines of any length are compared whole.
     """
     similarity = similarity or LineSimilarity()
     # In one step with the split, the text would be hashed again for each of its lines.
@@ -52,18 +60,27 @@ def drop_repeated_lines(
     leaders = suspects.join(families, "node").groupBy("component").agg(F.min("first").alias("first"))
     staying = lines.join(families, "node", "left_anti").select("first.*").union(leaders.select("first.*"))
     kept = store(staying.groupBy("key").agg(F.collect_list("number").alias("numbers")))
-    return _rewrite(docs, kept, count_as)
+    return _rewrite(docs, kept, count_as, keep_if)
 
 
 def _shared_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The `bucket` and `node` of every band that two lines or more have in common.
 
     There are many entries per line and nearly all are alone in their bucket. They therefore cross
-    the shuffle packed into arrays, one for each part of the buckets, and not as rows.
+    the shuffle packed into arrays, one for each part of the buckets, and not as rows. Where there are so many
+    parts that the arrays would be tiny, the entries get there through several shuffles into ever finer parts.
     """
-    parts = max(shuffle_partitions(lines.sparkSession), math.ceil(lines.count() * similarity.bands / ENTRIES_PER_PART))
+    tasks = shuffle_partitions(lines.sparkSession)
+    parts = max(tasks, math.ceil(lines.count() * similarity.bands / ENTRIES_PER_PART))
+    shuffles = max(math.ceil(math.log(parts, PACKS_PER_BATCH)), 1)
+    fanout = math.ceil(parts ** (1 / shuffles))
     texts = lines.selectExpr("node", "make_valid_utf8(line) AS line")
-    packs = texts.mapInArrow(partial(_pack_entries, similarity, parts), "part long, buckets binary, nodes binary")
+    packs = texts.mapInArrow(partial(_pack_entries, similarity, fanout), PACKS)
+    for coarse in (fanout**done for done in range(1, shuffles)):
+        share = F.spark_partition_id() % math.ceil(tasks / coarse)
+        dealt = packs.withColumn("share", share).repartition("part", "share")
+        # With a full order, a task that is run again cuts the same batches and sends each entry the same way.
+        packs = dealt.sortWithinPartitions(*packs.columns).mapInArrow(partial(_repack, coarse * fanout), PACKS)
     return packs.groupBy("part").applyInArrow(_unpack_shared, "bucket long, node long")
 
 
@@ -71,56 +88,103 @@ def _families(suspects: DataFrame, similarity: LineSimilarity, block_size: int)
     """The connected components of the lines that share a bucket and are similar.
 
     A crowded bucket is compared in blocks that all get one common line. Where it is one large family of
-    variants, that already connects nearly all of it. Only the lines left outside then meet every block.
+    variants, that already connects nearly all of it, and the few lines left outside then visit every block.
+    Where many are left, as with lines of one template, they are dealt anew by their rarest shingles.
     """
-    members = suspects.selectExpr("node", f"length(line) + {LINE_OVERHEAD} AS size", "explode(buckets) AS bucket")
-    block_count = F.ceil(F.sum("size") / block_size)
-    nodes = F.collect_list("node")
-    sizes = members.groupBy("bucket").agg(block_count.alias("blocks"), F.min("node").alias("pivot"))
+    sized = suspects.selectExpr("node", f"length(line) + {LINE_OVERHEAD} AS size", "buckets")
+    members = sized.selectExpr("node", "size", "true AS central", "explode(buckets) AS bucket")
+    blocks, crowd = _blocks(members, block_size)
+    families = connected_components(_verify(blocks, suspects, similarity))
+    if crowd is None:
+        return families
+
+    crowd = _with_visitors(crowd, families, block_size)
+    links = _verify(_visits(crowd.where("parties = 1")), suspects, similarity).union(families)
+    unsettled = crowd.where("parties > 1")
+    if unsettled.isEmpty():
+        return connected_components(links)
+
+    lines = suspects.join(unsettled.select("node").distinct().hint("merge"), "node", "left_semi")
+    regrouped = store(rare_shingle_groups(lines, similarity).join(sized.drop("buckets").hint("merge"), "node"))
+    blocks, crowd = _blocks(regrouped, block_size)
+    families = connected_components(links.union(_verify(blocks, suspects, similarity, check_bands=True)))
+    if crowd is None:
+        return families
+    visits = _visits(_with_visitors(crowd, families, block_size))
+    return connected_components(_verify(visits, suspects, similarity, check_bands=True).union(families))
+
+
+def _blocks(members: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """The `nodes` of every block, and the members of the buckets that need several blocks, if there are any."""
+    block_count = F.ceil(F.sum("size") / block_size).alias("blocks")
+    sizes = members.groupBy("bucket").agg(block_count, F.expr("min(node) FILTER (WHERE central) AS pivot"))
     crowded = store(sizes.where("blocks > 1"))
     dealt = join_dimension(members, crowded, "bucket", "left")
     dealt = dealt.withColumn("block", F.expr("pmod(xxhash64(node), coalesce(blocks, 1))"))
-    blocks = dealt.groupBy("bucket", "block").agg(F.array_union(nodes, F.collect_set("pivot")).alias("nodes"))
-    families = connected_components(_verify(blocks, suspects, similarity))
-    if crowded.isEmpty():
-        return families
+    nodes = F.array_union(F.collect_list("node"), F.collect_set("pivot")).alias("nodes")
+    return dealt.groupBy("bucket", "block").agg(nodes), None if crowded.isEmpty() else dealt.where("blocks > 1")
+
 
-    crowd = dealt.where("blocks > 1").join(families, "node", "left")
-    crowd = store(crowd.withColumn("component", F.coalesce("component", "node")))
-    shares = crowd.groupBy("bucket", "component").agg(F.sum("size").alias("size"))
-    largest = shares.groupBy("bucket").agg(
+def _with_visitors(crowd: DataFrame, families: DataFrame, block_size: int) -> DataFrame:
+    """Mark as `visitor` the lines that must still meet all others of their bucket, and count the `parties` they fill.
+
+    A link that is still missing has an end outside the bucket's largest family, and a central end. So either kind
+    of line will do, and the fewer are taken. Buckets that are one family already are left out.
+    """
+    crowd = store(crowd.join(families, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    shares = crowd.groupBy("bucket", "component").agg(
+        F.expr("sum(size) AS size"), F.expr("sum(IF(central, size, 0)) AS centre")
+    )
+    buckets = shares.groupBy("bucket").agg(
         F.expr("max(struct(size, component)).component AS largest"),
-        F.expr(f"ceil((sum(size) - max(size)) / {block_size}) AS outer_blocks"),
+        F.expr("sum(size) - max(size) AS outside"),
+        F.expr("sum(centre) AS centre"),
+    )
+    return store(
+        join_dimension(crowd, buckets.where("outside > 0"), "bucket").selectExpr(
+            *("bucket", "blocks", "block", "node"),
+            "IF(centre < outside, central, component != largest) AS visitor",
+            f"ceil(least(centre, outside) / {block_size}) AS parties",
+        )
     )
-    outsiders = (
-        join_dimension(crowd, largest, "bucket")
-        .where("component != largest")
-        .groupBy("bucket", "blocks", F.expr("pmod(xxhash64(node), outer_blocks)"))
-        .agg(nodes.alias("outsiders"))
-        .selectExpr("bucket", "outsiders", "explode(sequence(0, blocks - 1)) AS block")
+
+
+def _visits(crowd: DataFrame) -> DataFrame:
+    """The `nodes` of each block together with each party of its bucket's visitors."""
+    parties = (
+        crowd.where("visitor")
+        .groupBy("bucket", "blocks", F.expr("pmod(xxhash64(node), parties)"))
+        .agg(F.collect_list("node").alias("visitors"))
+        .selectExpr("bucket", "visitors", "explode(sequence(0, blocks - 1)) AS block")
     )
-    crowd_blocks = crowd.groupBy("bucket", "block").agg(nodes.alias("nodes"))
-    meetings = crowd_blocks.join(outsiders.hint("merge"), ["bucket", "block"])
-    late_links = _verify(meetings.withColumn("nodes", F.array_union("nodes", "outsiders")), suspects, similarity)
-    return connected_components(late_links.union(families))
+    hosts = crowd.groupBy("bucket", "block").agg(F.collect_list("node").alias("nodes"))
+    return hosts.join(parties.hint("merge"), ["bucket", "block"]).selectExpr("array_union(nodes, visitors) AS nodes")
 
 
-def _verify(blocks: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Links that connect the similar lines within each block of `nodes`. Blocks that several bands share count once."""
+def _verify(blocks: DataFrame, suspects: DataFrame, similarity: LineSimilarity, check_bands: bool = False) -> DataFrame:
+    """Links that connect the similar lines within each block of `nodes`. Blocks that several bands share count once.
+
+    Lines that did not meet in a band are linked only if they share one too, so that block sizes change no result.
+    """
     distinct = blocks.where("size(nodes) > 1").selectExpr("sort_array(nodes) AS nodes").distinct()
     members = distinct.selectExpr("xxhash64(nodes) AS block", "explode(nodes) AS node").hint("merge")
     texts = members.join(suspects, "node").selectExpr("block", "node", "make_valid_utf8(line) AS line")
-    return texts.repartition("block").sortWithinPartitions("block").mapInArrow(partial(_link_blocks, similarity), LINKS)
+    link = partial(_link_blocks, similarity, check_bands)
+    return texts.repartition("block").sortWithinPartitions("block").mapInArrow(link, LINKS)
 
 
-def _rewrite(docs: DataFrame, kept: DataFrame, count_as: str | None) -> DataFrame:
+def _rewrite(docs: DataFrame, kept: DataFrame, count_as: str | None, keep_if: Callable | None) -> DataFrame:
     def shortened(lines: Column) -> Column:
         blanks = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(WORD), number)))
         numbers = F.sort_array(F.concat(F.coalesce("numbers", F.array()), blanks))
         left = F.transform(numbers, lambda number: F.get(lines, number))
         return F.struct(left.alias("lines"), F.size(lines).alias("before"))
 
-    rows = join_findings(docs, kept, "left").select("row", once(F.split("row.text", "\n"), shortened).alias("cut"))
+    def stays(cut: Column) -> Column:
+        return F.when(F.size(cut["lines"]) < cut["before"], keep_if(F.array_join(cut["lines"], "\n"))).otherwise(True)
+
+    rows, cut = join_findings(docs, kept, "left"), once(F.split("row.text", "\n"), shortened)
+    rows = (rows.where(once(cut, stays)) if keep_if else rows).select("row", cut.alias("cut"))
     text = F.array_join("cut.lines", "\n")
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
@@ -136,38 +200,55 @@ def _pack_entries(
     for batch in filter(len, batches):
         slices = by_size([batch], "line", 128 << 10)
         buckets = np.concatenate([similarity.buckets(rows["line"].to_pylist()) for rows in slices]).ravel()
-        nodes = np.repeat(batch["node"].to_numpy(), similarity.bands)
-
-        # A bucket that fills up within one batch is known to be shared. Two of its entries tell its own part
-        # so, and the others go together to a part that varies with the batch.
-        order = buckets.argsort()
-        bounds = run_bounds(buckets[order])
-        full = np.diff(bounds) >= 4
-        targets = buckets % parts
-        targets[order[spread(bounds[:-1][full] + 2, np.diff(bounds)[full] - 2)]] += targets.sum()
-        targets %= parts
-
-        order = targets.astype(np.min_scalar_type(parts)).argsort(kind="stable")
-        packs = [order[start:end] for start, end in pairwise(run_bounds(targets[order]))]
-        yield pa.record_batch(
-            {
-                "part": [targets[pack[0]] for pack in packs],
-                "buckets": [buckets[pack].tobytes() for pack in packs],
-                "nodes": [nodes[pack].tobytes() for pack in packs],
-            }
-        )
+        yield _pack(buckets, np.repeat(batch["node"].to_numpy(), similarity.bands), parts)
+
+
+def _repack(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for packs in by_size(batches, "buckets", 8 * ENTRIES_PER_BATCH):
+        yield _pack(*_unpack(packs), parts)
+
+
+def _pack(buckets: np.ndarray, nodes: np.ndarray, parts: int) -> pa.RecordBatch:
+    # A bucket that fills up within one batch is known to be shared. Two of its entries tell its own part
+    # so, and the others go together to a part that varies with the batch.
+    order = buckets.argsort()
+    bounds = run_bounds(buckets[order])
+    full = np.diff(bounds) >= 4
+    targets = buckets % parts
+    targets[order[spread(bounds[:-1][full] + 2, np.diff(bounds)[full] - 2)]] += targets.sum()
+    targets %= parts
+
+    order = targets.astype(np.min_scalar_type(parts)).argsort(kind="stable")
+    packs = [order[start:end] for start, end in pairwise(run_bounds(targets[order]))]
+    return pa.record_batch(
+        {
+            "part": [targets[pack[0]] for pack in packs],
+            "buckets": [buckets[pack].tobytes() for pack in packs],
+            "nodes": [nodes[pack].tobytes() for pack in packs],
+        }
+    )
+
+
+def _unpack(packs: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(packs[name].to_pylist()), np.int64) for name in ("buckets", "nodes")]
 
 
 def _unpack_shared(packs: pa.Table) -> pa.Table:
-    buckets, nodes = (np.frombuffer(b"".join(packs[name].to_pylist()), np.int64) for name in ("buckets", "nodes"))
+    buckets, nodes = _unpack(packs)
     order = buckets.argsort()
     sizes = np.diff(run_bounds(buckets[order]))
     shared = order[np.repeat(sizes > 1, sizes)]
     return pa.table({"bucket": buckets[shared], "node": nodes[shared]})
 
 
-def _link_blocks(similarity: LineSimilarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_blocks(
+    similarity: LineSimilarity, check_bands: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, "block", 256):
-        sets = UnionFind(len(table))
-        sets.unite(*similarity.similar_pairs(table["line"].to_pylist(), run_bounds(table["block"].to_numpy())).T)
+        lines, sets = table["line"].to_pylist(), UnionFind(len(table))
+        pairs = similarity.similar_pairs(lines, run_bounds(table["block"].to_numpy()))
+        if check_bands and len(pairs):
+            left, right = similarity.buckets(lines)[pairs.T]
+            pairs = pairs[(left == right).any(axis=1)]
+        sets.unite(*pairs.T)
         yield sets.links(table["node"].to_numpy())

@@ -42,7 +42,7 @@ class LineSimilarity:
 
         The index is counted over the whole sets, with each shingle known by a 64-bit hash.
         """
-        sets = _sorted_sets(*self._shingles(lines, np.uint64))
+        sets = self.shingle_sets(lines)
         few, many = [], []
         for start, end in pairwise(bounds):
             if end - start > FEW_LINES:
@@ -52,6 +52,10 @@ class LineSimilarity:
                 few += [(a, b) for a, b in pairs if _index(sets[a], sets[b]) >= self.threshold]
         return np.vstack([np.array(few, int).reshape(-1, 2), *many])
 
+    def shingle_sets(self, lines: list[str]) -> list[np.ndarray]:
+        """The distinct shingles of each line, as sorted 64-bit hashes."""
+        return _sorted_sets(*self._shingles(lines, np.uint64))
+
     def _shingles(self, lines: list[str], hash_type: type) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the shingles of all lines, one line after the other, and their number per line."""
         padded = [line.ljust(self.shingle, "\n") for line in lines]

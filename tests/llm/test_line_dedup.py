@@ -1,13 +1,17 @@
+import random
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyloom.llm import line_dedup
 from tallyloom.llm.line_dedup import _pack_entries, _unpack_shared, drop_repeated_lines
 from tallyloom.llm.minhash import LineSimilarity
+from tallyloom.llm.prefix_filter import rare_shingle_groups
+from tallyloom.llm.queries import deduplicated_lines
 from tests.llm.support import ODD_ROWS, assert_columns_untouched, documents, edited, in_order, prose, smallest_reachable
-from tests.support import tuples
+from tests.support import frame, run_sql, tuples
 
 
 def shingles(line):
@@ -18,11 +22,21 @@ def jaccard(first, second):
     return len(first & second) / len(first | second)
 
 
+def similar(first, second):
+    return 4 * len(first) <= 5 * len(second) and 9 * len(first & second) >= 4 * (len(first) + len(second))
+
+
+def templated(count, lengths=(18,), alphabet="0123456789abcdef"):
+    chance = random.Random(count)
+    template = "Your order number {} has been shipped and will arrive within three working days."
+    return [template.format("".join(chance.choices(alphabet, k=chance.choice(lengths)))) for _ in range(count)]
+
+
 def plain_dedup(rows):
     """Compare all pairs of lines. The rows must be in the order of their ids."""
     lines = [(row, at, line) for row, (_, text) in enumerate(rows) for at, line in enumerate(text.split("\n"))]
     sets = {(row, at): shingles(line) for row, at, line in lines if line.strip()}
-    firsts = smallest_reachable([(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8])
+    firsts = smallest_reachable([(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])])
     staying = [(row, line) for row, at, line in lines if firsts.get((row, at), (row, at)) == (row, at)]
     return [(row[0], "\n".join(line for owner, line in staying if owner == n)) for n, row in enumerate(rows)]
 
@@ -71,6 +85,44 @@ def test_the_first_line_of_each_family_stays(spark, block_size):
     assert tuples(result.select("doc_id", "text")) == plain_dedup(rows)
 
 
+def test_every_similar_pair_meets_in_a_group_of_a_rare_shingle(spark):
+    lines = list(set(templated(300, range(2, 16), "abc")))
+    groups = rare_shingle_groups(frame(spark, "node long, line string", enumerate(lines)), LineSimilarity())
+    places, sets = [{} for _ in lines], list(map(shingles, lines))
+    for bucket, node, central in tuples(groups):
+        places[node][bucket] = central
+    pairs = [(places[a], places[b]) for a, b in combinations(range(len(lines)), 2) if similar(sets[a], sets[b])]
+    assert len(pairs) > 100 and all(any(a[bucket] or b[bucket] for bucket in a.keys() & b.keys()) for a, b in pairs)
+
+
+def test_templated_lines_equal_all_pairs_in_small_blocks_and_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "ENTRIES_PER_PART", 100)
+    monkeypatch.setattr(line_dedup, "PACKS_PER_BATCH", 5)
+    rows = list(enumerate(templated(400, (4, 5, 6), "abcdefgh")))
+    expected = plain_dedup(rows)
+    assert 20 < sum(text == "" for _, text in expected) < 380
+    assert tuples(drop_repeated_lines(documents(spark, rows), block_size=9000).select("doc_id", "text")) == expected
+
+
+def test_comparisons_grow_in_step_with_the_lines_of_one_template(spark, monkeypatch):
+    verify, comparisons = line_dedup._verify, []
+
+    def count_and_verify(blocks, *arguments, **options):
+        comparisons[-1] += blocks.selectExpr("coalesce(sum(size(nodes) * (size(nodes) - 1) / 2), 0)").first()[0]
+        return verify(blocks, *arguments, **options)
+
+    monkeypatch.setattr(line_dedup, "_verify", count_and_verify)
+    for count in (4000, 16_000):
+        comparisons.append(0)
+        drop_repeated_lines(frame(spark, "doc_id long, text string", enumerate(templated(count))))
+    assert comparisons[1] <= 6 * comparisons[0]
+
+
+def test_the_query_equals_all_pairs_on_the_sample_documents(spark, tiny_dir):
+    rows = tuples(run_sql(tiny_dir, "SELECT doc_id, text FROM documents"))
+    assert tuples(deduplicated_lines(spark, tiny_dir).select("doc_id", "text")) == plain_dedup(rows)
+
+
 def test_odd_rows_and_extra_columns(spark):
     long_line, many_lines = prose("long", 40_000), "\n".join(f"{n * n:x}" for n in range(20_000))
     rows = [(1, long_line), (2, f"{edited(long_line, 1, 50)}\nend\nend"), (None, "end")]
