@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import by_size, fold_windows, whole_groups
+from tallyloom.llm.batches import by_size, fold_windows, run_bounds, whole_groups
 from tallyloom.llm.documents import KEY_TYPE, document_key, join_findings, once, whole_text
 from tallyloom.llm.suffix_array import permuted_lcp, suffix_array
 from tallyloom.llm.tables import store
@@ -23,7 +23,7 @@ from tallyloom.operators.skew import join_dimension, join_salted
 
 # `shard` is the hash of a segment's anchor and `digest` that of its bytes. Together they identify its content.
 CONTENT = ["shard", "digest"]
-SEGMENTS = f"key {KEY_TYPE}, start int, length int, anchor int, shard long, digest long"
+SEGMENTS = f"key {KEY_TYPE}, start int, length int, anchor int, shard long, digest long, copies int"
 REPEATS = "shard long, digest long, first int, last int"
 SEPARATOR = 1
 MULTIPLIER = np.uint32(0x9E3779B1)
@@ -48,11 +48,12 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 2
     segments = store(texts.mapInArrow(partial(_cut_segments, window), SEGMENTS))
 
     # A segment alone in its shard has nothing to match, so its bytes are never moved.
-    shared = segments.groupBy("shard").count().where("count > 1")
+    shared = segments.groupBy("shard").agg(F.sum("copies").alias("count")).where("count > 1")
     suspects = store(join_salted(segments, shared.hint("merge"), "shard", "left_semi"))
     repeats = _repeated_windows(store(_fetch(suspects, texts)), window, shard_bytes)
 
-    span = F.expr(f"struct(start + first AS start, start + last + {window} AS end)")
+    last_copy = f"start + (copies - 1) * (length - {window - 1})"
+    span = F.expr(f"struct(start + first AS start, {last_copy} + last + {window} AS end)")
     by_document = join_salted(suspects, repeats.hint("merge"), CONTENT).groupBy("key")
     spans = store(by_document.agg(once(F.sort_array(F.collect_set(span)), _merge).alias("spans")))
 
@@ -65,7 +66,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 2
 def _fetch(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """Each distinct segment once, with its `bytes` and its number of `copies`."""
     distinct = suspects.groupBy(CONTENT).agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "start", "length", "anchor")).alias("source")
+        F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "length", "anchor")).alias("source")
     )
     order = F.struct(*CONTENT, "copies", "source.start", "source.length", "source.anchor")
     orders = distinct.groupBy("source.key").agg(F.collect_list(order).alias("orders"))
@@ -159,6 +160,10 @@ def _cut_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         rows = np.searchsorted(begins, cuts[:-1], side="right") - 1
         inside = cuts[:-1] < limits[rows]
         rows, starts, lengths = rows[inside], cuts[:-1][inside], np.diff(cuts)[inside] + window - 1
+        # A run of one character, or of any short pattern, is the same segment over and over. One row stands for all.
+        digests = _digests(joined, starts, starts + lengths)
+        bounds = np.union1d(run_bounds(rows), run_bounds(digests))
+        rows, starts, lengths, digests = (values[bounds[:-1]] for values in (rows, starts, lengths, digests))
         anchored = anchors[starts].astype(np.int64)
         yield pa.record_batch(
             {
@@ -167,7 +172,8 @@ def _cut_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 "length": lengths.astype(np.int32),
                 "anchor": (anchored - starts).astype(np.int32),
                 "shard": _digests(joined, anchored, anchored + anchor_size),
-                "digest": _digests(joined, starts, starts + lengths),
+                "digest": digests,
+                "copies": np.diff(bounds).astype(np.int32),
             }
         )
 

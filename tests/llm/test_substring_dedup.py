@@ -5,11 +5,12 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallyloom.llm.queries import repeated_substrings
-from tallyloom.llm.substring_dedup import remove_repeats
+from tallyloom.llm.substring_dedup import _cut_segments, remove_repeats
 from tallyloom.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm.support import ODD_ROWS, documents, edited, in_order, prose
 from tests.support import run_sql, tuples
@@ -84,3 +85,11 @@ def test_the_query_reports_counts_and_a_digest(spark, tiny_dir):
 
 def test_no_documents_give_no_rows(spark):
     assert tuples(remove_repeats(documents(spark, []))) == []
+
+
+def test_a_run_of_a_short_pattern_is_a_few_segments(spark):
+    texts = ["-" * 100_000, f"{prose(1, 90)}{'ab ' * 9000}{prose(2, 90)}", "=" * 400, "+" * 401, f"x{'-' * 400}y"]
+    batch = pa.record_batch({"key": range(len(texts)), "bytes": [text.encode() for text in texts]})
+    assert sum(map(len, _cut_segments(400, [batch]))) < 50
+    assert_removal_is_exact(spark, list(enumerate(texts)), 400)
+    assert_removal_is_exact(spark, list(enumerate(texts)), 400, shard_bytes=300)
