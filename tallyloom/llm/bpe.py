@@ -54,7 +54,9 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """Per row: `doc_id` and the bytes `decoded` that its `ids` stand for.
 
-    The bytes are null if the list is null, or holds a null or an id that the vocabulary lacks.
+    The bytes are null if the list is null, or holds a null or an id that the vocabulary lacks, and empty for
+    an empty list. Every row is decoded by itself, whatever its length, so null ids and repeated rows pass through,
+    and no rows give no rows. Other columns are ignored.
     """
     ids = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<long>"))
     return ids.mapInArrow(partial(_decode_batches, _share(encoded, ranks_file)), "doc_id long, decoded binary")

@@ -1,5 +1,8 @@
 """Quality rules that judge each document, and each host by how often its documents fail them."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from tallyloom.llm.tables import store
 from tallyloom.operators.skew import join_dimension
 
 # A document that fails one of these is rejected, wherever it comes from.
-BASE_RULES = {"too_short": "n_words < 50", "repetitive": "100 * n_repeat_words > 50 * n_words"}
+BASE_RULES = {"too_short": lambda words, _: words < 50, "repetitive": lambda words, repeated: 2 * repeated > words}
 # These also hit tables, code and verse, so they count only against the host.
 HOST_RULES = {"symbols": "10 * n_symbols > n_words", "repeated_lines": "100 * n_dup_lines > 30 * n_lines"}
 # The prior weighs as much as this many documents at least, and at most.
@@ -37,6 +40,15 @@ def keep_good(docs: DataFrame, host: str = "source", min_pass_ratio: float = 0.5
     return without(docs, _verdicts(docs, host, min_pass_ratio).where("NOT kept"))
 
 
+def passes_base_rules(text: Column) -> Column:
+    """Whether a text is long and varied enough by itself, for judging it again after it was cut. Null is not."""
+
+    def passes(words: Column) -> Column:
+        return ~reduce(or_, (fails(F.size(words), _repeated_words(words)) for fails in BASE_RULES.values()))
+
+    return once(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0), passes)
+
+
 def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The alpha and beta that explain how `failures` out of `documents` vary between the rows.
 
@@ -59,9 +71,11 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
 
 
 def _verdicts(docs: DataFrame, host: str, min_pass_ratio: float) -> DataFrame:
-    failures = [F.when(F.expr(rule), name) for name, rule in (BASE_RULES | HOST_RULES).items()]
+    base = {name: rule(F.col("n_words"), F.col("n_repeat_words")) for name, rule in BASE_RULES.items()}
+    rules = base | {name: F.expr(rule) for name, rule in HOST_RULES.items()}
+    failures = F.array_compact(F.array(*(F.when(fails, name) for name, fails in rules.items())))
     checked = store(_measure(docs, host)).withColumns(
-        {"failed_rules": F.array_compact(F.array(*failures)), "base_failed": F.expr(" OR ".join(BASE_RULES.values()))}
+        {"failed_rules": failures, "base_failed": reduce(or_, base.values())}
     )
     tallies = [F.expr("count(*) AS documents"), F.expr("count_if(size(failed_rules) > 0) AS failures")]
     hosts = store(checked.where("domain IS NOT NULL").groupBy("domain").agg(*tallies))

@@ -31,6 +31,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, fold
         (4, prose(4, 80)),
         (5, prose(4, 80).replace(" ", "\t")),
         (6, f"{prose(6, 80)} {LEAK}"),
+        (7, f"{prose(7, 40)}\n{FOOTER}"),
+        (8, prose(4, 80)),
+        (9, f"{prose(1, 80)}\n{'over and over ' * 20}"),
     ]
     expected = [(1, rows[0][1]), (3, prose(3, 80)), (4, prose(4, 80))]
     result = run_on(spark, folder, rows).where("n_tokens = size(ids) AND n_tokens > 80")
@@ -48,10 +51,11 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, fold
         ("byte_bpe", [number for number, _ in ODD_ROWS]),
     ],
 )
-def test_each_stage_takes_odd_rows_and_extra_columns(spark, folder, name, kept):
-    docs = documents(spark, [(*row, None, None, None) for row in ODD_ROWS], SCHEMAS["documents"])
+def test_each_stage_takes_odd_rows_a_very_long_text_and_extra_columns(spark, folder, name, kept):
+    rows = [*ODD_ROWS, (1, f"{prose('long', 100_000)}\n{prose('end', 9)}")]
+    docs = documents(spark, [(*row, None, None, None) for row in rows], SCHEMAS["documents"])
     result = store(dict(corpus_pipeline.STAGES)[name](spark, docs, str(folder)))
-    assert tuples(result.select("doc_id")) == in_order((number,) for number in kept)
+    assert tuples(result.select("doc_id")) == in_order((number,) for number in [1, *kept])
     if name != "byte_bpe":
         assert_columns_untouched(result, docs)
 

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tallyloom.llm.quality import fit_beta_prior, judge_quality, keep_good
+from tallyloom.llm.quality import fit_beta_prior, judge_quality, keep_good, passes_base_rules
 from tallyloom.llm.queries import quality_verdicts
 from tallyloom.llm.tables import SCHEMAS
 from tests.llm.support import ODD_ROWS, assert_columns_untouched, assert_no_python, documents, prose
@@ -87,3 +87,30 @@ def test_hosts_that_show_no_spread_give_their_common_rate(spark, hosts):
 
 def test_no_documents_give_no_verdicts(spark):
     assert tuples(judge_quality(documents(spark, [], SCHEMA))) == []
+
+
+def test_verdicts_equal_a_plain_version(spark):
+    chance, texts = random.Random(3), {"good": prose(1, 60), "short": prose(1, 49), "symbols": prose(1, 60) + " #" * 9}
+    hosts = {f"host{n}": (chance.randint(1, 40), chance.betavariate(0.6, 1.2)) for n in range(60)}
+    kinds = {host: chance.choices(list(texts), [2 - 2 * rate, rate, rate], k=n) for host, (n, rate) in hosts.items()}
+    sizes = np.array([len(own) for own in kinds.values()])
+    failures = sizes - [own.count("good") for own in kinds.values()]
+    mean = failures.sum() / sizes.sum()
+    spread = (sizes * (failures / sizes - mean) ** 2).sum() / (mean * (1 - mean))
+    correlation = (spread - len(sizes) + 1) / ((sizes * (1 - sizes / sizes.sum())).sum() - len(sizes) + 1)
+    weight = max(1 / correlation - 1, 2)
+    accepted = dict(zip(kinds, 1 - (failures + mean * weight) / (sizes + weight) >= (1 - mean) / 2, strict=True))
+
+    rows = list(enumerate((kind, host) for host, own in kinds.items() for kind in own))
+    verdicts = judge_quality(documents(spark, [(n, texts[kind], host) for n, (kind, host) in rows], SCHEMA))
+    assert 3 < sum(accepted.values()) < len(hosts) - 3
+    assert tuples(verdicts.select("doc_id", "kept")) == [(n, k != "short" and accepted[host]) for n, (k, host) in rows]
+
+
+def test_the_base_rules_judge_a_single_text_alike(spark):
+    rows = [*ODD_ROWS, (1, prose(1, 49)), (2, prose(2, 50))]
+    rows += [(size, f"{prose(3, 15)} {prose(4, size)} {prose(3, 15)}") for size in (29, 30)]
+    docs = documents(spark, [(*row, None) for row in rows], SCHEMA)
+    expected = tuples(judge_quality(docs).selectExpr("doc_id", "NOT base_failed"))
+    assert tuples(docs.select("doc_id", passes_base_rules(docs.text))) == expected
+    assert {(1, False), (2, True), (29, False), (30, True)} <= set(expected)
