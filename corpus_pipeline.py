@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.llm.bpe import encode_documents
 from tallyloom.llm.decontamination import drop_contaminated
 from tallyloom.llm.line_dedup import drop_repeated_lines
-from tallyloom.llm.quality import keep_good
+from tallyloom.llm.quality import keep_good, passes_base_rules
 from tallyloom.llm.queries import multilingual_ranks
 from tallyloom.llm.simhash import drop_near_duplicates
 from tallyloom.llm.tables import read_text_table, store
@@ -30,9 +30,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove every line that repeats or closely resembles an earlier one, and bring `n_chars` up to date.
 
-    No row goes. A null text stays null, and a copy that loses all its lines is left empty for the next stage.
+    A document goes if what is left of it is too short or repetitive, as with a copy that loses all its lines.
+    Those that lose nothing stay, null and empty ones included.
     """
-    return drop_repeated_lines(docs)
+    return drop_repeated_lines(docs, keep_if=passes_base_rules)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
