@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import month_start
 from tallyloom.operators.running import with_running_totals
-from tallyloom.operators.skew import join_dimension
+from tallyloom.operators.skew import fits_broadcast, join_dimension
 from tallyloom.sources.scratch import materialize
 
 TICK = "INTERVAL 1 MICROSECOND"
@@ -113,11 +113,16 @@ def _valid(periods: DataFrame) -> DataFrame:
     return periods.where("start_date <= end_date").withColumns(bounds)
 
 
+def _together_if_few(rows: DataFrame) -> DataFrame:
+    """Rows in a single partition are sorted and grouped without any shuffle."""
+    return rows.coalesce(1) if fits_broadcast(rows) else rows
+
+
 def _stretches(periods: DataFrame) -> DataFrame:
     """All of time, cut wherever a period starts or ends, with the `depth` of periods over each piece."""
     steps = _valid(periods).selectExpr(f"stack(2, start_date, 1, end_date + {TICK}, -1) AS (at, step)")
     start_of_time = periods.sparkSession.range(0, 1, 1, 1).selectExpr("NULL", "0")
-    cuts = steps.union(start_of_time).withColumn("timeline", F.lit(0))
+    cuts = _together_if_few(steps.union(start_of_time)).withColumn("timeline", F.lit(0))
     counted = with_running_totals(cuts, ["timeline"], ["at"], {"depth": F.col("step"), "number": F.lit(1)})
     # Each cut starts one piece and ends the one before it.
     sides = f"stack(2, number, at, NULL, depth, number - 1, NULL, at - {TICK}, NULL)"
@@ -129,7 +134,7 @@ def _stretches(periods: DataFrame) -> DataFrame:
 
 def _join_blocks(facts: DataFrame, periods: DataFrame, moment: str, sample_from: DataFrame | None = None) -> DataFrame:
     listed = materialize(by_block(periods))
-    levels = listed.agg(F.collect_set("_level")).first()[0]
+    levels = _together_if_few(listed).agg(F.collect_set("_level")).first()[0]
     blocks = F.explode(F.array(*(F.expr(block_sql("_second", level)) for level in levels)))
     probing, sampled = (
         rows.withColumn("_second", F.expr(second_sql(moment))).withColumn("_block", blocks)

@@ -149,10 +149,13 @@ class PartitionedTable(CatalogTable):
 
     def _switch(self, definition: str, versions: list[Version]) -> None:
         """Adding empty partitions and dropping them changes no row. All that readers see is the one step between."""
-        wanted = self._folders(versions).keys()
+        folders = self._folders(versions)
         present = {partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        gone = sorted(present - wanted) if versions[-1].whole else []
-        self._add(self.name, dict.fromkeys(wanted - present, self._nothing))
+        new, gone = folders.keys() - present, sorted(present - folders.keys()) if versions[-1].whole else []
+        if len(new) == len(folders) <= 1 and not gone:
+            self._add(self.name, folders)
+            return
+        self._add(self.name, dict.fromkeys(new, self._nothing))
         with self._staging_name() as staging:
             self._create(staging, definition, versions, gone)
             _take_over_partitions(self.spark, self.name, staging)
