@@ -77,7 +77,7 @@ def _grow_regions(links: DataFrame, sources: DataFrame, size: int) -> DataFrame:
     crowded = links.groupBy("b").count().where(f"count > {size}")
     first_region = F.expr(merged("b", "xxhash64(a)", "coalesce(count, 1)"))
     links = join_dimension(links, materialize(crowded), "b", "left").select("a", "b", first_region.alias("region"))
-    # A region's weight is kept as the sum of a `share` over its rows. The null node is a place for that of sources.
+    # A region's weight in links is the sum of `share` over its rows. Regions need not merge at a source, so it is null.
     ends = links.selectExpr("region", "stack(2, a, 1L, b, 0L) AS (node, share)")
     marked = join_dimension(ends, sources, "node", "left")
     ports = marked.selectExpr("region", "IF(label IS NULL, xxhash64(node), NULL) AS node", "share")
