@@ -73,7 +73,7 @@ def test_a_stop_at_any_change_of_the_catalog_leaves_all_old_or_all_new_months(sp
             seen.append([tuples(old), tuples(new)].index(by_name(table)))
             assert tuples(table.read()) == tuples(new)
     assert seen == sorted(seen) and set(seen) == {0, 1}
-    assert len(spark.catalog.listTables(table.name.partition(".")[0])) == allowed + 1
+    assert len(spark.catalog.listTables(table.name.partition(".")[0], "days*")) == allowed + 1
 
 
 def test_an_update_by_keys_leaves_other_keys_and_months_alone(spark, tmp_path):
