@@ -1,4 +1,4 @@
-"""Working with the stored layers: reporting from them, and keeping the large ones month by month."""
+"""Working with the stored layers: reporting from them, and keeping them up as new rows arrive."""
 
 import logging
 from datetime import date
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import midnight, parse_short_date
 from tallyloom.functions.numbers import from_cents, money, percent
+from tallyloom.plans.maintenance.funnel_upkeep import keep_funnels
 from tallyloom.plans.maintenance.parallel import for_each_table
 from tallyloom.plans.maintenance.refresh import targets
-from tallyloom.plans.maintenance.reporting import CONTROL_TOTALS
+from tallyloom.plans.maintenance.reporting import CONTROL_TOTALS, funnel_sources
 from tallyloom.plans.maintenance.upkeep import UPKEEP
 from tallyloom.plans.retail.catalogue import product_dimension
 from tallyloom.plans.retail.lines import basket_lines
@@ -94,6 +95,31 @@ def monthly_tables_job(
     return reduce(DataFrame.union, for_each_table(spark, maintain, list(UPKEEP)))
 
 
+def funnel_upkeep_job(
+    spark: SparkSession,
+    source: Source,
+    *,
+    load_dates: tuple[date, ...] = (date(2020, 3, 1), date(2020, 5, 1)),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the web log load by load, keep the funnels up from the visits touched, and list the funnel after each.
+
+    Load 0 replaces the published log and lookups. Each of `load_dates` begins a further one. The result has the rows
+    of the stored product funnel after each `load_number`; those after the last are the funnel of the whole log.
+    """
+    output_dir = output_dir or scratch_dir(spark, "funnel-upkeep")
+    events, (web_log, lookups) = read_table(spark, source, "web_events"), funnel_sources(spark, output_dir)
+    load_number = sum(((F.col("event_time") >= midnight(day)).cast("int") for day in load_dates), F.lit(0))
+    lookups.replace(read_table(spark, source, "lookups"))
+    states = []
+    for number in range(len(load_dates) + 1):
+        store = web_log.append if number else web_log.replace
+        store(events.where(load_number == number), f"load{number}")
+        funnel = keep_funnels(web_log, lookups, output_dir)
+        states.append(materialize(funnel.select(F.lit(number).alias("load_number"), "*")))
+    return reduce(DataFrame.union, states)
+
+
 def _report(name: str, rows: DataFrame, label: str, amount: str, base: str) -> DataFrame:
     sums = (money(f"coalesce(sum({measure}), 0)") for measure in (amount, base))
     return rows.groupBy(F.lit(name), F.expr(label)).agg(*sums).toDF("report", "label", "amount", "base")

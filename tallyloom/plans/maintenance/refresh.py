@@ -63,19 +63,26 @@ def targets(spark: SparkSession, source: Source, output_dir: str) -> dict[str, T
 
 
 def refresh_tables(
-    spark: SparkSession, source: Source, *, output_dir: str, stop_after: int | None = None, afresh: bool = False
+    spark: SparkSession,
+    source: Source,
+    *,
+    output_dir: str,
+    stop_after: int | None = None,
+    afresh: bool = False,
+    label: str | None = None,
 ) -> DataFrame:
     """Rebuild the derived tables, each after those it reads, and return every table's status and row count.
 
     A table is 'done', 'failed', or 'pending' if the refresh stopped after `stop_after` tables. A
     failure affects only the tables that read the failed one. Each write is labelled with the number
     of its refresh, which ends by storing its summary; until then, another call resumes that refresh
-    and keeps the tables it has finished, unless it is told to start `afresh`.
+    and keeps the tables it has finished, unless it is told to start `afresh`. A `label` takes the place
+    of that number.
     """
     plan = targets(spark, source, output_dir)
     summaries = StoredTable(spark, f"{output_dir}/maintenance/last_refresh", SUMMARY_SCHEMA)
     previous = summaries.latest()
-    label = f"refresh{previous.number + 1 if previous else 1}"
+    label = label or f"refresh{previous.number + 1 if previous else 1}"
     outcomes = {name: {"table_name": name, "status": "pending", "row_count": None} for name in plan}
 
     def rebuild(name: str) -> dict:

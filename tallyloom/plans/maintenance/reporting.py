@@ -20,10 +20,13 @@ from tallyloom.operators import intervals
 from tallyloom.operators.skew import fits_broadcast
 from tallyloom.plans.bank.movements import SIGNED_AMOUNT
 from tallyloom.plans.bank.nodes import OPEN_END
+from tallyloom.plans.maintenance.funnel_upkeep import keep_funnels, seen_label
 from tallyloom.plans.maintenance.parallel import for_each_table
 from tallyloom.plans.maintenance.refresh import refresh_tables, targets
 from tallyloom.plans.maintenance.upkeep import apply_new_rows
+from tallyloom.plans.retail.catalogue import product_details_job
 from tallyloom.plans.web.events import EVENT_NAMES
+from tallyloom.plans.web.visit_finder import IndexedVisitFinder
 from tallyloom.sources.schemas import BUSINESS_TABLES
 from tallyloom.sources.scratch import scratch_dir
 from tallyloom.sources.tables import Source, has_table, read_table
@@ -44,6 +47,8 @@ SOURCES = {
     "web_events": ("web", "event_time"),
     "basket_lines": ("retail", "start_txn_time"),
 }
+# These lie by month, so that a period report or the upkeep of some visits opens only its own.
+MONTHLY_SOURCES = ("basket_lines", "web_events")
 # The business of each view. A view comes after those that it reads.
 VIEWS = {
     "vw_order_details": "restaurant",
@@ -69,10 +74,15 @@ TOTALS_SCHEMA = "object_name string, row_count bigint, total decimal(24,2)"
 
 
 def source_table(spark: SparkSession, output_dir: str, name: str) -> GrowingTable:
-    """A published source table. Basket lines lie by month, so that a period report opens only its own."""
+    """A published source table."""
     business, dated_by = SOURCES[name]
     path = f"{output_dir}/{business}/{name}"
-    return GrowingTable(spark, path, BUSINESS_TABLES[name], dated_by=dated_by if name == "basket_lines" else None)
+    return GrowingTable(spark, path, BUSINESS_TABLES[name], dated_by=dated_by if name in MONTHLY_SOURCES else None)
+
+
+def funnel_sources(spark: SparkSession, output_dir: str) -> tuple[GrowingTable, GrowingTable]:
+    """The published web log and lookups."""
+    return source_table(spark, output_dir, "web_events"), source_table(spark, output_dir, "lookups")
 
 
 def stored_sources(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
@@ -123,6 +133,23 @@ def publish_catalog(spark: SparkSession, source: Source, *, output_dir: str) ->
     return catalog_totals(spark, output_dir)
 
 
+def open_catalog(spark: SparkSession, output_dir: str) -> None:
+    """Bring back every name that was published in `output_dir`, for an application without a shared metastore."""
+    define_views(spark, output_dir)
+    for target in targets(spark, {}, output_dir).values():
+        target.table.publish()
+
+
+def query_catalog(spark: SparkSession, output_dir: str, *, sql: str, business: str = "retail") -> DataFrame:
+    """Run a SQL statement on the catalog that was published in a folder, with the namespace of `business` in use."""
+    if business not in {home for home, _ in SOURCES.values()}:
+        raise ValueError(f"The catalog has no business {business!r}.")
+    open_catalog(spark, output_dir)
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(namespace(spark, f"{output_dir}/{business}", public=True))
+    return session.sql(sql)
+
+
 def append_sources(spark: SparkSession, new: Mapping[str, DataFrame], load: str, output_dir: str) -> None:
     """Add rows to the published sources under the name `load`. A table that has this load already stays as it is."""
     for_each_table(spark, lambda name: source_table(spark, output_dir, name).append(new[name], load), list(new))
@@ -130,20 +157,26 @@ def append_sources(spark: SparkSession, new: Mapping[str, DataFrame], load: str,
 
 def rebuild_derived_tables(spark: SparkSession, output_dir: str) -> None:
     """Replace all derived tables from the published sources, whatever an earlier, stopped refresh had finished."""
-    summary = refresh_tables(spark, stored_sources(spark, output_dir), output_dir=output_dir, afresh=True)
+    sources, label = stored_sources(spark, output_dir), seen_label(*funnel_sources(spark, output_dir))
+    summary = refresh_tables(spark, sources, output_dir=output_dir, afresh=True, label=label)
     if failed := [row["table_name"] for row in summary.where("status != 'done'").collect()]:
         raise RuntimeError(f"Could not build {', '.join(failed)}.")
 
 
 def ingest_new_rows(spark: SparkSession, arrivals: Source, *, load: str, output_dir: str) -> DataFrame:
-    """Append newly arrived rows to the published sources, update the monthly tables, and list the months overwritten.
+    """Append newly arrived rows to the published sources, update all derived tables, and list the months overwritten.
 
     `arrivals` needs only the tables that have new rows. After a stop, call it again with the same `load`. The
-    funnels and the product details are not kept by month, and wait for `rebuild_derived_tables`.
+    funnels and the product details do not lie by month, so the list leaves them out.
     """
     new = {name: read_table(spark, arrivals, name) for name in SOURCES if has_table(spark, arrivals, name)}
     append_sources(spark, new, load, output_dir)
-    changed = apply_new_rows(spark, stored_sources(spark, output_dir), new, output_dir)
+    sources, (web_log, lookups) = stored_sources(spark, output_dir), funnel_sources(spark, output_dir)
+    changed = apply_new_rows(spark, sources, new, output_dir, IndexedVisitFinder(web_log))
+    keep_funnels(web_log, lookups, output_dir)
+    # An entry of any kind can be the missing parent of a product.
+    if "lookups" in new and not new["lookups"].isEmpty():
+        product_details_job(spark, sources, output_dir=output_dir)
     rows = [(name, month) for name, months in changed.items() for month in months]
     return spark.createDataFrame(rows, "table_name string, month date")
 

@@ -7,18 +7,22 @@ overwritten. As a key's rows are replaced rather than added to, applying the sam
 
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import parse_short_date
+from tallyloom.operators.intervals import with_period_flag
 from tallyloom.operators.skew import join_dimension
 from tallyloom.plans.maintenance.parallel import for_each_table
 from tallyloom.plans.subscriptions.changes import plan_changes
 from tallyloom.plans.subscriptions.payments import CUTOFF, payment_schedule, payments_table
+from tallyloom.plans.web.events import campaigns, product_pages
+from tallyloom.plans.web.visit_finder import VisitFinder, distinct_visits
 from tallyloom.plans.web.visits import visit_summary, visit_summary_table
 from tallyloom.plans.weekly_sales.clean import clean_sales, clean_sales_table, quarantine_undated
+from tallyloom.sources.monthly import MonthlyTable
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import Source, read_table
 
@@ -55,21 +59,24 @@ def keep_payments(spark: SparkSession, source: Source, new: NewRows, output_dir:
     return payments_table(spark, output_dir).update(payment_schedule(history), keys, since)
 
 
-def keep_visits(spark: SparkSession, source: Source, new: NewRows, output_dir: str) -> list[date]:
-    """Sum up the visits again that have new events, or a cookie that a new user has registered.
+def keep_visits(
+    spark: SparkSession, source: Source, new: NewRows, output_dir: str, finder: VisitFinder | None = None
+) -> list[date]:
+    """Sum up the visits again that have a new event, a newly registered cookie, a newly listed product or campaign.
 
-    A new page or campaign can show in any visit, so then all are summed up again.
+    Without a `finder`, the whole log is searched for their events.
     """
-    table, log = visit_summary_table(spark, output_dir), read_table(spark, source, "web_events")
-    if "lookups" in new and not new["lookups"].where("kind IN ('page', 'campaign')").isEmpty():
-        return table.update(visit_summary(spark, source))
+    table = visit_summary_table(spark, output_dir)
+    finder = finder or VisitFinder(read_table(spark, source, "web_events"))
     touching = [new["web_events"]] if "web_events" in new else []
     if "web_users" in new:
-        touching.append(join_dimension(log, new["web_users"].select("cookie_id"), "cookie_id", "left_semi"))
+        touching.append(finder.with_cookies(new["web_users"]))
+    if "lookups" in new:
+        touching += [finder.on_pages(product_pages(spark, new)), _begun_during(table, campaigns(spark, new))]
     if not touching:
         return []
-    keys = materialize(reduce(DataFrame.union, (rows.select("visit_id") for rows in touching)).distinct())
-    history = materialize(join_dimension(log, keys, "visit_id", "left_semi"))
+    keys = distinct_visits(touching)
+    history = materialize(finder.events_of(keys))
     if not (since := _first_day(history, "event_time")):
         return []
     tables = {name: read_table(spark, source, name) for name in ("web_users", "lookups")} | {"web_events": history}
@@ -83,13 +90,25 @@ UPKEEP: dict[str, Callable[[SparkSession, Source, NewRows, str], list[date]]] =
 }
 
 
-def apply_new_rows(spark: SparkSession, source: Source, new: NewRows, output_dir: str) -> dict[str, list[date]]:
+def apply_new_rows(
+    spark: SparkSession, source: Source, new: NewRows, output_dir: str, finder: VisitFinder | None = None
+) -> dict[str, list[date]]:
     """Update the stored monthly tables, and return the months that were overwritten in each.
 
     `source` holds all source rows, the new ones included. `new` holds the new rows of those tables that have any.
     """
-    months = for_each_table(spark, lambda name: UPKEEP[name](spark, source, new, output_dir), list(UPKEEP))
-    return dict(zip(UPKEEP, months, strict=True))
+    steps = UPKEEP | {"visit_summary": partial(keep_visits, finder=finder)}
+    months = for_each_table(spark, lambda name: steps[name](spark, source, new, output_dir), list(steps))
+    return dict(zip(steps, months, strict=True))
+
+
+def _begun_during(summary: MonthlyTable, periods: DataFrame) -> DataFrame:
+    """The stored visits that began in one of the periods. No month before or after all of those is opened."""
+    first, last = periods.agg(F.to_date(F.min("start_date")), F.to_date(F.max("end_date"))).first()
+    if not (first and last):
+        return summary.read().limit(0)
+    starts = summary.read((first, last)).select("visit_id", "visit_start_time")
+    return with_period_flag(starts, periods, "visit_start_time", "during").where("during")
 
 
 def _first_day(rows: DataFrame, column: str) -> date | None:

@@ -203,9 +203,18 @@ class GrowingTable(PartitionedTable):
         self.dated_by = dated_by
         super().__init__(spark, path, schema, {self.load_column: kind} | ({"month": "date"} if dated_by else {}), order)
 
+    def writes(self) -> list[Version]:
+        """The writes whose rows the table holds, oldest first. Each is labelled with the name of its load."""
+        return self._current()[::-1]
+
     def loads(self) -> list[str]:
         """The names of the loads that the table holds, oldest first."""
-        return [version.label for version in reversed(self._current())]
+        return [write.label for write in self.writes()]
+
+    def loads_after(self, number: int) -> list[str] | None:
+        """The loads that followed the write of this number, or None if the table no longer holds that write."""
+        since = [write for write in self.writes() if write.number >= number]
+        return [write.label for write in since[1:]] if since and since[0].number == number else None
 
     def replace(self, rows: DataFrame, label: str | None = None, rows_per_file: int | None = None) -> DataFrame:
         """Start afresh, with `rows` as the only load."""

@@ -1,6 +1,10 @@
 """The published catalog, as SQL users in other sessions see it, and its upkeep from new rows."""
 
+import os
+import subprocess
+import sys
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -51,11 +55,15 @@ def plan_of(rows):
 
 
 @pytest.fixture(scope="module")
-def published(spark, awkward_dir, tmp_path_factory):
+def folder(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("catalog"))
+
+
+@pytest.fixture(scope="module")
+def published(spark, awkward_dir, folder):
     """The names in a catalog that was built from about half of the awkward rows, and then got the rest twice."""
-    folder = str(tmp_path_factory.mktemp("catalog"))
     tables = {name: read_table(spark, awkward_dir, name) for name in SOURCES}
-    is_late = {name: (F.xxhash64(*rows.columns) % 2 == 0) & F.lit(name != "lookups") for name, rows in tables.items()}
+    is_late = {name: F.xxhash64(*rows.columns) % 2 == 0 for name, rows in tables.items()}
     publish_catalog(spark, {name: rows.where(~is_late[name]) for name, rows in tables.items()}, output_dir=folder)
     late = {name: rows.where(is_late[name]) for name, rows in tables.items()}
     changed = ingest_new_rows(spark, late, load="late", output_dir=folder)
@@ -64,7 +72,7 @@ def published(spark, awkward_dir, tmp_path_factory):
     return catalog_names(spark, folder)
 
 
-@pytest.mark.parametrize("name", VIEWS | MONTHLY)
+@pytest.mark.parametrize("name", JOBS)
 def test_after_late_rows_every_name_gives_the_rows_of_a_full_build(spark, awkward_dir, published, name):
     rows = spark.newSession().table(published[name]).drop("month")
     assert_same_result(rows, run_sql(awkward_dir, STATEMENTS[name]))
@@ -105,6 +113,19 @@ def test_the_period_report_opens_only_its_months_and_a_reversed_period_is_empty(
     assert tuples(period_report(spark, published, date(2021, 1, 31), date(2021, 1, 1))) == []
 
 
+def test_another_application_finds_views_tables_and_the_report_in_the_folder(spark, folder, published, tmp_path):
+    report = "period_report(DATE '2021-01-01', DATE '2021-01-31')"
+    names = [report, "vw_sales_detail", "web.vw_full_event_detail", "web.visit_summary", "web.category_funnel"]
+    sql = "SELECT " + ", ".join(f"(SELECT count(*) FROM {name}) AS n{place}" for place, name in enumerate(names))
+    command = [sys.executable, "-m", "tallyloom", "query_catalog", folder, "--sql", sql, "--save", f"{tmp_path}/counts"]
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join([str(Path(__file__).parents[1]), *sys.path])}
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
+
+    expected = [period_report(spark, published, date(2021, 1, 1), date(2021, 1, 31)).count()]
+    expected += [spark.table(published[name.removeprefix("web.")]).count() for name in names[1:]]
+    assert tuples(spark.read.parquet(f"{tmp_path}/counts")) == [tuple(expected)] and all(expected)
+
+
 def test_views_show_appended_rows_at_once_and_tables_follow_whichever_job_writes_them(
     spark, tiny_dir, awkward_dir, tmp_path
 ):
@@ -167,3 +188,23 @@ def test_a_late_event_moves_its_visit_to_an_earlier_month_and_a_new_campaign_sho
         new, tables[name] = final[name].subtract(tables[name]), final[name]
         assert [month.month for month in upkeep.keep_visits(spark, tables, {name: new}, str(tmp_path))] == months
         assert tuples(table.read().select("page_views", "campaign_name")) == [(2, campaign)]
+
+
+def test_a_new_campaign_or_product_page_derives_only_the_visits_that_it_shows_in(spark, tmp_path, monkeypatch):
+    visits = [("before", 1, "2020-01-09 23:59:59"), ("during", 1, "2020-01-20"), ("on the page", 2, "2020-03-01")]
+    visits += [("after", 1, "2020-01-20 00:00:01")]
+    sale = {"id": 9, "kind": "campaign", "name": "Sale", "start_date": "2020-01-10", "end_date": "2020-01-20"}
+    rows = {
+        "web_events": [(visit, "c", page, 2, 1, moment) for visit, page, moment in visits],
+        "web_users": [(1, "c", "2020-01-01")],
+        "lookups": [sale, {"id": 2, "kind": "page", "name": "Tent", "item_no": 1}],
+    }
+    tables = {name: frame(spark, SCHEMAS[name], rows[name]) for name in rows}
+    table, build, derived = web.visits.visit_summary_table(spark, str(tmp_path)), upkeep.visit_summary, []
+    table.replace(build(spark, tables | {"lookups": tables["lookups"].limit(0)}))
+
+    monkeypatch.setattr(upkeep, "visit_summary", lambda spark, given: derived.append(given) or build(spark, given))
+    months = upkeep.keep_visits(spark, tables, {"lookups": tables["lookups"]}, str(tmp_path))
+    assert [month.month for month in months] == [1, 3]
+    assert tuples(derived[0]["web_events"].select("visit_id")) == [("during",), ("on the page",)]
+    assert tuples(table.read()) == tuples(build(spark, tables))
