@@ -109,6 +109,30 @@ def verify_rows(
     return folded.select(*manifest.columns, "folded_root", verified.alias("verified"), status.alias("status"))
 
 
+def compare_manifests(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per `key` whose rows differ between two manifests of one layout: `n_removed`, `n_added` and the `change`.
+
+    The change is 'added', 'removed', or 'altered' if the key both lost and gained rows. The datasets are not needed,
+    and no leaf of a group whose subroot is the same in both is shuffled.
+
+    Null keys and groups match each other. The rows of a key are compared as a multiset, so a copy that comes or goes
+    counts once and leaves the others alone. Either manifest may be empty, and other columns are ignored.
+    """
+    columns = ["key", "group", "leaf", "position", "struct(`group`, subroot) AS tree"]
+    signed = old.selectExpr(*columns, "-1 AS sign").union(new.selectExpr(*columns, "1 AS sign"))
+
+    def unmatched(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.groupBy(*names).agg(F.sum("sign").alias("surplus")).where("surplus != 0")
+
+    trees = store(unmatched(signed.where("position = 0"), "tree").select("tree"))
+    leaves = unmatched(join_dimension(signed, trees, "tree", "left_semi"), "key", "group", "leaf")
+    counts = leaves.groupBy("key").agg(
+        F.expr("sum(greatest(-surplus, 0)) AS n_removed"), F.expr("sum(greatest(surplus, 0)) AS n_added")
+    )
+    change = "CASE WHEN n_removed = 0 THEN 'added' WHEN n_added = 0 THEN 'removed' ELSE 'altered' END"
+    return counts.withColumn("change", F.expr(change))
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that a leaf and its proof lead to."""
     return F.aggregate(proof, leaf, lambda digest, step: F.sha2(F.concat(step["left"], digest, step["right"]), 256))

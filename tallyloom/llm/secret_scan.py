@@ -115,6 +115,35 @@ def secret_ownership(
     return _ownership(_scan(docs, owner, repository, patterns), rule or ExampleRule())
 
 
+def live_credentials(
+    docs: DataFrame,
+    owner: Column | str = "source",
+    repository: Column | str = "doc_id",
+    patterns: Sequence[SecretPattern] = PATTERNS,
+    rule: ExampleRule | None = None,
+) -> DataFrame:
+    """What to revoke: per `owner` and live `fingerprint`, the owner's `n_repositories` and `n_places` that hold it.
+
+    `first_place` has the least `doc_id` and `start`, and the `end`. `n_owners` is above 1 if others hold it too.
+    Verdicts and odd rows are as in `scan_secrets`; repeated rows add places but no repositories.
+    """
+    rows = docs.select("doc_id", owner, repository, "text").toDF("doc_id", "owner", "repository", "text")
+    # The scan hands ids back as they are, so names that travel inside them need no join.
+    named = rows.select(F.struct("doc_id", "owner", "repository").alias("doc_id"), "text")
+    scanned = scan_secrets(named, "doc_id.owner", "doc_id.repository", patterns, rule)
+    return (
+        scanned.select("doc_id.*", F.inline("spans"))
+        .where(F.col("kind") == LIVE)
+        .groupBy("owner", "fingerprint")
+        .agg(
+            F.expr("count(DISTINCT xxhash64(repository)) AS n_repositories"),
+            F.expr("count(*) AS n_places"),
+            F.min(F.struct("doc_id", "start", "end")).alias("first_place"),
+            F.expr("max(n_owners) AS n_owners"),
+        )
+    )
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text: `kind:start:end`, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")

@@ -5,10 +5,10 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm.manifest import ManifestLayout, build_manifest, verify_rows
+from tallyloom.llm.manifest import ManifestLayout, build_manifest, compare_manifests, verify_rows
 from tallyloom.llm.tables import store
 from tests.llm.support import ODD_ROWS, assert_no_python, documents, in_order, prose
-from tests.support import tuples
+from tests.support import frame, tuples
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 
@@ -102,3 +102,19 @@ def test_a_manifest_forged_along_with_its_rows_fails_the_trusted_root(spark):
     forged = documents(spark, rows, SCHEMA).withColumn("source", F.lit("elsewhere"))
     verdicts = verify_rows(forged, build_manifest(forged), trusted_root=plain_manifest(rows)[0][5])
     assert tuples(verdicts.selectExpr("folded_root = root", "verified")) == [(True, False)] * 3
+
+
+def test_two_manifests_differ_in_just_the_keys_whose_rows_changed(spark):
+    def manifest(rows):
+        entries = plain_manifest([(key, "site", group, 1, text) for key, group, text in rows])
+        schema = "lang string, position long, key long, leaf string, subroot string"
+        return frame(spark, schema, [entry[:5] for entry in entries]).withColumnRenamed("lang", "group")
+
+    same = [(1, "de", "a"), (2, "de", None), (3, "en", "c"), (7, None, "twin"), (None, "en", "")]
+    old = manifest([*same, (4, "en", "gone"), (5, "en", "before"), (7, None, "twin"), (8, "fr", "moves")])
+    new = manifest([*same, (5, "en", "after"), (6, "en", "new"), (8, "es", "moves"), (None, None, None)])
+    expected = [(None, 0, 1, "added"), (4, 1, 0, "removed"), (5, 1, 1, "altered"), (6, 0, 1, "added")]
+    expected += [(7, 1, 0, "removed"), (8, 1, 1, "altered")]
+    assert tuples(compare_manifests(old, new.withColumns({"sign": F.lit(5), "tree": F.lit("oak")}))) == expected
+    assert tuples(compare_manifests(old, old)) == []
+    assert tuples(compare_manifests(old, new.limit(0)).selectExpr("sum(n_removed)", "sum(n_added)")) == [(9, 0)]
