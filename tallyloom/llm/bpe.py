@@ -8,10 +8,10 @@ replay the merges of a text: it is enough to search for the one such sequence, t
 import base64
 from array import array
 from collections.abc import Callable, Iterator
-from contextlib import closing
 from functools import partial
 from itertools import accumulate, pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import ahocorasick
 import numpy as np
@@ -109,10 +109,6 @@ class Encoder:
         pieces = self.pieces.findall(text, concurrent=False)
         return np.frombuffer(b"".join(map(self.encoded.__getitem__, pieces)), np.int32)
 
-    def close(self) -> None:
-        """Free what was remembered. The memos point back to the encoder, so they would outlive the task."""
-        del self.compatible, self.encoded
-
     def _encode_piece(self, text: str) -> bytes:
         piece = text if text.isascii() else text.encode().decode("latin-1")
         return array("i", map(self.ranks.get, [piece] if piece in self.ranks else self._search(piece))).tobytes()
@@ -160,22 +156,28 @@ class Decoder:
 
 
 def _share(rows: DataFrame, ranks_file: str) -> Broadcast:
-    return rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+    """The `ranks`, and a place for the `encoder` that each Python worker builds from them.
+
+    A worker keeps its copy of a broadcast until it gets a task that has no use for it. So the automaton is built
+    once per worker, and the memos serve all its tasks.
+    """
+    return rows.sparkSession.sparkContext.broadcast(SimpleNamespace(ranks=read_ranks(ranks_file), encoder=None))
 
 
 def _encode_batches(
-    ranks: Broadcast, pattern: str, round_trip: bool, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, pattern: str, round_trip: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    decoder = Decoder(ranks.value)
-    with closing(Encoder(ranks.value, pattern)) as encoder:
-        for batch in by_size(batches, "text", 2 << 20):
-            encoded = [encoder.encode(text.decode(errors="replace")) for text in batch["text"].to_pylist()]
-            ids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, encoded)]), np.concatenate(encoded))
-            columns = {"doc_id": batch["doc_id"], "ids": ids}
-            yield pa.record_batch(columns | {"decoded": decoder.decode(ids)} if round_trip else columns)
-
-
-def _decode_batches(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = Decoder(ranks.value)
+    vocabulary = shared.value
+    encoder = vocabulary.encoder = vocabulary.encoder or Encoder(vocabulary.ranks, pattern)
+    decoder = Decoder(vocabulary.ranks)
+    for batch in by_size(batches, "text", 2 << 20):
+        encoded = [encoder.encode(text.decode(errors="replace")) for text in batch["text"].to_pylist()]
+        ids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, encoded)]), np.concatenate(encoded))
+        columns = {"doc_id": batch["doc_id"], "ids": ids}
+        yield pa.record_batch(columns | {"decoded": decoder.decode(ids)} if round_trip else columns)
+
+
+def _decode_batches(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = Decoder(shared.value.ranks)
     for batch in batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": decoder.decode(batch["ids"])})

@@ -5,11 +5,13 @@ import sys
 import unicodedata
 from unittest.mock import MagicMock
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyloom.llm import bpe
 from tallyloom.llm.bpe import SPLIT_PATTERN, Encoder, decode_documents, encode_documents, read_ranks
 from tallyloom.llm.queries import multilingual_ranks, token_round_trips
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
@@ -96,3 +98,10 @@ def test_a_vocabulary_without_all_bytes_is_refused(tmp_path):
 
 def test_no_documents_give_no_rows(spark):
     assert tuples(encode_documents(documents(spark, []), multilingual_ranks())) == []
+
+
+def test_the_tasks_of_a_worker_share_one_encoder(spark, monkeypatch):
+    shared, batch = bpe._share(spark.range(0), multilingual_ranks()), pa.record_batch({"doc_id": [1], "text": [b"lum"]})
+    monkeypatch.setattr(bpe, "Encoder", MagicMock(wraps=Encoder))
+    first, second = (list(bpe._encode_batches(shared, SPLIT_PATTERN, True, [batch])) for _ in range(2))
+    assert first == second and bpe.Encoder.call_count == 1
