@@ -78,8 +78,10 @@ def billing_ledger_job(
 def _entries(known: DataFrame, previous: date | None, run_date: date, last_day: date) -> DataFrame:
     """What is due now less what was due before. For a customer without news, that is just the days since."""
     is_new = F.min("run_date") > previous if previous else F.lit(True)
+    # A later run that was stopped may have stored its changes already. They are news to that run, not to this one.
     changes = (
-        known.repartition("customer_id")
+        known.where(F.col("run_date") <= run_date)
+        .repartition("customer_id")
         .groupBy("customer_id", "plan_id", "start_date")
         .agg(is_new.alias("is_new"))
         .withColumn("has_news", F.max("is_new").over(Window.partitionBy("customer_id")))
