@@ -5,13 +5,14 @@ a value can: an example turns up in the repositories of many owners, while a lea
 a few forks. Values are known by their fingerprints only, so no secret is shuffled, stored or returned.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.documents import once, whole_text
+from tallyloom.llm.documents import document_key, join_findings, once, whole_text
 from tallyloom.llm.tables import store
 from tallyloom.operators.skew import join_salted
 
@@ -144,6 +145,40 @@ def live_credentials(
     )
 
 
+def redact_secrets(
+    docs: DataFrame,
+    owner: Column | str = "source",
+    repository: Column | str = "doc_id",
+    patterns: Sequence[SecretPattern] = PATTERNS,
+    rule: ExampleRule | None = None,
+    verdicts: Sequence[str] = (LIVE,),
+    mask: str = "<redacted>",
+) -> DataFrame:
+    """The documents with the `mask` in place of each span of `scan_secrets` that has one of the `verdicts`.
+
+    By default live credentials go, and the examples that tutorials rely on stay. Spans that overlap or touch share
+    one mask. A text without such a span is unchanged, be it null or empty. Repeated rows and those with a null id are
+    each returned, and no rows give no rows. Other columns are kept, and an `n_chars` is brought up to date where the
+    text changes. Time is n log n in the length of a text, however many spans it has.
+    """
+    keyed = docs.select(document_key(), owner, repository, "text").toDF("doc_id", "owner", "repository", "text")
+    spans = scan_secrets(keyed, "owner", "repository", patterns, rule).selectExpr("doc_id AS key", "inline(spans)")
+    earlier = Window.partitionBy("key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    reached = spans.where(F.col("verdict").isin(*verdicts)).withColumn("reach", F.max("end").over(earlier))
+    gap = F.expr("IF(start <= reach, NULL, struct(coalesce(reach, 0) AS start, start AS end))")
+    cuts = reached.groupBy("key").agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("rest"))
+
+    text, is_cut = F.col("row.text"), F.col("gaps").isNotNull()
+    gaps = F.array_append("gaps", F.struct(F.col("rest").alias("start"), F.length(text).alias("end")))
+    masked = F.when(is_cut, F.array_join(_excerpts(text, gaps), mask)).otherwise(text)
+    rows = join_findings(docs, store(cuts), "left").withColumn("masked", masked)
+    row = F.col("row").withField("text", F.col("masked"))
+    if "n_chars" in docs.columns:
+        length = F.length("masked").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(is_cut, length).otherwise(F.col("row.n_chars")))
+    return rows.select(F.inline(F.array(row)))
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text: `kind:start:end`, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
@@ -200,6 +235,17 @@ def _candidates(text: Column, pattern: SecretPattern, number: int) -> Column:
     return once(F.regexp_extract_all(text, F.lit(regex), 0), located)
 
 
+def _excerpts(text: Column, spans: Column) -> Column:
+    """At four bytes a code point each span is found at once, where `substring` would count from the start each time."""
+
+    def excerpt(wide: Column, span: Column) -> Column:
+        part = F.substring(wide, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
+        # Decoding drops one byte order mark, which must not be the text's own.
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
+
+    return once(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda span: excerpt(wide, span)))
+
+
 def _running_sums(numbers: Column) -> Column:
     """By doubling, for appending sum after sum to an array would take quadratic time."""
 
