@@ -11,7 +11,7 @@ from tallyloom.catalog import QUERIES
 from tallyloom.plans.maintenance.layers import layer_reports
 from tallyloom.plans.maintenance.load import load_source_files
 from tallyloom.plans.maintenance.refresh import refresh_tables
-from tallyloom.plans.maintenance.reporting import ingest_new_rows, publish_catalog, query_catalog
+from tallyloom.plans.maintenance.reporting import catch_up, ingest_new_rows, publish_catalog, query_catalog, table_freshness
 from tallyloom.plans.subscriptions.ledger import run_billing
 from tallyloom.plans.web.flow import page_flow
 from tallyloom.plans.web.visit_log import store_visit_log
@@ -24,6 +24,8 @@ STEPS = (
     layer_reports,
     publish_catalog,
     ingest_new_rows,
+    catch_up,
+    table_freshness,
     query_catalog,
     run_billing,
     store_visit_log,

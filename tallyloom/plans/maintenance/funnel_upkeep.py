@@ -2,15 +2,13 @@
 
 The funnel is a sum over visits. New loads thus change it by what the visits that they touch count now, less what those
 counted before: a late purchase moves a whole cart from `abandoned` to `purchases`. Such a difference must be added
-exactly once. So each write of a funnel is labelled with the last source writes that it has seen, and as rows and label
-are committed together, upkeep can be stopped, repeated or skipped for any number of loads.
+exactly once, so the very write that adds it carries the label of what the funnel has then seen.
 """
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.plans.maintenance.progress import seen_label, unseen_loads
 from tallyloom.plans.web.events import product_pages
 from tallyloom.plans.web.funnel import (
     STAGES,
@@ -23,13 +21,6 @@ from tallyloom.plans.web.visit_finder import IndexedVisitFinder, distinct_visits
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.warehouse import CatalogTable, GrowingTable
 
-SEEN_LABEL = re.compile(r"through-(\d+)-(\d+)")
-
-
-def seen_label(log: GrowingTable, lookups: GrowingTable) -> str:
-    """The label for a table that is built from all that the two sources hold now."""
-    return f"through-{log.latest().number}-{lookups.latest().number}"
-
 
 def keep_funnels(log: GrowingTable, lookups: GrowingTable, output_dir: str) -> DataFrame:
     """Apply to both stored funnels the loads that they have not seen, and return the product funnel.
@@ -38,10 +29,10 @@ def keep_funnels(log: GrowingTable, lookups: GrowingTable, output_dir: str) -> D
     """
     products, categories = product_funnel_table(log.spark, output_dir), category_funnel_table(log.spark, output_dir)
     label = seen_label(log, lookups)
-    if _label(products) != label:
+    if products.label() != label:
         products.replace(_current_funnel(products, log, lookups), label)
     rows = products.read()
-    if _label(categories) == label:
+    if categories.label() == label:
         categories.publish()
     else:
         categories.replace(category_funnel(rows), label)
@@ -49,12 +40,11 @@ def keep_funnels(log: GrowingTable, lookups: GrowingTable, output_dir: str) -> D
 
 
 def _current_funnel(stored: CatalogTable, log: GrowingTable, lookups: GrowingTable) -> DataFrame:
-    if seen := SEEN_LABEL.fullmatch(_label(stored)):
-        event_loads, lookup_loads = log.loads_after(int(seen[1])), lookups.loads_after(int(seen[2]))
-        if event_loads is not None and lookup_loads is not None:
-            terms = stored.read().unionByName(_difference(log, event_loads, lookups.read(), lookup_loads))
-            product = [name for name in terms.columns if name not in STAGES]
-            return terms.groupBy(product).agg(*(F.sum(stage).alias(stage) for stage in STAGES))
+    if unseen := unseen_loads(stored, log, lookups):
+        event_loads, lookup_loads = unseen
+        terms = stored.read().unionByName(_difference(log, event_loads, lookups.read(), lookup_loads))
+        product = [name for name in terms.columns if name not in STAGES]
+        return terms.groupBy(product).agg(*(F.sum(stage).alias(stage) for stage in STAGES))
     return product_funnel(log.spark, {"web_events": log.read(), "lookups": lookups.read()})
 
 
@@ -72,8 +62,3 @@ def _difference(log: GrowingTable, event_loads: list[str], entries: DataFrame, l
     now = product_funnel(spark, {"web_events": events, "lookups": entries})
     before = product_funnel(spark, {"web_events": events.where(~is_new_event), "lookups": entries.where(~is_new_entry)})
     return now.unionByName(before.withColumns({stage: -F.col(stage) for stage in STAGES}))
-
-
-def _label(table: CatalogTable) -> str:
-    write = table.latest()
-    return (write and write.label) or ""

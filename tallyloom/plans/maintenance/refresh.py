@@ -1,7 +1,7 @@
 """Rebuilding every stored table that is derived from the sources."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from graphlib import TopologicalSorter
 from typing import NamedTuple
 
@@ -69,20 +69,21 @@ def refresh_tables(
     output_dir: str,
     stop_after: int | None = None,
     afresh: bool = False,
-    label: str | None = None,
+    label: str | Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Rebuild the derived tables, each after those it reads, and return every table's status and row count.
 
     A table is 'done', 'failed', or 'pending' if the refresh stopped after `stop_after` tables. A
     failure affects only the tables that read the failed one. Each write is labelled with the number
     of its refresh, which ends by storing its summary; until then, another call resumes that refresh
-    and keeps the tables it has finished, unless it is told to start `afresh`. A `label` takes the place
-    of that number.
+    and keeps the tables it has finished, unless it is told to start `afresh`. A `label`, or one for
+    each table, takes the place of that number.
     """
     plan = targets(spark, source, output_dir)
     summaries = StoredTable(spark, f"{output_dir}/maintenance/last_refresh", SUMMARY_SCHEMA)
     previous = summaries.latest()
     label = label or f"refresh{previous.number + 1 if previous else 1}"
+    labels = dict.fromkeys(plan, label) if isinstance(label, str) else label
     outcomes = {name: {"table_name": name, "status": "pending", "row_count": None} for name in plan}
 
     def rebuild(name: str) -> dict:
@@ -91,8 +92,8 @@ def refresh_tables(
             log.error("%s is not rebuilt, because a table that it reads failed", name)
             return {"status": "failed"}
         try:
-            stored = None if afresh else table.latest()
-            rows = table.read() if stored and stored.label == label else table.replace(build(), label)
+            stored, own = None if afresh else table.latest(), labels[name]
+            rows = table.read() if stored and stored.label == own else table.replace(build(), own)
             return {"status": "done", "row_count": rows.count()}
         except Exception:
             log.exception("Rebuilding %s failed", name)

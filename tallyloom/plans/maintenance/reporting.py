@@ -7,8 +7,10 @@ they show new source rows as soon as those are stored.
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
+from datetime import date
+from functools import partial, reduce
 from importlib import resources
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +22,11 @@ from tallyloom.operators import intervals
 from tallyloom.operators.skew import fits_broadcast
 from tallyloom.plans.bank.movements import SIGNED_AMOUNT
 from tallyloom.plans.bank.nodes import OPEN_END
-from tallyloom.plans.maintenance.funnel_upkeep import keep_funnels, seen_label
+from tallyloom.plans.maintenance.funnel_upkeep import keep_funnels
 from tallyloom.plans.maintenance.parallel import for_each_table
+from tallyloom.plans.maintenance.progress import seen_label, unseen_loads
 from tallyloom.plans.maintenance.refresh import refresh_tables, targets
-from tallyloom.plans.maintenance.upkeep import apply_new_rows
-from tallyloom.plans.retail.catalogue import product_details_job
+from tallyloom.plans.maintenance.upkeep import UPKEEP, keep_visits
 from tallyloom.plans.web.events import EVENT_NAMES
 from tallyloom.plans.web.visit_finder import IndexedVisitFinder
 from tallyloom.sources.schemas import BUSINESS_TABLES
@@ -49,6 +51,15 @@ SOURCES = {
 }
 # These lie by month, so that a period report or the upkeep of some visits opens only its own.
 MONTHLY_SOURCES = ("basket_lines", "web_events")
+# The source tables behind each derived table.
+INPUTS = {
+    "clean_weekly_sales": ("weekly_sales",),
+    "payments_2020": ("subscriptions",),
+    "visit_summary": ("web_events", "web_users", "lookups"),
+    "product_funnel": ("web_events", "lookups"),
+    "category_funnel": ("web_events", "lookups"),
+    "product_details": ("lookups",),
+}
 # The business of each view. A view comes after those that it reads.
 VIEWS = {
     "vw_order_details": "restaurant",
@@ -71,6 +82,7 @@ CONTROL_TOTALS = {
     "product_details": "price",
 }
 TOTALS_SCHEMA = "object_name string, row_count bigint, total decimal(24,2)"
+FRESHNESS_SCHEMA = "table_name string, source_name string, state string, unseen_loads array<string>"
 
 
 def source_table(spark: SparkSession, output_dir: str, name: str) -> GrowingTable:
@@ -157,8 +169,8 @@ def append_sources(spark: SparkSession, new: Mapping[str, DataFrame], load: str,
 
 def rebuild_derived_tables(spark: SparkSession, output_dir: str) -> None:
     """Replace all derived tables from the published sources, whatever an earlier, stopped refresh had finished."""
-    sources, label = stored_sources(spark, output_dir), seen_label(*funnel_sources(spark, output_dir))
-    summary = refresh_tables(spark, sources, output_dir=output_dir, afresh=True, label=label)
+    labels = {name: seen_label(*_inputs(spark, output_dir, name)) for name in INPUTS}
+    summary = refresh_tables(spark, stored_sources(spark, output_dir), output_dir=output_dir, afresh=True, label=labels)
     if failed := [row["table_name"] for row in summary.where("status != 'done'").collect()]:
         raise RuntimeError(f"Could not build {', '.join(failed)}.")
 
@@ -166,21 +178,67 @@ def rebuild_derived_tables(spark: SparkSession, output_dir: str) -> None:
 def ingest_new_rows(spark: SparkSession, arrivals: Source, *, load: str, output_dir: str) -> DataFrame:
     """Append newly arrived rows to the published sources, update all derived tables, and list the months overwritten.
 
-    `arrivals` needs only the tables that have new rows. After a stop, call it again with the same `load`. The
-    funnels and the product details do not lie by month, so the list leaves them out.
+    `arrivals` needs only the tables that have new rows. After a stop, call it again with the same `load`. The list is
+    that of `catch_up`, which also applies any earlier load that a table still lacks.
     """
     new = {name: read_table(spark, arrivals, name) for name in SOURCES if has_table(spark, arrivals, name)}
     append_sources(spark, new, load, output_dir)
+    return catch_up(spark, output_dir)
+
+
+def catch_up(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Apply to each derived table of a published catalog the loads that it lacks, and list the months overwritten.
+
+    Any number of loads cost one pass, in which only the keys that they touch are derived. A table that another job
+    wrote, or whose source was replaced, is built from all rows, and all its months are listed. The funnels and the
+    product details do not lie by month, so the list leaves them out.
+    """
     sources, (web_log, lookups) = stored_sources(spark, output_dir), funnel_sources(spark, output_dir)
-    changed = apply_new_rows(spark, sources, new, output_dir, IndexedVisitFinder(web_log))
+    plan = targets(spark, sources, output_dir)
+    steps = UPKEEP | {"visit_summary": partial(keep_visits, finder=IndexedVisitFinder(web_log))}
+
+    def update(name: str) -> list[date]:
+        table, inputs = plan[name].table, _inputs(spark, output_dir, name)
+        label, unseen = seen_label(*inputs), unseen_loads(table, *inputs)
+        if unseen is None:
+            table.replace(plan[name].build(), label)
+            return table.months()
+        if not any(unseen):
+            table.publish()
+            return []
+        pending = zip(INPUTS[name], unseen, strict=True)
+        new = {source: sources[source].where(F.col("load").isin(loads)) for source, loads in pending if loads}
+        # After a stop between these two the same keys are derived again, which changes nothing.
+        months = steps[name](spark, sources, new, output_dir)
+        table.relabel(label)
+        return months
+
+    changed = zip(steps, for_each_table(spark, update, list(steps)), strict=True)
     keep_funnels(web_log, lookups, output_dir)
-    # An entry of any kind can be the missing parent of a product.
-    if "lookups" in new and not new["lookups"].isEmpty():
-        product_details_job(spark, sources, output_dir=output_dir)
-    rows = [(name, month) for name, months in changed.items() for month in months]
+    # An entry of any kind can be the missing parent of a product, so the tree is flattened whole.
+    products = plan["product_details"]
+    if products.table.label() == seen_label(lookups):
+        products.table.publish()
+    else:
+        products.table.replace(products.build(), seen_label(lookups))
+    rows = [(name, month) for name, months in changed for month in months]
     return spark.createDataFrame(rows, "table_name string, month date")
 
 
+def table_freshness(spark: SparkSession, output_dir: str) -> DataFrame:
+    """List, for each derived table of a published catalog and each source behind it, the loads that it lacks.
+
+    The `state` is 'current', 'behind' if there are `unseen_loads`, or 'unknown' if `catch_up` would build the table
+    from all rows; the loads are then null. No data is read, so a scheduler may ask as often as it likes.
+    """
+    rows = []
+    for name, target in targets(spark, {}, output_dir).items():
+        unseen = unseen_loads(target.table, *_inputs(spark, output_dir, name))
+        for source, loads in zip_longest(INPUTS[name], unseen or ()):
+            rows.append((name, source, "unknown" if loads is None else "behind" if loads else "current", loads))
+    return spark.createDataFrame(rows, FRESHNESS_SCHEMA)
+
+
 def catalog_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows and the control total of each reporting view and derived table, as a new session now reads them."""
     names, reader = catalog_names(spark, output_dir), spark.newSession()
@@ -216,6 +274,10 @@ def reporting_catalog_job(
     return reduce(DataFrame.union, (rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in stages.items()))
 
 
+def _inputs(spark: SparkSession, output_dir: str, name: str) -> list[GrowingTable]:
+    return [source_table(spark, output_dir, source) for source in INPUTS[name]]
+
+
 def _fragments(sources: Mapping[str, DataFrame]) -> dict[str, str]:
     """The pieces of SQL that the definitions share with the DataFrame code."""
     event_names = " ".join(f"WHEN {code} THEN '{name}'" for code, name in EVENT_NAMES.items())

@@ -7,7 +7,6 @@ overwritten. As a key's rows are replaced rather than added to, applying the sam
 
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,16 +89,13 @@ UPKEEP: dict[str, Callable[[SparkSession, Source, NewRows, str], list[date]]] =
 }
 
 
-def apply_new_rows(
-    spark: SparkSession, source: Source, new: NewRows, output_dir: str, finder: VisitFinder | None = None
-) -> dict[str, list[date]]:
-    """Update the stored monthly tables, and return the months that were overwritten in each.
+def apply_new_rows(spark: SparkSession, source: Source, new: NewRows, output_dir: str) -> dict[str, list[date]]:
+    """Update the stored monthly tables from sources that are not published, and return the months overwritten in each.
 
     `source` holds all source rows, the new ones included. `new` holds the new rows of those tables that have any.
     """
-    steps = UPKEEP | {"visit_summary": partial(keep_visits, finder=finder)}
-    months = for_each_table(spark, lambda name: steps[name](spark, source, new, output_dir), list(steps))
-    return dict(zip(steps, months, strict=True))
+    months = for_each_table(spark, lambda name: UPKEEP[name](spark, source, new, output_dir), list(UPKEEP))
+    return dict(zip(UPKEEP, months, strict=True))
 
 
 def _begun_during(summary: MonthlyTable, periods: DataFrame) -> DataFrame:

@@ -52,6 +52,15 @@ class MonthlyTable(PartitionedTable):
             self._overwrite(content, changed)
         return changed
 
+    def relabel(self, label: str) -> None:
+        """Give the table's present rows a label, by a write that overwrites no month."""
+        filesystem.make_empty_file(self.spark, f"{self._next_path('changes', label)}/_SUCCESS")
+        self.publish()
+
+    def months(self) -> list[date]:
+        """The months that have a partition, in order."""
+        return sorted(date.fromisoformat(name.removeprefix("month=")) for name in self._folders(self._current()))
+
     def _overwrite(self, rows: DataFrame, months: list[date]) -> None:
         path = self._next_path("changes")
         # A month that has lost all its rows needs its empty folder too.

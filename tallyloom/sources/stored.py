@@ -46,6 +46,10 @@ class StoredTable:
         """The last finished write, if there is one."""
         return next(self._finished(), None)
 
+    def label(self) -> str | None:
+        """The newest label among the writes that make up the table now."""
+        return next((version.label for version in self._current() if version.label), None)
+
     def replace(self, rows: DataFrame, label: str | None = None, rows_per_file: int | None = None) -> DataFrame:
         """Make `rows` the whole content of the table, and return them as read back.
 
