@@ -22,7 +22,7 @@ from tallyloom.plans.web.events import (
     users,
 )
 from tallyloom.sources.monthly import MonthlyTable
-from tallyloom.sources.scratch import scratch_dir
+from tallyloom.sources.scratch import materialize, scratch_dir
 from tallyloom.sources.tables import Source
 
 PURCHASED = "purchase_events > 0"
@@ -41,8 +41,10 @@ def visit_summary(spark: SparkSession, source: Source) -> DataFrame:
     added = join_dimension(log.where(f"event_type = {CART_ADD}"), products, "page_id")
     carts = ordered_text(added, "visit_id", "sequence_number", "page_id", "product_name", ", ")
 
-    with_carts = join_dimension(_cookie_visits(log), carts, "visit_id", "left", sample_from=log)
-    visits = join_many_to_many(with_carts, users(spark, source), "cookie_id", sample_from=log)
+    # Stored, so that both joins look for their hot keys among the visits and not by another pass over the log.
+    cookie_visits = materialize(_cookie_visits(log))
+    with_carts = join_dimension(cookie_visits, carts, "visit_id", "left")
+    visits = join_many_to_many(with_carts, users(spark, source), "cookie_id", sample_from=cookie_visits)
     return _with_campaigns(visits, spark, source).selectExpr(
         "user_id",
         "visit_id",

@@ -100,3 +100,13 @@ def test_hot_keys_of_the_visit_summary_are_sought_below_its_aggregates(spark, ti
         web.visits.visit_summary(spark, tiny_dir)
     assert len(sampled) == 5
     assert not any("Aggregate" in rows._jdf.queryExecution().analyzed().toString() for rows in sampled)
+
+
+def test_the_visit_summary_scans_the_log_once_for_visits_and_once_for_carts(spark, tiny_dir, monkeypatch, stored_plans):
+    sampled = {}
+    monkeypatch.setattr(skew, "split_factor", lambda rows, keys: sampled.update({keys[0]: rows.inputFiles()}))
+    monkeypatch.setattr(skew, "TINY_BYTES", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        final = plan_of(spark, web.visits.visit_summary, tiny_dir)
+    assert len(scans_of("\n".join([*stored_plans, final]), "web_events")) == 2
+    assert not any("/web_events.parquet" in path for key in ("visit_id", "cookie_id") for path in sampled[key])

@@ -208,3 +208,17 @@ def test_a_new_campaign_or_product_page_derives_only_the_visits_that_it_shows_in
     assert [month.month for month in months] == [1, 3]
     assert tuples(derived[0]["web_events"].select("visit_id")) == [("during",), ("on the page",)]
     assert tuples(table.read()) == tuples(build(spark, tables))
+
+
+def test_the_visit_summary_keeps_null_visits_and_repeated_rows_but_no_null_cookie(spark, tmp_path):
+    log = [("v", "c", 2, 2, 1, "2020-01-01")] * 2 + [("v", None, 2, 2, 2, "2020-01-01")]
+    log += [(None, "c", 2, 2, 1, "2020-01-02"), ("untimed", "c", None, None, None, None)]
+    data_dir = write_tables(
+        tmp_path,
+        web_events=log,
+        web_users=[(1, "c", "2020-01-01")] * 2 + [(2, None, "2020-01-01")],
+        lookups=[{"id": 2, "kind": "page", "name": "Tent", "item_no": 1}],
+    )
+    summary = web.visits.visit_summary(spark, data_dir).select("user_id", "visit_id", "cart_adds", "cart_products")
+    visits = [(1, None, 1, None), (1, "untimed", 0, None), (1, "v", 2, "Tent, Tent, Tent")]
+    assert tuples(summary) == [visit for visit in visits for _ in range(2)]
