@@ -21,38 +21,36 @@ def pickups_folder(output_dir: str) -> str:
 
 
 def start_order_pickups(
-    pizzas: DataFrame, runs: DataFrame, output_dir: str, interval: str | None = None, spread: int = 4
+    pizzas: DataFrame, runs: DataFrame, output_dir: str, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Append a row for each pizza and each completed run that picked its order up within six hours.
 
-    Either may arrive first. A stream cannot be searched for hot orders beforehand, so the pizzas of every
-    order are dealt over `spread` keys per day, and each run is kept under all of them. Keep `spread` the same
-    when resuming. Identical rows pass through the join as one, and are multiplied out over many tasks afterwards.
+    Either may arrive first. The join's cost is in the rows that it keeps, so identical runs pass through it as one,
+    and so do the pizzas of one order and day that arrive together. Even a hot order thus brings its task few rows,
+    which are multiplied out over many tasks afterwards.
     """
     timed = pizzas.dropna(subset=["order_id", "order_time"]).select("order_id", "pizza_id", "order_time")
-    ordered = (
-        fold_copies(timed)
-        .withColumnRenamed("copies", "pizzas")
-        .withColumn("order_day", F.to_date("order_time"))
-        .withColumn("salt", F.expr(f"pmod(hash(pizza_id, order_time), {spread})"))
-    )
+    ordered = fold_copies(timed.withColumn("order_day", F.to_date("order_time")), keys=["order_id", "order_day"])
 
     completed = parse_runs(runs).where(DELIVERED).dropna(subset=["order_id", "pickup_time"])
-    order_days = f"array_distinct(array(date(pickup_time), date(pickup_time - INTERVAL {LONGEST_WAIT_HOURS} HOURS)))"
+    earliest_order = f"pickup_time - INTERVAL {LONGEST_WAIT_HOURS} HOURS"
     picked_up = (
         fold_copies(completed.select("order_id", "runner_id", "pickup_time"))
         .withColumnRenamed("copies", "runs")
-        .withColumn("order_day", F.expr(f"explode({order_days})"))
-        .withColumn("salt", F.expr(f"explode(sequence(0, {spread - 1}))"))
+        .withColumn("order_day", F.expr(f"explode(array_distinct(array(date(pickup_time), date({earliest_order}))))"))
     )
 
+    run_columns, each_pizza = ["order_id", "runner_id", "pickup_time"], "arrays_zip(pizza_id, order_time, copies)"
+    in_time = f"filter({each_pizza}, pizza -> pizza.order_time BETWEEN {earliest_order} AND pickup_time)"
     matches = (
-        ordered.join(picked_up, ["order_id", "order_day", "salt"])
-        .withColumn("wait", seconds_between("order_time", "pickup_time"))
-        .where(f"wait BETWEEN 0 AND {LONGEST_WAIT_HOURS * 3600}")
-        .selectExpr("*", "explode(sequence(1, greatest(pizzas, runs))) AS copy")
+        ordered.join(picked_up, ["order_id", "order_day"])
+        .withColumn("taken", F.expr(in_time))
+        .where("size(taken) > 0")
+        .selectExpr(*run_columns, "taken.pizza_id", "taken.order_time", "taken.copies", "explode(sequence(1, runs))")
         .repartition(shuffle_partitions(pizzas.sparkSession))
-        .selectExpr("*", "explode(sequence(1, least(pizzas, runs))) AS other_copy")
+        .selectExpr(*run_columns, f"inline({each_pizza})")
+        .withColumn("wait", seconds_between("order_time", "pickup_time"))
+        .selectExpr("*", "explode(sequence(1, copies)) AS copy")
         .selectExpr("order_id", "pizza_id", "runner_id", "order_time", "pickup_time", "bigint(wait) AS wait_seconds")
     )
     return [append_to(matches, pickups_folder(output_dir), interval)]

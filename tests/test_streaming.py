@@ -1,6 +1,7 @@
 """However the rows arrive and wherever a job stops, its table ends up the same."""
 
 import random
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -163,3 +164,38 @@ def test_a_flood_of_copies_is_folded_before_any_shuffle(spark):
     folded = fold_copies(rows)
     assert folded.where("value IS NULL").count() == 6
     assert tuples(folded.groupBy("value").sum("copies")) == tuples(rows.groupBy("value").count())
+
+
+def test_the_join_keeps_each_run_once_and_a_hot_order_as_one_row_per_arrow_batch(spark, tmp_path):
+    noon = datetime(2021, 1, 1, 12)
+    pizzas = [{"order_id": 1, "pizza_id": n % 7, "order_time": noon + timedelta(milliseconds=n)} for n in range(25_000)]
+    runs = [{"order_id": order, "pickup_time": "2021-01-01 12:00:20"} for order in range(10)]
+    streams = [
+        watch_folder(spark, write_tables(tmp_path / table, **{table: rows}), table, files_per_batch=1)
+        for table, rows in [("pizza_orders", pizzas), ("delivery_runs", runs)]
+    ]
+    (query,) = delivery.start_order_pickups(*streams, f"{tmp_path}/out")
+    run_to_end([query])
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == 3 + len(runs)
+    assert spark.read.parquet(delivery.pickups_folder(f"{tmp_path}/out")).count() == 20_001
+
+
+def test_pizzas_of_one_order_match_each_by_its_own_time_despite_nulls_and_repeats(spark, tmp_path):
+    times = ["2020-12-31 20:59:59.999999", "2020-12-31 21:00:00", "2020-12-31 23:30:00.5", None]
+    times += ["2021-01-01 00:00:00", "2021-01-01 03:00:00", "2021-01-01 03:00:00", "2021-01-01 03:00:00.000001"]
+    pizzas = [
+        {"order_id": order, "pizza_id": pizza, "order_time": time}
+        for time in times
+        for order in (1, 2, None)
+        for pizza in (None, 5, 5, 6)
+    ]
+    runs = [
+        {"order_id": order, "runner_id": runner, "pickup_time": time}
+        for time in ("2021-01-01 03:00:00", "2021-01-01 23:00:00", "1 January", None)
+        for order in (1, 3, None)
+        for runner in (None, 8, 8)
+    ]
+    data_dir = write_tables(tmp_path, pizza_orders=pizzas, delivery_runs=runs)
+    expected = run_sql(data_dir, plain_sql(delivery.stream_order_pickups))
+    assert expected.num_rows == 5 * 4 * 3
+    assert_same_result(delivery.stream_order_pickups(spark, data_dir), expected)
