Visit totals: deduplicate a visit's events in the same task

Symptom: stream_visit_totals wrote and read 215 MB of shuffle for 0.04 GB of events.
Evidence: deduplication dealt events out by all columns, so each visit was scattered and 2,406,600 partial totals were shuffled for 517,204 visits.
Fix: deal them out by visit, cookie, hour and block of sequence numbers, which keeps a visit together and still spreads a hot one. This turns off Spark's internal useStrictDistribution for this query alone, so the partition count is recorded in the checkpoint and reused on restart. A job with an older checkpoint needs a new output_dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1423 -> 1260 s, shuffle 2.63 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5466 -> 4069 s, shuffle 15.71 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1365 -> 1150 s, shuffle 2.59 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from tallyloom.operators.skew import shuffle_partitions
 from tallyloom.session import session_settings
 from tallyloom.sources import filesystem
 from tallyloom.sources.schemas import SCHEMAS
@@ -65,13 +66,18 @@ def fold_copies(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return rows.mapInArrow(fold, schema)
 
 
-def upsert_into(updates: DataFrame, table: StoredTable, interval: str | None) -> StreamingQuery:
+def upsert_into(
+    updates: DataFrame, table: StoredTable, interval: str | None, own_partitioning: bool = False
+) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate that each batch changes.
 
     The rows hold totals, not increments, so a batch that runs again after a stop does no harm.
+
+    With `own_partitioning`, a stateful step leaves rows where a `repartition` by some of its keys has put them.
+    That `repartition` then decides where the state lies, and must never change for an existing checkpoint.
     """
     writer = updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    return _start(updates.sparkSession, writer, table.path, interval)
+    return _start(updates.sparkSession, writer, table.path, interval, own_partitioning)
 
 
 def append_to(rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
@@ -130,10 +136,33 @@ def _require_same_origin(spark: SparkSession, record: str, path: str, stamp: str
     filesystem.make_folder(spark, f"{record}/{origin}")
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, target: str, interval: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, target: str, interval: str | None, own_partitioning: bool = False
+) -> StreamingQuery:
     """Start or resume a query: one batch per `interval`, or without one, until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    checkpoint = f"{target}.checkpoint"
     with _changing_settings:
         state = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+        if own_partitioning:
+            state |= _own_partitioning_settings(spark, checkpoint)
         with session_settings(spark, state):
-            return writer.option("checkpointLocation", f"{target}.checkpoint").trigger(**trigger).start()
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _own_partitioning_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """Settings under which a query's `repartition` places its state, the same way at every start.
+
+    Spark warns against turning strict distribution off, as a restart under other settings could then send rows to
+    partitions that lack their state. So those settings are fixed here, the number of partitions to that of the first
+    start, which is recorded in the checkpoint.
+    """
+    record = f"{checkpoint}/partitions"
+    if not filesystem.list_names(spark, record):
+        filesystem.make_empty_file(spark, f"{record}/{shuffle_partitions(spark)}")
+    (partitions,) = filesystem.list_names(spark, record)
+    return {
+        "spark.sql.streaming.statefulOperator.useStrictDistribution": "false",
+        "spark.sql.requireAllClusterKeysForDistribution": "false",
+        "spark.sql.shuffle.partitions": partitions,
+    }

@@ -19,6 +19,7 @@ VISITS_SCHEMA = """
 TRAFFIC_SCHEMA = """
     hour_start timestamp_ntz, campaign_id bigint, event_count bigint, page_views bigint,
     cart_adds bigint, purchase_events bigint, impressions bigint, ad_clicks bigint"""
+SEQUENCE_NUMBERS_PER_STRETCH = 256
 
 
 def live_visits_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -26,13 +27,21 @@ def live_visits_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def start_visit_totals(events: DataFrame, output_dir: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep one row per visit with its span, counts and outcome so far. An event sent twice counts once."""
+    """Keep one row per visit with its span, counts and outcome so far. An event sent twice counts once.
+
+    Events are deduplicated beside the others of their visit, so that they are added up before the second shuffle.
+    A hot visit is still spread over many tasks: by cookie, and in stretches of one hour and nearby sequence numbers.
+    The state lies by these stretches, so a job can be resumed only as long as they stay the same.
+    """
+    stretch = F.hash(hour_start("event_time"), F.expr(f"sequence_number div {SEQUENCE_NUMBERS_PER_STRETCH}"))
     outcome = f"""CASE WHEN bool_or(event_type = {PURCHASE}) THEN 'purchased'
                        WHEN bool_or(event_type = {CART_ADD}) THEN 'abandoned'
                        ELSE 'browsed' END"""
     visits = (
         fold_copies(events)
         .drop("copies")
+        .withColumn("stretch", stretch)
+        .repartition("visit_id", "cookie_id", "stretch")
         .dropDuplicates()
         .groupBy("visit_id")
         .agg(
@@ -44,7 +53,7 @@ def start_visit_totals(events: DataFrame, output_dir: str, interval: str | None
             F.expr(outcome).alias("outcome"),
         )
     )
-    return [upsert_into(visits, live_visits_table(events.sparkSession, output_dir), interval)]
+    return [upsert_into(visits, live_visits_table(events.sparkSession, output_dir), interval, own_partitioning=True)]
 
 
 def stream_visit_totals(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom import streaming
 from tallyloom.catalog import plain_sql
 from tallyloom.plans.web.events import campaigns
+from tallyloom.session import session_settings
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming import bank, delivery, subscriptions, web
@@ -199,3 +200,43 @@ def test_pizzas_of_one_order_match_each_by_its_own_time_despite_nulls_and_repeat
     expected = run_sql(data_dir, plain_sql(delivery.stream_order_pickups))
     assert expected.num_rows == 5 * 4 * 3
     assert_same_result(delivery.stream_order_pickups(spark, data_dir), expected)
+
+
+def test_a_visit_is_deduplicated_in_one_task_unless_it_is_hot(spark, tmp_path):
+    noon, many = datetime(2020, 1, 1, 12), range(10_000)
+    events = [(f"v{n // 10}", "c", n, 1, n % 10, noon + timedelta(minutes=n % 10)) for n in range(200)]
+    events += [("many cookies", f"c{n}", 1, 1, 1, noon) for n in many]
+    events += [("many hours", "c", 1, 1, 1, noon + timedelta(minutes=n)) for n in many]
+    events += [("many steps", "c", 1, 1, n, noon) for n in many]
+    data_dir = write_tables(tmp_path / "in", web_events=events)
+    visits = web.stream_visit_totals(spark, data_dir, batches=1, output_dir=str(tmp_path))
+    assert_same_result(visits, run_sql(data_dir, plain_sql(web.stream_visit_totals)))
+
+    seen = spark.read.format("statestore").option("operatorId", 1).load(f"{tmp_path}/web/live_visits.checkpoint")
+    per_task = seen.groupBy("key.visit_id", "partition_id").count()
+    busiest = dict(tuples(per_task.groupBy("visit_id").agg(F.max("count") / F.sum("count"))))
+    assert len(busiest) == 23
+    assert all(share < 0.3 if visit.startswith("many") else share == 1 for visit, share in busiest.items())
+
+
+def test_events_sent_again_are_ignored_after_a_restart_under_other_settings(spark, arrive, awkward_dir, tmp_path):
+    other_settings = {
+        "spark.sql.shuffle.partitions": "5",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "11",
+        "spark.sql.requireAllClusterKeysForDistribution": "true",
+        "spark.sql.session.timeZone": "Asia/Kolkata",
+    }
+    for parts, settings in [((0, 1), {}), ((0, 1, 2), other_settings)]:
+        with session_settings(spark, settings):
+            run_to_end(web.start_visit_totals(arrive("web_events", *parts), str(tmp_path)))
+    expected = run_sql(awkward_dir, plain_sql(web.stream_visit_totals))
+    assert_same_result(web.live_visits_table(spark, str(tmp_path)).read(), expected)
+
+
+def test_events_with_nulls_count_once_across_batches(spark, tmp_path):
+    event = ("v", "c", 1, 2, -1, "2020-01-01 12:00:00")
+    events = [event, (None,) * 6, *((*event[:place], None, *event[place + 1 :]) for place in range(6))]
+    data_dir = write_tables(tmp_path, web_events=events * 3)
+    visits = web.stream_visit_totals(spark, data_dir, batches=3)
+    assert tuples(visits.select("visit_id", "event_count")) == [(None, 2), ("v", 6)]
+    assert_same_result(visits, run_sql(data_dir, plain_sql(web.stream_visit_totals)))
